@@ -1,0 +1,34 @@
+"""Moving fixed-width rows between Arrow and numpy without touching single values."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists or byte strings of equal length as one matrix row each; null elements become NaN."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), width)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One flat list for each index of the first axis."""
+    offsets = np.arange(len(matrix) + 1) * int(np.prod(matrix.shape[1:]))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(matrix.ravel()))
+
+
+def rebatch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Cut a stream of rows into tables of ``size`` rows; only the last may be shorter."""
+    rest = None
+    for batch in batches:
+        arrived = pa.Table.from_batches([batch])
+        rest = arrived if rest is None else pa.concat_tables([rest, arrived])
+        while len(rest) >= size:
+            yield rest.slice(0, size)
+            rest = rest.slice(size)
+    if rest is not None and len(rest):
+        yield rest

@@ -1,0 +1,70 @@
+"""Helpers for sizing, caching and overlapping Spark work."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Spark's default split size: an input with this much per core keeps all cores busy by itself.
+SPLIT_BYTES = 128 * 2**20
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables behind a DataFrame, from file listings; 0 where it is unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
+    return sum(size for size in sizes if size < 2**63 - 1)
+
+
+def spread(rows: DataFrame, bytes_per_task: int = 32 * 2**10) -> DataFrame:
+    """Deal a small input out to the cores ahead of heavy work per row.
+
+    A large input already has enough splits and is returned as it is, so its bytes are never shuffled.
+    """
+    slots, size = task_slots(rows.sparkSession), 0 if rows.isStreaming else input_bytes(rows)
+    if size <= bytes_per_task or size >= slots * SPLIT_BYTES:
+        return rows
+    return rows.repartition(min(slots, math.ceil(size / bytes_per_task)))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in executor storage for the length of a block; lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a result that has to be small, and fail rather than cut it short if it is not."""
+    collected = rows.limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise ValueError(f"more than {limit} {what}")
+    return collected
+
+
+def small_frame(spark: SparkSession, rows: Iterable[tuple], fields: str) -> DataFrame:
+    """A one-partition DataFrame of a few Python values, such as a job's settings or epoch figures."""
+    schema = StructType.fromDDL(fields)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions at once, so that one's idle cores serve the others."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

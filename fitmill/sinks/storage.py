@@ -1,0 +1,99 @@
+"""Small-file access and scratch space on whatever file system Spark is configured for."""
+
+import tempfile
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Location:
+    """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file sources spell it."""
+        return self._files.makeQualified(self._path).toString()
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def stamp_in_name_order(self) -> None:
+        """Give this folder's files rising modification times, the order in which a file stream takes them."""
+        names = self.children()
+        for moment, name in enumerate(names, int(time.time() * 1000) - len(names)):
+            self._files.setTimes((self / name)._path, moment, -1)
+
+    def read_bytes(self) -> bytes:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a new file that readers see whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(self.path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    made = Location(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    made._files.mkdirs(made._path)
+    made._files.deleteOnExit(made._path)
+    return made.path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends."""
+    made = Location(spark, scratch_folder(spark, purpose))
+    try:
+        yield made.path
+    finally:
+        made._files.delete(made._path, True)
+
+
+def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to shared scratch space and read them back.
+
+    This cuts the lineage, survives lost executors, and lets later scans prune columns.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fitmill-"))
+    return context.getCheckpointDir()
