@@ -1,5 +1,7 @@
 """Parts of ``/``-separated file paths."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def file_name(path: Column | str) -> Column:
 
 def folder(path: Column | str) -> Column:
     """What precedes the last slash; empty if there is none."""
-    return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
+    return F.substring(path, 1, F.length(path) - F.length(file_name(path)) - 1)
 
 
 def ending(path: Column | str) -> Column:
@@ -25,10 +27,15 @@ def ending(path: Column | str) -> Column:
     return F.when(name.contains("."), F.substring_index(name, ".", -1))
 
 
+def extension(path: Column | str) -> Column:
+    """The ending with its ASCII letters in lower case."""
+    return F.translate(ending(path), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def stem(path: Column | str) -> Column:
     """The file name without its ending."""
     name = file_name(path)
-    return F.coalesce(F.left(name, F.length(name) - F.length(ending(path)) - 1), name)
+    return F.coalesce(F.substring(name, 1, F.length(name) - F.length(ending(path)) - 1), name)
 
 
 def has_picture_ending(path: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.imaging.arrays import to_lists, to_matrix
-from fitmill.learning.layers import batch_norm, convolution, dense, dropout, mean_pool, relu, reshape
+from fitmill.learning.layers import Pass, batch_norm, convolution, dense, dropout, mean_pool, relu, reshape
 from fitmill.learning.learner import Classifier
 from fitmill.learning.objectives import MULTICLASS_METRICS, Readings, multiclass_objective
 from fitmill.operators.pixels import PIXELS, SIDE, SIGN_CLASSES, apply_sign_draws, with_sign_draws
@@ -69,6 +69,11 @@ class SignConvNet(_SignClassifier):
     def for_epoch(self, rows: DataFrame, epoch: int, seed: int) -> DataFrame:
         return with_sign_draws(rows, epoch, seed)
 
+    def settle(self, tensors: Tensors, batch: pa.Table, noise: np.random.Generator) -> Tensors:
+        run = Pass(tensors, noise)
+        run.through(self.layers, self.inputs(batch))
+        return run.statistics
+
     def inputs(self, batch: pa.Table) -> np.ndarray:
         if "mirrored" in batch.column_names:
             levels = apply_sign_draws(batch["pixels"], batch["mirrored"], batch["angle"])

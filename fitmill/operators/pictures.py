@@ -102,7 +102,7 @@ def picture_listing(files: DataFrame) -> DataFrame:
         paths.folder("file_path").alias("folder"),
         paths.file_name("file_path").alias("file_name"),
         paths.stem("file_path").alias("stem"),
-        F.lower(paths.ending("file_path")).alias("extension"),
+        paths.extension("file_path").alias("extension"),
         size.cast("long").alias("size_bytes"),
     )
 

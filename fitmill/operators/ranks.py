@@ -51,16 +51,24 @@ def draw_block(drawn: Column | str) -> Column:
     return F.shiftright(drawn, 50)
 
 
+def epoch_block(epoch: Column | str = "epoch") -> Column:
+    """Blocks of 2^12 epochs, of which an integer epoch can have 2^20 at most."""
+    return F.shiftright(epoch, 12)
+
+
 def earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The rows of a partition before the current one."""
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def join_on_equal(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null keys match each other, as they do in ``groupBy``."""
-    twins = {key: f"_twin_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(lookup.withColumnsRenamed(twins), same, how).drop(*twins.values())
+def join_per_block(rows: DataFrame, lookup: DataFrame, key: str, cells_from: DataFrame | None = None) -> DataFrame:
+    """Inner join with a table of one row per ``key``, salted by the rows' ``BLOCK``.
+
+    A lookup row is copied once for each block that its key occurs in, so the rows of a frequent key
+    never meet in one task. ``cells_from`` is a cheaper plan with the same keys and blocks.
+    """
+    cells = (rows if cells_from is None else cells_from).select(key, BLOCK).distinct()
+    return rows.join(cells.join(lookup, key), [key, BLOCK])
 
 
 def with_totals_before(
@@ -78,12 +86,12 @@ def with_totals_before(
     cell = [*groups, BLOCK]
     source = rows if totals_from is None else totals_from
     totals = source.groupBy(cell).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    blocks_before, rows_before = earlier(groups, [BLOCK]), earlier(cell, order)
-    carried = {name: f"_carried_{name}" for name in amounts}
-    offsets = totals.select(*cell, *(F.sum(name).over(blocks_before).alias(carried[name]) for name in amounts))
-    within = rows.withColumns({name: F.sum(amount).over(rows_before) for name, amount in amounts.items()})
-    both = {name: F.zeroifnull(name) + F.zeroifnull(carried[name]) for name in amounts}
-    return join_on_equal(within, offsets, cell).withColumns(both).drop(*carried.values())
+    offsets = totals.withColumns({name: F.sum(name).over(earlier(groups, [BLOCK])) for name in amounts})
+    # Each block is led by an extra row that holds the totals before it, which saves a join.
+    led = rows.withColumns({**amounts, "_own": F.lit(True)}).unionByName(offsets, allowMissingColumns=True)
+    rows_before = earlier(cell, [F.col("_own").asc_nulls_first(), *order])
+    summed = led.withColumns({name: F.zeroifnull(F.sum(name).over(rows_before)) for name in amounts})
+    return summed.where("_own").drop("_own")
 
 
 def with_row_index(

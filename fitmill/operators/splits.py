@@ -1,10 +1,11 @@
 """Random splits and samples of exact size that do not depend on row order or partitioning.
 
-Each row draws a ticket, a hash of its unique key, and the ``k`` lowest tickets are chosen. Only
-the ``k``-th ticket has to be found; the choice is then a comparison, so the rows never move.
+Each row draws a ticket, a hash of its unique key, and the ``k`` lowest tickets win. Only the
+``k``-th ticket has to be found; the choice is then a comparison, so the rows are never shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -13,14 +14,61 @@ from pyspark.sql import functions as F
 
 from fitmill.defaults import SEED
 from fitmill.functions.draws import draw
-from fitmill.functions.numbers import as_column
 from fitmill.operators.execution import collect_at_most
-from fitmill.operators.ranks import BLOCK, draw_block, earlier
 
-MOST_STRATA = 10_000
+MOST_STRATA = 1000
+BITS_PER_PASS = 8
+# The search for a ticket ends with a sort once no more than this many candidates are left.
+SORTABLE_ROWS = 200_000
 _EVERYONE = 0
 
 
+class Lottery:
+    """The tickets of a table's rows, drawn separately for each value of ``stratum``.
+
+    The ``k``-th ticket is found by counting tickets per leading bits and narrowing in on the range
+    that holds it. Each pass reads only the keys; one is enough for 50 million rows, three for 10^12.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, seed: int, purpose: str, stratum: str | None = None):
+        self._stratum = F.col(stratum) if stratum else F.lit(_EVERYONE)
+        self._ticket = F.struct(draw(key, seed, purpose).alias("drawn"), F.col(key).alias("key"))
+        self._tickets = rows.select(self._stratum.alias("stratum"), self._ticket.alias("ticket"))
+        self._histogram = _count_by_prefix(self._tickets, BITS_PER_PASS)
+        self.counts = {value: sum(ranges.values()) for value, ranges in self._histogram.items()}
+        self.size = sum(self.counts.values())
+        if None in self.counts:
+            raise ValueError(f"cannot stratify by {stratum}: {self.counts[None]} rows have no value")
+
+    def choose(self, size: int) -> Column:
+        """A condition that holds for exactly ``size`` random rows, with the shares of the strata kept."""
+        return self.choose_each(apportion(self.counts, size))
+
+    def choose_each(self, quotas: Mapping) -> Column:
+        """A condition that holds for exactly ``quotas[s]`` random rows of each stratum ``s``."""
+        due = {value: quota for value, quota in quotas.items() if quota}
+        if not due:
+            return F.lit(False)
+        if due == self.counts:
+            return F.lit(True)
+        histogram, bits = self._histogram, BITS_PER_PASS
+        while True:
+            prefixes = {}
+            for value in due:
+                prefixes[value], due[value] = _range_holding(histogram[value], due[value])
+            candidates = self._tickets.where(_prefix(bits) == _look_up(F.col("stratum"), prefixes))
+            if bits == 64 or all(histogram[value][prefix] <= SORTABLE_ROWS for value, prefix in prefixes.items()):
+                break
+            bits += BITS_PER_PASS
+            histogram = _count_by_prefix(candidates, bits)
+
+        place = F.row_number().over(Window.partitionBy("stratum", _prefix(bits)).orderBy("ticket"))
+        last_winners = candidates.withColumn("place", place).where(F.col("place") == _look_up(F.col("stratum"), due))
+        ticket_type = self._tickets.schema["ticket"].dataType
+        limits = {row.stratum: F.struct(*map(F.lit, row.ticket)).cast(ticket_type) for row in last_winners.collect()}
+        return F.coalesce(self._ticket <= _look_up(self._stratum, limits), F.lit(False))
+
+
 def share_size(count: int, share: float) -> int:
     """``count * share`` rounded up, without the floating-point error of that product."""
     if not 0 <= share <= 1:
@@ -34,8 +82,8 @@ def apportion(counts: Mapping, size: int) -> dict:
     Equal remainders favour the higher stratum, so a count of positives is rounded half up.
     """
     total = sum(counts.values())
-    if not total:
-        return dict.fromkeys(counts, 0)
+    if size >= total:
+        return dict(counts)
     quotas = {stratum: count * size // total for stratum, count in counts.items()}
     by_claim = sorted(counts, key=lambda stratum: (counts[stratum] * size % total, stratum), reverse=True)
     for stratum in by_claim[: size - sum(quotas.values())]:
@@ -44,57 +92,23 @@ def apportion(counts: Mapping, size: int) -> dict:
 
 
 def stratum_counts(rows: DataFrame, stratum: str) -> dict:
-    """The number of rows of each class."""
-    counts = dict(collect_at_most(rows.groupBy(stratum).count(), MOST_STRATA, f"values of {stratum}"))
-    if None in counts:
-        raise ValueError(f"cannot stratify by {stratum}: {counts[None]} rows have no value")
-    return counts
-
-
-def choose(rows: DataFrame, key: str, stratum: Column | str, quotas: Mapping, seed: int, purpose: str) -> Column:
-    """A condition that holds for exactly ``quotas[s]`` uniformly random rows of each stratum ``s``."""
-    quotas = {value: quota for value, quota in quotas.items() if quota}
-    if not quotas:
-        return F.lit(False)
-    ticket = F.struct(draw(key, seed, purpose).alias("drawn"), F.col(key).alias("key"))
-    tickets = rows.select(as_column(stratum).alias("stratum"), ticket.alias("ticket"))
-    tickets = tickets.withColumn(BLOCK, draw_block("ticket.drawn"))
-
-    quota = _look_up(F.col("stratum"), {value: F.lit(quota) for value, quota in quotas.items()})
-    still_due = quota - F.zeroifnull(F.sum("count").over(earlier(["stratum"], [BLOCK])))
-    blocks = tickets.groupBy("stratum", BLOCK).count().withColumn("due", still_due)
-    # One block per stratum holds the last chosen ticket; only that one is sorted.
-    deciding = F.broadcast(blocks.where(F.col("due").between(1, F.col("count"))))
-    place = F.row_number().over(Window.partitionBy("stratum", BLOCK).orderBy("ticket"))
-    ranked = tickets.join(deciding, ["stratum", BLOCK]).withColumn("place", place)
-    last = ranked.where(F.col("place") == F.col("due")).select("stratum", "ticket.*").collect()
-
-    ticket_type = tickets.schema["ticket"].dataType
-    limits = {value: F.struct(F.lit(drawn), F.lit(last_key)).cast(ticket_type) for value, drawn, last_key in last}
-    return F.coalesce(ticket <= _look_up(as_column(stratum), limits), F.lit(False))
-
-
-def random_split(
-    rows: DataFrame, key: str, share: float, seed: int = SEED, held_out: str = "test", rest: str = "train"
-) -> DataFrame:
-    """Add ``split``: ``held_out`` for the given share of the rows, rounded up, else ``rest``."""
-    quotas = {_EVERYONE: share_size(rows.count(), share)}
-    chosen = choose(rows, key, F.lit(_EVERYONE), quotas, seed, "split")
-    return rows.withColumn("split", F.when(chosen, held_out).otherwise(rest))
+    """The number of rows for each value of a column with few values."""
+    return dict(collect_at_most(rows.groupBy(stratum).count(), MOST_STRATA, f"values of {stratum}"))
+
+
+def random_split(rows: DataFrame, key: str, share: float, seed: int = SEED, held_out: str = "test") -> DataFrame:
+    """Add ``split``: ``held_out`` for the given share of the rows, rounded up, else 'train'."""
+    return _split(rows, Lottery(rows, key, seed, "split"), share, held_out)
 
 
 def stratified_split(rows: DataFrame, key: str, stratum: str, share: float, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'valid' for the given share, rounded up, with class shares kept; else 'train'."""
-    counts = stratum_counts(rows, stratum)
-    quotas = apportion(counts, share_size(sum(counts.values()), share))
-    chosen = choose(rows, key, stratum, quotas, seed, "split")
-    return rows.withColumn("split", F.when(chosen, "valid").otherwise("train"))
+    return _split(rows, Lottery(rows, key, seed, "split", stratum), share, "valid")
 
 
-def random_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """``size`` rows without replacement, or all if there are fewer."""
-    quotas = {_EVERYONE: min(size, rows.count())}
-    return rows.where(choose(rows, key, F.lit(_EVERYONE), quotas, seed, "sample"))
+def random_sample(rows: DataFrame, key: str, size: int, seed: int = SEED, stratum: str | None = None) -> DataFrame:
+    """``size`` rows without replacement, or all if there are fewer; ``stratum`` keeps its class shares."""
+    return rows.where(Lottery(rows, key, seed, "sample", stratum).choose(size))
 
 
 def stratified_subsample(
@@ -105,15 +119,15 @@ def stratified_subsample(
     A stratified sample of ``size`` rows, at most half of all, is divided into 'train' and 'valid'.
     Half as many of the other rows, of any class, are 'test', and what remains is 'unused'.
     """
-    counts = stratum_counts(rows, stratum)
-    size = min(size, sum(counts.values()) // 2)
-    sample_quotas = apportion(counts, size)
-    valid_quotas = apportion(sample_quotas, share_size(size, valid_share))
+    lottery = Lottery(rows, key, seed, "sample", stratum)
+    size = min(size, lottery.size // 2)
+    quotas = apportion(lottery.counts, size)
+    sampled = lottery.choose_each(quotas)
     # With the same tickets and lower quotas, the validation rows lie within the sample.
-    sampled = choose(rows, key, stratum, sample_quotas, seed, "sample")
-    valid = choose(rows, key, stratum, valid_quotas, seed, "sample")
-    test = choose(rows.where(~sampled), key, F.lit(_EVERYONE), {_EVERYONE: size // 2}, seed, "test")
-    return rows.withColumn("split", F.when(valid, "valid").when(sampled, "train").when(test, "test").otherwise("unused"))
+    valid = lottery.choose_each(apportion(quotas, share_size(size, valid_share)))
+    test = Lottery(rows.where(~sampled), key, seed, "test").choose(size // 2)
+    split = F.when(valid, "valid").when(sampled, "train").when(test, "test").otherwise("unused")
+    return rows.withColumn("split", split)
 
 
 def with_split_copy(rows: DataFrame, source: str, copy: str) -> DataFrame:
@@ -122,5 +136,31 @@ def with_split_copy(rows: DataFrame, source: str, copy: str) -> DataFrame:
     return rows.withColumn("split", F.explode(splits))
 
 
-def _look_up(stratum: Column, values: Mapping[object, Column]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))[stratum]
+def _split(rows: DataFrame, lottery: Lottery, share: float, held_out: str) -> DataFrame:
+    chosen = lottery.choose(share_size(lottery.size, share))
+    return rows.withColumn("split", F.when(chosen, held_out).otherwise("train"))
+
+
+def _prefix(bits: int) -> Column:
+    return F.shiftright("ticket.drawn", 64 - bits)
+
+
+def _count_by_prefix(tickets: DataFrame, bits: int) -> dict[object, dict[int, int]]:
+    histogram = defaultdict(dict)
+    counted = tickets.groupBy("stratum", _prefix(bits)).count()
+    for value, prefix, count in collect_at_most(counted, MOST_STRATA << BITS_PER_PASS, "ticket ranges in the strata"):
+        histogram[value][prefix] = count
+    return histogram
+
+
+def _range_holding(counts: Mapping[int, int], place: int) -> tuple[int, int]:
+    """The prefix of the ticket at a place, from 1, and its place among the tickets with that prefix."""
+    for prefix in sorted(counts):
+        if place <= counts[prefix]:
+            return prefix, place
+        place -= counts[prefix]
+    raise ValueError("a stratum has fewer rows than its quota")
+
+
+def _look_up(stratum: Column, values: Mapping) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.array(*map(F.lit, values.values())))[stratum]

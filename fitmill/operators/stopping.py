@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
-from fitmill.operators.ranks import BLOCK, earlier
+from fitmill.operators.ranks import BLOCK, earlier, epoch_block
 
 DEFAULT_PATIENCE = 3
-# Windows see at most 2^12 epochs of a run, or the 2^20 blocks that an integer epoch can have.
-EPOCH_BLOCK_BITS = 12
 
 
 def merit(value: Column | str = "value") -> Column:
@@ -91,7 +89,7 @@ def _with_best_so_far(values: DataFrame) -> DataFrame:
     # Structs compare field by field: the highest merit wins, and of equals the earliest epoch.
     candidate = F.struct(merit().alias("merit"), (-F.col("epoch").cast("long")).alias("age"), "epoch", "value", position)
     within = (
-        values.withColumn(BLOCK, F.shiftright("epoch", EPOCH_BLOCK_BITS))
+        values.withColumn(BLOCK, epoch_block())
         .withColumn("position", F.row_number().over(so_far).cast("long"))
         .withColumn("best", F.max(F.when(is_finite("value"), candidate)).over(so_far))
     )

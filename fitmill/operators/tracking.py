@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.text import is_secret, mask
-from fitmill.operators.ranks import BLOCK, range_block, range_cuts, with_totals_before
+from fitmill.operators.ranks import BLOCK, epoch_block, join_per_block, range_block, range_cuts, with_totals_before
 
 SERIES_KEYS = ("run_id", "title", "series")
 
@@ -70,7 +70,8 @@ def monitored_values(runs: DataFrame, log: DataFrame, metrics: Sequence[str]) ->
     """
     judged = runs.where(F.col("monitor").isin(*metrics) & F.col("monitor_mode").isin("max", "min"))
     value = F.try_element_at(F.map_from_arrays(F.lit(list(metrics)), F.array(*metrics)), F.col("monitor"))
-    epochs = fold_epochs(log, metrics).join(judged, "run_id")
+    folded, lines = (rows.withColumn(BLOCK, epoch_block()) for rows in (fold_epochs(log, metrics), log))
+    epochs = join_per_block(folded, judged, "run_id", cells_from=lines)
     return epochs.select(*runs.columns, "epoch", value.alias("value")).where(F.col("value").isNotNull())
 
 

@@ -18,21 +18,15 @@ def batch_metrics(outputs: DataFrame) -> DataFrame:
     rows = multiclass_outputs(outputs, *BATCH_KEYS, "label", scores.argmax("logits").alias("predicted"), loss)
     counted = metrics.logged_scores(metrics.class_tallies(rows, BATCH_KEYS), BATCH_KEYS)
     losses = rows.groupBy(*BATCH_KEYS).agg(F.avg("loss").alias("loss"))
-    ranked = auc.one_vs_rest_auc(_probabilities(outputs), BATCH_KEYS).select(*BATCH_KEYS, F.col("macro_auc").alias("auc"))
+    ranked = _macro_auc(outputs, BATCH_KEYS).select(*BATCH_KEYS, F.col("macro_auc").alias("auc"))
     return counted.join(losses, list(BATCH_KEYS)).join(ranked, list(BATCH_KEYS)).select(*BATCH_KEYS, "n", *BATCH_METRICS)
 
 
 def log_batch_metrics(outputs: DataFrame, run: RunFolder) -> DataFrame:
     """Write the ``batch_metrics``, and log them with one chart per phase and metric and one series per batch."""
     batches = run.write("batch_metrics", batch_metrics(outputs))
-    readings = batches.unpivot(list(BATCH_KEYS), list(BATCH_METRICS), "metric", "reading").select(
-        "run_id",
-        F.concat_ws("_", "phase", "metric").alias("title"),
-        F.format_string("batch %d", "batch_idx").alias("series"),
-        F.col("epoch").alias("iteration"),
-        "reading",
-    )
-    run.log_scalars("batch metrics", readings)
+    readings = batches.unpivot(list(BATCH_KEYS), list(BATCH_METRICS), "metric", "reading")
+    run.log_batches("batch metrics", readings, F.col("epoch"), "run_id")
     return batches
 
 
@@ -77,7 +71,7 @@ def cross_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def one_vs_rest_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact macro ROC AUC of every run, epoch and phase."""
-    return auc.one_vs_rest_auc(_probabilities(read_table(spark, sf_dir, "step_outputs")), EPOCH_KEYS)
+    return _macro_auc(read_table(spark, sf_dir, "step_outputs"), EPOCH_KEYS)
 
 
 def batch_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,5 +83,6 @@ def _predictions(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
     return multiclass_outputs(read_table(spark, folder, "step_outputs"), *keys, "label", scores.argmax("logits").alias("predicted"))
 
 
-def _probabilities(outputs: DataFrame) -> DataFrame:
-    return logits_once(outputs.where(is_usable_multiclass())).withColumn("probabilities", scores.softmax("logits"))
+def _macro_auc(outputs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    scored = logits_once(outputs.where(is_usable_multiclass())).withColumn("probabilities", scores.softmax("logits"))
+    return auc.one_vs_rest_auc(scored, keys, sizes_from=outputs.where(F.col("task") == "multiclass"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fitmill.defaults import BATCH_SIZE, SEED
 from fitmill.imaging.geometry import Preparation
 from fitmill.operators import labels, pictures, splits
-from fitmill.operators.execution import run_together, small_frame
-from fitmill.plans.xray.inputs import DATASET_COLUMNS, XrayInputs
+from fitmill.operators.execution import collect_at_most, run_together, small_frame
+from fitmill.plans.xray.inputs import DATASET_COLUMNS, TRAINING_FOLDER, XrayInputs
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sinks.storage import materialise
 from fitmill.sources.tables import read_table
@@ -67,7 +67,7 @@ def set_up_training(
     normalisation = summary.where(is_train).select("pos_weight", "pixel_mean", "pixel_std")
     _, mean, std = normalisation.first()
     first_batch = measured.where(is_train & pictures.is_readable()).select("image_index").orderBy("image_index").limit(BATCH_SIZE)
-    batch = images.join(F.broadcast(first_batch), "image_index")
+    batch = _named(images, first_batch, BATCH_SIZE)
     run_together(
         run.spark,
         lambda: run.write("normalisation", normalisation),
@@ -124,9 +124,10 @@ def explore_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.min_by("finding_label", "image_index").alias("finding_label"),
         )
     )
-    # Two rows at most, and only their pictures are decoded.
-    examples = inputs.images().join(F.broadcast(classes), F.col("image_index") == F.col("first_image"))
-    return pictures.picture_shapes(examples).select(*classes.columns, "height", "width", "channels")
+    classes = small_frame(spark, collect_at_most(classes, 2, "targets"), classes.schema.toDDL())
+    examples = _named(inputs.images(), classes.select("first_image"), 2)
+    shapes = pictures.picture_shapes(examples).withColumnRenamed("image_index", "first_image")
+    return shapes.join(classes, "first_image").select(*classes.columns, "height", "width", "channels")
 
 
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,6 +143,12 @@ def stratified_subsample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return splits.stratified_subsample(rows, "image_index", "target", QUICK_SAMPLE_SIZE, VALID_SHARE)
 
 
+def _named(images: DataFrame, names: DataFrame, limit: int) -> DataFrame:
+    """A few images by name. Unlike a join, the filter lets the scan skip the rest of the store."""
+    wanted = [f"{TRAINING_FOLDER}/{name}" for (name,) in collect_at_most(names, limit, "names")]
+    return images.where(F.col("file_path").isin(wanted))
+
+
 def _batch_report(batch: DataFrame, preparation: Preparation, seed: int) -> DataFrame:
     drawn = pictures.with_augmentation_draws(batch, "file_path", 0, seed)
     prepared = pictures.prepared_pictures(drawn, preparation, augment=True, with_tensor=False)

@@ -5,12 +5,14 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.defaults import SEED
 from fitmill.functions import paths
 from fitmill.imaging.geometry import Preparation
 from fitmill.learning.xray_models import XRAY_PREPARATION
 from fitmill.operators import pictures
 from fitmill.operators.splits import random_sample
 from fitmill.plans.xray.inputs import XrayInputs, read_training_images
+from fitmill.sinks.loads import unknown_to
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources.tables import read_table
 
@@ -28,9 +30,7 @@ def fill_tensor_cache(images: DataFrame, cache: RunFolder, preparation: Preparat
     table = cache.table("_".join(["tensors", *(f"{name}-{value}" for name, value in asdict(preparation).items())]))
     wanted = images.select(paths.stem("file_path").alias("stem"), "file_bytes")
     if table.exists():
-        # Names are compared first, so that only the bytes of new pictures take part in a join.
-        lacking = wanted.select("stem").join(table.read().where(pictures.is_readable()), "stem", "left_anti")
-        wanted = wanted.join(cache.write("last_fill", lacking), "stem", "left_semi")
+        wanted = unknown_to(table.read().where(pictures.is_readable()), wanted, "stem")
     added = table.append(pictures.prepared_pictures(wanted, preparation))
     cache.write("unreadable", added.where(~pictures.is_readable()).select("stem", "error"))
     return table.read().where(pictures.is_readable()).drop("error")
@@ -55,6 +55,21 @@ def write_model_inputs(
     return stored.where(pictures.is_readable()).drop("error")
 
 
+def epoch_pictures(
+    images: DataFrame,
+    epoch: int,
+    preparation: Preparation = Preparation(),
+    training: bool = True,
+    seed: int = SEED,
+    with_tensor: bool = True,
+) -> DataFrame:
+    """The whole readable pictures of one epoch: augmented for training, else only resized and normalised."""
+    if training:
+        images = pictures.with_augmentation_draws(images, "file_path", epoch, seed)
+    prepared = pictures.prepared_pictures(images, preparation, augment=training, with_tensor=with_tensor)
+    return prepared.where(pictures.is_readable()).drop("error")
+
+
 def file_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The store's picture files with folder, name, stem, ending and size."""
     return pictures.picture_listing(read_table(spark, sf_dir, "xray_files"))
@@ -105,8 +120,7 @@ def model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def augment(spark: SparkSession, sf_dir: str, epoch: int = 0) -> DataFrame:
     """The draws and a digest of one epoch's mirrored, turned and zoomed training pictures."""
-    drawn = pictures.with_augmentation_draws(read_training_images(spark, sf_dir).select("file_path", "file_bytes"), "file_path", epoch)
-    augmented = pictures.prepared_pictures(drawn, Preparation(), augment=True, with_tensor=False)
-    return augmented.where(pictures.is_readable()).select(
+    images = read_training_images(spark, sf_dir).select("file_path", "file_bytes")
+    return epoch_pictures(images, epoch, with_tensor=False).select(
         "file_path", *pictures.AUGMENTATION_COLUMNS, F.col("channel_means")[0].alias("mean_value"), "middle_row"
     )

@@ -3,11 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.sinks.storage import materialise
 from fitmill.sinks.tables import VERSION, VersionedTable
 
 SECTION = "section"
 
 
+def unknown_to(known: DataFrame, files: DataFrame, key: str) -> DataFrame:
+    """The ``files`` whose key is not among the ``known`` ones.
+
+    Keys are compared first and the new ones stored. They are usually few enough for Spark to
+    broadcast, and then no file content is shuffled, however many are known.
+    """
+    return files.join(materialise(files.select(key).join(known, key, "left_anti")), key, "left_semi")
+
+
 class LoadedTable:
     """Accepted rows, quarantined rows and the ledger of sources, as three partitions of one table.
 
@@ -21,9 +31,7 @@ class LoadedTable:
 
     def not_loaded(self, sources: DataFrame) -> DataFrame:
         """Those of ``sources`` that no finished load has recorded."""
-        if not self._table.exists():
-            return sources
-        return sources.join(self._ledger(), self.source, "left_anti")
+        return unknown_to(self._ledger(), sources, self.source) if self._table.exists() else sources
 
     def load(self, sources: DataFrame, rows: DataFrame) -> None:
         """Store the parsed ``rows`` of ``sources``, replacing what earlier loads had for them.

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.operators.execution import small_frame
@@ -56,6 +56,12 @@ class RunFolder:
         """Like ``log_scalars``, for a handful of Python values."""
         self.log_scalars(entry, small_frame(self.spark, readings, SCALAR_FIELDS))
 
+    def log_batches(self, entry: str, readings: DataFrame, epoch: Column, *carried: str) -> None:
+        """Log rows of ``phase``, ``batch_idx``, ``metric`` and ``reading``: a chart per metric, a series per batch."""
+        title, series = F.concat_ws("_", "phase", "metric"), F.format_string("batch %d", "batch_idx")
+        scalars = readings.select(*carried, title, series, epoch.cast("long"), "reading")
+        self.scalars.append(scalars.toDF(*carried, *SCALAR_TYPES), entry)
+
     def log_table(self, name: str, rows: DataFrame, entry: str = "latest") -> DataFrame:
         """Append rows to a logged table; logging an entry again replaces it."""
         return self.table(f"logged_tables/{name}").append(rows, entry)
