@@ -1,8 +1,10 @@
 """Decoding 8-bit PNG (grey, RGB, RGBA) and uncompressed 24-bit BMP. The bytes decide, not the name.
 
-Spark's own image source only reads files by path and changes the gamma of grey pictures.
+Spark's own image source only reads files by path and changes the gamma of grey pictures. Other
+formats, such as JPEG, TIFF and palette PNG, are read if Pillow is installed on the executors.
 """
 
+import io
 import struct
 import zlib
 from collections import defaultdict
@@ -58,7 +60,20 @@ def _unpack(content: bytes) -> _Stored:
         raise PictureError("file is cut off") from None
     except zlib.error:
         raise PictureError("picture data is damaged") from None
-    raise PictureError("not a PNG or BMP picture")
+    return _unpack_with_pillow(content, "not a PNG or BMP picture")
+
+
+def _unpack_with_pillow(content: bytes, reason_without: str) -> _Stored:
+    try:
+        from PIL import Image
+    except ImportError:
+        raise PictureError(reason_without) from None
+    try:
+        picture = Image.open(io.BytesIO(content))
+        pixels = np.atleast_3d(picture if picture.mode in ("L", "RGB", "RGBA") else picture.convert("RGB"))
+    except Exception as error:
+        raise PictureError(f"{reason_without} ({type(error).__name__})") from None
+    return _Stored(pixels, np.zeros(len(pixels), np.uint8))
 
 
 def _unpack_png(content: bytes) -> _Stored:
@@ -73,7 +88,7 @@ def _unpack_png(content: bytes) -> _Stored:
 
     width, height, depth, colour_type, _, _, interlaced = struct.unpack(">IIBBBBB", b"".join(chunks[b"IHDR"]))
     if depth != 8 or colour_type not in PNG_CHANNELS or interlaced:
-        raise PictureError("unsupported kind of PNG")
+        return _unpack_with_pillow(content, "unsupported kind of PNG")
     expected = height * (1 + width * PNG_CHANNELS[colour_type])
     if not width or not 0 < expected <= LARGEST_PICTURE_BYTES:
         raise PictureError(f"unsupported size {width}x{height}")
@@ -89,7 +104,7 @@ def _unpack_png(content: bytes) -> _Stored:
 def _unpack_bmp(content: bytes) -> _Stored:
     start, header_size, width, signed_height, _, depth, compression = struct.unpack_from("<IIiiHHI", content, 10)
     if header_size < 40 or depth != 24 or compression or width <= 0 or not signed_height:
-        raise PictureError("unsupported kind of BMP")
+        return _unpack_with_pillow(content, "unsupported kind of BMP")
     height, stride = abs(signed_height), (width * 3 + 3) // 4 * 4
     if len(content) < start + height * stride:
         raise PictureError("file is cut off")

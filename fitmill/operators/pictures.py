@@ -33,14 +33,29 @@ def is_readable() -> Column:
     return F.col("error").isNull()
 
 
-def map_pictures(files: DataFrame, compute: Callable[..., tuple], fields: str, using: Sequence[str] = ()) -> DataFrame:
+def map_pictures(
+    files: DataFrame,
+    compute: Callable[..., tuple],
+    fields: str,
+    using: Sequence[str] = (),
+    tolerated: tuple[type[Exception], ...] = (),
+) -> DataFrame:
     """Replace ``file_bytes`` by the ``fields`` that ``compute`` gives for each picture, and add ``error``.
 
     ``compute`` gets the ``height x width x channels`` array, followed by the row's ``using`` values.
+    If it raises one of the ``tolerated`` exceptions, that becomes the row's error too.
     """
     kept = files.drop("file_bytes").schema
     added = StructType.fromDDL(f"{fields}, error string")
-    kept_names, added_schema = kept.names, to_arrow_schema(added)
+    kept_names, added_schema, no_values = kept.names, to_arrow_schema(added), (None,) * (len(added) - 1)
+
+    def result_of(picture: np.ndarray | PictureError, *values: object) -> tuple:
+        if isinstance(picture, PictureError):
+            return *no_values, str(picture)
+        try:
+            return *compute(picture, *values), None
+        except tolerated as error:
+            return *no_values, repr(error)
 
     def attach(batch: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
         columns = [pa.array(values, field.type) for values, field in zip(zip(*results), added_schema)]
@@ -50,12 +65,9 @@ def map_pictures(files: DataFrame, compute: Callable[..., tuple], fields: str, u
         for batch in batches:
             pictures = decode_pictures(content.as_py() for content in batch["file_bytes"])
             results, size = [], 0
-            for done, (picture, *values) in enumerate(zip(pictures, *(batch[name].to_pylist() for name in using)), 1):
-                if isinstance(picture, PictureError):
-                    results.append((None,) * (len(added_schema) - 1) + (str(picture),))
-                else:
-                    results.append((*compute(picture, *values), None))
-                size += sum(memoryview(value).nbytes for value in results[-1] if isinstance(value, (bytes, np.ndarray)))
+            for done, result in enumerate(map(result_of, pictures, *(batch[name].to_pylist() for name in using)), 1):
+                results.append(result)
+                size += sum(memoryview(value).nbytes for value in result if isinstance(value, (bytes, np.ndarray)))
                 if size >= RESULT_BYTES_PER_BATCH or done == len(batch):
                     yield attach(batch[done - len(results) : done], results)
                     results, size = [], 0

@@ -7,8 +7,9 @@ what came before it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fitmill.defaults import SEED
 from fitmill.functions.numbers import as_column
@@ -20,30 +21,27 @@ MOST_BLOCKS = 8192
 PROBES_PER_BLOCK = 16
 
 
-def range_cuts(values: DataFrame) -> list:
-    """Ascending values that cut a one-column DataFrame into ranges of similar size.
+def range_block(rows: DataFrame, value: Column | str) -> Column:
+    """A block number that rises with ``value`` and gives each block a similar share of ``rows``.
 
-    They come from a probe of bounded size and only balance the work: any cuts give the same result.
+    The cuts between the blocks come from a probe of bounded size. They only balance the work: any
+    cuts give the same result.
     """
-    values = values.dropna()
+    value = as_column(value)
+    values = rows.select(value).dropna()
     count = values.count()
-    blocks = min(MOST_BLOCKS, max(4 * task_slots(values.sparkSession), count // ROWS_PER_BLOCK))
-    share = min(1.0, blocks * PROBES_PER_BLOCK / max(count, 1))
-    probe = sorted(value for (value,) in values.sample(share, SEED).collect())
-    return sorted(set(probe[PROBES_PER_BLOCK::PROBES_PER_BLOCK]))
-
-
-def range_block(value: Column | str, cuts: Sequence) -> Column:
-    """The number of ``cuts`` at or below the value, found by binary search."""
-    if not cuts:
-        return F.when(as_column(value).isNull(), 0).otherwise(1)
-    bounds = F.lit(list(cuts))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    blocks = min(MOST_BLOCKS, max(4 * task_slots(rows.sparkSession), count // ROWS_PER_BLOCK))
+    probe = values.sample(min(1.0, blocks * PROBES_PER_BLOCK / max(count, 1)), SEED).collect()
+    cuts = [cut for (cut,) in sorted(probe)[PROBES_PER_BLOCK::PROBES_PER_BLOCK]]
+    literals = [F.struct(*map(F.lit, cut)) if isinstance(cut, Row) else F.lit(cut) for cut in cuts]
+    bounds = F.array(literals).cast(ArrayType(values.schema[0].dataType))
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(as_column(value) >= F.get(bounds, passed + stride - 1), passed + stride).otherwise(passed)
+        return F.when(value >= F.get(bounds, passed + stride - 1), passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    # A binary search for the number of cuts at or below the value.
+    strides = [1 << bit for bit in reversed(range(max(1, len(cuts).bit_length())))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def draw_block(drawn: Column | str) -> Column:

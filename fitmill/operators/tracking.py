@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.text import is_secret, mask
-from fitmill.operators.ranks import BLOCK, epoch_block, join_per_block, range_block, range_cuts, with_totals_before
+from fitmill.operators.ranks import BLOCK, epoch_block, join_per_block, range_block, with_totals_before
 
 SERIES_KEYS = ("run_id", "title", "series")
 
@@ -79,7 +79,7 @@ def learning_curves(log: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One numbered series of points per run and metric, skipping empty cells and NaN."""
     points = [F.nanvl(metric, F.lit(None).cast("double")).alias(metric) for metric in metrics]
     lines = log.select("run_id", "line_no", "epoch", *points).distinct()
-    lines = lines.withColumn(BLOCK, range_block("line_no", range_cuts(log.select("line_no"))))
+    lines = lines.withColumn(BLOCK, range_block(log, "line_no"))
     # Counting while the lines are still wide sorts each line once, not once per metric.
     present = {f"{metric}_no": F.col(metric).isNotNull().cast("int") for metric in metrics}
     numbered = with_totals_before(lines, ["run_id"], ["line_no"], present)

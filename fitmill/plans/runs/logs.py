@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.functions.durations import clock_text, duration_parts, parse_seconds
+from fitmill.functions.durations import clock_text, duration_parts, duration_words, parse_seconds
 from fitmill.operators import tracking
 from fitmill.sinks.loads import LoadedTable
 from fitmill.sinks.run_folder import RunFolder
@@ -66,3 +66,9 @@ def durations(spark: SparkSession, sf_dir: str) -> DataFrame:
     runs = read_table(spark, sf_dir, "training_runs").select("run_id", parse_seconds("elapsed").alias("total_seconds"))
     hours, minutes, seconds = duration_parts(F.col("total_seconds"))
     return runs.withColumns({"hours": hours, "minutes": minutes, "seconds": seconds, "clock": clock_text(F.col("total_seconds"))})
+
+
+def duration_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each run's elapsed time in words, like ``1 h 1 min 1.0 s``, for progress reports."""
+    runs = read_table(spark, sf_dir, "training_runs").select("run_id", parse_seconds("elapsed").alias("total_seconds"))
+    return runs.withColumn("duration_text", duration_words(F.col("total_seconds")))

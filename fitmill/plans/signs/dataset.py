@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.functions.paths import file_name
 from fitmill.operators import batches, pixels
 from fitmill.operators.execution import spread
+from fitmill.operators.ranks import range_block, with_row_index
 from fitmill.sinks.loads import LoadedTable
 from fitmill.sinks.storage import materialise, scratch_folder
 from fitmill.sources.sign_archives import parse_sign_archives
@@ -19,10 +21,25 @@ def load_sign_archives(archives: DataFrame, path: str) -> LoadedTable:
     return table
 
 
+def as_sign_images(loaded: LoadedTable) -> DataFrame:
+    """The accepted lines as the ``sign_images`` table that training reads, numbered from 0 in delivery order.
+
+    Archives with 'test' in their file name make up the test set, and all others the train set.
+    """
+    lines, place = loaded.accepted(), F.struct("file_path", "line_no")
+    numbered = with_row_index(lines, [], [place], range_block(lines, place), "image_id")
+    source_set = F.when(file_name("file_path").contains("test"), "test").otherwise("train")
+    return numbered.select("image_id", source_set.alias("source_set"), "label", F.col("pixels").cast("array<smallint>"))
+
+
 def archive_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the delivered sign archives; one row per line or rejected archive, with its status."""
-    archives = read_table(spark, sf_dir, "delivered_files").where(F.col("file_path").startswith("signs/"))
-    return load_sign_archives(archives, scratch_folder(spark, "signs")).all_rows()
+    return _load_deliveries(spark, sf_dir).all_rows()
+
+
+def delivered_pictures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The good lines of the delivered archives as numbered train and test pictures, ready for training."""
+    return as_sign_images(_load_deliveries(spark, sf_dir))
 
 
 def pixel_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,3 +65,8 @@ def geometry_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every picture mirrored, turned and zoomed as far as augmentation goes, to see what it does."""
     whole = read_table(spark, sf_dir, "sign_images").where(pixels.pixel_fault().isNull())
     return pixels.geometry_variants(spread(whole))
+
+
+def _load_deliveries(spark: SparkSession, folder: str) -> LoadedTable:
+    archives = read_table(spark, folder, "delivered_files").where(F.col("file_path").startswith("signs/"))
+    return load_sign_archives(archives, scratch_folder(spark, "signs"))

@@ -10,10 +10,12 @@ from fitmill.functions import paths
 from fitmill.imaging.geometry import Preparation
 from fitmill.learning.xray_models import XRAY_PREPARATION
 from fitmill.operators import pictures
+from fitmill.operators.batches import epoch_batches
 from fitmill.operators.splits import random_sample
 from fitmill.plans.xray.inputs import XrayInputs, read_training_images
 from fitmill.sinks.loads import unknown_to
 from fitmill.sinks.run_folder import RunFolder
+from fitmill.sinks.storage import materialise
 from fitmill.sources.tables import read_table
 
 # How grey pictures are normalised for the cache.
@@ -124,3 +126,18 @@ def augment(spark: SparkSession, sf_dir: str, epoch: int = 0) -> DataFrame:
     return epoch_pictures(images, epoch, with_tensor=False).select(
         "file_path", *pictures.AUGMENTATION_COLUMNS, F.col("channel_means")[0].alias("mean_value"), "middle_row"
     )
+
+
+def batch_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size, positives and value range of each shuffled batch of model inputs, as a check before training."""
+    inputs = XrayInputs.from_tables(spark, sf_dir)
+    digests = pictures.prepared_pictures(inputs.images(), XRAY_PREPARATION, with_tensor=False).where(pictures.is_readable())
+    ranges = digests.select("image_index", "shape", "min_value", "max_value")
+    rows = materialise(inputs.dataset().join(ranges, "image_index"))
+    batches = epoch_batches(rows, "image_index", ["list_name"], F.col("list_name") == "train_val", epochs=1)
+    return batches.groupBy("list_name", "batch_idx", "shape").agg(
+        F.count("*").alias("pictures"),
+        F.sum("target").alias("positives"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )

@@ -61,7 +61,7 @@ class Location:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    made = Location(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    made = Location(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
     made._files.mkdirs(made._path)
     made._files.deleteOnExit(made._path)
     return made.path
@@ -88,7 +88,8 @@ def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

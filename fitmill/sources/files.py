@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.operators.pixels import PIXELS
 from fitmill.operators.ranks import earlier
-from fitmill.sinks.storage import Location
+from fitmill.sinks.storage import Location, materialise
 from fitmill.sources.tables import FLEET_FIELDS, XRAY_ENTRY_FIELDS
 
 # Standard quoting, LF or CRLF; a record that does not fit the schema stops the job.
@@ -54,9 +55,9 @@ def read_numbered_csv(spark: SparkSession, path: str, fields: str, number: str,
     """
     records = spark.read.schema(fields).options(**STRICT_CSV | options).csv(path)
     split = ["_file", "_start"]
-    placed = records.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"), "_id": F.monotonically_increasing_id()}
-    )
+    origin = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    # Stored, so that the text is parsed and checked once and the ids cannot change between scans.
+    placed = materialise(records.withColumns(origin | {"_id": F.monotonically_increasing_id()}))
     # One row per split, as many as Spark itself plans for the scan.
     splits = placed.groupBy(split).agg(F.min("_id").alias("first_id"), F.count("*").alias("records"))
     shift = F.zeroifnull(F.sum("records").over(earlier([], split))) - F.col("first_id") + 1
@@ -69,6 +70,29 @@ def read_fleet_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_csv(spark, path, FLEET_FIELDS, "row_no", multiLine=True, enforceSchema=False)
 
 
+def read_sign_csv(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """CSV files of a label and 784 pixel columns, given by source set, as the ``sign_images`` table."""
+    levels = [f"pixel{number}" for number in range(1, PIXELS + 1)]
+    fields = ", ".join(["label int", *(f"{name} smallint" for name in levels)])
+    sets = [
+        read_numbered_csv(spark, path, fields, "line_no", mode="PERMISSIVE").select(
+            (F.col("line_no") * len(paths) + index).alias("image_id"),
+            F.lit(source_set).alias("source_set"),
+            "label",
+            F.array(levels).alias("pixels"),
+        )
+        for index, (source_set, path) in enumerate(paths.items())
+    ]
+    return reduce(DataFrame.unionByName, sets)
+
+
+def read_metric_files(spark: SparkSession, path: str, run_pattern: str = r"version_([0-9]+)/") -> DataFrame:
+    """Metric CSV files as rows of ``run_id`` and ``metrics_csv``; the id is what ``run_pattern`` finds in the path."""
+    run_id = F.regexp_extract("_metadata.file_path", run_pattern, 1).try_cast("long")
+    checked = F.coalesce(run_id, F.raise_error(F.concat(F.lit("no run id in "), "_metadata.file_path")))
+    return spark.read.text(path, wholetext=True).select(checked.alias("run_id"), F.col("value").alias("metrics_csv"))
+
+
 def read_xray_entries_csv(spark: SparkSession, path: str, fields: str = XRAY_ENTRY_FIELDS) -> DataFrame:
     """A metadata CSV as the ``xray_entries`` table. It has to start with the file name and the findings."""
     return read_numbered_csv(spark, path, fields, "line_no", multiLine=True, mode="PERMISSIVE")

@@ -1,6 +1,8 @@
 """The picture helpers that run inside tasks."""
 
 import struct
+import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from fitmill.imaging import geometry
 from fitmill.imaging.arrays import rebatch, to_lists, to_matrix
 from fitmill.imaging.codecs import PictureError, decode_pictures
-from tests import by_hand, made_up
+from tests import made_up
 
 SIDES = st.integers(1, 5)
 FILTERS = st.lists(st.integers(0, 4), min_size=1, max_size=5)
@@ -53,6 +55,15 @@ def test_a_header_that_lies_about_the_size_is_an_error(size):
     assert isinstance(next(decode_pictures([forged])), PictureError)
 
 
+def test_other_formats_go_to_pillow_if_it_is_there(monkeypatch):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    assert isinstance(next(decode_pictures([b"\xff\xd8"])), PictureError)
+    # A made-up stand-in for Pillow that opens anything as one palette picture.
+    opened = SimpleNamespace(mode="P", convert=lambda mode: np.ones((2, 5, len(mode)), np.uint8))
+    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=lambda _: opened)))
+    assert next(decode_pictures([b"\xff\xd8"])).shape == (2, 5, 3)
+
+
 def test_neutral_geometry_changes_nothing():
     planes = made_up.picture(0, 2, 6, 6).astype(float)
     for same in (geometry.resize(planes, 6), geometry.turn(planes, 0), geometry.zoom(planes, 1), geometry.turn_nearest(planes, 360)):

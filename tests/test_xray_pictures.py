@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from fitmill.imaging.geometry import Preparation
 from fitmill.learning.xray_models import XrayModel
 from fitmill.operators import pictures
 from fitmill.plans.xray import scoring, store
@@ -143,6 +142,28 @@ def test_augmentation_draws_are_uniform_independent_and_new_each_epoch(spark):
     assert np.abs(np.corrcoef(draws.T) - np.eye(6)).max() < 0.03
 
 
+def test_validation_pictures_are_only_resized_and_normalised(spark, odd_tables):
+    images = read_training_images(spark, odd_tables)
+    for row in records(store.epoch_pictures(images, 0, store.CACHE_PREPARATION, training=False)):
+        plain = by_hand.resized(by_hand.grey(readable_pictures(odd_tables)[row["image_index"]]))
+        assert np.allclose(pictures.unpack_tensor(row["tensor"], row["shape"]), (plain / 255 - 0.5) / 0.25, atol=1e-6)
+
+
+def test_batch_profile_covers_each_list(spark, tables):
+    profile = by_key(store.batch_profile(spark, tables), "list_name")
+    for list_name, row in profile.items():
+        wanted = {name: target for name, target in targets(tables, list_name).items() if name in readable_pictures(tables)}
+        ranges = [(planes.min(), planes.max()) for planes in (by_hand.model_input(readable_pictures(tables)[name]) for name in wanted)]
+        assert (row["shape"], row["pictures"], row["positives"]) == ([3, 224, 224], len(wanted), sum(wanted.values()))
+        assert (row["min_value"], row["max_value"]) == approx((np.min(ranges), np.max(ranges)))
+
+
+def test_a_callers_scoring_function_may_fail_on_single_files(spark):
+    files = spark.createDataFrame([(side, made_up.png(made_up.picture(0, side, 1))) for side in (1, 2)], "side int, file_bytes binary")
+    scored = pictures.map_pictures(files, lambda picture: (1 / (len(picture) - 1),), "score double", tolerated=(ArithmeticError,))
+    assert sorted(scored.collect()) == [(1, None, "ZeroDivisionError('division by zero')"), (2, 1.0, None)]
+
+
 def test_backbone_features(spark, tables):
     net = by_hand.network(tables, "xray_net")
     expected = [
