@@ -1,10 +1,13 @@
-"""Moving fixed-width rows between Arrow and numpy without touching single values."""
+"""Named arrays, and moving fixed-width rows between Arrow and numpy without touching single values."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 
+Tensors = dict[str, np.ndarray]
+Shapes = Mapping[str, tuple[int, ...]]
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists or byte strings of equal length as one matrix row each; null elements become NaN."""

@@ -59,13 +59,17 @@ def fleet_score(spark: SparkSession, options: Options, run: RunFolder) -> DataFr
 def signs_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Train the hand-sign network, stopping early on validation accuracy or AUC."""
     if options.archives:
-        pictures = as_sign_images(load_sign_archives(files.read_folder(spark, options.archives), f"{run.path}/pictures"))
+        pictures = as_sign_images(
+            load_sign_archives(files.read_folder(spark, options.archives), f"{run.path}/pictures")
+        )
     elif options.csv:
         pictures = files.read_sign_csv(spark, dict(zip(sign_classifier.SETS, options.csv)))
     else:
         pictures = read_table(spark, options.tables, "sign_images")
     settings = sign_classifier.ON_AUC if options.stop_on == "auc" else sign_classifier.ON_ACCURACY
-    return sign_classifier.train_sign_network(pictures, run, _adjusted(settings, options), options.test).orderBy("epoch")
+    return sign_classifier.train_sign_network(
+        pictures, run, _adjusted(settings, options), options.test
+    ).orderBy("epoch")
 
 
 def digits_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
@@ -88,7 +92,9 @@ def xray_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFra
     settings = _adjusted(training.FINE_TUNING if options.fine_tune else training.HEAD_TRAINING, options)
     train_val, images = inputs.train_val(), inputs.images()
     if options.sample:
-        train_val = run.write("sample", random_sample(train_val, "image_index", options.sample, settings.seed, "target"))
+        train_val = run.write(
+            "sample", random_sample(train_val, "image_index", options.sample, settings.seed, "target")
+        )
         images = images.join(train_val, "image_index", "left_semi")
     train = training.fine_tune if options.fine_tune else training.train_head
     return train(train_val, images, _xray_model(spark, options), run, settings)
@@ -96,7 +102,11 @@ def xray_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFra
 
 def xray_predict(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Score every picture in a folder and write the results as CSV."""
-    store = files.read_folder(spark, options.pictures) if options.pictures else read_table(spark, options.tables, "xray_files")
+    store = (
+        files.read_folder(spark, options.pictures)
+        if options.pictures
+        else read_table(spark, options.tables, "xray_files")
+    )
     scoring.write_predictions(store, _xray_model(spark, options), run, "" if options.pictures else SCORING_FOLDER)
     run.table("examples").read().orderBy("outcome", "place").show(truncate=False)
     return run.table("summary").read()
@@ -220,7 +230,9 @@ def _cars(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _xray_inputs(spark: SparkSession, options: Options) -> XrayInputs:
-    return XrayInputs.from_files(spark, *options.files) if options.files else XrayInputs.from_tables(spark, options.tables)
+    return (
+        XrayInputs.from_files(spark, *options.files) if options.files else XrayInputs.from_tables(spark, options.tables)
+    )
 
 
 def _xray_model(spark: SparkSession, options: Options) -> XrayModel:

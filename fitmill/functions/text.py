@@ -7,7 +7,10 @@ from fitmill.functions.numbers import as_column
 
 # The code points with the Unicode property White_Space.
 WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+    map(
+        chr,
+        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
+    )
 )
 # A setting is a credential if its name holds one of these words.
 SECRET_NAME_PATTERN = "SECRET|KEY"

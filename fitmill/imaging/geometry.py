@@ -66,11 +66,15 @@ class Preparation:
     mean: float | tuple[float, ...] = 0.0
     std: float | tuple[float, ...] = 1.0
 
-    def planes(self, picture: np.ndarray, mirrored: bool = False, angle: float = 0.0, factor: float = 1.0) -> np.ndarray:
+    def planes(
+        self, picture: np.ndarray, mirrored: bool = False, angle: float = 0.0, factor: float = 1.0
+    ) -> np.ndarray:
         """Resize, then mirror, turn and zoom as asked. Three equal planes are left as one."""
         levels = picture[:, :, :3].transpose(2, 0, 1) if self.colour else to_grey(picture)[None]
         # Every geometric step is a weighted mean of pixels, so normalising first equals normalising last.
-        planes = resize((levels / 255 - np.reshape(self.mean, (-1, 1, 1))) / np.reshape(self.std, (-1, 1, 1)), self.size)
+        planes = resize(
+            (levels / 255 - np.reshape(self.mean, (-1, 1, 1))) / np.reshape(self.std, (-1, 1, 1)), self.size
+        )
         if mirrored:
             planes = mirror(planes)
         if angle:

@@ -12,8 +12,7 @@ from itertools import product
 
 import numpy as np
 
-from fitmill.sinks.models import Tensors
-from fitmill.sources.weights import Shapes
+from fitmill.arrays import Shapes, Tensors
 
 Backward = Callable[[np.ndarray], np.ndarray]
 Layer = Callable[[np.ndarray, "Pass"], tuple[np.ndarray, Backward]]
@@ -104,7 +103,9 @@ def upsampling(name: str) -> Layer:
             run.blame(name, weight=flat @ columns.T)
             return (kernel @ columns).reshape(inputs.shape)
 
-        return _overlay((kernel.T @ flat).reshape(*weight.shape[1:], *inputs.shape[1:]), 2 * inputs.shape[1], 2), backward
+        return (
+            _overlay((kernel.T @ flat).reshape(*weight.shape[1:], *inputs.shape[1:]), 2 * inputs.shape[1], 2), backward
+        )
 
     return layer
 
@@ -136,7 +137,10 @@ def batch_norm(name: str) -> Layer:
 def mean_pool(inputs: np.ndarray, run: Pass) -> tuple[np.ndarray, Backward]:
     """The mean of each 2 x 2 block."""
     rows = inputs[:, ::2] + inputs[:, 1::2]
-    return (rows[:, :, ::2] + rows[:, :, 1::2]) * 0.25, lambda gradient: (gradient * 0.25).repeat(2, axis=2).repeat(2, axis=1)
+    return (
+        (rows[:, :, ::2] + rows[:, :, 1::2]) * 0.25,
+        lambda gradient: (gradient * 0.25).repeat(2, axis=2).repeat(2, axis=1),
+    )
 
 
 def relu(leak: float = 0.0) -> Layer:
@@ -164,7 +168,10 @@ def dropout(rate: float) -> Layer:
 
 def reshape(*shape: int) -> Layer:
     """Gives every example the given shape."""
-    return lambda inputs, run: (inputs.reshape(*shape, inputs.shape[-1]), lambda gradient: gradient.reshape(inputs.shape))
+    return lambda inputs, run: (
+        inputs.reshape(*shape, inputs.shape[-1]),
+        lambda gradient: gradient.reshape(inputs.shape),
+    )
 
 
 def _windows(pictures: np.ndarray, size: int, stride: int) -> np.ndarray:
@@ -179,5 +186,7 @@ def _overlay(windows: np.ndarray, side: int, stride: int) -> np.ndarray:
     channels, size, _, rows, _, examples = windows.shape
     padded = np.zeros((channels, side + 2, side + 2, examples), windows.dtype)
     for row, column in product(range(size), repeat=2):
-        padded[:, row : row + rows * stride : stride, column : column + rows * stride : stride] += windows[:, row, column]
+        padded[
+            :, row : row + rows * stride : stride, column : column + rows * stride : stride
+        ] += windows[:, row, column]
     return padded[:, 1:-1, 1:-1]

@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.arrays import Tensors
 from fitmill.functions.scores import sigmoid
 from fitmill.operators.labels import class_counts
-from fitmill.sinks.models import Tensors
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,9 @@ class LogisticHead:
 
     def probability(self, features: Column) -> Column:
         """The probability of target 1."""
-        terms = F.zip_with(features, F.lit(self.coefficients.tolist()), lambda feature, coefficient: feature * coefficient)
+        terms = F.zip_with(
+            features, F.lit(self.coefficients.tolist()), lambda feature, coefficient: feature * coefficient
+        )
         return sigmoid(F.aggregate(terms, F.lit(self.intercept), lambda logit, term: logit + term))
 
 

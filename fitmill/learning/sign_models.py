@@ -5,12 +5,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.imaging.arrays import to_lists, to_matrix
+from fitmill.arrays import Tensors, to_lists, to_matrix
 from fitmill.learning.layers import Pass, batch_norm, convolution, dense, dropout, mean_pool, relu, reshape
 from fitmill.learning.learner import Classifier
 from fitmill.learning.objectives import MULTICLASS_METRICS, Readings, multiclass_objective
 from fitmill.operators.pixels import PIXELS, SIDE, SIGN_CLASSES, apply_sign_draws, with_sign_draws
-from fitmill.sinks.models import Tensors
 from fitmill.sources.weights import checked_tensors
 
 HIDDEN = 100
@@ -36,7 +35,10 @@ class _SignClassifier(Classifier):
 
     def logits_of(self, pixels: Column | str, tensors: Tensors) -> Column:
         """The 25 logits of valid pictures, in double precision."""
-        exact = {name: tensor.astype(np.float64) for name, tensor in checked_tensors(tensors, self.network, self.shapes).items()}
+        exact = {
+            name: tensor.astype(np.float64)
+            for name, tensor in checked_tensors(tensors, self.network, self.shapes).items()
+        }
 
         @F.arrow_udf("array<double>")
         def score(levels: pa.Array) -> pa.Array:

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitmill.arrays import rebatch
 from fitmill.defaults import SEED
+from fitmill.execution import spread
 from fitmill.functions import paths
 from fitmill.functions.draws import chance, draw, uniform
 from fitmill.functions.numbers import population_std
-from fitmill.imaging.arrays import rebatch
 from fitmill.imaging.codecs import PictureError, decode_pictures
 from fitmill.imaging.geometry import Preparation, to_grey
-from fitmill.operators.execution import spread
 
 Transform = Callable[[np.ndarray], np.ndarray]
 SHAPE_FIELDS = "height int, width int, channels int"
@@ -78,7 +78,9 @@ def map_pictures(
 def grey_pictures(files: DataFrame) -> DataFrame:
     """Each picture's stored shape and its ``grey`` levels, row by row."""
     return map_pictures(
-        files, lambda picture: (*picture.shape, to_grey(picture).astype(np.int32).ravel()), f"{SHAPE_FIELDS}, grey array<int>"
+        files,
+        lambda picture: (*picture.shape, to_grey(picture).astype(np.int32).ravel()),
+        f"{SHAPE_FIELDS}, grey array<int>",
     )
 
 
@@ -184,9 +186,11 @@ def unpack_tensor(tensor: bytes, shape: Sequence[int]) -> np.ndarray:
     return np.frombuffer(tensor, "<f4").reshape(shape)
 
 
-def transform_batches(prepared: DataFrame, per_batch: Transform, keep: Sequence[str], batch_size: int = 64) -> DataFrame:
-    """Apply a caller's function to stacks of readable inputs; returns ``keep`` with the new ``shape`` and ``tensor``."""
-    inputs = prepared.where(is_readable()).select(*keep, "shape", "tensor")
+def transform_batches(
+    prepared: DataFrame, per_batch: Transform, keep: Sequence[str], batch_size: int = 64
+) -> DataFrame:
+    """Apply a caller's function to stacks of inputs; returns ``keep`` with the new ``shape`` and ``tensor``."""
+    inputs = prepared.dropna(subset="tensor").select(*keep, "shape", "tensor")
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, batch_size):

@@ -20,7 +20,7 @@ def status_text() -> Column:
 
 
 def outcome_counts() -> list[Column]:
-    """Aggregates ``errors``, ``class_0``, ``class_1`` and ``mean_probability``; a row without a prediction is an error."""
+    """Aggregates ``errors``, ``class_0``, ``class_1`` and ``mean_probability``; errors have no prediction."""
     prediction = F.col("prediction")
     return [
         F.count_if(prediction.isNull()).alias("errors"),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitmill.defaults import SEED
+from fitmill.execution import task_slots
 from fitmill.functions.numbers import as_column
-from fitmill.operators.execution import task_slots
 
 BLOCK = "_block"
 ROWS_PER_BLOCK = 2_000_000

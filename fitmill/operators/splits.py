@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitmill.defaults import SEED
+from fitmill.execution import collect_at_most
 from fitmill.functions.draws import draw
-from fitmill.operators.execution import collect_at_most
 
 MOST_STRATA = 1000
 BITS_PER_PASS = 8

@@ -69,7 +69,9 @@ def curve_stop(losses: Column, patience: int) -> Column:
     """
 
     def state(rounds: Column, stop: Column, best: Column, loss: Column) -> Column:
-        return F.struct(rounds.alias("rounds"), stop.alias("stop_round"), best.alias("best_round"), loss.alias("best_loss"))
+        return F.struct(
+            rounds.alias("rounds"), stop.alias("stop_round"), best.alias("best_round"), loss.alias("best_loss")
+        )
 
     def step(seen: Column, loss: Column) -> Column:
         now, stop, best, lowest = seen["rounds"], seen["stop_round"], seen["best_round"], seen["best_loss"]
@@ -87,7 +89,9 @@ def _with_best_so_far(values: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(cell).orderBy("epoch").rowsBetween(Window.unboundedPreceding, 0)
     position, best, offset = F.col("position"), F.col("best"), F.col("offset")
     # Structs compare field by field: the highest merit wins, and of equals the earliest epoch.
-    candidate = F.struct(merit().alias("merit"), (-F.col("epoch").cast("long")).alias("age"), "epoch", "value", position)
+    candidate = F.struct(
+        merit().alias("merit"), (-F.col("epoch").cast("long")).alias("age"), "epoch", "value", position
+    )
     within = (
         values.withColumn(BLOCK, epoch_block())
         .withColumn("position", F.row_number().over(so_far).cast("long"))

@@ -98,7 +98,9 @@ def learning_curves(log: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def curve_points(runs: DataFrame) -> DataFrame:
     """One row per non-null point of each run's ``eval_curves``, with both positions."""
     curves = runs.select("run_id", F.posexplode("eval_curves").alias("curve_no", "curve"))
-    points = curves.select("run_id", "curve_no", "curve.metric", F.posexplode("curve.points").alias("iteration", "reading"))
+    points = curves.select(
+        "run_id", "curve_no", "curve.metric", F.posexplode("curve.points").alias("iteration", "reading")
+    )
     return points.where(F.col("reading").isNotNull()).select("run_id", "curve_no", "iteration", "metric", "reading")
 
 

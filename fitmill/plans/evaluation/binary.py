@@ -17,7 +17,9 @@ LOGGED_METRICS = ("loss", "acc", "recall", "spec", "f1", "auc")
 
 def logged_epochs(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     """The six ``LOGGED_METRICS`` of each batch, averaged over the epoch by batch size."""
-    batches = auc.roc_auc(binary_outputs(outputs, *BATCH_KEYS), BATCH_KEYS, also=metrics.binary_outcomes() | _label_losses())
+    batches = auc.roc_auc(
+        binary_outputs(outputs, *BATCH_KEYS), BATCH_KEYS, also=metrics.binary_outcomes() | _label_losses()
+    )
     n, rates = F.col("positives") + F.col("negatives"), metrics.binary_rates()
     per_batch = {
         "acc": rates["accuracy"],
@@ -40,7 +42,9 @@ def write_epoch_log(outputs: DataFrame, runs: DataFrame, run: RunFolder) -> Data
 
 def scored_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each binary output's probability and yes-or-no prediction."""
-    return with_prediction(each_once(read_table(spark, sf_dir, "step_outputs").where(F.col("task") == "binary"), "score"))
+    return with_prediction(
+        each_once(read_table(spark, sf_dir, "step_outputs").where(F.col("task") == "binary"), "score")
+    )
 
 
 def rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,7 +105,10 @@ def _label_losses() -> dict[str, Column]:
     """A row's loss, kept apart by label so that the run's weight can be applied after aggregating."""
     label = F.col("label")
     loss = scores.binary_cross_entropy(F.col("score"), label)
-    return {"positive_loss": F.when(label == 1, loss).otherwise(0.0), "negative_loss": F.when(label == 0, loss).otherwise(0.0)}
+    return {
+        "positive_loss": F.when(label == 1, loss).otherwise(0.0),
+        "negative_loss": F.when(label == 0, loss).otherwise(0.0),
+    }
 
 
 def _with_weighted_loss(epochs: DataFrame, runs: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ def batch_metrics(outputs: DataFrame) -> DataFrame:
     counted = metrics.logged_scores(metrics.class_tallies(rows, BATCH_KEYS), BATCH_KEYS)
     losses = rows.groupBy(*BATCH_KEYS).agg(F.avg("loss").alias("loss"))
     ranked = _macro_auc(outputs, BATCH_KEYS).select(*BATCH_KEYS, F.col("macro_auc").alias("auc"))
-    return counted.join(losses, list(BATCH_KEYS)).join(ranked, list(BATCH_KEYS)).select(*BATCH_KEYS, "n", *BATCH_METRICS)
+    return (
+        counted.join(losses, list(BATCH_KEYS)).join(ranked, list(BATCH_KEYS)).select(*BATCH_KEYS, "n", *BATCH_METRICS)
+    )
 
 
 def log_batch_metrics(outputs: DataFrame, run: RunFolder) -> DataFrame:
@@ -34,7 +36,9 @@ def scored_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each output's predicted class and class probabilities; null where its logits are unusable."""
     outputs = logits_once(read_table(spark, sf_dir, "step_outputs").where(F.col("task") == "multiclass"))
     usable = outputs.select("output_id", F.when(scores.all_finite("logits"), F.col("logits")).alias("logits"))
-    return usable.select("output_id", scores.argmax("logits").alias("predicted"), scores.softmax("logits").alias("probabilities"))
+    return usable.select(
+        "output_id", scores.argmax("logits").alias("predicted"), scores.softmax("logits").alias("probabilities")
+    )
 
 
 def confusion_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,7 +84,9 @@ def batch_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
-    return multiclass_outputs(read_table(spark, folder, "step_outputs"), *keys, "label", scores.argmax("logits").alias("predicted"))
+    return multiclass_outputs(
+        read_table(spark, folder, "step_outputs"), *keys, "label", scores.argmax("logits").alias("predicted")
+    )
 
 
 def _macro_auc(outputs: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -11,7 +11,8 @@ _SOFTMAX = """
 shifted AS (
     SELECT *, list_max(z) AS top, [exp(x - top) FOR x IN z] AS powers, (list_position(z, top) - 1)::INT AS predicted
     FROM (
-        SELECT DISTINCT *, if(list_bool_and([coalesce(isfinite(x), false) FOR x IN logits]), logits, NULL)::DOUBLE[] AS z
+        SELECT DISTINCT *,
+               if(list_bool_and([coalesce(isfinite(x), false) FOR x IN logits]), logits, NULL)::DOUBLE[] AS z
         FROM step_outputs WHERE task = 'multiclass'
     )
 ), soft AS (SELECT *, list_sum(powers) AS mass FROM shifted)"""
@@ -41,7 +42,8 @@ def _tallies(keys: str) -> str:
 
 def _logged_scores(keys: str) -> str:
     return f"""(
-    SELECT {keys}, sum(s)::BIGINT AS n, sum(t) / sum(s) AS acc, sum(s * 1.25e0 * t / (p + 0.25e0 * s)) / sum(s) AS fbeta,
+    SELECT {keys}, sum(s)::BIGINT AS n, sum(t) / sum(s) AS acc,
+           sum(s * 1.25e0 * t / (p + 0.25e0 * s)) / sum(s) AS fbeta,
            avg((p - t) / p) FILTER (p > 0) AS fdr
     FROM {_tallies(keys)} GROUP BY ALL
 )"""
@@ -76,7 +78,9 @@ MULTICLASS_PROBABILITIES = f"""
 WITH {_SOFTMAX} SELECT output_id, predicted, [x / mass FOR x IN powers] AS probabilities FROM soft
 """
 
-CONFUSION_COUNTS = f"WITH {MULTICLASS_ROWS} SELECT {_EPOCH}, label, predicted, count(*) AS n FROM classified GROUP BY ALL"
+CONFUSION_COUNTS = f"""
+WITH {MULTICLASS_ROWS} SELECT {_EPOCH}, label, predicted, count(*) AS n FROM classified GROUP BY ALL
+"""
 
 MULTICLASS_SCORES = f"""
 WITH {MULTICLASS_ROWS}
@@ -116,7 +120,9 @@ batched AS (
 SELECT {_EPOCH}, metric, batches, batch_weighted, whole_epoch FROM batched JOIN whole USING ({_EPOCH}, metric)
 """
 
-CROSS_ENTROPY = f"WITH {MULTICLASS_ROWS} SELECT {_EPOCH}, count(*) AS n, avg(row_loss) AS loss FROM classified GROUP BY ALL"
+CROSS_ENTROPY = f"""
+WITH {MULTICLASS_ROWS} SELECT {_EPOCH}, count(*) AS n, avg(row_loss) AS loss FROM classified GROUP BY ALL
+"""
 
 ONE_VS_REST_AUC = f"WITH {MULTICLASS_ROWS} SELECT * FROM {_macro_auc(_EPOCH)}"
 
@@ -151,7 +157,8 @@ FROM weighted GROUP BY {_EPOCH}, w
 BINARY_EPOCH_LOG = f"""
 WITH {BINARY_ROWS},
 batches AS (
-    SELECT {_BATCH}, count(*) AS size, avg(if(label = 1, coalesce(pos_weight, 1), 1) * row_loss) AS loss, {BINARY_COUNTS}
+    SELECT {_BATCH}, count(*) AS size, avg(if(label = 1, coalesce(pos_weight, 1), 1) * row_loss) AS loss,
+           {BINARY_COUNTS}
     FROM scored LEFT JOIN {_WEIGHTS} USING (run_id) GROUP BY ALL
 )
 SELECT {_EPOCH}, sum(size)::BIGINT AS n, sum(size * loss) / n AS loss, sum(tp + tn) / n AS acc,

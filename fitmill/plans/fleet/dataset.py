@@ -4,15 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.defaults import SEED
+from fitmill.execution import run_together, small_frame
 from fitmill.operators import splits
-from fitmill.operators.encoding import FeatureColumns, category_counts, class_vocabulary, label_index, with_history_codes
-from fitmill.operators.execution import run_together, small_frame
+from fitmill.operators.encoding import (
+    FeatureColumns,
+    category_counts,
+    class_vocabulary,
+    label_index,
+    with_history_codes,
+)
 from fitmill.operators.profile import split_sizes
 from fitmill.sinks.loads import LoadedTable
 from fitmill.sinks.run_folder import RunFolder
-from fitmill.sinks.storage import scratch_folder
 from fitmill.sources.fleet_deliveries import parse_csv_deliveries
 from fitmill.sources.tables import read_table
+from fitmill.storage import scratch_folder
 
 KEY = "row_no"
 TARGET = "target_class"
@@ -49,7 +55,9 @@ def split_cars(cars: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 def log_split(split: DataFrame, run: RunFolder) -> DataFrame:
     """Record a split's sizes and its test rows, which is enough to repeat an evaluation; returns the sizes."""
     features = fleet_features(split)
-    summary = split_sizes(split).withColumns({"feature_count": F.lit(len(features.names)), "numeric_count": F.lit(len(features.numeric))})
+    summary = split_sizes(split).withColumns(
+        {"feature_count": F.lit(len(features.names)), "numeric_count": F.lit(len(features.numeric))}
+    )
     test_rows = split.where(F.col("split") == "test").drop("split")
     stored, _ = run_together(
         run.spark, lambda: run.log_table("split_summary", summary), lambda: run.log_table("test_rows", test_rows)
@@ -63,13 +71,17 @@ def build_feature_matrix(cars: DataFrame, run: RunFolder) -> DataFrame:
     kinds = {"categorical": features.categorical, "numeric": features.numeric, "class": classes}
     names = [(kind, position, name) for kind, listed in kinds.items() for position, name in enumerate(listed)]
     run.write("vocabulary", small_frame(run.spark, names, "kind string, position int, name string"))
-    return features.cleaned(cars).select(KEY, *CATEGORIES, "numeric_features", label_index(TARGET, classes).alias("label_index"))
+    return features.cleaned(cars).select(
+        KEY, *CATEGORIES, "numeric_features", label_index(TARGET, classes).alias("label_index")
+    )
 
 
 def encode_categories(cars: DataFrame, run: RunFolder) -> DataFrame:
     """Each car's category codes from the cars before it; saves the total counts for encoding new cars."""
     classes = class_vocabulary(cars, TARGET)
-    rows = fleet_features(cars).cleaned(cars).select(KEY, *CATEGORIES, label_index(TARGET, classes).alias("label_index"))
+    rows = (
+        fleet_features(cars).cleaned(cars).select(KEY, *CATEGORIES, label_index(TARGET, classes).alias("label_index"))
+    )
     _, encoded = run_together(
         run.spark,
         lambda: run.write("category_counts", category_counts(rows, CATEGORIES, len(classes))),

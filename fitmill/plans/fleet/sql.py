@@ -15,7 +15,8 @@ _FILLED = {name: f"{name} <> ''" for name in _TEXT_COLUMNS.split(", ")} | {
 }
 
 MISSING_VALUES = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS column_name, count(*) - count(*) FILTER ({filled}) AS missing, count(*) AS total_rows FROM fleet_cars"
+    f"SELECT '{name}' AS column_name, count(*) - count(*) FILTER ({filled}) AS missing, "
+    "count(*) AS total_rows FROM fleet_cars"
     for name, filled in _FILLED.items()
 )
 
@@ -90,7 +91,8 @@ per_class AS (
            unnest(range((SELECT count(*) FROM classes))) AS class
     FROM fleet_cars LEFT JOIN classes USING (target_class)
 ), categories AS (
-    SELECT *, unnest([1, 2, 3]) AS feature, coalesce(nullif(unnest([model, car_type, fuel_type]), ''), 'nan') AS category
+    SELECT *, unnest([1, 2, 3]) AS feature,
+           coalesce(nullif(unnest([model, car_type, fuel_type]), ''), 'nan') AS category
     FROM per_class
 ), codes AS (
     SELECT row_no, feature, class,

@@ -7,9 +7,9 @@ from fitmill.functions.durations import clock_text, duration_parts, duration_wor
 from fitmill.operators import tracking
 from fitmill.sinks.loads import LoadedTable
 from fitmill.sinks.run_folder import RunFolder
-from fitmill.sinks.storage import scratch_folder
 from fitmill.sources.metric_files import parse_metric_files
 from fitmill.sources.tables import METRIC_COLUMNS, read_table
+from fitmill.storage import scratch_folder
 
 
 def load_metric_files(runs: DataFrame, path: str) -> LoadedTable:
@@ -65,7 +65,9 @@ def durations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's elapsed time as seconds, as hours, minutes and seconds, and as clock text."""
     runs = read_table(spark, sf_dir, "training_runs").select("run_id", parse_seconds("elapsed").alias("total_seconds"))
     hours, minutes, seconds = duration_parts(F.col("total_seconds"))
-    return runs.withColumns({"hours": hours, "minutes": minutes, "seconds": seconds, "clock": clock_text(F.col("total_seconds"))})
+    return runs.withColumns(
+        {"hours": hours, "minutes": minutes, "seconds": seconds, "clock": clock_text(F.col("total_seconds"))}
+    )
 
 
 def duration_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

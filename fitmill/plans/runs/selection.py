@@ -20,7 +20,9 @@ def best_epoch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def early_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each run's patience ran out, its best epoch by then, and how many epochs it ran needlessly."""
     patience = F.when(F.col("patience") >= 1, F.col("patience")).otherwise(stopping.DEFAULT_PATIENCE)
-    runs = read_table(spark, sf_dir, "training_runs").select("run_id", "monitor", "monitor_mode", patience.alias("patience"))
+    runs = read_table(spark, sf_dir, "training_runs").select(
+        "run_id", "monitor", "monitor_mode", patience.alias("patience")
+    )
     return stopping.early_stops(_monitored(runs, sf_dir)).drop("epochs")
 
 
@@ -38,7 +40,11 @@ def boosting_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where boosting would stop after 50 rounds without a lower validation loss, and the round it would keep."""
     losses = F.get(F.filter("eval_curves", lambda curve: curve["metric"] == "loss"), 0)["points"]
     verdict = stopping.curve_stop(losses, BOOSTING_PATIENCE)
-    return read_table(spark, sf_dir, "training_runs").select("run_id", F.inline(F.array(verdict))).dropna(subset="best_round")
+    return (
+        read_table(spark, sf_dir, "training_runs")
+        .select("run_id", F.inline(F.array(verdict)))
+        .dropna(subset="best_round")
+    )
 
 
 def select_from_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ best AS (
 VERDICTS = """
 marked AS (
     SELECT *, row_number() OVER run AS place,
-           isfinite(value) AND coalesce(merit > max(merit) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
-               AS improves
+           coalesce(merit > max(merit) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+               AND isfinite(value) AS improves
     FROM monitored WINDOW run AS (PARTITION BY run_id ORDER BY epoch)
 ), waited AS (
     SELECT *, place - max(place) FILTER (improves) OVER (PARTITION BY run_id ORDER BY epoch) AS wait FROM marked
@@ -60,16 +60,21 @@ METRIC_FILE_LINES = rf"""
 WITH files AS (SELECT run_id, regexp_split_to_array(metrics_csv, '\r?\n') AS lines FROM training_runs),
 bodies AS (SELECT run_id, string_split(lines[1], ',') AS header, [x FOR x IN lines[2:] IF x <> ''] AS body FROM files),
 split AS (
-    SELECT run_id, header, unnest(range(1, len(body) + 1)) AS line_no, string_split(unnest(body), ',') AS cells FROM bodies
+    SELECT run_id, header, unnest(range(1, len(body) + 1)) AS line_no, string_split(unnest(body), ',') AS cells
+    FROM bodies
 ), typed AS (SELECT *, {", ".join(_cell(*field) for field in _LINE_TYPES.items())} FROM split),
-judged AS (SELECT *, len(cells) = len(header) AND {" AND ".join(f"{name}_fits" for name in _LINE_TYPES)} AS ok FROM typed)
+judged AS (
+    SELECT *, len(cells) = len(header) AND {" AND ".join(f"{name}_fits" for name in _LINE_TYPES)} AS ok FROM typed
+)
 SELECT run_id, line_no, if(ok, 'ok', 'bad_line') AS status,
        {", ".join(f"if(ok, {name}, NULL) AS {name}" for name in _LINE_TYPES)}
 FROM judged
 """
 
 MASKED_PARAMS = """
-WITH listed AS (SELECT run_id, unnest(params, recursive := true), unnest(range(len(params))) AS place FROM training_runs),
+WITH listed AS (
+    SELECT run_id, unnest(params, recursive := true), unnest(range(len(params))) AS place FROM training_runs
+),
 latest AS (SELECT run_id, param, last(setting ORDER BY place) AS text FROM listed WHERE param IS NOT NULL GROUP BY ALL)
 SELECT run_id, param, contains(param, 'SECRET') OR contains(param, 'KEY') AS is_secret,
        CASE WHEN NOT is_secret OR coalesce(text, '') = '' THEN text
@@ -109,7 +114,9 @@ DURATIONS = f"""
 WITH parsed AS (
     SELECT run_id, if(regexp_full_match(elapsed, ' *{_DECIMAL} *'), TRY_CAST(elapsed AS DOUBLE), NULL) AS x
     FROM training_runs
-), whole AS (SELECT run_id, if(x > 0 AND x <= 1e12, x, 0) AS total_seconds, floor(total_seconds)::BIGINT AS s FROM parsed)
+), whole AS (
+    SELECT run_id, if(x > 0 AND x <= 1e12, x, 0) AS total_seconds, floor(total_seconds)::BIGINT AS s FROM parsed
+)
 SELECT run_id, total_seconds, s // 3600 AS hours, (s % 3600 // 60)::INT AS minutes,
        total_seconds - s // 60 * 60 AS seconds, printf('%d:%02d:%02d', s // 3600, s % 3600 // 60, s % 60) AS clock
 FROM whole
@@ -123,7 +130,8 @@ LEADERBOARD = f"""
 WITH {_BEST}
 SELECT experiment, monitor, monitor_mode,
        row_number() OVER (
-           PARTITION BY experiment, monitor, monitor_mode ORDER BY if(monitor_mode = 'min', best_value, -best_value), run_id
+           PARTITION BY experiment, monitor, monitor_mode
+           ORDER BY if(monitor_mode = 'min', best_value, -best_value), run_id
        )::INT AS place,
        run_id, best_epoch, best_value, [x.setting FOR x IN params IF x.param = 'learning_rate'][-1] AS learning_rate
 FROM best JOIN training_runs USING (run_id, monitor) QUALIFY place <= 10
@@ -147,7 +155,9 @@ FROM stopped WHERE improves AND coalesce(place < stop_round, true) GROUP BY ALL
 
 SELECTION_FROM_OUTPUTS = f"""
 WITH {BINARY_ROWS},
-batches AS (SELECT run_id, epoch, batch_idx, count(*) AS n, {BINARY_COUNTS} FROM scored WHERE phase = 'valid' GROUP BY ALL),
+batches AS (
+    SELECT run_id, epoch, batch_idx, count(*) AS n, {BINARY_COUNTS} FROM scored WHERE phase = 'valid' GROUP BY ALL
+),
 monitored AS (
     SELECT run_id, 3 AS patience, epoch, round(sum(n * 2 * tp / greatest(2 * tp + fp + fn, 1)) / sum(n), 9) AS value,
            value AS merit

@@ -5,19 +5,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.arrays import Tensors
+from fitmill.execution import run_together, spread
 from fitmill.functions.scores import argmax, softmax
 from fitmill.learning.epochs import TrainingSettings
 from fitmill.learning.sign_models import SignConvNet, SignDenseNet
 from fitmill.learning.training import Training
-from fitmill.operators.execution import run_together, spread
 from fitmill.operators.pictures import pooled_pixel_statistics
 from fitmill.operators.pixels import invalid_signs, level_moments, packed_levels, valid_signs
 from fitmill.operators.splits import random_split, stratum_counts
-from fitmill.sinks.models import Tensors, load_model
+from fitmill.sinks.models import load_model
 from fitmill.sinks.run_folder import RunFolder
-from fitmill.sinks.storage import materialise
 from fitmill.sources.tables import read_table
 from fitmill.sources.weights import read_network
+from fitmill.storage import materialise
 
 ON_ACCURACY = TrainingSettings(max_epochs=30, learning_rate=0.005, monitor="valid_acc", patience=5, valid_share=0.25)
 ON_AUC = replace(ON_ACCURACY, monitor="valid_auc", patience=3)
@@ -42,7 +43,9 @@ def checked_pictures(pictures: DataFrame, run: RunFolder, needed: tuple[str, ...
 def classify_test_set(test: DataFrame, tensors: Tensors, run: RunFolder, examples: int = 5) -> DataFrame:
     """Write the class predicted for each valid picture, log the accuracy and keep the first few as examples."""
     logits = SignConvNet().logits_of("pixels", tensors)
-    predictions = run.write("test_predictions", spread(test).select("image_id", "label", argmax(logits).alias("predicted")))
+    predictions = run.write(
+        "test_predictions", spread(test).select("image_id", "label", argmax(logits).alias("predicted"))
+    )
     (accuracy,) = predictions.agg(F.avg((F.col("label") == F.col("predicted")).cast("int"))).first()
     run_together(
         run.spark,
@@ -52,7 +55,9 @@ def classify_test_set(test: DataFrame, tensors: Tensors, run: RunFolder, example
     return predictions.withColumn("accuracy", F.lit(accuracy).cast("double"))
 
 
-def train_sign_network(pictures: DataFrame, run: RunFolder, settings: TrainingSettings = ON_ACCURACY, test: bool = True) -> DataFrame:
+def train_sign_network(
+    pictures: DataFrame, run: RunFolder, settings: TrainingSettings = ON_ACCURACY, test: bool = True
+) -> DataFrame:
     """Train the convolutional classifier; returns one row per epoch with both splits' sizes and metrics.
 
     With ``test``, the best model then classifies the test set. Started again in the same folder, the
@@ -71,7 +76,9 @@ def train_dense_network(pictures: DataFrame, run: RunFolder, settings: TrainingS
     """Train the dense classifier on all train pictures; returns its probabilities for the test pictures."""
     valid = checked_pictures(pictures, run, needed=("train",))
     train = _of_set(valid, "train").withColumn("split", F.lit("train"))
-    mean, std = train.select(level_moments("pixels").alias("own")).select("own.*").agg(*pooled_pixel_statistics()).first()
+    mean, std = (
+        train.select(level_moments("pixels").alias("own")).select("own.*").agg(*pooled_pixel_statistics()).first()
+    )
     network = SignDenseNet(mean, std or 1.0)
     Training(network, train, "image_id", settings, run).fit()
     logits = network.logits_of("pixels", load_model(run.spark, f"{run.path}/best").tensors)
@@ -81,8 +88,12 @@ def train_dense_network(pictures: DataFrame, run: RunFolder, settings: TrainingS
 
 def train_on_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train until validation accuracy has not risen for five epochs; one row per epoch."""
-    epochs = train_sign_network(read_table(spark, sf_dir, "sign_images"), RunFolder.scratch(spark, "signs"), ON_ACCURACY)
-    return epochs.select("epoch", "train_rows", "valid_rows", "train_loss", "train_acc", "valid_loss", "valid_acc", "is_best")
+    epochs = train_sign_network(
+        read_table(spark, sf_dir, "sign_images"), RunFolder.scratch(spark, "signs"), ON_ACCURACY
+    )
+    return epochs.select(
+        "epoch", "train_rows", "valid_rows", "train_loss", "train_acc", "valid_loss", "valid_acc", "is_best"
+    )
 
 
 def train_on_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +108,9 @@ def stored_network_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
     tensors = read_network(read_table(spark, sf_dir, "model_weights"), SignConvNet.network, SignConvNet.shapes)
     run, test = RunFolder.scratch(spark, "signs"), _of_set(read_table(spark, sf_dir, "sign_images"), "test")
     predictions, _ = run_together(
-        spark, lambda: classify_test_set(valid_signs(test), tensors, run), lambda: run.write("quarantine", invalid_signs(test))
+        spark,
+        lambda: classify_test_set(valid_signs(test), tensors, run),
+        lambda: run.write("quarantine", invalid_signs(test)),
     )
     return predictions
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.execution import spread
 from fitmill.functions.paths import file_name
 from fitmill.operators import batches, pixels
-from fitmill.operators.execution import spread
 from fitmill.operators.ranks import range_block, with_row_index
 from fitmill.sinks.loads import LoadedTable
-from fitmill.sinks.storage import materialise, scratch_folder
 from fitmill.sources.sign_archives import parse_sign_archives
 from fitmill.sources.tables import read_table
+from fitmill.storage import materialise, scratch_folder
 
 
 def load_sign_archives(archives: DataFrame, path: str) -> LoadedTable:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.defaults import BATCH_SIZE, SEED
+from fitmill.execution import collect_at_most, run_together, small_frame
 from fitmill.imaging.geometry import Preparation
 from fitmill.operators import labels, pictures, splits
-from fitmill.operators.execution import collect_at_most, run_together, small_frame
 from fitmill.plans.xray.inputs import DATASET_COLUMNS, TRAINING_FOLDER, XrayInputs
+from fitmill.plans.xray.store import epoch_pictures
 from fitmill.sinks.run_folder import RunFolder
-from fitmill.sinks.storage import materialise
 from fitmill.sources.tables import read_table
+from fitmill.storage import materialise
 
 VALID_SHARE = 0.2
 QUICK_SAMPLE_SIZE = 640
@@ -29,7 +30,11 @@ def build_dataset(inputs: XrayInputs, run: RunFolder) -> DataFrame:
         run.write_csv(name, dataset.where(F.col("list_name") == name).select(*DATASET_COLUMNS).orderBy("image_index"))
 
     report = dataset.groupBy("list_name").agg(F.count("*").alias("images"), *labels.class_counts())
-    run_together(run.spark, lambda: run.write("dataset_report", report), *(partial(write_list, name) for name in labels.LIST_NAMES))
+    run_together(
+        run.spark,
+        lambda: run.write("dataset_report", report),
+        *(partial(write_list, name) for name in labels.LIST_NAMES),
+    )
     return dataset
 
 
@@ -39,7 +44,12 @@ def read_prepared(run: RunFolder, list_name: str) -> DataFrame:
 
 
 def set_up_training(
-    train_val: DataFrame, images: DataFrame, run: RunFolder, valid_share: float = VALID_SHARE, seed: int = SEED, size: int = 224
+    train_val: DataFrame,
+    images: DataFrame,
+    run: RunFolder,
+    valid_share: float = VALID_SHARE,
+    seed: int = SEED,
+    size: int = 224,
 ) -> DataFrame:
     """Split the prepared table and measure each split: class counts, class weight and pixel statistics.
 
@@ -50,30 +60,24 @@ def set_up_training(
     moments = pictures.pixel_moments(images.select("image_index", "file_bytes"), Preparation(size))
     measured = splits.with_split_copy(materialise(split.join(moments, "image_index")), "valid", "test")
 
-    counts = ["negatives", "positives", "readable"]
-    found = measured.groupBy("split").agg(
-        *labels.class_counts(), F.count_if(pictures.is_readable()).alias("readable"), *pictures.pooled_pixel_statistics()
-    )
-    every_split = small_frame(run.spark, [("train",), ("valid",), ("test",)], "split string")
-    summary = every_split.join(found, "split", "left").fillna(0, counts).withColumn("pos_weight", labels.positive_weight())
+    unreadable = measured.where(~pictures.is_readable()).select("split", "image_index", "error")
     summary, *_ = run_together(
         run.spark,
-        lambda: run.write("split_summary", summary),
+        lambda: run.write("split_summary", _split_summary(measured)),
         lambda: run.write("splits", measured.select(*DATASET_COLUMNS, "split"), ["split"]),
-        lambda: run.write("unreadable", measured.where(~pictures.is_readable()).select("split", "image_index", "error")),
+        lambda: run.write("unreadable", unreadable),
     )
 
     is_train = F.col("split") == "train"
     normalisation = summary.where(is_train).select("pos_weight", "pixel_mean", "pixel_std")
     _, mean, std = normalisation.first()
-    first_batch = measured.where(is_train & pictures.is_readable()).select("image_index").orderBy("image_index").limit(BATCH_SIZE)
-    batch = _named(images, first_batch, BATCH_SIZE)
+    names = measured.where(is_train & pictures.is_readable()).select("image_index").orderBy("image_index")
+    batch = _named(images, [name for (name,) in names.take(BATCH_SIZE)])
+    report = _batch_report(batch, Preparation(size, mean=mean or 0.0, std=std or 1.0), seed)
     run_together(
-        run.spark,
-        lambda: run.write("normalisation", normalisation),
-        lambda: run.write("batch_report", _batch_report(batch, Preparation(size, mean=mean or 0.0, std=std or 1.0), seed)),
+        run.spark, lambda: run.write("normalisation", normalisation), lambda: run.write("batch_report", report)
     )
-    return summary.select("split", "negatives", "positives", "pos_weight", "readable", "pixel_mean", "pixel_std")
+    return summary
 
 
 def make_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,10 +128,12 @@ def explore_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.min_by("finding_label", "image_index").alias("finding_label"),
         )
     )
-    classes = small_frame(spark, collect_at_most(classes, 2, "targets"), classes.schema.toDDL())
-    examples = _named(inputs.images(), classes.select("first_image"), 2)
-    shapes = pictures.picture_shapes(examples).withColumnRenamed("image_index", "first_image")
-    return shapes.join(classes, "first_image").select(*classes.columns, "height", "width", "channels")
+    both = collect_at_most(classes, 2, "targets")
+    shapes = pictures.picture_shapes(_named(inputs.images(), [row.first_image for row in both]))
+    described = small_frame(spark, both, classes.schema.toDDL()).join(
+        shapes, F.col("first_image") == F.col("image_index")
+    )
+    return described.select(*classes.columns, "height", "width", "channels")
 
 
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,15 +149,25 @@ def stratified_subsample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return splits.stratified_subsample(rows, "image_index", "target", QUICK_SAMPLE_SIZE, VALID_SHARE)
 
 
-def _named(images: DataFrame, names: DataFrame, limit: int) -> DataFrame:
+def _split_summary(measured: DataFrame) -> DataFrame:
+    readable = F.count_if(pictures.is_readable()).alias("readable")
+    found = measured.groupBy("split").agg(*labels.class_counts(), readable, *pictures.pooled_pixel_statistics())
+    return (
+        small_frame(measured.sparkSession, [("train",), ("valid",), ("test",)], "split string")
+        .join(found, "split", "left")
+        .fillna(0, ["negatives", "positives", "readable"])
+        .withColumn("pos_weight", labels.positive_weight())
+        .select("split", "negatives", "positives", "pos_weight", "readable", "pixel_mean", "pixel_std")
+    )
+
+
+def _named(images: DataFrame, names: list[str]) -> DataFrame:
     """A few images by name. Unlike a join, the filter lets the scan skip the rest of the store."""
-    wanted = [f"{TRAINING_FOLDER}/{name}" for (name,) in collect_at_most(names, limit, "names")]
-    return images.where(F.col("file_path").isin(wanted))
+    return images.where(F.col("file_path").isin([f"{TRAINING_FOLDER}/{name}" for name in names]))
 
 
 def _batch_report(batch: DataFrame, preparation: Preparation, seed: int) -> DataFrame:
-    drawn = pictures.with_augmentation_draws(batch, "file_path", 0, seed)
-    prepared = pictures.prepared_pictures(drawn, preparation, augment=True, with_tensor=False)
+    prepared = epoch_pictures(batch, 0, preparation, seed=seed, with_tensor=False)
     return prepared.groupBy("shape").agg(
         F.count("*").alias("pictures"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fitmill.functions import paths
 from fitmill.operators import labels
-from fitmill.sinks.storage import Location
 from fitmill.sources.files import read_folder, read_key_lists, read_xray_entries_csv
 from fitmill.sources.tables import read_table
+from fitmill.storage import Location
 
 TRAINING_FOLDER = "images"
 SCORING_FOLDER = "test_png"
@@ -39,7 +39,9 @@ class XrayInputs:
         return cls(*(read_table(spark, folder, name) for name in ("xray_files", "xray_entries", "xray_lists")))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, store: str, metadata_csv: str, train_val_list: str, test_list: str) -> "XrayInputs":
+    def from_files(
+        cls, spark: SparkSession, store: str, metadata_csv: str, train_val_list: str, test_list: str
+    ) -> "XrayInputs":
         """``store`` is the folder that holds ``images/`` and, for scoring, ``test_png/``."""
         if not Location(spark, f"{store}/{TRAINING_FOLDER}").exists():
             raise FileNotFoundError(f"{store} has no folder {TRAINING_FOLDER}")

@@ -1,7 +1,10 @@
 """The X-ray queries that need no decoding, in plain DuckDB SQL, as an independent statement of their results."""
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
-_IMAGES = "images AS (SELECT file_path[8:] AS image_index FROM xray_files WHERE regexp_full_match(file_path, 'images/[^/]*[.]png'))"
+_IMAGES = """
+images AS (
+    SELECT file_path[8:] AS image_index FROM xray_files WHERE regexp_full_match(file_path, 'images/[^/]*[.]png')
+)"""
 _KEYS = f"""
 keys AS (
     SELECT list_name, regexp_replace(line_text, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS image_index
@@ -15,7 +18,9 @@ labelled AS (
     FROM images LEFT JOIN firsts USING (image_index)
 )"""
 _DATASET = f"""{LABELLED_IMAGES}, {_KEYS},
-dataset AS (SELECT DISTINCT list_name, image_index, finding_label, target FROM labelled JOIN keys USING (image_index))"""
+dataset AS (
+    SELECT DISTINCT list_name, image_index, finding_label, target FROM labelled JOIN keys USING (image_index)
+)"""
 
 KEY_LISTS = f"""
 WITH {_KEYS}
@@ -51,11 +56,13 @@ CLASS_BALANCE = f"""
 WITH {_DATASET}, members AS (SELECT list_name, target FROM dataset UNION ALL SELECT 'all', target FROM labelled)
 SELECT list_name, count(*) FILTER (target = 0) AS negatives, count(*) FILTER (target = 1) AS positives,
        positives / nullif(positives + negatives, 0) AS pos_share, negatives / nullif(positives, 0) AS pos_weight
-FROM (VALUES ('train_val'), ('test'), ('all')) AS lists(list_name) LEFT JOIN members USING (list_name) GROUP BY list_name
+FROM (VALUES ('train_val'), ('test'), ('all')) AS lists(list_name) LEFT JOIN members USING (list_name)
+GROUP BY list_name
 """
 
 FILE_LISTING = """
-SELECT file_path, regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder, regexp_extract(file_path, '[^/]*$') AS file_name,
+SELECT file_path, regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder,
+       regexp_extract(file_path, '[^/]*$') AS file_name,
        regexp_extract(file_name, '(?s)^(.*)[.]', 1) AS stem, lower(regexp_extract(file_path, '[^.]*$')) AS extension,
        octet_length(file_bytes) AS size_bytes
 FROM xray_files WHERE regexp_matches(file_path, '[.](jpe?g|png|bmp|tiff?|JPE?G|PNG|BMP|TIFF?)$')

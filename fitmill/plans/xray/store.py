@@ -11,12 +11,12 @@ from fitmill.imaging.geometry import Preparation
 from fitmill.learning.xray_models import XRAY_PREPARATION
 from fitmill.operators import pictures
 from fitmill.operators.batches import epoch_batches
-from fitmill.operators.splits import random_sample
+from fitmill.operators.splits import Lottery
 from fitmill.plans.xray.inputs import XrayInputs, read_training_images
 from fitmill.sinks.loads import unknown_to
 from fitmill.sinks.run_folder import RunFolder
-from fitmill.sinks.storage import materialise
 from fitmill.sources.tables import read_table
+from fitmill.storage import materialise
 
 # How grey pictures are normalised for the cache.
 CACHE_PREPARATION = Preparation(mean=0.5, std=0.25)
@@ -52,7 +52,9 @@ def write_model_inputs(
     """
     # The join moves compressed files, which are much smaller than the inputs made from them.
     attached = images.select("image_index", "file_bytes").join(labelled.select("image_index", "target"), "image_index")
-    stored = run.write("inputs", pictures.prepared_pictures(attached, preparation, per_picture=per_picture, with_tensor=with_tensor))
+    stored = run.write(
+        "inputs", pictures.prepared_pictures(attached, preparation, per_picture=per_picture, with_tensor=with_tensor)
+    )
     run.write("unreadable", stored.where(~pictures.is_readable()).select("image_index", "error"))
     return stored.where(pictures.is_readable()).drop("error")
 
@@ -101,10 +103,10 @@ def pixel_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approximate_pixel_stats(spark: SparkSession, sf_dir: str, sample_size: int = STATISTICS_SAMPLE_SIZE) -> DataFrame:
     """The same statistics from a random sample, so that only that many pictures are decoded."""
     images = read_training_images(spark, sf_dir)
-    sample = random_sample(images, "file_path", sample_size).select("file_bytes")
-    return pictures.pixel_moments(sample).agg(
-        F.lit(images.count()).cast("long").alias("images"), F.count("*").alias("sampled"), *pictures.pooled_pixel_statistics()
-    )
+    lottery = Lottery(images, "file_path", SEED, "sample")
+    moments = pictures.pixel_moments(images.where(lottery.choose(sample_size)).select("file_bytes"))
+    sizes = [F.lit(lottery.size).cast("long").alias("images"), F.count("*").alias("sampled")]
+    return moments.agg(*sizes, *pictures.pooled_pixel_statistics())
 
 
 def tensor_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,7 +118,9 @@ def tensor_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A digest of each labelled training image as a normalised three-channel model input."""
     inputs = XrayInputs.from_tables(spark, sf_dir)
-    prepared = write_model_inputs(inputs.train_val(), inputs.images(), RunFolder.scratch(spark, "xray"), with_tensor=False)
+    prepared = write_model_inputs(
+        inputs.train_val(), inputs.images(), RunFolder.scratch(spark, "xray"), with_tensor=False
+    )
     return prepared.select("image_index", "target", "channel_means", "middle_row")
 
 
@@ -131,7 +135,9 @@ def augment(spark: SparkSession, sf_dir: str, epoch: int = 0) -> DataFrame:
 def batch_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size, positives and value range of each shuffled batch of model inputs, as a check before training."""
     inputs = XrayInputs.from_tables(spark, sf_dir)
-    digests = pictures.prepared_pictures(inputs.images(), XRAY_PREPARATION, with_tensor=False).where(pictures.is_readable())
+    digests = pictures.prepared_pictures(
+        inputs.images(), XRAY_PREPARATION, with_tensor=False
+    ).where(pictures.is_readable())
     ranges = digests.select("image_index", "shape", "min_value", "max_value")
     rows = materialise(inputs.dataset().join(ranges, "image_index"))
     batches = epoch_batches(rows, "image_index", ["list_name"], F.col("list_name") == "train_val", epochs=1)

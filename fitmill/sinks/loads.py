@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.sinks.storage import materialise
 from fitmill.sinks.tables import VERSION, VersionedTable
+from fitmill.storage import materialise
 
 SECTION = "section"
 

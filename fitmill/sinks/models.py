@@ -8,9 +8,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import SparkSession
 
-from fitmill.sinks.storage import Location
+from fitmill.arrays import Tensors
+from fitmill.storage import Location
 
-Tensors = dict[str, np.ndarray]
 _DESCRIPTION = "description"
 
 

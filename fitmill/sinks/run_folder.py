@@ -5,10 +5,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.operators.execution import small_frame
+from fitmill.execution import small_frame
 from fitmill.operators.tracking import mask_secrets
-from fitmill.sinks.storage import Location, scratch_folder
 from fitmill.sinks.tables import VersionedTable
+from fitmill.storage import Location, scratch_folder
 
 SCALAR_TYPES = {"title": "string", "series": "string", "iteration": "bigint", "reading": "double"}
 SCALAR_FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in SCALAR_TYPES.items())

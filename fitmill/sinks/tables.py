@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.sinks.storage import Location
+from fitmill.storage import Location
 
 VERSION = "version"
 COMMIT_FILE = "_commit.json"
@@ -117,8 +117,8 @@ class KeyedTable:
     """A table with one row per key, into which deliveries are merged.
 
     A merge writes only the delivery, so its cost does not grow with the table. Readers keep the
-    row of highest ``precedence`` for each key; by default the one merged last. Once
-    ``compact_after`` deliveries have piled up they are folded into one.
+    row of highest ``precedence`` for each key. Without a precedence the row merged last wins, and a
+    delivery must not repeat a key. Once ``compact_after`` deliveries have piled up they are folded into one.
     """
 
     def __init__(
@@ -126,7 +126,7 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        precedence: Column | str = VERSION,
+        precedence: Column | str | None = None,
         compact_after: int = 32,
     ):
         self._table = VersionedTable(spark, path)
@@ -136,7 +136,7 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge a delivery and return it as stored. Merging the same one again changes nothing."""
-        stored = self._table.append(rows)
+        stored = self._table.append(rows if self.precedence is None else self._winners(rows))
         if len(self._table.paths()) > self.compact_after:
             self._table.replace(self.read())
         return stored
@@ -149,9 +149,12 @@ class KeyedTable:
         rows = self._table.read_versions()
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        values = [name for name in rows.columns if name not in (*self.keys, VERSION)]
-        winners = rows.groupBy(self.keys).agg(F.max_by(F.struct(values), self.precedence).alias("winner"))
-        return winners.select(*self.keys, "winner.*")
+        return self._winners(rows)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        values = F.struct([name for name in rows.columns if name not in (*self.keys, VERSION)])
+        winner = F.max_by(values, VERSION if self.precedence is None else self.precedence)
+        return rows.groupBy(self.keys).agg(winner.alias("winner")).select(*self.keys, "winner.*")
 
 
 def _folder_name(version: int) -> str:

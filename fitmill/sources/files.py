@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fitmill.operators.pixels import PIXELS
 from fitmill.operators.ranks import earlier
-from fitmill.sinks.storage import Location, materialise
 from fitmill.sources.tables import FLEET_FIELDS, XRAY_ENTRY_FIELDS
+from fitmill.storage import Location, materialise
 
 # Standard quoting, LF or CRLF; a record that does not fit the schema stops the job.
 STRICT_CSV = {"header": True, "escape": '"', "mode": "FAILFAST"}
@@ -27,7 +27,9 @@ def read_folder(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     names = listed.select(F.regexp_replace(unescaped, r"\A([^/]+:)///", "$1/").alias("path"))
-    empty = names.join(scan.select("path"), "path", "left_anti").withColumns({"length": F.lit(0), "content": F.lit(b"")})
+    empty = names.join(scan.select("path"), "path", "left_anti").withColumns(
+        {"length": F.lit(0), "content": F.lit(b"")}
+    )
 
     files = scan.unionByName(empty, allowMissingColumns=True).select(
         F.substr("path", F.lit(len(Location(spark, folder).qualified()) + 2)).alias("file_path"),

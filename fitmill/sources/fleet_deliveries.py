@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from fitmill.execution import spread
 from fitmill.functions.numbers import parse_number
-from fitmill.operators.execution import spread
 from fitmill.sources.tables import FLEET_FIELDS
 
 BYTE_ORDER_MARK_PATTERN = r"\A\x{FEFF}"
@@ -34,7 +34,11 @@ def parse_csv_deliveries(files: DataFrame, fields: str = FLEET_FIELDS) -> DataFr
     fault = F.col("file_fault")
     lines = (
         split.withColumn("file_fault", file_fault)
-        .select("file_path", fault, F.posexplode(F.when(fault.isNull(), records).otherwise(F.array(header))).alias("no", "raw"))
+        .select(
+            "file_path",
+            fault,
+            F.posexplode(F.when(fault.isNull(), records).otherwise(F.array(header))).alias("no", "raw"),
+        )
         .where((F.col("no") > 0) | fault.isNotNull())
         .withColumn("cells", _cells(F.col("raw")))
     )

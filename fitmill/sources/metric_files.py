@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType
 
-from fitmill.functions.numbers import parse_number
+from fitmill.execution import spread
+from fitmill.functions.numbers import DECIMAL_PATTERN, parse_number
 from fitmill.sources.tables import METRIC_FIELDS
 
 # How a diverged run spells its metrics.
@@ -18,7 +19,8 @@ def parse_metric_files(runs: DataFrame) -> DataFrame:
     'bad_line', null values, a ``reason`` and its text in ``raw``.
     """
     schema = StructType.fromDDL(f"epoch int, step bigint, {METRIC_FIELDS}")
-    files = runs.where(F.col("metrics_csv") != "").select("run_id", F.split("metrics_csv", r"\r?\n").alias("lines"))
+    texts = spread(runs.where(F.col("metrics_csv") != "").select("run_id", "metrics_csv"), bytes_per_task=2**18)
+    files = texts.select("run_id", F.split("metrics_csv", r"\r?\n").alias("lines"))
     body = F.array_remove(F.slice("lines", 2, F.size("lines")), "")
     lines = (
         files.withColumn("header", F.split(F.col("lines")[0], ","))
@@ -37,7 +39,9 @@ def parse_metric_files(runs: DataFrame) -> DataFrame:
     for index, field in enumerate(schema):
         cell = F.get("cells", F.col("places")[index])
         values[field.name] = _parse_cell(cell, field.dataType)
-        reason = reason.when((cell != "") & F.col(field.name).isNull(), f"{field.name} is no {field.dataType.simpleString()}")
+        reason = reason.when(
+            (cell != "") & F.col(field.name).isNull(), f"{field.name} is no {field.dataType.simpleString()}"
+        )
 
     ok = F.col("reason").isNull()
     return (
@@ -55,7 +59,6 @@ def parse_metric_files(runs: DataFrame) -> DataFrame:
 
 
 def _parse_cell(cell: Column, data_type: DataType) -> Column:
-    number = parse_number(cell, data_type)
     if isinstance(data_type, DoubleType):
-        return F.when(cell.isin(*NON_FINITE_WORDS), cell.try_cast(data_type)).otherwise(number)
-    return number
+        return F.when(cell.isin(*NON_FINITE_WORDS) | cell.rlike(DECIMAL_PATTERN), cell.try_cast(data_type))
+    return parse_number(cell, data_type)

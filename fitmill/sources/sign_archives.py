@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitmill.operators.execution import spread
+from fitmill.execution import spread
 from fitmill.operators.pixels import PIXELS, SIGN_CLASSES
 
 HEADER = ",".join(["label", *(f"pixel{number}" for number in range(1, PIXELS + 1))]).encode()

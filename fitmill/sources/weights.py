@@ -1,23 +1,22 @@
 """Loading a stored network from the table of tensors."""
 
 import math
-from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.operators.execution import collect_at_most
-from fitmill.sinks.models import Tensors
-
-Shapes = Mapping[str, tuple[int, ...]]
+from fitmill.arrays import Shapes, Tensors
+from fitmill.execution import collect_at_most
 
 
 def read_network(weights: DataFrame, network: str, shapes: Shapes) -> Tensors:
     """The tensors ``<network>.<name>`` of the given layout; one that is missing or misshapen fails."""
     wanted = weights.where(F.col("tensor_name").isin([f"{network}.{name}" for name in shapes]))
     tensors = {}
-    for name, shape, values in collect_at_most(wanted.select("tensor_name", "shape", "weights"), len(shapes), "tensors"):
+    for name, shape, values in collect_at_most(
+        wanted.select("tensor_name", "shape", "weights"), len(shapes), "tensors"
+    ):
         if math.prod(shape) != len(values):
             raise ValueError(f"tensor {name} has {len(values)} values for the shape {tuple(shape)}")
         tensors[name.removeprefix(f"{network}.")] = np.array(values, np.float32).reshape(shape)

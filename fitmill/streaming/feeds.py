@@ -4,9 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitmill.operators.execution import SPLIT_BYTES, input_bytes, task_slots
-from fitmill.sinks.storage import Location, scratch_folder
+from fitmill.execution import SPLIT_BYTES, input_bytes, task_slots
 from fitmill.sources.tables import SCHEMAS
+from fitmill.storage import Location, scratch_folder
 
 DELIVERIES = 3
 
@@ -26,7 +26,9 @@ def replay(rows: DataFrame, *arrival: str, deliveries: int = DELIVERIES, bytes_p
     more once those would outgrow a split.
     """
     spark, delivery_bytes = rows.sparkSession, input_bytes(rows) / deliveries
-    files = max(1, min(task_slots(spark), math.ceil(delivery_bytes / bytes_per_file)), math.ceil(delivery_bytes / SPLIT_BYTES))
+    files = max(
+        1, min(task_slots(spark), math.ceil(delivery_bytes / bytes_per_file)), math.ceil(delivery_bytes / SPLIT_BYTES)
+    )
     inbox = Location(spark, scratch_folder(spark, "replay")) / "inbox"
     rows.repartitionByRange(deliveries * files, *arrival).write.parquet(inbox.path)
     inbox.stamp_in_name_order()

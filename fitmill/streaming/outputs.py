@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fitmill.functions import scores
 from fitmill.operators.outputs import each_once, is_usable_binary, is_usable_multiclass
 from fitmill.operators.predictions import outcome_counts, with_prediction
-from fitmill.sinks.storage import scratch_folder
 from fitmill.sources.tables import read_table
+from fitmill.storage import scratch_folder
 from fitmill.streaming.feeds import replay
 from fitmill.streaming.live import LiveTable, live_aggregate
 
@@ -22,12 +22,19 @@ def track_epoch_metrics(outputs: DataFrame, folder: str) -> LiveTable:
     """Keep ``n``, ``correct``, ``accuracy`` and ``loss`` of every run, task, epoch and phase current."""
     keys, label, is_binary = ["run_id", "task", "epoch", "phase"], F.col("label"), F.col("task") == "binary"
     predicted = F.when(is_binary, scores.above("score", 0)).otherwise(scores.argmax("logits"))
-    loss = F.when(is_binary, scores.binary_cross_entropy(F.col("score"), label)).otherwise(scores.cross_entropy("logits", label))
+    loss = F.when(is_binary, scores.binary_cross_entropy(F.col("score"), label)).otherwise(
+        scores.cross_entropy("logits", label)
+    )
     usable = outputs.where(is_usable_binary() | is_usable_multiclass())
     totals = (
         each_once(usable, *keys, (predicted == label).cast("int").alias("hit"), loss.alias("loss"))
         .groupBy(keys)
-        .agg(F.count("*").alias("n"), F.sum("hit").alias("correct"), F.avg("hit").alias("accuracy"), F.avg("loss").alias("loss"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("hit").alias("correct"),
+            F.avg("hit").alias("accuracy"),
+            F.avg("loss").alias("loss"),
+        )
     )
     return live_aggregate(totals, keys, folder)
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fitmill.functions.numbers import is_finite
 from fitmill.operators.stopping import DEFAULT_PATIENCE, stops_on_highest
 from fitmill.operators.tracking import SERIES_KEYS
-from fitmill.sinks.storage import scratch_folder
 from fitmill.sinks.tables import KeyedTable, VersionedTable
 from fitmill.sources.tables import read_table
+from fitmill.storage import scratch_folder
 from fitmill.streaming.feeds import replay
 from fitmill.streaming.live import LiveTable, each_delivery, live_aggregate
 

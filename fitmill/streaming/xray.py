@@ -7,9 +7,9 @@ from fitmill.functions.paths import has_picture_ending
 from fitmill.learning.xray_models import XrayModel
 from fitmill.operators.labels import first_findings, training_images, with_target
 from fitmill.operators.pictures import is_readable
-from fitmill.sinks.storage import scratch_folder
 from fitmill.sinks.tables import KeyedTable
 from fitmill.sources.tables import read_table
+from fitmill.storage import materialise, scratch_folder
 from fitmill.streaming.feeds import replay
 from fitmill.streaming.live import LiveTable, each_delivery
 
@@ -28,15 +28,18 @@ def score_arrivals(files: DataFrame, model: XrayModel, folder: str) -> LiveTable
 
 def track_labels(entries: DataFrame, images: DataFrame, folder: str) -> LiveTable:
     """Keep every image's label current; the entry with the lowest ``line_no`` decides, whenever it arrives."""
-    # The complement reverses the order of line numbers without the overflow that negation can have.
-    labels = KeyedTable(entries.sparkSession, f"{folder}/labels", ["image_index"], precedence=F.bitwise_not("line_no"))
-    names = images.select("image_index")
+    # The complement reverses the order of line numbers, and inside a struct null ranks below all of them.
+    lowest_line = F.struct(F.bitwise_not("line_no"))
+    labels = KeyedTable(entries.sparkSession, f"{folder}/labels", ["image_index"], precedence=lowest_line)
+    names = materialise(images.select("image_index"))
+    if not labels.exists():
+        no_entry = {"line_no": F.lit(None).cast("long"), "finding_labels": F.lit(None).cast("string")}
+        labels.merge(with_target(names.withColumns(no_entry)))
 
     def merge(delivery: DataFrame, _: int) -> None:
-        labels.merge(first_findings(delivery.where(F.col("image_index").isNotNull())))
+        labels.merge(with_target(first_findings(delivery).join(names, "image_index")))
 
-    # Images are joined on reading, so a delivery costs the same however large the picture store is.
-    return LiveTable(each_delivery(entries, folder, merge), lambda: with_target(names.join(labels.read(), "image_index", "left")))
+    return LiveTable(each_delivery(entries, folder, merge), labels.read)
 
 
 def folder_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:

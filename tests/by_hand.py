@@ -53,7 +53,9 @@ def decoded_store(folder):
 def training_pictures(folder):
     """The training pictures by their name, None for those that are unreadable."""
     paths = {path.removeprefix("images/"): path for path in decoded_store(folder) if path.startswith("images/")}
-    return {name: decoded_store(folder)[path] for name, path in paths.items() if name.endswith(".png") and "/" not in name}
+    return {
+        name: decoded_store(folder)[path] for name, path in paths.items() if name.endswith(".png") and "/" not in name
+    }
 
 
 def is_named_like_a_picture(path):
@@ -85,7 +87,10 @@ def resized(plane, size=224):
 def source_positions(side, degrees=0.0, zoom=1.0):
     centre, angle = (side - 1) / 2, math.radians(degrees)
     v, u = np.mgrid[:side, :side] - centre
-    return centre + zoom * (u * math.sin(angle) + v * math.cos(angle)), centre + zoom * (u * math.cos(angle) - v * math.sin(angle))
+    return (
+        centre + zoom * (u * math.sin(angle) + v * math.cos(angle)),
+        centre + zoom * (u * math.cos(angle) - v * math.sin(angle)),
+    )
 
 
 def warped(plane, degrees=0.0, zoom=1.0):
@@ -106,7 +111,9 @@ def network(folder, name):
 def xray_features(picture, net):
     planes = model_input(picture)
     patches = np.array([planes[:, y : y + 16, x : x + 16] for y in range(0, 224, 16) for x in range(0, 224, 16)])
-    embedded = np.tensordot(patches, net["patch.weight"], ([1, 2, 3], [1, 2, 3])) + net["patch.bias"] + net["patch.position"]
+    embedded = np.tensordot(
+        patches, net["patch.weight"], ([1, 2, 3], [1, 2, 3])
+    ) + net["patch.bias"] + net["patch.position"]
     return (embedded.clip(0).mean(axis=0) - net["norm.mean"]) / net["norm.std"]
 
 
@@ -131,7 +138,11 @@ def is_whole_picture(row):
 
 
 def valid_signs(folder):
-    return {row["image_id"]: row for row in stored(folder, "sign_images") if is_whole_picture(row) and row["label"] in range(25)}
+    return {
+        row["image_id"]: row
+        for row in stored(folder, "sign_images")
+        if is_whole_picture(row) and row["label"] in range(25)
+    }
 
 
 def sign_logits(pixels, net):
@@ -139,8 +150,14 @@ def sign_logits(pixels, net):
     for block in "12":
         side, padded = values.shape[1], np.pad(values, ((0, 0), (1, 1), (1, 1)))
         weight = net[f"conv{block}.weight"]
-        values = sum(np.tensordot(weight[:, :, y, x], padded[:, y : y + side, x : x + side], 1) for y in range(3) for x in range(3))
-        mean, variance, scale, shift = (net[f"norm{block}.{role}"][:, None, None] for role in ("mean", "var", "weight", "bias"))
+        values = sum(
+            np.tensordot(weight[:, :, y, x], padded[:, y : y + side, x : x + side], 1)
+            for y in range(3)
+            for x in range(3)
+        )
+        mean, variance, scale, shift = (
+            net[f"norm{block}.{role}"][:, None, None] for role in ("mean", "var", "weight", "bias")
+        )
         values = (values + net[f"conv{block}.bias"][:, None, None] - mean) / np.sqrt(variance + 0.00001) * scale + shift
         values = values.reshape(-1, side // 2, 2, side // 2, 2).mean(axis=(2, 4)).clip(0)
     hidden = net["lin1.weight"] @ values.ravel() + net["lin1.bias"]

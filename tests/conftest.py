@@ -11,7 +11,11 @@ from tests.helpers import stored, write_tables
 @pytest.fixture(scope="session")
 def spark():
     # A time zone with a half-hour offset shows up any result that depends on the session's zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.sql.session.timeZone": "+05:30"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.session.timeZone": "+05:30",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -37,7 +41,9 @@ def large_tables(data_dir):
 @pytest.fixture(scope="session")
 def odd_tables(spark, small_tables, tmp_path_factory):
     """Small tables full of odd rows, with the stored networks."""
-    return write_tables(tmp_path_factory.mktemp("odd"), model_weights=stored(small_tables, "model_weights"), **made_up.tables())
+    return write_tables(
+        tmp_path_factory.mktemp("odd"), model_weights=stored(small_tables, "model_weights"), **made_up.tables()
+    )
 
 
 @pytest.fixture(params=["small_tables", "odd_tables"])

@@ -34,7 +34,9 @@ def png(picture, filters=(0, 1, 2, 3, 4), pieces=1):
     data, previous = bytearray(), [0] * (width * channels)
     for number, line in enumerate(picture.reshape(height, -1).tolist()):
         kind = filters[number % len(filters)]
-        data += bytes([kind, *((line[at] - predictor(kind, line, previous, at, channels)) % 256 for at in range(len(line)))])
+        data += bytes(
+            [kind, *((line[at] - predictor(kind, line, previous, at, channels)) % 256 for at in range(len(line)))]
+        )
         previous = line
     packed = zlib.compress(data)
     size = len(packed) // pieces + 1
@@ -78,14 +80,20 @@ def with_copies(rows, random_source):
 
 def fleet_cars(source):
     def number(spread):
-        return source.choice([None, NAN, INF, -INF, -0.0, 0.0]) if source.random() < 0.1 else round(source.gauss(0, spread), 1)
+        return (
+            source.choice([None, NAN, INF, -INF, -0.0, 0.0])
+            if source.random() < 0.1
+            else round(source.gauss(0, spread), 1)
+        )
 
     return [
         {
             "row_no": source.choice([-1, 1]) * (index + 1) ** 6,
             "car_id": source.choice([None, "", f"car {index % 50}"]),
             "model": source.choice([None, "", "nan", " nan", "hot", "hot", "hot", 'a,"b"\nc', "é", "e" + chr(0x301)]),
-            "car_type": "alone" if index == 7 else source.choice([None, "", " ", "a", "A", "a", HIGH_LETTER, ASTRAL_LETTER]),
+            "car_type": "alone"
+            if index == 7
+            else source.choice([None, "", " ", "a", "A", "a", HIGH_LETTER, ASTRAL_LETTER]),
             "fuel_type": None,
             "car_rating": number(2),
             "year_to_work": source.choice([None, 2020]),
@@ -125,8 +133,18 @@ def delivered_files():
         FLEET_HEADER,
         car_line(model='"' + 'x""' * 20_000 + '"'),
     ]
-    lines = [sign_line(), "", sign_line(), sign_line("24", "0000000000000000000000255"), SIGN_HEADER, sign_line(count=783)]
-    lines += [sign_line("25"), *(sign_line(first=first) for first in ("256", "", "-1", "1.0", " 1", "٣", "9" * 30, str(2**64 + 1)))]
+    lines = [
+        sign_line(),
+        "",
+        sign_line(),
+        sign_line("24", "0000000000000000000000255"),
+        SIGN_HEADER,
+        sign_line(count=783),
+    ]
+    lines += [
+        sign_line("25"),
+        *(sign_line(first=first) for first in ("256", "", "-1", "1.0", " 1", "٣", "9" * 30, str(2**64 + 1))),
+    ]
     good = zipped({"a.csv": "\n".join([SIGN_HEADER, *lines]), "notes.txt": "stray"})
     plain = zipped({"a.csv": f"{SIGN_HEADER}\n{sign_line('11')}\n"}, zipfile.ZIP_STORED)
     contents = {
@@ -156,7 +174,16 @@ def sign_images(source):
     def levels():
         return [source.randrange(256) for _ in range(784)]
 
-    odd = [None, [], levels()[1:], [*levels(), 0], [None, *levels()[1:]], [256, *levels()[1:]], [-1] * 784, [None] * 784]
+    odd = [
+        None,
+        [],
+        levels()[1:],
+        [*levels(), 0],
+        [None, *levels()[1:]],
+        [256, *levels()[1:]],
+        [-1] * 784,
+        [None] * 784,
+    ]
     return [
         {
             "image_id": (index - 20) * 10**15,
@@ -169,7 +196,15 @@ def sign_images(source):
 
 
 def digit_images(source):
-    contents = [None, b"", bytes(783), bytes(785), bytes(784), b"\xff" * 784, *(source.randbytes(784) for _ in range(30))]
+    contents = [
+        None,
+        b"",
+        bytes(783),
+        bytes(785),
+        bytes(784),
+        b"\xff" * 784,
+        *(source.randbytes(784) for _ in range(30)),
+    ]
     return [
         {
             "image_id": (-3) ** index,
@@ -183,7 +218,9 @@ def digit_images(source):
 
 def xray_tables(source):
     whole = png(picture(0))
-    contents = {f"images/p{n}.png": png(picture(n, 3 + n % 5, 9 - n % 7, (1, 3, 4)[n % 3]), pieces=n % 3 + 1) for n in range(40)}
+    contents = {
+        f"images/p{n}.png": png(picture(n, 3 + n % 5, 9 - n % 7, (1, 3, 4)[n % 3]), pieces=n % 3 + 1) for n in range(40)
+    }
     # Deliberately corrupted or misnamed files.
     odd = {
         "a empty.png": b"",
@@ -206,7 +243,12 @@ def xray_tables(source):
         "folder.png/plain": whole,
     }
     contents |= {f"{folder}{name}": content for folder in ("images/", "test_png/", "") for name, content in odd.items()}
-    names = [*(path.removeprefix("images/") for path in contents if path.startswith("images/")), "absent.png", "P1.PNG", ""]
+    names = [
+        *(path.removeprefix("images/") for path in contents if path.startswith("images/")),
+        "absent.png",
+        "P1.PNG",
+        "",
+    ]
     findings = [None, "", "No Finding", "No Finding", "no finding", "No Finding ", "Mass|Nodule", 'a,"b"\r\n']
     padding = ["", "", " ", "\t", "\r", NO_BREAK_SPACE, WIDE_SPACE]
     return {
@@ -225,7 +267,10 @@ def xray_tables(source):
             for line_no in source.sample(range(-200, 200), 150)
         ],
         "xray_lists": [
-            {"list_name": list_name, "line_text": source.choice(padding) + source.choice(names) + source.choice(padding)}
+            {
+                "list_name": list_name,
+                "line_text": source.choice(padding) + source.choice(names) + source.choice(padding),
+            }
             for list_name in ["train_val"] * 110 + ["test"] * 25 + ["all", "entry"] * 3
         ],
     }
@@ -235,20 +280,47 @@ def training_runs(source):
     # These credentials are made up for the tests.
     names = ["learning_rate", "Learning_Rate", "API_KEY", "MY_SECRET", "key", "", None]
     settings = [None, "", "0.1", "12345678", "123456789", ASTRAL_LETTER * 8, ASTRAL_LETTER * 9, "made-up-credential"]
-    elapsed = [None, "", "8.6", " 3661 ", "12,5", "nan", "-4", "-0", "1e12", "1.1e12", "+.5e2", "7.", "1d", "59.9999", "5\n", "0x10"]
+    elapsed = [
+        None,
+        "",
+        "8.6",
+        " 3661 ",
+        "12,5",
+        "nan",
+        "-4",
+        "-0",
+        "1e12",
+        "1.1e12",
+        "+.5e2",
+        "7.",
+        "1d",
+        "59.9999",
+        "5\n",
+        "0x10",
+    ]
     # Deliberately garbled metric files.
     files = [
         None,
         "",
         "epoch",
         "\nepoch\n1",
-        "valid_f1,extra,epoch,valid_f1\r\n0.5,x,1,bad\r\n\r\nnan,,,\r\n-inf,,+2,\r\ninf,,1.0,\r\nNaN,,1,\r\n1e-3,,2147483648,\r\n",
-        'epoch,step,train_loss\n0,9223372036854775807,.5\n0,1\n0,1,2,3\nepoch,step,train_loss\n,,\n 1,1,1\n1,1,"1"\n \n1,1,1d',
+        "valid_f1,extra,epoch,valid_f1\r\n0.5,x,1,bad\r\n\r\nnan,,,\r\n-inf,,+2,\r\n"
+        "inf,,1.0,\r\nNaN,,1,\r\n1e-3,,2147483648,\r\n",
+        'epoch,step,train_loss\n0,9223372036854775807,.5\n0,1\n0,1,2,3\nepoch,step,train_loss\n'
+        ',,\n 1,1,1\n1,1,"1"\n \n1,1,1d',
     ]
 
     def curve():
-        points = [source.choice([None, NAN, -INF, *range(source.choice([3, 400]))]) for _ in range(source.choice([0, 2, 51, 160]))]
-        return source.choice([None, *({"metric": name, "points": own} for name in ("loss", "loss", None) for own in (points, points, None))])
+        points = [
+            source.choice([None, NAN, -INF, *range(source.choice([3, 400]))])
+            for _ in range(source.choice([0, 2, 51, 160]))
+        ]
+        return source.choice(
+            [
+                None,
+                *({"metric": name, "points": own} for name in ("loss", "loss", None) for own in (points, points, None)),
+            ]
+        )
 
     return [
         {
@@ -272,7 +344,11 @@ def training_runs(source):
 
 def metric_log(source):
     def cell():
-        return source.choice([NAN, INF, -INF]) if source.random() < 0.04 else source.choice([None, source.randrange(-2, 9) / 8])
+        return (
+            source.choice([NAN, INF, -INF])
+            if source.random() < 0.04
+            else source.choice([None, source.randrange(-2, 9) / 8])
+        )
 
     epochs = [None, -(2**31), -1, *range(8), 4095, 4096, 4097, 9000, 70_000, 2**31 - 1]
     lines = [
@@ -308,7 +384,9 @@ def step_outputs(source):
         return source.choice(odd) if source.random() < 0.15 else source.choice([0.25, -2.0, source.uniform(-1, 2)])
 
     def logits():
-        return source.choice([None, [], [0.5, 0.5, 0.5], *([number() for _ in range(size)] for size in (1, 2, 2, 2, 2))])
+        return source.choice(
+            [None, [], [0.5, 0.5, 0.5], *([number() for _ in range(size)] for size in (1, 2, 2, 2, 2))]
+        )
 
     outputs = []
     for output_id in range(3000):
@@ -320,7 +398,9 @@ def step_outputs(source):
                 "run_id": source.choice([0, 1, 1, 1, 2, 3, 4, source.randrange(5, 40)]),
                 "task": task,
                 "epoch": source.choice([0, 0, 0, 1, 2, 5, 6, 5000]),
-                "phase": source.choice(["real", "fake", "fooling", "other"] if task == "adversarial" else ["train", "valid"]),
+                "phase": source.choice(
+                    ["real", "fake", "fooling", "other"] if task == "adversarial" else ["train", "valid"]
+                ),
                 "batch_idx": source.choice([0, 0, 1, -4]),
                 "label": source.choice([None, -1, 0, 0, 0, 1, 1, 1, 2, 4, 2**31 - 1]),
                 "score": number(),
@@ -334,4 +414,6 @@ def step_outputs(source):
 def tables():
     source = random.Random(5)
     builders = (fleet_cars, sign_images, digit_images, training_runs, metric_log, scalar_reports, step_outputs)
-    return {build.__name__: build(source) for build in builders} | {"delivered_files": delivered_files()} | xray_tables(source)
+    return {
+        build.__name__: build(source) for build in builders
+    } | {"delivered_files": delivered_files()} | xray_tables(source)

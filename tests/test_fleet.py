@@ -46,11 +46,15 @@ def test_approximate_quartiles(spark, tables):
         row, values = estimates[key], np.sort(values)
         assert (row["n"], row["min_value"], row["max_value"]) == (len(values), values[0], values[-1])
         for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-            assert np.abs(np.flatnonzero(values == row[name]) + 1 - share * len(values)).min() <= 0.005 * len(values) + 1
+            assert np.abs(
+                np.flatnonzero(values == row[name]) + 1 - share * len(values)
+            ).min() <= 0.005 * len(values) + 1
 
 
 def test_approximate_cardinality(spark, tables):
-    cars, estimates = stored(tables, "fleet_cars"), by_key(profile.approximate_cardinality(spark, tables), "column_name")
+    cars, estimates = (
+        stored(tables, "fleet_cars"), by_key(profile.approximate_cardinality(spark, tables), "column_name")
+    )
     assert estimates.keys() == cars[0].keys()
     for column, row in estimates.items():
         filled = [car[column] for car in cars if car[column] not in (None, "") and car[column] == car[column]]
@@ -72,7 +76,13 @@ def test_an_empty_fleet_is_profiled_without_failing(spark, tmp_path):
     folder = write_tables(tmp_path, fleet_cars=[])
     assert {tuple(row)[1:] for row in profile.missing_values(spark, folder).collect()} == {(0, 0)}
     assert {tuple(row)[1:] for row in profile.approximate_cardinality(spark, folder).collect()} == {(0, 0)}
-    for query in (profile.value_shares, profile.histograms, profile.density_curves, profile.box_stats, dataset.split_summary):
+    for query in (
+        profile.value_shares,
+        profile.histograms,
+        profile.density_curves,
+        profile.box_stats,
+        dataset.split_summary,
+    ):
         assert query(spark, folder).collect() == []
 
 
@@ -90,7 +100,10 @@ def test_breakdown_job_learns_and_logs_what_it_returns(spark, small_tables, run)
 
     classes = sorted({row["target_class"] for row in predictions.values()})
     tested = [row for row in predictions.values() if row["split"] == "test"]
-    chances, labels = np.array([row["probabilities"] for row in tested]), np.array([classes.index(row["target_class"]) for row in tested])
+    chances, labels = (
+        np.array([row["probabilities"] for row in tested]),
+        np.array([classes.index(row["target_class"]) for row in tested]),
+    )
     assert len(tested) == math.ceil(len(predictions) / 5) == run.table("logged_tables/test_rows").read().count()
     assert np.allclose(chances.sum(axis=1), 1)
     assert [row["predicted_class"] for row in tested] == [classes[index] for index in chances.argmax(axis=1)]
@@ -101,8 +114,12 @@ def test_breakdown_job_learns_and_logs_what_it_returns(spark, small_tables, run)
     losses = [logged[key] for key in sorted(logged) if key[0] == "test_loss"]
     count, best = by_hand.stop_and_best([-loss for loss in losses], patience=50, limit=500)
     assert len(losses) == count
-    assert losses[best] == approx(-np.log(chances[np.arange(len(labels)), labels]).mean(), rel=1e-5) and losses[best] < 1.9
-    assert logged["test_recall", best] == approx(np.mean([np.mean(chances[labels == own].argmax(axis=1) == own) for own in set(labels)]))
+    assert losses[best] == approx(
+        -np.log(chances[np.arange(len(labels)), labels]).mean(), rel=1e-5
+    ) and losses[best] < 1.9
+    assert logged["test_recall", best] == approx(
+        np.mean([np.mean(chances[labels == own].argmax(axis=1) == own) for own in set(labels)])
+    )
 
     ranking = by_key(run.table("feature_importance").read(), "feature")
     assert (len(ranking), sum(row["importance"] for row in ranking.values())) == (13, approx(100))
@@ -128,7 +145,11 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, odd_tables, run):
     scored = by_key(classifier.score_cars(cars.union(strangers), f"{run.path}/model", run), "row_no")
     assert len(scored) == 2 * cars.count()
     for key, row in expected.items():
-        assert tuple(scored[key].values())[1:] == (bool(row["target_class"]), row["predicted_class"], max(row["probabilities"]))
+        assert tuple(scored[key].values())[1:] == (
+            bool(row["target_class"]),
+            row["predicted_class"],
+            max(row["probabilities"]),
+        )
 
 
 def test_fewer_than_two_classes_fail(spark, odd_tables, run):
@@ -140,11 +161,19 @@ def test_fewer_than_two_classes_fail(spark, odd_tables, run):
 def test_boosting_learns_from_numbers_categories_and_gaps(spark, monkeypatch, trees_per_pass):
     monkeypatch.setattr(boosting, "MOST_REPLAYED_TREES", 4)
     number, colour = F.when(F.col("id") % 5 > 0, F.col("id") % 101), F.concat(F.lit("c"), F.col("id") % 12)
-    kind = F.when(number.isNull(), "gap").when((number > 50) & colour.isin("c1", "c2", "c7", "c8"), "both").otherwise("rest")
-    rows = spark.range(4000).select("id", number.alias("number"), colour.alias("colour"), (F.col("id") % 7).alias("noise"), kind.alias("kind"))
+    kind = (
+        F.when(number.isNull(), "gap")
+        .when((number > 50) & colour.isin("c1", "c2", "c7", "c8"), "both")
+        .otherwise("rest")
+    )
+    rows = spark.range(4000).select(
+        "id", number.alias("number"), colour.alias("colour"), (F.col("id") % 7).alias("noise"), kind.alias("kind")
+    )
     settings = BoostingSettings(rounds=12, learning_rate=0.25, column_share=1.0, trees_per_pass=trees_per_pass)
     held_out = F.col("id") >= 3000
-    model, figures = fit_boosted_classifier(rows, "id", "kind", FeatureColumns(("colour",), ("number", "noise")), settings, held_out)
+    model, figures = fit_boosted_classifier(
+        rows, "id", "kind", FeatureColumns(("colour",), ("number", "noise")), settings, held_out
+    )
     tested = model.score(rows.where(held_out)).collect()
     assert np.mean([row.predicted_class == row.kind for row in tested]) > 0.98
     losses = [-math.log(row.probabilities[model.classes.index(row.kind)]) for row in tested]

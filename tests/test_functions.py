@@ -25,7 +25,10 @@ def applied(spark, function, data_type, values):
         (text.strip, {"\t a b\r\xa0": "a b", "\x1fa": "\x1fa"}),
         # These secrets are made up for the test.
         (text.mask, {"abcdefghi": "abcd****fghi", "abcdefgh": "****", "": "", None: None}),
-        (lambda value: durations.clock_text(durations.parse_seconds(value)), {"8.6": "0:00:08", "3661": "1:01:01", "x": "0:00:00"}),
+        (
+            lambda value: durations.clock_text(durations.parse_seconds(value)),
+            {"8.6": "0:00:08", "3661": "1:01:01", "x": "0:00:00"},
+        ),
         (
             lambda value: durations.duration_words(durations.parse_seconds(value)),
             {"8.64": "8.6 s", "60": "1 min 0.0 s", "3601": "1 h 0 min 1.0 s", None: "0.0 s"},
@@ -37,7 +40,12 @@ def test_text_functions(spark, function, cases):
 
 
 def test_percent_text_rounds_half_up(spark):
-    shares = applied(spark, lambda pair: text.percent_text(pair[0], pair[1]), "array<bigint>", [[1, 5], [1, 800], [2, 3], [7, 7], [0, 3]])
+    shares = applied(
+        spark,
+        lambda pair: text.percent_text(pair[0], pair[1]),
+        "array<bigint>",
+        [[1, 5], [1, 800], [2, 3], [7, 7], [0, 3]],
+    )
     assert shares == ["20.00%", "0.13%", "66.67%", "100.00%", "0.00%"]
 
 
@@ -45,7 +53,9 @@ def test_huge_logits_do_not_overflow(spark):
     logits = [[1000.0, 1000.0], [-3e38, 3e38], [5.0]]
     assert applied(spark, scores.softmax, "array<float>", logits) == [[0.5, 0.5], [0.0, 1.0], [1.0]]
     assert applied(spark, scores.argmax, "array<float>", logits) == [0, 1, 0]
-    assert applied(spark, lambda row: scores.cross_entropy(row, F.lit(0)), "array<float>", logits) == approx([math.log(2), 6e38, 0])
+    assert applied(
+        spark, lambda row: scores.cross_entropy(row, F.lit(0)), "array<float>", logits
+    ) == approx([math.log(2), 6e38, 0])
     assert applied(spark, scores.sigmoid, "float", [-900.0, 0.0, 900.0]) == [0, 0.5, 1]
     assert applied(spark, scores.softplus, "float", [-900.0, 0.0, 900.0]) == approx([0, math.log(2), 900])
 

@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fitmill.arrays import rebatch, to_lists, to_matrix
 from fitmill.imaging import geometry
-from fitmill.imaging.arrays import rebatch, to_lists, to_matrix
 from fitmill.imaging.codecs import PictureError, decode_pictures
 from tests import made_up
 
@@ -38,7 +38,9 @@ def test_bmp_round_trip(width, top_down):
 @pytest.mark.parametrize("encode", [made_up.png, made_up.bmp])
 def test_a_file_cut_anywhere_is_an_error(encode):
     content = encode(made_up.picture(0, channels=3))
-    assert all(isinstance(result, PictureError) for result in decode_pictures(content[:size] for size in range(len(content))))
+    assert all(
+        isinstance(result, PictureError) for result in decode_pictures(content[:size] for size in range(len(content)))
+    )
 
 
 def test_a_png_with_any_byte_changed_is_an_error():
@@ -66,7 +68,12 @@ def test_other_formats_go_to_pillow_if_it_is_there(monkeypatch):
 
 def test_neutral_geometry_changes_nothing():
     planes = made_up.picture(0, 2, 6, 6).astype(float)
-    for same in (geometry.resize(planes, 6), geometry.turn(planes, 0), geometry.zoom(planes, 1), geometry.turn_nearest(planes, 360)):
+    for same in (
+        geometry.resize(planes, 6),
+        geometry.turn(planes, 0),
+        geometry.zoom(planes, 1),
+        geometry.turn_nearest(planes, 360),
+    ):
         assert np.allclose(same, planes)
     assert np.array_equal(geometry.mirror(geometry.mirror(planes)), planes)
     assert geometry.mirror(np.array([[1, 2, 3], [4, 5, 6]])).tolist() == [[3, 2, 1], [6, 5, 4]]

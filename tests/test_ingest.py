@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from fitmill.plans.fleet.dataset import csv_ingest, load_fleet_files
 from fitmill.plans.runs.logs import load_metric_files
-from fitmill.plans.signs.dataset import archive_ingest, load_sign_archives
-from fitmill.sinks.storage import Location
+from fitmill.plans.signs.dataset import archive_ingest, delivered_pictures, load_sign_archives
 from fitmill.sources.files import read_fleet_csv, read_folder, read_key_lists, read_numbered_csv
 from fitmill.sources.tables import FLEET_FIELDS, read_table
+from fitmill.storage import Location
 from tests import made_up
 from tests.helpers import assert_same_rows, by_key, records, stored
 
@@ -66,19 +66,32 @@ def sign_lines(content):
             yield {"line_no": number, "status": "bad_line", "label": None, "pixels": None}
 
 
-@pytest.mark.parametrize(("query", "folder", "parse"), [(csv_ingest, "fleet/", fleet_records), (archive_ingest, "signs/", sign_lines)])
+@pytest.mark.parametrize(
+    ("query", "folder", "parse"), [(csv_ingest, "fleet/", fleet_records), (archive_ingest, "signs/", sign_lines)]
+)
 def test_deliveries_are_parsed_like_the_standard_library_does(spark, tables, query, folder, parse):
     files = [row for row in stored(tables, "delivered_files") if row["file_path"].startswith(folder)]
     expected = [{"file_path": file["file_path"], **row} for file in files for row in parse(file["file_bytes"])]
     assert_same_rows(records(query(spark, tables)), expected)
 
 
+def test_delivered_pictures_are_numbered_in_delivery_order(spark, tables):
+    files = sorted((row["file_path"], row["file_bytes"]) for row in stored(tables, "delivered_files"))
+    lines = [(path, line) for path, content in files if path.startswith("signs/") for line in sign_lines(content)]
+    good = [
+        ("test" if "test" in path else "train", line["label"], line["pixels"]) for path, line in lines if line["pixels"]
+    ]
+    assert sorted(delivered_pictures(spark, tables).collect()) == [(number, *row) for number, row in enumerate(good)]
+
+
 def test_loading_a_fleet_file_again_replaces_its_rows(spark, tmp_path):
     def load(**files):
         rows = [(name, "\n".join([made_up.FLEET_HEADER, *lines]).encode()) for name, lines in files.items()]
         return load_fleet_files(spark.createDataFrame(rows, FILE_FIELDS), f"{tmp_path}/cars")
 
-    first = load(a=[made_up.car_line("old"), made_up.car_line(year="x")], b=[made_up.car_line("kept")], c=[made_up.car_line()])
+    first = load(
+        a=[made_up.car_line("old"), made_up.car_line(year="x")], b=[made_up.car_line("kept")], c=[made_up.car_line()]
+    )
     assert [row["reason"] for row in records(first.quarantined())] == ["year_to_work is no int"]
     second = load(a=[made_up.car_line("new")], c=[])
     assert sorted(by_key(second.accepted(), "car_id")) == ["kept", "new"]
@@ -87,7 +100,9 @@ def test_loading_a_fleet_file_again_replaces_its_rows(spark, tmp_path):
 
 def test_loading_a_run_again_replaces_its_lines(spark, tmp_path):
     def load(*runs):
-        return load_metric_files(spark.createDataFrame(list(runs), "run_id bigint, metrics_csv string"), f"{tmp_path}/log")
+        return load_metric_files(
+            spark.createDataFrame(list(runs), "run_id bigint, metrics_csv string"), f"{tmp_path}/log"
+        )
 
     load((1, "epoch\n0\n1\nx"), (2, "epoch\n5"))
     table = load((1, "step,epoch\n3,9"))
@@ -138,7 +153,11 @@ def test_csv_records_are_numbered_in_file_order_across_splits(spark, tmp_path):
 
 
 def test_fleet_csv_round_trip(spark, small_tables, tmp_path):
-    cars = [car for car in stored(small_tables, "fleet_cars") if all(str(value) not in ("", "nan", "inf", "-inf") for value in car.values())]
+    cars = [
+        car
+        for car in stored(small_tables, "fleet_cars")
+        if all(str(value) not in ("", "nan", "inf", "-inf") for value in car.values())
+    ]
     with open(tmp_path / "cars.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([FLEET_TYPES, *([car[name] for name in FLEET_TYPES] for car in cars)])
     expected = [car | {"row_no": number} for number, car in enumerate(cars, 1)]

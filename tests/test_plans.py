@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fitmill.operators import execution
+from fitmill import execution
 from fitmill.plans.evaluation import binary, multiclass
 from fitmill.plans.fleet import dataset as fleet_dataset
 from fitmill.plans.fleet import profile

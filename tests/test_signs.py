@@ -37,7 +37,9 @@ def test_augmented_pictures_follow_from_their_draws(spark, tables):
     for key, row in augmented.items():
         plane = np.reshape(valid[key]["pixels"], (28, 28))
         framed = np.pad(plane[:, ::-1] if row["mirrored"] else plane, 10)
-        rows, columns = (np.rint(positions).astype(int) + 10 for positions in by_hand.source_positions(28, row["angle"]))
+        rows, columns = (
+            np.rint(positions).astype(int) + 10 for positions in by_hand.source_positions(28, row["angle"])
+        )
         assert (row["label"], row["pixels"]) == (valid[key]["label"], framed[rows, columns].ravel().tolist())
         assert valid[key]["source_set"] == "train" or (row["mirrored"], row["angle"]) == (False, 0)
 
@@ -45,7 +47,11 @@ def test_augmented_pictures_follow_from_their_draws(spark, tables):
 def test_draws_have_the_stated_odds(spark):
     draws = with_sign_draws(spark.range(50_000).toDF("image_id"), epoch=0).toPandas()
     turned = draws[draws.angle != 0]
-    assert (draws.mirrored.mean(), len(turned) / len(draws), turned.mirrored.mean()) == approx((0.1, 0.2, 0.1), abs=0.01)
+    assert (
+        draws.mirrored.mean(),
+        len(turned) / len(draws),
+        turned.mirrored.mean(),
+    ) == approx((0.1, 0.2, 0.1), abs=0.01)
     assert list(turned.angle.quantile([0, 0.25, 0.5, 1])) == approx([-180, -90, 0, 180], abs=6)
 
 
@@ -67,18 +73,26 @@ def test_geometry_variants(spark, tables):
 
 def test_stored_network_inference(spark, tables):
     net, valid = by_hand.network(tables, "sign_cnn"), by_hand.valid_signs(tables)
-    expected = {key: by_hand.sign_logits(row["pixels"], net).argmax() for key, row in valid.items() if row["source_set"] == "test"}
+    expected = {
+        key: by_hand.sign_logits(row["pixels"], net).argmax()
+        for key, row in valid.items()
+        if row["source_set"] == "test"
+    }
     accuracy = np.mean([predicted == valid[key]["label"] for key, predicted in expected.items()])
     assert sorted(classifier.stored_network_inference(spark, tables).collect()) == [
         (key, valid[key]["label"], expected[key], approx(accuracy)) for key in sorted(expected)
     ]
 
 
-@pytest.mark.parametrize(("settings", "floor"), [(classifier.ON_ACCURACY, 0.6), (classifier.ON_AUC, 0.9)], ids=["accuracy", "auc"])
+@pytest.mark.parametrize(
+    ("settings", "floor"), [(classifier.ON_ACCURACY, 0.6), (classifier.ON_AUC, 0.9)], ids=["accuracy", "auc"]
+)
 def test_training_learns_stops_in_time_and_saves_the_best_model(spark, large_tables, run, settings, floor):
     pictures, valid = read_table(spark, large_tables, "sign_images"), by_hand.valid_signs(large_tables)
     epochs = records(classifier.train_sign_network(pictures, run, settings).orderBy("epoch"))
-    count, best = by_hand.stop_and_best([row[settings.monitor] for row in epochs], settings.patience, settings.max_epochs)
+    count, best = by_hand.stop_and_best(
+        [row[settings.monitor] for row in epochs], settings.patience, settings.max_epochs
+    )
     assert [(row["epoch"], row["is_best"]) for row in epochs] == [(epoch, epoch == best) for epoch in range(count)]
     assert epochs[best][settings.monitor] >= floor
 
@@ -87,17 +101,27 @@ def test_training_learns_stops_in_time_and_saves_the_best_model(spark, large_tab
     split = random_split(spark.createDataFrame(train, "image_id bigint"), "image_id", 0.25)
     held_out = [valid[row.image_id] for row in split.where("split = 'test'").orderBy("image_id").collect()]
     net = load_model(spark, f"{run.path}/best").tensors
-    logits, labels = np.array([by_hand.sign_logits(row["pixels"], net) for row in held_out]), np.array([row["label"] for row in held_out])
+    logits, labels = (
+        np.array([by_hand.sign_logits(row["pixels"], net) for row in held_out]),
+        np.array([row["label"] for row in held_out]),
+    )
     assert np.mean(logits.argmax(axis=1) == labels) == approx(epochs[best]["valid_acc"])
     chances = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
     batches = [slice(start, start + 512) for start in range(0, len(labels), 512)]
-    aucs = [np.mean([by_hand.auc(chances[batch, own], labels[batch] == own) for own in set(labels[batch])]) for batch in batches]
-    assert np.average(aucs, weights=[len(labels[batch]) for batch in batches]) == approx(epochs[best]["valid_auc"], abs=1e-5)
+    aucs = [
+        np.mean([by_hand.auc(chances[batch, own], labels[batch] == own) for own in set(labels[batch])])
+        for batch in batches
+    ]
+    assert np.average(aucs, weights=[len(labels[batch]) for batch in batches]) == approx(
+        epochs[best]["valid_auc"], abs=1e-5
+    )
 
     assert load_model(spark, f"{run.path}/last").description["epoch"] == count - 1
     assert run.scalars.read().where("title = 'test'").first().reading >= 0.6
     assert run.table("quarantine").read().count() == pictures.count() - len(valid)
-    assert sorted(by_key(run.table("examples").read(), "image_id")) == sorted(key for key in valid if valid[key]["source_set"] == "test")[:5]
+    assert sorted(by_key(run.table("examples").read(), "image_id")) == sorted(
+        key for key in valid if valid[key]["source_set"] == "test"
+    )[:5]
 
 
 @pytest.mark.parametrize("missing", ["train", "test"])
@@ -118,9 +142,13 @@ def test_dense_classifier_on_held_out_pictures(spark, request, scale, floor):
 
 def test_test_pictures_never_influence_the_dense_classifier(spark, odd_tables, run):
     pictures, settings = read_table(spark, odd_tables, "sign_images"), replace(classifier.DENSE, max_epochs=2)
-    relabelled_twins = pictures.where("source_set = 'test'").withColumns({"image_id": F.col("image_id") + 1, "label": 24 - F.col("label")})
+    relabelled_twins = pictures.where("source_set = 'test'").withColumns(
+        {"image_id": F.col("image_id") + 1, "label": 24 - F.col("label")}
+    )
     plain = by_key(classifier.train_dense_network(pictures, run / "plain", settings), "image_id")
-    doubled = by_key(classifier.train_dense_network(pictures.union(relabelled_twins), run / "doubled", settings), "image_id")
+    doubled = by_key(
+        classifier.train_dense_network(pictures.union(relabelled_twins), run / "doubled", settings), "image_id"
+    )
     for key, row in plain.items():
         assert row["probabilities"] == doubled[key]["probabilities"] == doubled[key + 1]["probabilities"]
     assert load_model(spark, f"{run.path}/plain/best").description["input_std"] > 0

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitmill.sinks import storage
+from fitmill import storage
 from fitmill.sinks.models import load_model, save_model
 from fitmill.sinks.tables import KeyedTable, VersionedTable
 from tests.helpers import by_key
@@ -75,6 +75,8 @@ def test_a_passing_folder_removes_only_itself(spark):
 
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert storage.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+    assert storage.shared_folder(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
+    ) == "/shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

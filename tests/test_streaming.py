@@ -42,7 +42,9 @@ def inbox(tmp_path):
     ],
     ids=["epoch metrics", "hourly scoring", "latest readings", "series", "early stops", "labels"],
 )
-def test_a_delivery_that_is_merged_but_not_acknowledged_counts_once(spark, odd_tables, inbox, run, monkeypatch, job, table, expected):
+def test_a_delivery_that_is_merged_but_not_acknowledged_counts_once(
+    spark, odd_tables, inbox, run, monkeypatch, job, table, expected
+):
     still = [read_training_images(spark, odd_tables)] if job is xray.track_labels else []
 
     def catch_up():
@@ -66,7 +68,9 @@ def test_a_delivery_that_is_merged_but_not_acknowledged_counts_once(spark, odd_t
 def test_a_restart_scores_each_file_once(spark, odd_tables, inbox, run):
     for number, files in enumerate(halves(odd_tables, "xray_files")):
         pq.write_table(files, inbox / f"{number}.parquet")
-        job = xray.score_arrivals(read_inbox(spark, str(inbox), "xray_files"), read_stored_model(spark, odd_tables), run.path)
+        job = xray.score_arrivals(
+            read_inbox(spark, str(inbox), "xray_files"), read_stored_model(spark, odd_tables), run.path
+        )
         results = by_key(job.catch_up(), "file_path")
     assert results.keys() == set(filter(by_hand.is_named_like_a_picture, by_hand.decoded_store(odd_tables)))
     assert all(bool(row["error"]) != row["scored"] for row in results.values())
@@ -75,7 +79,9 @@ def test_a_restart_scores_each_file_once(spark, odd_tables, inbox, run):
 def test_a_replay_delivers_all_rows_in_order_of_arrival(spark, odd_tables, run):
     reports, deliveries = read_table(spark, odd_tables, "scalar_reports"), []
     stream = replay(reports, "received_at", bytes_per_file=1000)
-    writer = each_delivery(stream, run.path, lambda rows, _: deliveries.append(sorted(row.received_at for row in rows.collect())))
+    writer = each_delivery(
+        stream, run.path, lambda rows, _: deliveries.append(sorted(row.received_at for row in rows.collect()))
+    )
     LiveTable(writer, lambda: reports).catch_up()
     assert len(deliveries) == 3
     assert sum(deliveries, []) == sorted(row.received_at for row in reports.collect())
