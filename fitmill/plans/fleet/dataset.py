@@ -96,10 +96,10 @@ def csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_fleet_files(files, scratch_folder(spark, "fleet")).all_rows()
 
 
-def random_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+def random_split(spark: SparkSession, sf_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Split the fleet reproducibly, writing the whole train and test rows to separate partitions."""
-    stored = RunFolder.scratch(spark, "fleet").write("splits", split_cars(read_cars(spark, sf_dir)), ["split"])
-    return stored.select(KEY, "car_id", "split")
+    split = split_cars(read_cars(spark, sf_dir), test_share, seed)
+    return RunFolder.scratch(spark, "fleet").write("splits", split, ["split"]).select(KEY, "car_id", "split")
 
 
 def split_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

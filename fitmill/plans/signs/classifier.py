@@ -28,7 +28,7 @@ SETS = ("train", "test")
 
 def checked_pictures(pictures: DataFrame, run: RunFolder, needed: tuple[str, ...] = SETS) -> DataFrame:
     """The valid train and test pictures with packed pixels. Invalid ones are quarantined; a missing set fails."""
-    usable = valid_signs(pictures.where(F.col("source_set").isin(*SETS)))
+    usable = spread(valid_signs(pictures.where(F.col("source_set").isin(*SETS))), bytes_per_task=2**19)
     valid, _ = run_together(
         run.spark,
         lambda: materialise(usable.withColumn("pixels", packed_levels("pixels"))),

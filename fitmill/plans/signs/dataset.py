@@ -44,7 +44,7 @@ def delivered_pictures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pixel_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and pixel statistics per set and class, with the invalid pictures under label -1."""
-    return pixels.sign_profile(read_table(spark, sf_dir, "sign_images"))
+    return pixels.sign_profile(spread(read_table(spark, sf_dir, "sign_images")))
 
 
 def epoch_batches(spark: SparkSession, sf_dir: str, epochs: int = 3) -> DataFrame:

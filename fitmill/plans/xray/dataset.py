@@ -12,9 +12,11 @@ from fitmill.operators import labels, pictures, splits
 from fitmill.plans.xray.inputs import DATASET_COLUMNS, TRAINING_FOLDER, XrayInputs
 from fitmill.plans.xray.store import epoch_pictures
 from fitmill.sinks.run_folder import RunFolder
+from fitmill.sinks.tables import CSV_OPTIONS
 from fitmill.sources.tables import read_table
 from fitmill.storage import materialise
 
+DATASET_FIELDS = "image_index string, finding_label string, target int"
 VALID_SHARE = 0.2
 QUICK_SAMPLE_SIZE = 640
 
@@ -39,8 +41,11 @@ def build_dataset(inputs: XrayInputs, run: RunFolder) -> DataFrame:
 
 
 def read_prepared(run: RunFolder, list_name: str) -> DataFrame:
-    """One of the tables that ``build_dataset`` wrote, read with the schema that it was written with."""
-    return run.table(list_name, "csv").read()
+    """One of the CSV tables that ``build_dataset`` wrote; a record that does not fit the schema fails."""
+    paths = run.table(list_name, "csv").paths()
+    if not paths:
+        raise FileNotFoundError(f"{run.path} has no table {list_name}; build the dataset first")
+    return run.spark.read.schema(DATASET_FIELDS).options(mode="FAILFAST", **CSV_OPTIONS).csv(paths)
 
 
 def set_up_training(
