@@ -22,9 +22,9 @@ from fitmill.plans.xray.inputs import SCORING_FOLDER, XrayInputs, read_training_
 from fitmill.session import build_session
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources import files
-from fitmill.sources.tables import SCHEMAS, read_table
+from fitmill.sources.tables import FLEET_FIELDS, SCHEMAS, read_table
 from fitmill.streaming import outputs, tracker, xray
-from fitmill.streaming.feeds import read_inbox
+from fitmill.streaming.feeds import read_inbox, replay_table
 
 Options = argparse.Namespace
 # For each streaming job, the table whose rows arrive in its inbox.
@@ -125,8 +125,11 @@ def metrics_load(spark: SparkSession, options: Options, run: RunFolder) -> DataF
 
 
 def stream(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
-    """Keep a table current from the Parquet files that arrive in an inbox folder."""
-    arriving = read_inbox(spark, options.inbox, STREAM_INPUTS[options.name], options.files_per_delivery)
+    """Keep a table current from the Parquet files that arrive in an inbox, or build it from a stored table."""
+    if options.backfill:
+        arriving = replay_table(spark, options.backfill, STREAM_INPUTS[options.name])
+    else:
+        arriving = read_inbox(spark, options.inbox, STREAM_INPUTS[options.name], options.files_per_delivery)
     jobs = {
         "epoch-metrics": outputs.track_epoch_metrics,
         "hourly-scoring": outputs.track_hourly_scoring,
@@ -163,8 +166,10 @@ def build_parser() -> argparse.ArgumentParser:
     xray_files = {"nargs": 4, "metavar": ("STORE", "METADATA_CSV", "TRAIN_VAL_LIST", "TEST_LIST")}
 
     command(fleet_load, folder={"help": "the delivered files"})
-    command(fleet_train, tables=tables, csv=fleet_csv).add_argument("--rounds", type=int, help="the most trees to add")
-    command(fleet_score, tables=tables, csv=fleet_csv).add_argument("--model", required=True, help="a saved classifier")
+    fleet = command(fleet_train, _schema_option, tables=tables, csv=fleet_csv)
+    fleet.add_argument("--rounds", type=int, help="the most trees to add")
+    score = command(fleet_score, _schema_option, tables=tables, csv=fleet_csv)
+    score.add_argument("--model", required=True, help="a saved classifier")
 
     sign_csv, archives = {"nargs": 2, "metavar": ("TRAIN", "TEST")}, {"help": "a folder of zipped CSV files"}
     signs = command(signs_train, _training_options, tables=tables, csv=sign_csv, archives=archives)
@@ -183,7 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(xray_all, _training_options, _model_options, tables=tables, files=xray_files)
 
     command(metrics_load, files={"help": "a pattern like 'logs/version_*/metrics.csv'"})
-    live = command(stream, _model_options, inbox={"help": "the folder in which deliveries arrive"})
+    inbox, backfill = {"help": "the folder in which deliveries arrive"}, {"help": "a folder of tables to replay"}
+    live = command(stream, _model_options, inbox=inbox, backfill=backfill)
     live.add_argument("name", choices=STREAM_INPUTS)
     live.add_argument("--tables", **tables)
     live.add_argument("--files-per-delivery", type=int)
@@ -208,6 +214,10 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trial-run", action="store_true", help="try one batch first, and stop if that fails")
 
 
+def _schema_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--schema", default=FLEET_FIELDS, help="the columns of --csv, like 'car_id string, ...'")
+
+
 def _model_options(parser: argparse.ArgumentParser) -> None:
     model = parser.add_mutually_exclusive_group()
     model.add_argument("--model", help="a model that training saved; by default the network in --tables")
@@ -226,7 +236,7 @@ def _tables(options: Options) -> str:
 
 
 def _cars(spark: SparkSession, options: Options) -> DataFrame:
-    return files.read_fleet_csv(spark, options.csv) if options.csv else read_cars(spark, options.tables)
+    return files.read_fleet_csv(spark, options.csv, options.schema) if options.csv else read_cars(spark, options.tables)
 
 
 def _xray_inputs(spark: SparkSession, options: Options) -> XrayInputs:

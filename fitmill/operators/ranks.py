@@ -74,17 +74,16 @@ def with_totals_before(
     groups: Sequence[str],
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
-    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each named amount, its sum over the earlier rows of the same group.
 
     ``rows`` needs a ``BLOCK`` column that never falls along ``order``, and ``order`` must be unique
-    within a group. ``totals_from`` is a cheaper plan for the same rows, used for the block totals.
+    within a group.
     """
     cell = [*groups, BLOCK]
-    source = rows if totals_from is None else totals_from
-    totals = source.groupBy(cell).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    offsets = totals.withColumns({name: F.sum(name).over(earlier(groups, [BLOCK])) for name in amounts})
+    totals = rows.groupBy(cell).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    blocks_before = earlier(groups, [BLOCK])
+    offsets = totals.withColumns({name: F.sum(name).over(blocks_before) for name in amounts})
     # Each block is led by an extra row that holds the totals before it, which saves a join.
     led = rows.withColumns({**amounts, "_own": F.lit(True)}).unionByName(offsets, allowMissingColumns=True)
     rows_before = earlier(cell, [F.col("_own").asc_nulls_first(), *order])

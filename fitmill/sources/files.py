@@ -14,6 +14,8 @@ from fitmill.storage import Location, materialise
 
 # Standard quoting, LF or CRLF; a record that does not fit the schema stops the job.
 STRICT_CSV = {"header": True, "escape": '"', "mode": "FAILFAST"}
+# Spark itself only knows the spellings NaN and Infinity.
+NON_FINITE_SPELLINGS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
 def read_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -55,7 +57,7 @@ def read_numbered_csv(spark: SparkSession, path: str, fields: str, number: str,
     Records are numbered in order of file name and position without being shuffled: each split adds
     the number of records in the splits before it.
     """
-    records = spark.read.schema(fields).options(**STRICT_CSV | options).csv(path)
+    records = spark.read.schema(fields).options(**(STRICT_CSV | NON_FINITE_SPELLINGS | options)).csv(path)
     split = ["_file", "_start"]
     origin = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
     # Stored, so that the text is parsed and checked once and the ids cannot change between scans.
@@ -67,9 +69,9 @@ def read_numbered_csv(spark: SparkSession, path: str, fields: str, number: str,
     return shifted.select((F.col("_id") + F.col("_shift")).alias(number), *records.columns)
 
 
-def read_fleet_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_fleet_csv(spark: SparkSession, path: str, fields: str = FLEET_FIELDS) -> DataFrame:
     """Fleet CSV files as the ``fleet_cars`` table; a header other than the declared one fails."""
-    return read_numbered_csv(spark, path, FLEET_FIELDS, "row_no", multiLine=True, enforceSchema=False)
+    return read_numbered_csv(spark, path, fields, "row_no", multiLine=True, enforceSchema=False)
 
 
 def read_sign_csv(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

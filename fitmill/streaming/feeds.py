@@ -1,14 +1,23 @@
 """Streams of deliveries: from an inbox folder, or replayed from a stored table."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitmill.execution import SPLIT_BYTES, input_bytes, task_slots
-from fitmill.sources.tables import SCHEMAS
+from fitmill.sources.tables import SCHEMAS, read_table
 from fitmill.storage import Location, scratch_folder
 
 DELIVERIES = 3
+# The order in which the rows of each table arrive.
+ARRIVAL_ORDER = {
+    "step_outputs": ("logged_at", "output_id"),
+    "scalar_reports": ("received_at", "report_id"),
+    "metric_log": ("logged_at", "run_id", "line_no"),
+    "xray_entries": ("entered_at", "line_no"),
+    "xray_files": ("modified_at", "file_path"),
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_delivery: int | None = None) -> DataFrame:
@@ -23,7 +32,8 @@ def replay(rows: DataFrame, *arrival: str, deliveries: int = DELIVERIES, bytes_p
     """A stored table as a stream of several deliveries in order of ``arrival``, for backfilling a job.
 
     A delivery has one file per task: one for each ``bytes_per_file`` up to the number of cores, and
-    more once those would outgrow a split.
+    more once those would outgrow a split. The files are scratch, so a job that is fed by a replay
+    cannot be continued by a later application; use ``read_inbox`` for that.
     """
     spark, delivery_bytes = rows.sparkSession, input_bytes(rows) / deliveries
     files = max(
@@ -33,3 +43,8 @@ def replay(rows: DataFrame, *arrival: str, deliveries: int = DELIVERIES, bytes_p
     rows.repartitionByRange(deliveries * files, *arrival).write.parquet(inbox.path)
     inbox.stamp_in_name_order()
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files).parquet(inbox.path)
+
+
+def replay_table(spark: SparkSession, folder: str, table: str, without: Sequence[str] = (), **sizing: int) -> DataFrame:
+    """``replay`` of an input table in its order of arrival, ``without`` the columns that the job does not need."""
+    return replay(read_table(spark, folder, table).drop(*without), *ARRIVAL_ORDER[table], **sizing)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from fitmill.functions import scores
 from fitmill.operators.outputs import each_once, is_usable_binary, is_usable_multiclass
 from fitmill.operators.predictions import outcome_counts, with_prediction
-from fitmill.sources.tables import read_table
 from fitmill.storage import scratch_folder
-from fitmill.streaming.feeds import replay
+from fitmill.streaming.feeds import replay_table
 from fitmill.streaming.live import LiveTable, live_aggregate
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
@@ -51,11 +50,11 @@ def track_hourly_scoring(outputs: DataFrame, folder: str) -> LiveTable:
 
 def epoch_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy and loss per run, epoch and phase, after streaming all model outputs."""
-    outputs = read_table(spark, sf_dir, "step_outputs").drop("batch_idx", "sample_id")
-    return track_epoch_metrics(replay(outputs, "logged_at", "output_id"), scratch_folder(spark, "stream")).catch_up()
+    outputs = replay_table(spark, sf_dir, "step_outputs", without=["batch_idx", "sample_id"])
+    return track_epoch_metrics(outputs, scratch_folder(spark, "stream")).catch_up()
 
 
 def hourly_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Binary scoring per run and hour, after streaming all model outputs."""
-    outputs = read_table(spark, sf_dir, "step_outputs").select("output_id", "run_id", "task", "score", "logged_at")
-    return track_hourly_scoring(replay(outputs, "output_id"), scratch_folder(spark, "stream")).catch_up()
+    outputs = replay_table(spark, sf_dir, "step_outputs", without=["batch_idx", "sample_id", "logits"])
+    return track_hourly_scoring(outputs, scratch_folder(spark, "stream")).catch_up()

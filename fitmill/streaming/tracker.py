@@ -7,9 +7,9 @@ from fitmill.functions.numbers import is_finite
 from fitmill.operators.stopping import DEFAULT_PATIENCE, stops_on_highest
 from fitmill.operators.tracking import SERIES_KEYS
 from fitmill.sinks.tables import KeyedTable, VersionedTable
-from fitmill.sources.tables import read_table
+from fitmill.sources.tables import METRIC_COLUMNS
 from fitmill.storage import scratch_folder
-from fitmill.streaming.feeds import replay
+from fitmill.streaming.feeds import replay_table
 from fitmill.streaming.live import LiveTable, each_delivery, live_aggregate
 
 
@@ -64,17 +64,17 @@ def track_early_stops(log: DataFrame, folder: str, patience: int = DEFAULT_PATIE
 
 def scalar_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest reading per run, chart, series and iteration, after merging all deliveries of reports."""
-    reports = replay(read_table(spark, sf_dir, "scalar_reports"), "received_at", "report_id")
+    reports = replay_table(spark, sf_dir, "scalar_reports")
     return track_latest_readings(reports, scratch_folder(spark, "stream")).catch_up()
 
 
 def scalar_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lowest, highest and latest reading of every series, after streaming all reports."""
-    reports = replay(read_table(spark, sf_dir, "scalar_reports"), "received_at", "report_id")
+    reports = replay_table(spark, sf_dir, "scalar_reports")
     return track_series(reports, scratch_folder(spark, "stream")).catch_up()
 
 
 def early_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each run's validation F1 has stopped improving, after streaming the whole metric log."""
-    log = read_table(spark, sf_dir, "metric_log").select("run_id", "line_no", "epoch", "valid_f1", "logged_at")
-    return track_early_stops(replay(log, "logged_at", "run_id", "line_no"), scratch_folder(spark, "stream")).catch_up()
+    log = replay_table(spark, sf_dir, "metric_log", without=[name for name in METRIC_COLUMNS if name != "valid_f1"])
+    return track_early_stops(log, scratch_folder(spark, "stream")).catch_up()

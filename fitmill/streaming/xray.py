@@ -10,7 +10,7 @@ from fitmill.operators.pictures import is_readable
 from fitmill.sinks.tables import KeyedTable
 from fitmill.sources.tables import read_table
 from fitmill.storage import materialise, scratch_folder
-from fitmill.streaming.feeds import replay
+from fitmill.streaming.feeds import replay_table
 from fitmill.streaming.live import LiveTable, each_delivery
 
 
@@ -45,12 +45,12 @@ def track_labels(entries: DataFrame, images: DataFrame, folder: str) -> LiveTabl
 def folder_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One result per picture anywhere in the store, after streaming all files."""
     model = XrayModel.from_table(read_table(spark, sf_dir, "model_weights"))
-    files = replay(read_table(spark, sf_dir, "xray_files"), "modified_at", "file_path", bytes_per_file=64 * 2**10)
+    files = replay_table(spark, sf_dir, "xray_files", bytes_per_file=64 * 2**10)
     return score_arrivals(files, model, scratch_folder(spark, "stream")).catch_up().drop("error")
 
 
 def label_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The label of every training picture, after streaming all metadata entries."""
-    entries = replay(read_table(spark, sf_dir, "xray_entries"), "entered_at", "line_no")
+    entries = replay_table(spark, sf_dir, "xray_entries")
     images = training_images(read_table(spark, sf_dir, "xray_files"))
     return track_labels(entries, images, scratch_folder(spark, "stream")).catch_up()

@@ -16,7 +16,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "+05:30",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -16,16 +16,13 @@ def run_job(*arguments):
 
 
 def test_fleet_from_csv_to_scores(spark, small_tables, tmp_path, capsys):
-    cars = [
-        list(car.values())[1:]
-        for car in stored(small_tables, "fleet_cars")[:300]
-        if not {"nan", "inf", "-inf"} & set(map(str, car.values()))
-    ]
+    cars = [list(car.values())[1:] for car in stored(small_tables, "fleet_cars")[:300]]
     (tmp_path / "in").mkdir()
     with open(tmp_path / "in/cars.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([made_up.FLEET_HEADER.split(","), *cars])
     run_job("fleet-load", "--folder", tmp_path / "in", "--out", tmp_path / "loaded")
-    assert f"{len(cars)}|" in capsys.readouterr().out
+    whole = [car for car in cars if not {"nan", "inf", "-inf"} & set(map(str, car[4:-1]))]
+    assert f"|ok|{len(whole)}|" in capsys.readouterr().out.replace(" ", "")
     run_job("fleet-train", "--csv", tmp_path / "in", "--rounds", 3, "--out", tmp_path / "trained")
     assert "weighted avg" in capsys.readouterr().out
     run_job(
@@ -67,8 +64,9 @@ def test_metric_files_are_gathered(spark, tmp_path, capsys):
     assert "|ok|2|" in shown and "|bad_line|1|" in shown
 
 
-def test_a_stream_catches_up_with_its_inbox(spark, odd_tables, tmp_path, capsys):
-    run_job("stream", "series-overview", "--inbox", f"{odd_tables}/scalar_*", "--out", tmp_path)
+@pytest.mark.parametrize(("source", "below"), [("--inbox", "/scalar_*"), ("--backfill", "")])
+def test_a_stream_catches_up(spark, odd_tables, tmp_path, capsys, source, below):
+    run_job("stream", "series-overview", source, odd_tables + below, "--out", tmp_path)
     assert "last_reading" in capsys.readouterr().out
 
 

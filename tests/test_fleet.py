@@ -179,3 +179,13 @@ def test_boosting_learns_from_numbers_categories_and_gaps(spark, monkeypatch, tr
     losses = [-math.log(row.probabilities[model.classes.index(row.kind)]) for row in tested]
     assert min(figure.test_loss for figure in figures) == approx(np.mean(losses), rel=1e-4)
     assert by_key(model.importances(), "feature")["noise"]["place"] == 3
+
+
+def test_trees_that_share_a_pass_do_not_overshoot_together(spark):
+    # A quarter of the rows are 'a' whatever the number is, so every tree sees the same thing to correct.
+    rows = spark.range(4000).select(
+        "id", (F.col("id") % 5).alias("number"), F.when(F.col("id") < 1000, "a").otherwise("b").alias("kind")
+    )
+    settings = BoostingSettings(rounds=150, learning_rate=0.3, row_share=1.0)
+    _, figures = fit_boosted_classifier(rows, "id", "kind", FeatureColumns((), ("number",)), settings)
+    assert figures[-1].train_loss == approx(-0.25 * math.log(0.25) - 0.75 * math.log(0.75), rel=1e-4)

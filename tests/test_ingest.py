@@ -152,11 +152,10 @@ def test_csv_records_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert sorted(numbered.collect()) == [(value, value) for value in range(1, 2001)]
 
 
-def test_fleet_csv_round_trip(spark, small_tables, tmp_path):
+def test_fleet_csv_round_trip(spark, tables, tmp_path):
+    # CSV cannot tell empty text from null.
     cars = [
-        car
-        for car in stored(small_tables, "fleet_cars")
-        if all(str(value) not in ("", "nan", "inf", "-inf") for value in car.values())
+        {name: None if value == "" else value for name, value in car.items()} for car in stored(tables, "fleet_cars")
     ]
     with open(tmp_path / "cars.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([FLEET_TYPES, *([car[name] for name in FLEET_TYPES] for car in cars)])
