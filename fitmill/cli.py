@@ -67,9 +67,8 @@ def signs_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFr
     else:
         pictures = read_table(spark, options.tables, "sign_images")
     settings = sign_classifier.ON_AUC if options.stop_on == "auc" else sign_classifier.ON_ACCURACY
-    return sign_classifier.train_sign_network(
-        pictures, run, _adjusted(settings, options), options.test
-    ).orderBy("epoch")
+    epochs = sign_classifier.train_sign_network(pictures, run, _adjusted(settings, options), options.test)
+    return epochs.orderBy("epoch")
 
 
 def digits_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
@@ -240,9 +239,9 @@ def _cars(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _xray_inputs(spark: SparkSession, options: Options) -> XrayInputs:
-    return (
-        XrayInputs.from_files(spark, *options.files) if options.files else XrayInputs.from_tables(spark, options.tables)
-    )
+    if options.files:
+        return XrayInputs.from_files(spark, *options.files)
+    return XrayInputs.from_tables(spark, options.tables)
 
 
 def _xray_model(spark: SparkSession, options: Options) -> XrayModel:

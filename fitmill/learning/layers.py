@@ -103,9 +103,8 @@ def upsampling(name: str) -> Layer:
             run.blame(name, weight=flat @ columns.T)
             return (kernel @ columns).reshape(inputs.shape)
 
-        return (
-            _overlay((kernel.T @ flat).reshape(*weight.shape[1:], *inputs.shape[1:]), 2 * inputs.shape[1], 2), backward
-        )
+        windows = (kernel.T @ flat).reshape(*weight.shape[1:], *inputs.shape[1:])
+        return _overlay(windows, 2 * inputs.shape[1], 2), backward
 
     return layer
 
@@ -186,7 +185,5 @@ def _overlay(windows: np.ndarray, side: int, stride: int) -> np.ndarray:
     channels, size, _, rows, _, examples = windows.shape
     padded = np.zeros((channels, side + 2, side + 2, examples), windows.dtype)
     for row, column in product(range(size), repeat=2):
-        padded[
-            :, row : row + rows * stride : stride, column : column + rows * stride : stride
-        ] += windows[:, row, column]
+        padded[:, row::stride, column::stride][:, :rows, :rows] += windows[:, row, column]
     return padded[:, 1:-1, 1:-1]

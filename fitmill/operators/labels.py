@@ -4,6 +4,8 @@ Entries and list lines are reduced to one row per name before any join, so a nam
 very often causes no skew, and file contents are never read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,16 @@ def training_images(files: DataFrame, folder: str = "images") -> DataFrame:
     return chosen.withColumn("image_index", paths.file_name("file_path"))
 
 
+def list_keys(lists: DataFrame, only: Sequence[str] | None = LIST_NAMES) -> DataFrame:
+    """``list_name`` and ``image_index`` of each trimmed, non-empty line; ``only`` names the lists, None takes all."""
+    lines = lists if only is None else lists.where(F.col("list_name").isin(*only))
+    return lines.select("list_name", strip("line_text").alias("image_index")).where(F.col("image_index") != "")
+
+
 def key_counts(lists: DataFrame) -> DataFrame:
-    """One row per trimmed, non-empty line of the split lists, with how often each list has it."""
-    keys = lists.where(F.col("list_name").isin(*LIST_NAMES)).withColumn("image_index", strip("line_text"))
+    """One row per key of the split lists, with how often each list has it."""
     counts = [F.count_if(F.col("list_name") == name).alias(f"{name}_lines") for name in LIST_NAMES]
-    return keys.where(F.col("image_index") != "").groupBy("image_index").agg(*counts)
+    return list_keys(lists).groupBy("image_index").agg(*counts)
 
 
 def first_findings(entries: DataFrame) -> DataFrame:
@@ -60,11 +67,9 @@ def label_images(images: DataFrame, entries: DataFrame) -> DataFrame:
     return with_target(images.select("image_index").join(first_findings(entries), "image_index", "left"))
 
 
-def split_by_lists(labelled: DataFrame, lists: DataFrame) -> DataFrame:
-    """One row per image and ``list_name`` that holds it: two if both do, none if neither does."""
-    holding = F.array([F.when(F.col(f"{name}_lines") > 0, name) for name in LIST_NAMES])
-    listed = labelled.join(key_counts(lists), "image_index")
-    return listed.select(F.explode(holding).alias("list_name"), *labelled.columns).dropna(subset="list_name")
+def split_by_lists(labelled: DataFrame, lists: DataFrame, only: Sequence[str] | None = LIST_NAMES) -> DataFrame:
+    """One row per image and ``list_name`` that holds it: two if two lists do, none if no list does."""
+    return labelled.join(list_keys(lists, only).distinct(), "image_index").select("list_name", *labelled.columns)
 
 
 def class_counts(among: Column | None = None) -> list[Column]:
@@ -93,7 +98,7 @@ def reconcile_sources(images: DataFrame, entries: DataFrame, lists: DataFrame) -
     mentions = (
         images.select("image_index", F.lit("file").alias("source"))
         .union(entries.select("image_index", F.lit("entry")))
-        .union(lists.where(F.col("list_name").isin(*LIST_NAMES)).select(strip("line_text"), "list_name"))
+        .union(list_keys(lists).select("image_index", "list_name"))
     )
     names = (
         mentions.where(F.col("image_index") != "")

@@ -19,9 +19,8 @@ def batch_metrics(outputs: DataFrame) -> DataFrame:
     counted = metrics.logged_scores(metrics.class_tallies(rows, BATCH_KEYS), BATCH_KEYS)
     losses = rows.groupBy(*BATCH_KEYS).agg(F.avg("loss").alias("loss"))
     ranked = _macro_auc(outputs, BATCH_KEYS).select(*BATCH_KEYS, F.col("macro_auc").alias("auc"))
-    return (
-        counted.join(losses, list(BATCH_KEYS)).join(ranked, list(BATCH_KEYS)).select(*BATCH_KEYS, "n", *BATCH_METRICS)
-    )
+    joined = counted.join(losses, list(BATCH_KEYS)).join(ranked, list(BATCH_KEYS))
+    return joined.select(*BATCH_KEYS, "n", *BATCH_METRICS)
 
 
 def log_batch_metrics(outputs: DataFrame, run: RunFolder) -> DataFrame:

@@ -79,9 +79,8 @@ def build_feature_matrix(cars: DataFrame, run: RunFolder) -> DataFrame:
 def encode_categories(cars: DataFrame, run: RunFolder) -> DataFrame:
     """Each car's category codes from the cars before it; saves the total counts for encoding new cars."""
     classes = class_vocabulary(cars, TARGET)
-    rows = (
-        fleet_features(cars).cleaned(cars).select(KEY, *CATEGORIES, label_index(TARGET, classes).alias("label_index"))
-    )
+    cleaned = fleet_features(cars).cleaned(cars)
+    rows = cleaned.select(KEY, *CATEGORIES, label_index(TARGET, classes).alias("label_index"))
     _, encoded = run_together(
         run.spark,
         lambda: run.write("category_counts", category_counts(rows, CATEGORIES, len(classes))),

@@ -76,9 +76,8 @@ def train_dense_network(pictures: DataFrame, run: RunFolder, settings: TrainingS
     """Train the dense classifier on all train pictures; returns its probabilities for the test pictures."""
     valid = checked_pictures(pictures, run, needed=("train",))
     train = _of_set(valid, "train").withColumn("split", F.lit("train"))
-    mean, std = (
-        train.select(level_moments("pixels").alias("own")).select("own.*").agg(*pooled_pixel_statistics()).first()
-    )
+    moments = train.select(level_moments("pixels").alias("own")).select("own.*")
+    mean, std = moments.agg(*pooled_pixel_statistics()).first()
     network = SignDenseNet(mean, std or 1.0)
     Training(network, train, "image_id", settings, run).fit()
     logits = network.logits_of("pixels", load_model(run.spark, f"{run.path}/best").tensors)

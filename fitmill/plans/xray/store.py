@@ -135,10 +135,8 @@ def augment(spark: SparkSession, sf_dir: str, epoch: int = 0) -> DataFrame:
 def batch_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size, positives and value range of each shuffled batch of model inputs, as a check before training."""
     inputs = XrayInputs.from_tables(spark, sf_dir)
-    digests = pictures.prepared_pictures(
-        inputs.images(), XRAY_PREPARATION, with_tensor=False
-    ).where(pictures.is_readable())
-    ranges = digests.select("image_index", "shape", "min_value", "max_value")
+    digests = pictures.prepared_pictures(inputs.images(), XRAY_PREPARATION, with_tensor=False)
+    ranges = digests.where(pictures.is_readable()).select("image_index", "shape", "min_value", "max_value")
     rows = materialise(inputs.dataset().join(ranges, "image_index"))
     batches = epoch_batches(rows, "image_index", ["list_name"], F.col("list_name") == "train_val", epochs=1)
     return batches.groupBy("list_name", "batch_idx", "shape").agg(

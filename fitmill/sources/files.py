@@ -29,9 +29,8 @@ def read_folder(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     names = listed.select(F.regexp_replace(unescaped, r"\A([^/]+:)///", "$1/").alias("path"))
-    empty = names.join(scan.select("path"), "path", "left_anti").withColumns(
-        {"length": F.lit(0), "content": F.lit(b"")}
-    )
+    skipped = names.join(scan.select("path"), "path", "left_anti")
+    empty = skipped.withColumns({"length": F.lit(0), "content": F.lit(b"")})
 
     files = scan.unionByName(empty, allowMissingColumns=True).select(
         F.substr("path", F.lit(len(Location(spark, folder).qualified()) + 2)).alias("file_path"),

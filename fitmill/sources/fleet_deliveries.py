@@ -23,7 +23,7 @@ def parse_csv_deliveries(files: DataFrame, fields: str = FLEET_FIELDS) -> DataFr
     schema = StructType.fromDDL(fields)
     content = F.col("file_bytes").cast("string")
     text = F.when(F.is_valid_utf8(content), F.regexp_replace(content, BYTE_ORDER_MARK_PATTERN, ""))
-    split = spread(files).select("file_path", F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0).alias("records"))
+    split = files.select("file_path", F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0).alias("records"))
 
     records, header = F.col("records"), F.get("records", 0)
     file_fault = (
@@ -32,16 +32,10 @@ def parse_csv_deliveries(files: DataFrame, fields: str = FLEET_FIELDS) -> DataFr
         .when(_cells(header) != F.lit(schema.names), "unexpected header")
     )
     fault = F.col("file_fault")
-    lines = (
-        split.withColumn("file_fault", file_fault)
-        .select(
-            "file_path",
-            fault,
-            F.posexplode(F.when(fault.isNull(), records).otherwise(F.array(header))).alias("no", "raw"),
-        )
-        .where((F.col("no") > 0) | fault.isNotNull())
-        .withColumn("cells", _cells(F.col("raw")))
-    )
+    kept = F.when(fault.isNull(), records).otherwise(F.array(header))
+    lines = split.withColumn("file_fault", file_fault).select("file_path", fault, F.posexplode(kept).alias("no", "raw"))
+    # Records are dealt out rather than files, so that one large file does not hold up the others.
+    lines = spread(lines.where((F.col("no") > 0) | fault.isNotNull())).withColumn("cells", _cells(F.col("raw")))
 
     reason = F.when(fault.isNotNull(), fault).when(F.size("cells") != len(schema), f"not {len(schema)} fields")
     values = {}

@@ -19,8 +19,7 @@ def parse_metric_files(runs: DataFrame) -> DataFrame:
     'bad_line', null values, a ``reason`` and its text in ``raw``.
     """
     schema = StructType.fromDDL(f"epoch int, step bigint, {METRIC_FIELDS}")
-    texts = spread(runs.where(F.col("metrics_csv") != "").select("run_id", "metrics_csv"), bytes_per_task=2**18)
-    files = texts.select("run_id", F.split("metrics_csv", r"\r?\n").alias("lines"))
+    files = runs.where(F.col("metrics_csv") != "").select("run_id", F.split("metrics_csv", r"\r?\n").alias("lines"))
     body = F.array_remove(F.slice("lines", 2, F.size("lines")), "")
     lines = (
         files.withColumn("header", F.split(F.col("lines")[0], ","))
@@ -31,8 +30,8 @@ def parse_metric_files(runs: DataFrame) -> DataFrame:
             body.alias("body"),
         )
         .select("run_id", "width", "places", F.posexplode("body").alias("position", "raw"))
-        .withColumn("cells", F.split("raw", ","))
     )
+    lines = spread(lines, bytes_per_task=2**18).withColumn("cells", F.split("raw", ","))
 
     reason = F.when(F.size("cells") != F.col("width"), "field count differs from the header")
     values = {}

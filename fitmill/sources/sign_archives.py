@@ -1,42 +1,67 @@
 """Reading zipped CSV deliveries of hand-sign pictures.
 
-A zip cannot be split, so archives are the unit of parallelism. Each is streamed in bounded pieces
-and never unpacked whole.
+A zip cannot be split, so one task streams it into lines, in bounded pieces and without ever
+unpacking it whole. Checking and parsing the lines is ordinary Spark work.
 """
 
 import io
 import lzma
-import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitmill.execution import spread
-from fitmill.operators.pixels import PIXELS, SIGN_CLASSES
+from fitmill.operators.pixels import PIXELS, sign_fault
 
 HEADER = ",".join(["label", *(f"pixel{number}" for number in range(1, PIXELS + 1))]).encode()
-LINE_FIELDS = "file_path string, line_no bigint, status string, label int, pixels array<float>, reason string"
-LINES_PER_BATCH = 2048
-_DIGIT_FIELDS = re.compile(rb"[0-9]++(?:,[0-9]++)*+")
+DIGIT_FIELDS_PATTERN = r"\A[0-9]++(?:,[0-9]++)*+\z"
+LINES_PER_BATCH = 4096
+_LINE_FIELDS = "file_path string, line_no bigint, raw string, archive_fault string"
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
 def parse_sign_archives(archives: DataFrame) -> DataFrame:
-    """One row per non-empty line after the header, with ``status`` 'ok' or 'bad_line' and a ``reason``.
+    """One row per non-empty line after the header, with ``status`` 'ok' or 'bad_line'.
 
     An archive that is damaged, or does not hold exactly one CSV with the expected header, gives a
-    single 'bad_archive' row.
+    single 'bad_archive' row. Rejected rows have a ``reason`` and keep their text in ``raw``.
     """
-    schema = to_arrow_schema(StructType.fromDDL(LINE_FIELDS))
+    raw, values, archive_fault = F.col("raw"), F.col("values"), F.col("archive_fault")
+    label, pixels = F.get(values, 0), F.slice(values, 2, PIXELS)
+    reason = (
+        F.when(archive_fault.isNotNull(), archive_fault)
+        .when(values.isNull(), "a field is not a whole number")
+        .when(F.size(values) != PIXELS + 1, f"not {PIXELS + 1} fields")
+        .otherwise(sign_fault(label, pixels))
+    )
+    ok = F.col("reason").isNull()
+    return (
+        spread(_unzip_lines(archives))
+        .withColumn("values", F.when(raw.rlike(DIGIT_FIELDS_PATTERN), F.split(raw, ",").try_cast("array<int>")))
+        .withColumn("reason", reason)
+        .select(
+            "file_path",
+            "line_no",
+            F.when(ok, "ok").when(archive_fault.isNull(), "bad_line").otherwise("bad_archive").alias("status"),
+            F.when(ok, label).alias("label"),
+            F.when(ok, pixels.cast("array<float>")).alias("pixels"),
+            "reason",
+            F.when(~ok, raw).alias("raw"),
+        )
+    )
+
+
+def _unzip_lines(archives: DataFrame) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_LINE_FIELDS))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (
             (path, *line)
             for batch in batches
@@ -44,23 +69,23 @@ def parse_sign_archives(archives: DataFrame) -> DataFrame:
             for line in _archive_lines(content.as_py())
         )
         for some in batched(lines, LINES_PER_BATCH):
-            yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*some), schema)], schema)
+            yield pa.record_batch(list(zip(*some)), schema)
 
-    return spread(archives.select("file_path", "file_bytes")).mapInArrow(parse, LINE_FIELDS)
+    return archives.select("file_path", "file_bytes").mapInArrow(unzip, _LINE_FIELDS)
 
 
-def _archive_lines(content: bytes) -> Iterator[tuple]:
+def _archive_lines(content: bytes) -> Iterator[tuple[int, str | None, str | None]]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         member = _checked_member(archive)
     except _ZIP_ERRORS as error:
-        yield 0, "bad_archive", None, None, str(error) or type(error).__name__
+        yield 0, None, str(error) or type(error).__name__
         return
     with io.BufferedReader(archive.open(member)) as lines:
         next(lines)
         for line_no, line in enumerate(map(_without_line_end, lines), 2):
             if line:
-                yield line_no, *_parse_line(line)
+                yield line_no, line.decode(errors="replace"), None
 
 
 def _checked_member(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
@@ -78,15 +103,3 @@ def _checked_member(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
 
 def _without_line_end(line: bytes) -> bytes:
     return line[:-2] if line.endswith(b"\r\n") else line.removesuffix(b"\n")
-
-
-def _parse_line(line: bytes) -> tuple:
-    if line.count(b",") != PIXELS:
-        return "bad_line", None, None, f"not {PIXELS + 1} fields"
-    if not _DIGIT_FIELDS.fullmatch(line):
-        return "bad_line", None, None, "field is not a whole number"
-    # A number too long for the type is read as the type's largest, and so fails the range check.
-    values = np.fromstring(line, np.int64, sep=",")
-    if values[0] >= SIGN_CLASSES or values.max() > 255:
-        return "bad_line", None, None, "value out of range"
-    return "ok", int(values[0]), values[1:].astype(np.float32), None

@@ -36,9 +36,8 @@ def each_delivery(stream: DataFrame, folder: str, apply: Callable[[DataFrame, in
     Progress and state are kept in ``<folder>/checkpoint``. After a stop the unfinished delivery comes
     again, so ``apply`` has to be idempotent.
     """
-    return (
-        stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(apply)
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(apply)
 
 
 def live_aggregate(totals: DataFrame, keys: Sequence[str], folder: str) -> LiveTable:

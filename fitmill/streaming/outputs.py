@@ -21,9 +21,8 @@ def track_epoch_metrics(outputs: DataFrame, folder: str) -> LiveTable:
     """Keep ``n``, ``correct``, ``accuracy`` and ``loss`` of every run, task, epoch and phase current."""
     keys, label, is_binary = ["run_id", "task", "epoch", "phase"], F.col("label"), F.col("task") == "binary"
     predicted = F.when(is_binary, scores.above("score", 0)).otherwise(scores.argmax("logits"))
-    loss = F.when(is_binary, scores.binary_cross_entropy(F.col("score"), label)).otherwise(
-        scores.cross_entropy("logits", label)
-    )
+    binary_loss = scores.binary_cross_entropy(F.col("score"), label)
+    loss = F.when(is_binary, binary_loss).otherwise(scores.cross_entropy("logits", label))
     usable = outputs.where(is_usable_binary() | is_usable_multiclass())
     totals = (
         each_once(usable, *keys, (predicted == label).cast("int").alias("hit"), loss.alias("loss"))

@@ -7,7 +7,8 @@ from functools import cache
 
 import numpy as np
 
-from tests.helpers import stored
+from fitmill.plans.xray.sql import LABELLED_DATASET
+from tests.helpers import run_sql, stored
 
 
 def predictor(kind, line, previous, at, channels):
@@ -58,6 +59,15 @@ def training_pictures(folder):
     }
 
 
+def readable_pictures(folder):
+    return {name: picture for name, picture in training_pictures(folder).items() if picture is not None}
+
+
+def targets(folder, list_name):
+    rows = run_sql(folder, LABELLED_DATASET).to_pylist()
+    return {row["image_index"]: row["target"] for row in rows if row["list_name"] == list_name}
+
+
 def is_named_like_a_picture(path):
     endings = (".jpg", ".jpeg", ".png", ".bmp", ".tiff", ".tif")
     return path.endswith(endings) or path.endswith(tuple(ending.upper() for ending in endings))
@@ -132,6 +142,15 @@ def xray_probabilities(folder):
     }
 
 
+def scoring_folder(folder):
+    found = {
+        path.removeprefix("test_png/"): value
+        for path, value in xray_probabilities(folder).items()
+        if path.startswith("test_png/")
+    }
+    return {name: found[name] for name in sorted(found) if "/" not in name and is_named_like_a_picture(name)}
+
+
 def is_whole_picture(row):
     pixels = row["pixels"] or []
     return len(pixels) == 784 and all(level is not None and 0 <= level <= 255 for level in pixels)

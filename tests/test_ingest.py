@@ -14,6 +14,7 @@ from fitmill.plans.fleet.dataset import csv_ingest, load_fleet_files
 from fitmill.plans.runs.logs import load_metric_files
 from fitmill.plans.signs.dataset import archive_ingest, delivered_pictures, load_sign_archives
 from fitmill.sources.files import read_fleet_csv, read_folder, read_key_lists, read_numbered_csv
+from fitmill.sources.sign_archives import parse_sign_archives
 from fitmill.sources.tables import FLEET_FIELDS, read_table
 from fitmill.storage import Location
 from tests import made_up
@@ -75,6 +76,21 @@ def test_deliveries_are_parsed_like_the_standard_library_does(spark, tables, que
     assert_same_rows(records(query(spark, tables)), expected)
 
 
+def test_no_damage_to_an_archive_stops_the_load_or_changes_its_lines(spark):
+    content = made_up.zipped({"a.csv": f"{made_up.SIGN_HEADER}\n{made_up.sign_line()}"})
+    # Deliberately corrupted copies: each byte changed in turn.
+    damaged = [
+        (f"{at} {mask}", content[:at] + bytes([content[at] ^ mask]) + content[at + 1 :])
+        for at in range(len(content))
+        for mask in (0x01, 0xFF)
+    ]
+    parsed = parse_sign_archives(spark.createDataFrame(damaged, FILE_FIELDS)).drop("reason", "raw")
+    outcomes = [list(row.values())[1:] for row in by_key(parsed, "file_path").values()]
+    assert len(outcomes) == len(damaged)
+    allowed = ([0, "bad_archive", None, None], list(next(sign_lines(content)).values()))
+    assert all(outcome in allowed for outcome in outcomes)
+
+
 def test_delivered_pictures_are_numbered_in_delivery_order(spark, tables):
     files = sorted((row["file_path"], row["file_bytes"]) for row in stored(tables, "delivered_files"))
     lines = [(path, line) for path, content in files if path.startswith("signs/") for line in sign_lines(content)]
