@@ -145,6 +145,7 @@ def stream(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, each with its sources and options."""
     parser = argparse.ArgumentParser("fitmill", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--verbose", action="store_true", help="report every epoch and boosting round")
@@ -197,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, in the active Spark session or a new one."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fitmill").setLevel(logging.INFO if options.verbose else logging.WARNING)

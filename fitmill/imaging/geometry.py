@@ -83,6 +83,7 @@ class Preparation:
 
     @property
     def shape(self) -> tuple[int, int, int]:
+        """Channels, rows and columns of a whole model input."""
         return (3 if self.colour else 1, self.size, self.size)
 
 

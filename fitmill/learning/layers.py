@@ -21,14 +21,15 @@ NORM_EPSILON = 1e-5
 
 @dataclass
 class Pass:
-    """One batch's way through a network; it trains if it has a source of ``noise``."""
+    """One batch's way through a network; it trains if it has a random generator."""
 
     tensors: Tensors
-    noise: np.random.Generator | None = None
+    rng: np.random.Generator | None = None
     gradients: Tensors = field(default_factory=dict)
     statistics: Tensors = field(default_factory=dict)
 
     def through(self, layers: Sequence[Layer], values: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """The output of a stack of layers, and the function that fills ``gradients`` from its gradient."""
         steps = []
         for layer in layers:
             values, step = layer(values, self)
@@ -41,29 +42,32 @@ class Pass:
 
         return values, backward
 
-    def blame(self, layer: str, **gradients: np.ndarray) -> None:
+    def add_gradients(self, layer: str, **gradients: np.ndarray) -> None:
+        """Add to the gradients of a layer's tensors, given by role."""
         for role, gradient in gradients.items():
             name = f"{layer}.{role}"
             self.gradients[name] = self.gradients.get(name, 0) + gradient.reshape(self.tensors[name].shape)
 
 
-def fresh_tensors(shapes: Shapes, noise: np.random.Generator) -> Tensors:
+def fresh_tensors(shapes: Shapes, rng: np.random.Generator) -> Tensors:
     """Weights uniform within ``1 / sqrt(inputs)``; scales and variances 1; all else 0."""
     tensors = {}
     for name, shape in shapes.items():
         if len(shape) > 1:
-            tensors[name] = (noise.uniform(-1, 1, shape) / math.sqrt(math.prod(shape[1:]))).astype(np.float32)
+            tensors[name] = (rng.uniform(-1, 1, shape) / math.sqrt(math.prod(shape[1:]))).astype(np.float32)
         else:
             tensors[name] = np.full(shape, name.endswith((".weight", ".var")), np.float32)
     return tensors
 
 
 def dense(name: str) -> Layer:
+    """Weight ``[out, in]`` times the input, plus a bias."""
+
     def layer(inputs, run):
         weight = run.tensors[f"{name}.weight"]
 
         def backward(gradient):
-            run.blame(name, weight=gradient @ inputs.T, bias=gradient.sum(axis=1))
+            run.add_gradients(name, weight=gradient @ inputs.T, bias=gradient.sum(axis=1))
             return weight.T @ gradient
 
         return weight @ inputs + run.tensors[f"{name}.bias"][:, None], backward
@@ -81,7 +85,7 @@ def convolution(name: str, stride: int = 1) -> Layer:
 
         def backward(gradient):
             flat = gradient.reshape(len(kernel), -1)
-            run.blame(name, weight=flat @ columns.T, bias=flat.sum(axis=1))
+            run.add_gradients(name, weight=flat @ columns.T, bias=flat.sum(axis=1))
             return _overlay((kernel.T @ flat).reshape(windows.shape), inputs.shape[1], stride)
 
         outputs = kernel @ columns
@@ -100,7 +104,7 @@ def upsampling(name: str) -> Layer:
 
         def backward(gradient):
             columns = _windows(gradient, 4, 2).reshape(kernel.shape[1], -1)
-            run.blame(name, weight=flat @ columns.T)
+            run.add_gradients(name, weight=flat @ columns.T)
             return (kernel @ columns).reshape(inputs.shape)
 
         windows = (kernel.T @ flat).reshape(*weight.shape[1:], *inputs.shape[1:])
@@ -113,7 +117,7 @@ def batch_norm(name: str) -> Layer:
     """Per channel; uses the batch's own mean and variance in training and the stored ones otherwise."""
 
     def layer(inputs, run):
-        flat, training = inputs.reshape(len(inputs), -1), run.noise is not None
+        flat, training = inputs.reshape(len(inputs), -1), run.rng is not None
         mean = flat.mean(axis=1) if training else run.tensors[f"{name}.mean"]
         centred = flat - mean[:, None]
         variance = np.vecdot(centred, centred) / flat.shape[1] if training else run.tensors[f"{name}.var"]
@@ -124,7 +128,7 @@ def batch_norm(name: str) -> Layer:
         def backward(gradient):
             gradient = gradient.reshape(flat.shape)
             along, total = np.vecdot(gradient, centred) * shrink, gradient.sum(axis=1)
-            run.blame(name, weight=along, bias=total)
+            run.add_gradients(name, weight=along, bias=total)
             explained = centred * (along * shrink / flat.shape[1])[:, None] + (total / flat.shape[1])[:, None]
             return ((gradient - explained) * gain).reshape(inputs.shape)
 
@@ -153,13 +157,16 @@ def relu(leak: float = 0.0) -> Layer:
 
 
 def tanh(inputs: np.ndarray, run: Pass) -> tuple[np.ndarray, Backward]:
+    """Squashes values into -1 to 1."""
     outputs = np.tanh(inputs)
     return outputs, lambda gradient: gradient * (1 - outputs**2)
 
 
 def dropout(rate: float) -> Layer:
+    """Zeroes a share of the values in training and scales up the others."""
+
     def layer(inputs, run):
-        kept = 1 if run.noise is None else (run.noise.random(inputs.shape) >= rate) / np.float32(1 - rate)
+        kept = 1 if run.rng is None else (run.rng.random(inputs.shape) >= rate) / np.float32(1 - rate)
         return inputs * kept, lambda gradient: gradient * kept
 
     return layer

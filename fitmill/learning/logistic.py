@@ -23,6 +23,7 @@ class LogisticHead:
     objectives: list[float]
 
     def tensors(self) -> Tensors:
+        """The head as arrays that can be saved."""
         return {"coefficients": self.coefficients, "intercept": np.array(self.intercept)}
 
     def probability(self, features: Column) -> Column:

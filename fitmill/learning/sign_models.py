@@ -71,8 +71,8 @@ class SignConvNet(_SignClassifier):
     def for_epoch(self, rows: DataFrame, epoch: int, seed: int) -> DataFrame:
         return with_sign_draws(rows, epoch, seed)
 
-    def settle(self, tensors: Tensors, batch: pa.Table, noise: np.random.Generator) -> Tensors:
-        run = Pass(tensors, noise)
+    def settle(self, tensors: Tensors, batch: pa.Table, rng: np.random.Generator) -> Tensors:
+        run = Pass(tensors, rng)
         run.through(self.layers, self.inputs(batch))
         return run.statistics
 

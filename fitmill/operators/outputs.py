@@ -34,8 +34,9 @@ def each_once(outputs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def logits_once(outputs: DataFrame) -> DataFrame:
-    """Whole outputs without repeated rows, compared by id because hashing their logits would be slow."""
-    return outputs.dropDuplicates(["output_id"])
+    """Whole outputs without repeated rows, compared by their keys because hashing logits would be slow."""
+    # The id alone would do, but Spark can only push later filters through on columns that are compared.
+    return outputs.dropDuplicates(["output_id", *BATCH_KEYS])
 
 
 def binary_outputs(outputs: DataFrame, *keys: str) -> DataFrame:

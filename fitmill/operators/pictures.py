@@ -30,6 +30,7 @@ RESULT_BYTES_PER_BATCH = 8 * 2**20
 
 
 def is_readable() -> Column:
+    """Whether a row that went through ``map_pictures`` has results."""
     return F.col("error").isNull()
 
 

@@ -33,10 +33,12 @@ def read_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fleet_features(cars: DataFrame) -> FeatureColumns:
+    """All columns but the keys and the targets."""
     return FeatureColumns.of(cars, CATEGORIES, (*NOT_FEATURES, "split"))
 
 
 def is_labelled() -> Column:
+    """Whether a car has a class to learn from."""
     return F.col(TARGET).isNotNull() & (F.col(TARGET) != "")
 
 

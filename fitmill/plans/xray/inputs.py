@@ -36,6 +36,7 @@ class XrayInputs:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "XrayInputs":
+        """The three X-ray tables of a folder."""
         return cls(*(read_table(spark, folder, name) for name in ("xray_files", "xray_entries", "xray_lists")))
 
     @classmethod
@@ -56,6 +57,7 @@ class XrayInputs:
         return labels.training_images(self.files, TRAINING_FOLDER).select("image_index", "file_path", "file_bytes")
 
     def labelled(self) -> DataFrame:
+        """Every training picture with its finding and target, listed or not."""
         return labels.label_images(self.images(), self.entries)
 
     def dataset(self) -> DataFrame:
@@ -63,4 +65,5 @@ class XrayInputs:
         return labels.split_by_lists(self.labelled().select(*DATASET_COLUMNS), self.lists)
 
     def train_val(self) -> DataFrame:
+        """The labelled images that training may use."""
         return self.dataset().where(F.col("list_name") == "train_val").drop("list_name")

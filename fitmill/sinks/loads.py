@@ -43,9 +43,11 @@ class LoadedTable:
         self._table.append(parsed.unionByName(ledger, allowMissingColumns=True), partition_by=[SECTION])
 
     def accepted(self) -> DataFrame:
+        """The typed table of good rows."""
         return self._current("accepted").drop("status", "reason", "raw")
 
     def quarantined(self) -> DataFrame:
+        """The rejected rows, each with its ``reason``."""
         return self._current("quarantine")
 
     def all_rows(self) -> DataFrame:

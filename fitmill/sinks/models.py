@@ -30,6 +30,7 @@ def save_model(spark: SparkSession, path: str, tensors: Tensors, description: di
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether anything was saved in the folder ``path``."""
     return _last_save(Location(spark, path)) > 0
 
 

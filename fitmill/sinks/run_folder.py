@@ -32,6 +32,7 @@ class RunFolder:
         return RunFolder(self.spark, f"{self.path}/{name}")
 
     def table(self, name: str, file_format: str = "parquet") -> VersionedTable:
+        """A table of this folder, whether or not it was written yet."""
         return VersionedTable(self.spark, f"{self.path}/{name}", file_format)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -67,9 +68,11 @@ class RunFolder:
         return self.table(f"logged_tables/{name}").append(rows, entry)
 
     def is_finished(self) -> bool:
+        """Whether a restart may skip the work that writes this folder."""
         return (self.location / "_FINISHED").exists()
 
     def mark_finished(self) -> None:
+        """Record that everything in this folder is complete."""
         if not self.is_finished():
             (self.location / "_FINISHED").write_bytes(b"")
 

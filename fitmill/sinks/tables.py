@@ -64,6 +64,7 @@ class VersionedTable:
         return [commit.path for commit in self._live()]
 
     def read(self) -> DataFrame:
+        """The current rows; fails if no write has finished."""
         return self.read_versions().drop(VERSION)
 
     def read_versions(self) -> DataFrame:

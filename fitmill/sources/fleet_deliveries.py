@@ -2,15 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from fitmill.execution import spread
-from fitmill.functions.numbers import parse_number
+from fitmill.sources.records import with_typed_cells
 from fitmill.sources.tables import FLEET_FIELDS
 
 BYTE_ORDER_MARK_PATTERN = r"\A\x{FEFF}"
 # A record runs to the first line end outside quotes. The quantifiers never backtrack.
 RECORD_PATTERN = r'(?:(?<![^,\n])(?:"[^"]*+")++|[^,\r\n]++|,|\r(?!\n))++'
+# A field follows a comma and runs to the next one outside quotes.
 FIELD_PATTERN = r',((?:"[^"]*+")*+[^,]*+)'
 
 
@@ -21,44 +22,33 @@ def parse_csv_deliveries(files: DataFrame, fields: str = FLEET_FIELDS) -> DataFr
     Rejected rows have null fields and keep their text in ``raw``.
     """
     schema = StructType.fromDDL(fields)
-    content = F.col("file_bytes").cast("string")
-    text = F.when(F.is_valid_utf8(content), F.regexp_replace(content, BYTE_ORDER_MARK_PATTERN, ""))
-    split = files.select("file_path", F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0).alias("records"))
+    file_fault = F.col("file_fault")
+    # Records are dealt out rather than files, so that one large file does not hold up the others.
+    records = spread(_split_records(files, schema.names)).withColumn("cells", _cells(F.col("raw")))
+    fault = F.coalesce(file_fault, F.when(F.size("cells") != len(schema), f"not {len(schema)} fields"))
+    typed = with_typed_cells(records, schema, [F.get("cells", index) for index in range(len(schema))], fault)
+    status = F.when(F.col("reason").isNull(), "ok").when(file_fault.isNull(), "bad_record").otherwise("bad_file")
+    return typed.select(
+        "file_path", F.col("record_no").cast("long"), status.alias("status"), *schema.names, "reason", "raw"
+    )
+
 
-    records, header = F.col("records"), F.get("records", 0)
+def _split_records(files: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``raw`` records after the header; of a file with a ``file_fault``, only the header as record 0."""
+    content, records, header = F.col("file_bytes").cast("string"), F.col("records"), F.get("records", 0)
+    text = F.when(F.is_valid_utf8(content), F.regexp_replace(content, BYTE_ORDER_MARK_PATTERN, ""))
     file_fault = (
         F.when(records.isNull(), "not UTF-8")
         .when(header.isNull(), "empty file")
-        .when(_cells(header) != F.lit(schema.names), "unexpected header")
+        .when(_cells(header) != F.lit(columns), "unexpected header")
     )
-    fault = F.col("file_fault")
-    kept = F.when(fault.isNull(), records).otherwise(F.array(header))
-    lines = split.withColumn("file_fault", file_fault).select("file_path", fault, F.posexplode(kept).alias("no", "raw"))
-    # Records are dealt out rather than files, so that one large file does not hold up the others.
-    lines = spread(lines.where((F.col("no") > 0) | fault.isNotNull())).withColumn("cells", _cells(F.col("raw")))
-
-    reason = F.when(fault.isNotNull(), fault).when(F.size("cells") != len(schema), f"not {len(schema)} fields")
-    values = {}
-    for index, field in enumerate(schema):
-        cell = F.nullif(F.get("cells", index), F.lit(""))
-        values[field.name] = cell
-        if not isinstance(field.dataType, StringType):
-            values[field.name] = parse_number(cell, field.dataType)
-            unfit = cell.isNotNull() & F.col(field.name).isNull()
-            reason = reason.when(unfit, f"{field.name} is no {field.dataType.simpleString()}")
-
-    ok = F.col("reason").isNull()
+    is_faulty = F.col("file_fault").isNotNull()
+    kept = F.when(is_faulty, F.array(header)).otherwise(records)
     return (
-        lines.withColumns(values)
-        .withColumn("reason", reason)
-        .select(
-            "file_path",
-            F.col("no").cast("long").alias("record_no"),
-            F.when(ok, "ok").when(fault.isNull(), "bad_record").otherwise("bad_file").alias("status"),
-            *(F.when(ok, F.col(name)).alias(name) for name in schema.names),
-            "reason",
-            F.when(~ok, F.col("raw")).alias("raw"),
-        )
+        files.withColumn("records", F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0))
+        .withColumn("file_fault", file_fault)
+        .select("file_path", "file_fault", F.posexplode(kept).alias("record_no", "raw"))
+        .where((F.col("record_no") > 0) | is_faulty)
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import DataType, DoubleType, StructType
 
 from fitmill.execution import spread
 from fitmill.functions.numbers import DECIMAL_PATTERN, parse_number
+from fitmill.sources.records import with_typed_cells
 from fitmill.sources.tables import METRIC_FIELDS
 
 # How a diverged run spells its metrics.
@@ -33,27 +34,15 @@ def parse_metric_files(runs: DataFrame) -> DataFrame:
     )
     lines = spread(lines, bytes_per_task=2**18).withColumn("cells", F.split("raw", ","))
 
-    reason = F.when(F.size("cells") != F.col("width"), "field count differs from the header")
-    values = {}
-    for index, field in enumerate(schema):
-        cell = F.get("cells", F.col("places")[index])
-        values[field.name] = _parse_cell(cell, field.dataType)
-        reason = reason.when(
-            (cell != "") & F.col(field.name).isNull(), f"{field.name} is no {field.dataType.simpleString()}"
-        )
-
-    ok = F.col("reason").isNull()
-    return (
-        lines.withColumns(values)
-        .withColumn("reason", reason)
-        .select(
-            "run_id",
-            (F.col("position").cast("long") + 1).alias("line_no"),
-            F.when(ok, "ok").otherwise("bad_line").alias("status"),
-            *(F.when(ok, F.col(name)).alias(name) for name in schema.names),
-            "reason",
-            F.when(~ok, F.col("raw")).alias("raw"),
-        )
+    cells = [F.get("cells", F.col("places")[index]) for index in range(len(schema))]
+    fault = F.when(F.size("cells") != F.col("width"), "field count differs from the header")
+    return with_typed_cells(lines, schema, cells, fault, _parse_cell).select(
+        "run_id",
+        (F.col("position").cast("long") + 1).alias("line_no"),
+        F.when(F.col("reason").isNull(), "ok").otherwise("bad_line").alias("status"),
+        *schema.names,
+        "reason",
+        "raw",
     )
 
 

@@ -10,10 +10,12 @@ from tests.helpers import stored, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone with a half-hour offset shows up any result that depends on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # A time zone with a half-hour offset shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "+05:30",
     }
     # Tasks get a second attempt, as they would on a cluster.
