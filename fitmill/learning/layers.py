@@ -75,8 +75,8 @@ def dense(name: str) -> Layer:
     return layer
 
 
-def convolution(name: str, stride: int = 1) -> Layer:
-    """Weight ``[out, in, k, k]``, not flipped, with one ring of zero padding."""
+def convolution(name: str, stride: int = 1, on_pixels: bool = False) -> Layer:
+    """Weight ``[out, in, k, k]``, not flipped, with one ring of zero padding. Pixels need no gradient."""
 
     def layer(inputs, run):
         weight = run.tensors[f"{name}.weight"]
@@ -86,7 +86,7 @@ def convolution(name: str, stride: int = 1) -> Layer:
         def backward(gradient):
             flat = gradient.reshape(len(kernel), -1)
             run.add_gradients(name, weight=flat @ columns.T, bias=flat.sum(axis=1))
-            return _overlay((kernel.T @ flat).reshape(windows.shape), inputs.shape[1], stride)
+            return None if on_pixels else _overlay((kernel.T @ flat).reshape(windows.shape), inputs.shape[1], stride)
 
         outputs = kernel @ columns
         outputs += run.tensors[f"{name}.bias"][:, None]
@@ -122,17 +122,22 @@ def batch_norm(name: str) -> Layer:
         centred = flat - mean[:, None]
         variance = np.vecdot(centred, centred) / flat.shape[1] if training else run.tensors[f"{name}.var"]
         run.statistics |= {f"{name}.mean": mean, f"{name}.var": variance}
-        shrink = 1 / np.sqrt(variance + NORM_EPSILON)
+        shrink, shape = 1 / np.sqrt(variance + NORM_EPSILON), inputs.shape
         gain = (run.tensors[f"{name}.weight"] * shrink)[:, None]
 
         def backward(gradient):
-            gradient = gradient.reshape(flat.shape)
+            gradient, count = gradient.reshape(centred.shape), centred.shape[1]
             along, total = np.vecdot(gradient, centred) * shrink, gradient.sum(axis=1)
             run.add_gradients(name, weight=along, bias=total)
-            explained = centred * (along * shrink / flat.shape[1])[:, None] + (total / flat.shape[1])[:, None]
-            return ((gradient - explained) * gain).reshape(inputs.shape)
+            result = centred * (-along * shrink / count)[:, None]
+            result -= (total / count)[:, None]
+            result += gradient
+            result *= gain
+            return result.reshape(shape)
 
-        return (centred * gain + run.tensors[f"{name}.bias"][:, None]).reshape(inputs.shape), backward
+        outputs = centred * gain
+        outputs += run.tensors[f"{name}.bias"][:, None]
+        return outputs.reshape(shape), backward
 
     return layer
 

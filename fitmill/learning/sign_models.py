@@ -63,7 +63,7 @@ class SignConvNet(_SignClassifier):
         **_DENSE_SHAPES,
     }
     layers = (
-        *(convolution("conv1"), batch_norm("norm1"), mean_pool, relu()),
+        *(convolution("conv1", on_pixels=True), batch_norm("norm1"), mean_pool, relu()),
         *(convolution("conv2"), batch_norm("norm2"), mean_pool, relu()),
         *(reshape(-1), dense("lin1"), relu(leak=0.01), dropout(0.3), dense("lin2")),
     )
