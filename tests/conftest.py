@@ -57,3 +57,10 @@ def tables(request):
 @pytest.fixture
 def run(spark, tmp_path):
     return RunFolder(spark, f"{tmp_path}/run")
+
+
+@pytest.fixture
+def query_run(run, monkeypatch):
+    """The folder that queries write to in this test, in place of one in scratch space."""
+    monkeypatch.setattr(RunFolder, "scratch", lambda *_: run)
+    return run

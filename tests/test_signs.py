@@ -85,11 +85,13 @@ def test_stored_network_inference(spark, tables):
 
 
 @pytest.mark.parametrize(
-    ("settings", "floor"), [(classifier.ON_ACCURACY, 0.6), (classifier.ON_AUC, 0.9)], ids=["accuracy", "auc"]
+    ("query", "settings", "floor"),
+    [(classifier.train_on_accuracy, classifier.ON_ACCURACY, 0.6), (classifier.train_on_auc, classifier.ON_AUC, 0.9)],
+    ids=["accuracy", "auc"],
 )
-def test_training_learns_stops_in_time_and_saves_the_best_model(spark, large_tables, run, settings, floor):
+def test_training_learns_stops_in_time_and_saves_the_best_model(spark, large_tables, query_run, query, settings, floor):
     pictures, valid = read_table(spark, large_tables, "sign_images"), by_hand.valid_signs(large_tables)
-    epochs = records(classifier.train_sign_network(pictures, run, settings).orderBy("epoch"))
+    epochs = records(query(spark, large_tables).orderBy("epoch"))
     count, best = by_hand.stop_and_best(
         [row[settings.monitor] for row in epochs], settings.patience, settings.max_epochs
     )
@@ -100,7 +102,7 @@ def test_training_learns_stops_in_time_and_saves_the_best_model(spark, large_tab
     assert (epochs[0]["train_rows"], epochs[0]["valid_rows"]) == (len(train) * 3 // 4, math.ceil(len(train) / 4))
     split = random_split(spark.createDataFrame(train, "image_id bigint"), "image_id", 0.25)
     held_out = [valid[row.image_id] for row in split.where("split = 'test'").orderBy("image_id").collect()]
-    net = load_model(spark, f"{run.path}/best").tensors
+    net = load_model(spark, f"{query_run.path}/best").tensors
     logits, labels = (
         np.array([by_hand.sign_logits(row["pixels"], net) for row in held_out]),
         np.array([row["label"] for row in held_out]),
@@ -116,10 +118,10 @@ def test_training_learns_stops_in_time_and_saves_the_best_model(spark, large_tab
         epochs[best]["valid_auc"], abs=1e-5
     )
 
-    assert load_model(spark, f"{run.path}/last").description["epoch"] == count - 1
-    assert run.scalars.read().where("title = 'test'").first().reading >= 0.6
-    assert run.table("quarantine").read().count() == pictures.count() - len(valid)
-    assert sorted(by_key(run.table("examples").read(), "image_id")) == sorted(
+    assert load_model(spark, f"{query_run.path}/last").description["epoch"] == count - 1
+    assert query_run.scalars.read().where("title = 'test'").first().reading >= 0.6
+    assert query_run.table("quarantine").read().count() == pictures.count() - len(valid)
+    assert sorted(by_key(query_run.table("examples").read(), "image_id")) == sorted(
         key for key in valid if valid[key]["source_set"] == "test"
     )[:5]
 
