@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # Spark's default split size: an input with this much per core keeps all cores busy by itself.
 SPLIT_BYTES = 128 * 2**20
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -21,10 +22,15 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the tables behind a DataFrame, from file listings; 0 where it is unknown."""
+    """The stored size of the tables behind a DataFrame, from file listings; 0 if it is unknown."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
-    return sum(size for size in sizes if size < 2**63 - 1)
+    size = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else 0
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the tables that a lookup is filtered or aggregated from are within the session's broadcast limit."""
+    return 0 < input_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, bytes_per_task: int = 32 * 2**10) -> DataFrame:

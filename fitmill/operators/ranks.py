@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitmill.defaults import SEED
-from fitmill.execution import task_slots
+from fitmill.execution import fits_broadcast, task_slots
 from fitmill.functions.numbers import as_column
 
 BLOCK = "_block"
@@ -45,8 +45,8 @@ def range_block(rows: DataFrame, value: Column | str) -> Column:
 
 
 def draw_block(drawn: Column | str) -> Column:
-    """One of 16,384 equal ranges of a uniform 64-bit draw; no probe of the data is needed."""
-    return F.shiftright(drawn, 50)
+    """One of 4,096 equal ranges of a uniform 64-bit draw; no probe of the data is needed."""
+    return F.shiftright(drawn, 52)
 
 
 def epoch_block(epoch: Column | str = "epoch") -> Column:
@@ -59,14 +59,19 @@ def earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSp
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def join_per_block(rows: DataFrame, lookup: DataFrame, key: str, cells_from: DataFrame | None = None) -> DataFrame:
-    """Inner join with a table of one row per ``key``, salted by the rows' ``BLOCK``.
+def join_per_block(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", cells_from: DataFrame | None = None
+) -> DataFrame:
+    """Join with a table of one row per ``key`` so that the rows of a frequent key never meet in one task.
 
-    A lookup row is copied once for each block that its key occurs in, so the rows of a frequent key
-    never meet in one task. ``cells_from`` is a cheaper plan with the same keys and blocks.
+    A lookup of small stored size is broadcast. Otherwise the join is salted by the rows' ``BLOCK``: a
+    lookup row is copied once for each block that its key occurs in. ``cells_from`` is a cheaper plan
+    with the same keys and blocks.
     """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
     cells = (rows if cells_from is None else cells_from).select(key, BLOCK).distinct()
-    return rows.join(cells.join(lookup, key), [key, BLOCK])
+    return rows.join(cells.join(lookup, key), [key, BLOCK], how)
 
 
 def with_totals_before(

@@ -22,14 +22,16 @@ def load_sign_archives(archives: DataFrame, path: str) -> LoadedTable:
 
 
 def as_sign_images(loaded: LoadedTable) -> DataFrame:
-    """The accepted lines as the ``sign_images`` table that training reads, numbered from 0 in delivery order.
+    """The accepted lines as the ``sign_images`` table that training reads, numbered in order of file and line.
 
-    Archives with 'test' in their file name make up the test set, and all others the train set.
+    Archives with 'test' in their file name make up the test set and get the odd ids; all others
+    are the train set and get the even ones.
     """
-    lines, place = loaded.accepted(), F.struct("file_path", "line_no")
-    numbered = with_row_index(lines, [], [place], range_block(lines, place), "image_id")
-    source_set = F.when(file_name("file_path").contains("test"), "test").otherwise("train")
-    return numbered.select("image_id", source_set.alias("source_set"), "label", F.col("pixels").cast("array<smallint>"))
+    is_test, place = file_name("file_path").contains("test"), F.struct("file_path", "line_no")
+    lines = loaded.accepted().withColumn("source_set", F.when(is_test, "test").otherwise("train"))
+    numbered = with_row_index(lines, ["source_set"], [place], range_block(lines, place))
+    image_id = 2 * F.col("row_index") + is_test.cast("int")
+    return numbered.select(image_id.alias("image_id"), "source_set", "label", F.col("pixels").cast("array<smallint>"))
 
 
 def archive_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,12 +145,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._table.exists()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; ``matching`` narrows them to the values it holds of some key columns."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows; ``narrow`` may drop whole keys before their rows are compared."""
         rows = self._table.read_versions()
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._winners(rows)
+        return self._winners(narrow(rows) if narrow else rows)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = F.struct([name for name in rows.columns if name not in (*self.keys, VERSION)])

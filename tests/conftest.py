@@ -64,3 +64,11 @@ def query_run(run, monkeypatch):
     """The folder that queries write to in this test, in place of one in scratch space."""
     monkeypatch.setattr(RunFolder, "scratch", lambda *_: run)
     return run
+
+
+@pytest.fixture(scope="session")
+def salting_spark(spark):
+    """A session in which nothing is small enough to broadcast, so that joins take the way of large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

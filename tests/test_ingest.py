@@ -94,10 +94,11 @@ def test_no_damage_to_an_archive_stops_the_load_or_changes_its_lines(spark):
 def test_delivered_pictures_are_numbered_in_delivery_order(spark, tables):
     files = sorted((row["file_path"], row["file_bytes"]) for row in stored(tables, "delivered_files"))
     lines = [(path, line) for path, content in files if path.startswith("signs/") for line in sign_lines(content)]
-    good = [
-        ("test" if "test" in path else "train", line["label"], line["pixels"]) for path, line in lines if line["pixels"]
-    ]
-    assert sorted(delivered_pictures(spark, tables).collect()) == [(number, *row) for number, row in enumerate(good)]
+    pictures = sorted(delivered_pictures(spark, tables).collect())
+    for is_test, source_set in enumerate(("train", "test")):
+        own = [line for path, line in lines if line["pixels"] and ("test" in path) == is_test]
+        expected = [(2 * at + is_test, source_set, line["label"], line["pixels"]) for at, line in enumerate(own)]
+        assert [row for row in pictures if row.source_set == source_set] == expected
 
 
 def test_loading_a_fleet_file_again_replaces_its_rows(spark, tmp_path):

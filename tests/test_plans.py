@@ -41,6 +41,12 @@ def test_no_cross_join_and_every_window_is_cut_into_blocks(spark, small_tables,
         assert "_block" in window
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, salting_spark, small_tables):
+    assert "BroadcastHashJoin" in plan_of(selection.best_epoch(spark, small_tables))
+    salted = plan_of(selection.best_epoch(salting_spark, small_tables))
+    assert "Broadcast" not in salted and re.search(r"SortMergeJoin \[run_id#\d+L, _block", salted)
+
+
 def test_the_leaderboard_is_limited_before_its_shuffle(spark, small_tables):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(selection.leaderboard(spark, small_tables)))
 

@@ -102,7 +102,9 @@ def test_training_learns_stops_in_time_and_saves_the_best_model(spark, large_tab
     assert (epochs[0]["train_rows"], epochs[0]["valid_rows"]) == (len(train) * 3 // 4, math.ceil(len(train) / 4))
     split = random_split(spark.createDataFrame(train, "image_id bigint"), "image_id", 0.25)
     held_out = [valid[row.image_id] for row in split.where("split = 'test'").orderBy("image_id").collect()]
-    net = load_model(spark, f"{query_run.path}/best").tensors
+    net, description = load_model(spark, f"{query_run.path}/best")
+    saved = description["metrics"]["valid"]
+    assert saved[settings.monitor.removeprefix("valid_")] == epochs[best][settings.monitor]
     logits, labels = (
         np.array([by_hand.sign_logits(row["pixels"], net) for row in held_out]),
         np.array([row["label"] for row in held_out]),
@@ -114,9 +116,7 @@ def test_training_learns_stops_in_time_and_saves_the_best_model(spark, large_tab
         np.mean([by_hand.auc(chances[batch, own], labels[batch] == own) for own in set(labels[batch])])
         for batch in batches
     ]
-    assert np.average(aucs, weights=[len(labels[batch]) for batch in batches]) == approx(
-        epochs[best]["valid_auc"], abs=1e-5
-    )
+    assert np.average(aucs, weights=[len(labels[batch]) for batch in batches]) == approx(saved["auc"], abs=1e-5)
 
     assert load_model(spark, f"{query_run.path}/last").description["epoch"] == count - 1
     assert query_run.scalars.read().where("title = 'test'").first().reading >= 0.6
