@@ -126,7 +126,7 @@ def metrics_load(spark: SparkSession, options: Options, run: RunFolder) -> DataF
 def stream(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in an inbox, or build it from a stored table."""
     if options.backfill:
-        arriving = replay_table(spark, options.backfill, STREAM_INPUTS[options.name])
+        arriving = replay_table(spark, options.backfill, STREAM_INPUTS[options.name], staging=f"{run.path}/replay")
     else:
         arriving = read_inbox(spark, options.inbox, STREAM_INPUTS[options.name], options.files_per_delivery)
     jobs = {

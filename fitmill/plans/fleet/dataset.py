@@ -20,6 +20,7 @@ from fitmill.sources.fleet_deliveries import parse_csv_deliveries
 from fitmill.sources.tables import read_table
 from fitmill.storage import scratch_folder
 
+# The roles of the fleet's columns; all others are numeric features.
 KEY = "row_no"
 TARGET = "target_class"
 CATEGORIES = ("model", "car_type", "fuel_type")

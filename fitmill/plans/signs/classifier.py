@@ -20,6 +20,7 @@ from fitmill.sources.tables import read_table
 from fitmill.sources.weights import read_network
 from fitmill.storage import materialise
 
+# The two ways to train the convolutional network, and the dense baseline.
 ON_ACCURACY = TrainingSettings(max_epochs=30, learning_rate=0.005, monitor="valid_acc", patience=5, valid_share=0.25)
 ON_AUC = replace(ON_ACCURACY, monitor="valid_auc", patience=3)
 DENSE = TrainingSettings(max_epochs=10, learning_rate=0.002, monitor="train_loss", mode="min", batch_size=64)

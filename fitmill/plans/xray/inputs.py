@@ -11,6 +11,7 @@ from fitmill.sources.files import read_folder, read_key_lists, read_xray_entries
 from fitmill.sources.tables import read_table
 from fitmill.storage import Location
 
+# The two folders of the picture store.
 TRAINING_FOLDER = "images"
 SCORING_FOLDER = "test_png"
 DATASET_COLUMNS = ("image_index", "finding_label", "target")

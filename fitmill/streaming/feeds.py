@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fitmill.execution import SPLIT_BYTES, input_bytes, task_slots
+from fitmill.sinks.tables import VersionedTable
 from fitmill.sources.tables import SCHEMAS, read_table
 from fitmill.storage import Location, scratch_folder
 
@@ -28,23 +29,26 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_delivery:
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, *arrival: str, deliveries: int = DELIVERIES, bytes_per_file: int = 4 * 2**20) -> DataFrame:
-    """A stored table as a stream of several deliveries in order of ``arrival``, for backfilling a job.
+def replay_table(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    without: Sequence[str] = (),
+    staging: str | None = None,
+    bytes_per_file: int = 4 * 2**20,
+) -> DataFrame:
+    """A stored table as a stream of several deliveries in order of arrival, for backfilling a job.
 
+    The rows are copied once to ``staging``, ``without`` the columns that the job does not need. Name a
+    lasting folder if a later application may have to continue the job; the default is scratch space.
     A delivery has one file per task: one for each ``bytes_per_file`` up to the number of cores, and
-    more once those would outgrow a split. The files are scratch, so a job that is fed by a replay
-    cannot be continued by a later application; use ``read_inbox`` for that.
+    more once those would outgrow a split.
     """
-    spark, delivery_bytes = rows.sparkSession, input_bytes(rows) / deliveries
-    files = max(
-        1, min(task_slots(spark), math.ceil(delivery_bytes / bytes_per_file)), math.ceil(delivery_bytes / SPLIT_BYTES)
-    )
-    inbox = Location(spark, scratch_folder(spark, "replay")) / "inbox"
-    rows.repartitionByRange(deliveries * files, *arrival).write.parquet(inbox.path)
-    inbox.stamp_in_name_order()
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files).parquet(inbox.path)
-
-
-def replay_table(spark: SparkSession, folder: str, table: str, without: Sequence[str] = (), **sizing: int) -> DataFrame:
-    """``replay`` of an input table in its order of arrival, ``without`` the columns that the job does not need."""
-    return replay(read_table(spark, folder, table).drop(*without), *ARRIVAL_ORDER[table], **sizing)
+    rows = read_table(spark, folder, table).drop(*without)
+    size = input_bytes(rows) / DELIVERIES
+    files = max(1, min(task_slots(spark), math.ceil(size / bytes_per_file)), math.ceil(size / SPLIT_BYTES))
+    staged = VersionedTable(spark, staging or scratch_folder(spark, "replay"))
+    if not staged.exists():
+        staged.replace(rows.repartitionByRange(DELIVERIES * files, *ARRIVAL_ORDER[table]))
+        Location(spark, *staged.paths()).stamp_in_name_order()
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files).parquet(*staged.paths())

@@ -11,7 +11,10 @@ from fitmill.sinks.tables import KeyedTable
 
 @dataclass(frozen=True)
 class LiveTable:
-    """``read`` gives the table as of the last finished delivery, also while the job runs."""
+    """``read`` gives the table as of the last finished delivery, also while the job runs.
+
+    Before the first delivery there is no table to read.
+    """
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]

@@ -8,7 +8,7 @@ from fitmill.cli import main
 from fitmill.sinks.models import load_model
 from fitmill.sinks.run_folder import RunFolder
 from tests import made_up
-from tests.helpers import stored
+from tests.helpers import by_key, stored
 
 
 def run_job(*arguments):
@@ -70,6 +70,12 @@ def test_a_stream_catches_up(spark, odd_tables, tmp_path, capsys, source, below)
     assert "last_reading" in capsys.readouterr().out
 
 
+def test_a_backfill_that_is_started_again_adds_nothing(spark, odd_tables, tmp_path):
+    for _ in range(2):
+        run_job("stream", "xray-scores", "--backfill", odd_tables, "--tables", odd_tables, "--out", tmp_path)
+    assert by_key(spark.read.parquet(f"{tmp_path}/results"), "file_path")
+
+
 def test_a_job_needs_exactly_one_source(tmp_path):
     with pytest.raises(SystemExit):
         run_job("fleet-train", "--out", tmp_path)

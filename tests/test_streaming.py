@@ -11,7 +11,7 @@ from fitmill.plans.xray.scoring import read_stored_model
 from fitmill.sinks.tables import KeyedTable, VersionedTable
 from fitmill.sources.tables import read_table
 from fitmill.streaming import outputs, sql, tracker, xray
-from fitmill.streaming.feeds import read_inbox, replay
+from fitmill.streaming.feeds import read_inbox, replay_table
 from fitmill.streaming.live import LiveTable, each_delivery
 from tests import by_hand
 from tests.helpers import assert_same_rows, by_key, records, run_sql, stored
@@ -78,7 +78,7 @@ def test_a_restart_scores_each_file_once(spark, odd_tables, inbox, run):
 
 def test_a_replay_delivers_all_rows_in_order_of_arrival(spark, odd_tables, run):
     reports, deliveries = read_table(spark, odd_tables, "scalar_reports"), []
-    stream = replay(reports, "received_at", bytes_per_file=1000)
+    stream = replay_table(spark, odd_tables, "scalar_reports", bytes_per_file=1000)
     writer = each_delivery(
         stream, run.path, lambda rows, _: deliveries.append(sorted(row.received_at for row in rows.collect()))
     )
