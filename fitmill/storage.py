@@ -40,6 +40,12 @@ class Location:
         for moment, name in enumerate(names, int(time.time() * 1000) - len(names)):
             self._files.setTimes((self / name)._path, moment, -1)
 
+    def rename(self, name: str) -> None:
+        """Give this file another name in its folder, which must be free."""
+        target = Location(self.spark, self._path.getParent().toString()) / name
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target.path)
+
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
