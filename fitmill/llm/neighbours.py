@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fitmill.arrays import rebatch, to_matrix
 from fitmill.defaults import SEED
+from fitmill.functions.draws import draw, uniform
 from fitmill.llm.lookups import attach
 from fitmill.operators.ranks import first_per_group
 from fitmill.storage import materialise
@@ -259,8 +260,9 @@ def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, count: int, dimensions: int, seed: int) -> tuple[list[int], np.ndarray]:
-    """The ids and vectors of the ``count`` rows with the smallest hashes."""
-    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(count).toArrow()
+    """The ids and vectors of at most ``count`` random rows. Tasks offer only about twice that many together."""
+    ticket = uniform(draw("vec_id", seed, "sample"))
+    drawn = vectors.where(ticket * vectors.count() < 2 * count).orderBy(ticket).limit(count).toArrow()
     return drawn["vec_id"].to_pylist(), to_matrix(drawn["vector"], dimensions)
 
 
