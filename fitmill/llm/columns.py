@@ -62,6 +62,12 @@ def count_up_to(ascending: Column, value: Column) -> Column:
     return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
 
 
+def small_slices(batch: pa.Array | pa.RecordBatch) -> Iterable[pa.Array | pa.RecordBatch]:
+    """A batch in pieces of about ``SLICE_BYTES``."""
+    step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+    return (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
 def map_values(values: Column, prepare: Callable[[], Callable], result_type: str) -> Column:
     """Apply a Python function, which ``prepare`` makes once per task, to each value of Arrow batches."""
     spark_type = DataType.fromDDL(result_type)
@@ -71,8 +77,7 @@ def map_values(values: Column, prepare: Callable[[], Callable], result_type: str
     def mapped(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
-            for start in range(0, len(batch), step):
-                yield pa.array(list(map(function, batch.slice(start, step).to_pylist())), arrow_type)
+            for some in small_slices(batch):
+                yield pa.array(list(map(function, some.to_pylist())), arrow_type)
 
     return mapped(values)

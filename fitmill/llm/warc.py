@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.llm.columns import SLICE_BYTES, map_values, whole_text
+from fitmill.llm.columns import SLICE_BYTES, small_slices, whole_text
 from fitmill.llm.lookups import attach
 from fitmill.storage import Location, materialise
 
@@ -26,6 +26,7 @@ RECORD_END = b"\r\n\r\n"
 LEAST_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_START = b"\x1f\x8b"
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length[ \t]*:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type[ \t]*:[ \t]*application/http", re.IGNORECASE)
 _BLANK_LINE = re.compile(rb"\n\r?\n")
@@ -85,19 +86,18 @@ def record_bytes() -> Column:
     return F.concat("header", "payload", F.lit(RECORD_END))
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000, level: int = 1) -> None:
+def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
     """Write records to ``.warc.gz`` files in a new folder, each record a gzip member of its own.
 
     Spark's text writer does the writing, so that any file system will do and a retried task leaves no second copy.
     It ends every row with a separator. That is made a zero byte, and stands in for the last byte of each member.
     """
 
-    def member(record: bytes) -> bytes:
-        packed = zlib.compress(record, level, wbits=31)
-        # A member ends with its length, whose last byte is zero below 16 MiB. Longer ones get an empty one behind.
-        return (packed if packed[-1] == 0 else packed + zlib.compress(b"", wbits=31))[:-1]
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (piece for batch in batches for piece in small_slices(batch)):
+            yield pa.record_batch({"member": list(map(_open_ended_member, *some.to_pydict().values()))})
 
-    members = records.select(map_values(record_bytes(), lambda: member, "binary").cast("string"))
+    members = records.select("header", "payload").mapInArrow(pack, "member binary").selectExpr("string(member)")
     members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
     folder = Location(records.sparkSession, path)
     for name in folder.children():
@@ -128,6 +128,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(parse, "warc_file string, record_no long, header binary, payload binary")
 
 
+def _open_ended_member(header: bytes, payload: bytes) -> bytes:
+    """A record as a gzip member, without its last byte, which is zero."""
+    packed = zlib.compress(header + payload + RECORD_END, zlib.Z_BEST_SPEED, GZIP_WINDOW)
+    # A member ends with its length, whose last byte is zero below 16 MiB. Longer ones get an empty member behind.
+    return (packed if packed[-1] == 0 else packed + zlib.compress(b"", wbits=GZIP_WINDOW))[:-1]
+
+
 def _file_records(name: str, content: pa.Buffer) -> Iterator[tuple[bytes, bytes]]:
     stored = pa.BufferReader(content)
     stream = gzip.GzipFile(fileobj=stored) if content[:2].to_pybytes() == GZIP_START else io.BufferedReader(stored)
