@@ -29,6 +29,7 @@ def clock_text(seconds: Column) -> Column:
 
 def duration_words(seconds: Column, units: tuple[str, str, str] = ("h", "min", "s")) -> Column:
     """Text like ``1 h 0 min 8.6 s``, leaving out leading parts that are zero."""
+    seconds = F.round(seconds, 1)
     hours, minutes, rest = duration_parts(seconds)
     hour_unit, minute_unit, second_unit = (F.lit(unit) for unit in units)
     return F.concat_ws(

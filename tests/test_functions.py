@@ -60,6 +60,11 @@ def test_huge_logits_do_not_overflow(spark):
     assert applied(spark, scores.softplus, "float", [-900.0, 0.0, 900.0]) == approx([0, math.log(2), 900])
 
 
+def test_seconds_that_round_up_carry_into_minutes_and_hours(spark):
+    texts = applied(spark, durations.duration_words, "double", [8.6, 59.94, 59.99, 3599.97, 3661.25])
+    assert texts == ["8.6 s", "59.9 s", "1 min 0.0 s", "1 h 0 min 0.0 s", "1 h 1 min 1.3 s"]
+
+
 def test_duration_texts_add_up_to_the_elapsed_time(spark, tables):
     for row in duration_texts(spark, tables).collect():
         words = row.duration_text.split()
