@@ -6,6 +6,7 @@ formats, such as JPEG, TIFF and palette PNG, are read if Pillow is installed on
 
 import io
 import struct
+import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -16,8 +17,6 @@ import numpy as np
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Channels by PNG colour type.
 PNG_CHANNELS = {0: 1, 2: 3, 6: 4}
-# A file that unpacks to more than this is refused, so that it cannot exhaust a task's memory.
-LARGEST_PICTURE_BYTES = 2**29
 # Pictures are unfiltered together until they hold this many values.
 VALUES_PER_STACK = 2**22
 
@@ -33,12 +32,15 @@ class _Stored(NamedTuple):
     filters: np.ndarray
 
 
-def decode_pictures(contents: Iterable[bytes]) -> Iterator[np.ndarray | PictureError]:
-    """For each file, in order, its ``height x width x channels`` bytes or the reason why there are none."""
+def decode_pictures(contents: Iterable[bytes], most_bytes: int | None = None) -> Iterator[np.ndarray | PictureError]:
+    """For each file, in order, its ``height x width x channels`` bytes or the reason why there are none.
+
+    With ``most_bytes``, a PNG that would unpack to more is refused, so that it cannot exhaust a task's memory.
+    """
     waiting, values = [], 0
     for content in contents:
         try:
-            waiting.append(_unpack(content))
+            waiting.append(_unpack(content, most_bytes or sys.maxsize))
             values += waiting[-1].pixels.size
         except PictureError as error:
             waiting.append(error.with_traceback(None))
@@ -48,12 +50,12 @@ def decode_pictures(contents: Iterable[bytes]) -> Iterator[np.ndarray | PictureE
     yield from _restore(waiting)
 
 
-def _unpack(content: bytes) -> _Stored:
+def _unpack(content: bytes, most_bytes: int) -> _Stored:
     if not content:
         raise PictureError("empty file")
     try:
         if content.startswith(PNG_SIGNATURE):
-            return _unpack_png(content)
+            return _unpack_png(content, most_bytes)
         if content.startswith(b"BM"):
             return _unpack_bmp(content)
     except struct.error:
@@ -67,7 +69,7 @@ def _unpack_with_pillow(content: bytes, reason_without: str) -> _Stored:
     try:
         from PIL import Image
     except ImportError:
-        raise PictureError(reason_without) from None
+        raise PictureError(f"{reason_without}; other formats need Pillow") from None
     try:
         picture = Image.open(io.BytesIO(content))
         pixels = np.atleast_3d(picture if picture.mode in ("L", "RGB", "RGBA") else picture.convert("RGB"))
@@ -76,7 +78,7 @@ def _unpack_with_pillow(content: bytes, reason_without: str) -> _Stored:
     return _Stored(pixels, np.zeros(len(pixels), np.uint8))
 
 
-def _unpack_png(content: bytes) -> _Stored:
+def _unpack_png(content: bytes, most_bytes: int) -> _Stored:
     chunks, position = defaultdict(list), len(PNG_SIGNATURE)
     while b"IEND" not in chunks:
         size, kind = struct.unpack_from(">I4s", content, position)
@@ -90,7 +92,7 @@ def _unpack_png(content: bytes) -> _Stored:
     if depth != 8 or colour_type not in PNG_CHANNELS or interlaced:
         return _unpack_with_pillow(content, "unsupported kind of PNG")
     expected = height * (1 + width * PNG_CHANNELS[colour_type])
-    if not width or not 0 < expected <= LARGEST_PICTURE_BYTES:
+    if not width or not 0 < expected <= most_bytes:
         raise PictureError(f"unsupported size {width}x{height}")
     data = zlib.decompressobj().decompress(b"".join(chunks[b"IDAT"]), expected)
     if len(data) < expected:

@@ -40,11 +40,13 @@ def map_pictures(
     fields: str,
     using: Sequence[str] = (),
     tolerated: tuple[type[Exception], ...] = (),
+    most_bytes: int | None = None,
 ) -> DataFrame:
     """Replace ``file_bytes`` by the ``fields`` that ``compute`` gives for each picture, and add ``error``.
 
     ``compute`` gets the ``height x width x channels`` array, followed by the row's ``using`` values.
-    If it raises one of the ``tolerated`` exceptions, that becomes the row's error too.
+    If it raises one of the ``tolerated`` exceptions, that becomes the row's error too, as does a PNG
+    that would unpack to more than ``most_bytes``.
     """
     kept = files.drop("file_bytes").schema
     added = StructType.fromDDL(f"{fields}, error string")
@@ -64,7 +66,7 @@ def map_pictures(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pictures = decode_pictures(content.as_py() for content in batch["file_bytes"])
+            pictures = decode_pictures((content.as_py() for content in batch["file_bytes"]), most_bytes)
             results, size = [], 0
             for done, result in enumerate(map(result_of, pictures, *(batch[name].to_pylist() for name in using)), 1):
                 results.append(result)

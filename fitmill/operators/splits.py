@@ -28,13 +28,17 @@ class Lottery:
 
     The ``k``-th ticket is found by counting tickets per leading bits and narrowing in on the range
     that holds it. Each pass reads only the keys; one is enough for 50 million rows, three for 10^12.
+    Their counts are collected, so it fails on far more than the expected number of ``strata``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, seed: int, purpose: str, stratum: str | None = None):
+    def __init__(
+        self, rows: DataFrame, key: str, seed: int, purpose: str, stratum: str | None = None, strata: int = MOST_STRATA
+    ):
+        self._most_strata = strata
         self._stratum = F.col(stratum) if stratum else F.lit(_EVERYONE)
         self._ticket = F.struct(draw(key, seed, purpose).alias("drawn"), F.col(key).alias("key"))
         self._tickets = rows.select(self._stratum.alias("stratum"), self._ticket.alias("ticket"))
-        self._histogram = _count_by_prefix(self._tickets, BITS_PER_PASS)
+        self._histogram = _count_by_prefix(self._tickets, BITS_PER_PASS, self._most_strata)
         self.counts = {value: sum(ranges.values()) for value, ranges in self._histogram.items()}
         self.size = sum(self.counts.values())
         if None in self.counts:
@@ -60,7 +64,7 @@ class Lottery:
             if bits == 64 or all(histogram[value][prefix] <= SORTABLE_ROWS for value, prefix in prefixes.items()):
                 break
             bits += BITS_PER_PASS
-            histogram = _count_by_prefix(candidates, bits)
+            histogram = _count_by_prefix(candidates, bits, self._most_strata)
 
         place = F.row_number().over(Window.partitionBy("stratum", _prefix(bits)).orderBy("ticket"))
         last_winners = candidates.withColumn("place", place).where(F.col("place") == _look_up(F.col("stratum"), due))
@@ -91,9 +95,9 @@ def apportion(counts: Mapping, size: int) -> dict:
     return quotas
 
 
-def stratum_counts(rows: DataFrame, stratum: str) -> dict:
+def stratum_counts(rows: DataFrame, stratum: str, strata: int = MOST_STRATA) -> dict:
     """The number of rows for each value of a column with few values."""
-    return dict(collect_at_most(rows.groupBy(stratum).count(), MOST_STRATA, f"values of {stratum}"))
+    return dict(collect_at_most(rows.groupBy(stratum).count(), strata, f"values of {stratum}"))
 
 
 def random_split(rows: DataFrame, key: str, share: float, seed: int = SEED, held_out: str = "test") -> DataFrame:
@@ -101,25 +105,29 @@ def random_split(rows: DataFrame, key: str, share: float, seed: int = SEED, held
     return _split(rows, Lottery(rows, key, seed, "split"), share, held_out)
 
 
-def stratified_split(rows: DataFrame, key: str, stratum: str, share: float, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    rows: DataFrame, key: str, stratum: str, share: float, seed: int = SEED, strata: int = MOST_STRATA
+) -> DataFrame:
     """Add ``split``: 'valid' for the given share, rounded up, with class shares kept; else 'train'."""
-    return _split(rows, Lottery(rows, key, seed, "split", stratum), share, "valid")
+    return _split(rows, Lottery(rows, key, seed, "split", stratum, strata), share, "valid")
 
 
-def random_sample(rows: DataFrame, key: str, size: int, seed: int = SEED, stratum: str | None = None) -> DataFrame:
+def random_sample(
+    rows: DataFrame, key: str, size: int, seed: int = SEED, stratum: str | None = None, strata: int = MOST_STRATA
+) -> DataFrame:
     """``size`` rows without replacement, or all if there are fewer; ``stratum`` keeps its class shares."""
-    return rows.where(Lottery(rows, key, seed, "sample", stratum).choose(size))
+    return rows.where(Lottery(rows, key, seed, "sample", stratum, strata).choose(size))
 
 
 def stratified_subsample(
-    rows: DataFrame, key: str, stratum: str, size: int, valid_share: float, seed: int = SEED
+    rows: DataFrame, key: str, stratum: str, size: int, valid_share: float, seed: int = SEED, strata: int = MOST_STRATA
 ) -> DataFrame:
     """Add ``split`` for a quick experiment on a part of the rows.
 
     A stratified sample of ``size`` rows, at most half of all, is divided into 'train' and 'valid'.
     Half as many of the other rows, of any class, are 'test', and what remains is 'unused'.
     """
-    lottery = Lottery(rows, key, seed, "sample", stratum)
+    lottery = Lottery(rows, key, seed, "sample", stratum, strata)
     size = min(size, lottery.size // 2)
     quotas = apportion(lottery.counts, size)
     sampled = lottery.choose_each(quotas)
@@ -145,10 +153,10 @@ def _prefix(bits: int) -> Column:
     return F.shiftright("ticket.drawn", 64 - bits)
 
 
-def _count_by_prefix(tickets: DataFrame, bits: int) -> dict[object, dict[int, int]]:
+def _count_by_prefix(tickets: DataFrame, bits: int, strata: int) -> dict[object, dict[int, int]]:
     histogram = defaultdict(dict)
     counted = tickets.groupBy("stratum", _prefix(bits)).count()
-    for value, prefix, count in collect_at_most(counted, MOST_STRATA << BITS_PER_PASS, "ticket ranges in the strata"):
+    for value, prefix, count in collect_at_most(counted, strata << BITS_PER_PASS, "ticket ranges in the strata"):
         histogram[value][prefix] = count
     return histogram
 
