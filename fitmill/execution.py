@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,8 +44,13 @@ def spread(rows: DataFrame, bytes_per_task: int = 32 * 2**10) -> DataFrame:
     return rows.repartition(min(slots, math.ceil(size / bytes_per_task)))
 
 
+def deal_out(records: DataFrame) -> DataFrame:
+    """Shuffle the records that were cut from files evenly, so that one large file is not parsed by one task."""
+    return records.repartition(max(task_slots(records.sparkSession), math.ceil(input_bytes(records) / SPLIT_BYTES)))
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached[Rows: (DataFrame, RDD)](rows: Rows) -> Iterator[Rows]:
     """Keep rows in executor storage for the length of a block; lost partitions are recomputed."""
     rows.persist()
     try:

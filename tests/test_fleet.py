@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from fitmill.execution import small_frame
 from fitmill.learning import boosting
 from fitmill.learning.boosting import BoostingSettings
 from fitmill.learning.tabular import fit_boosted_classifier
@@ -16,6 +17,9 @@ from fitmill.plans.fleet import classifier, dataset, profile
 from tests import by_hand
 from tests.helpers import by_key, records, stored, write_tables
 
+# All 500 rounds in few passes, which keeps the tests of whole jobs short.
+SHARED_PASSES = BoostingSettings(trees_per_pass=24)
+
 
 def finite(rows, column):
     return np.array([row[column] for row in rows if row[column] is not None and math.isfinite(row[column])], float)
@@ -94,7 +98,7 @@ def test_without_labels_the_codes_are_empty(spark, tmp_path):
 
 def test_breakdown_job_learns_and_logs_what_it_returns(spark, small_tables, query_run):
     cars = stored(small_tables, "fleet_cars")
-    predictions = by_key(classifier.breakdown_job(spark, small_tables), "row_no")
+    predictions = by_key(classifier.breakdown_job(spark, small_tables, SHARED_PASSES), "row_no")
     assert predictions.keys() == {car["row_no"] for car in cars if car["target_class"]}
     assert query_run.table("set_aside").read().count() == len(cars) - len(predictions)
 
@@ -133,7 +137,7 @@ def test_breakdown_job_learns_and_logs_what_it_returns(spark, small_tables, quer
 
 
 def test_boosting_stops_when_the_labels_are_noise(spark, odd_tables):
-    rounds = records(classifier.boosting_rounds(spark, odd_tables).orderBy("iteration"))
+    rounds = records(classifier.boosting_rounds(spark, odd_tables, SHARED_PASSES).orderBy("iteration"))
     count, best = by_hand.stop_and_best([-row["test_loss"] for row in rounds], patience=50, limit=None)
     assert [(row["iteration"], row["is_best"]) for row in rounds] == [(index, index == best) for index in range(count)]
     assert rounds[-1]["train_loss"] < rounds[best]["train_loss"]
@@ -183,11 +187,40 @@ def test_boosting_learns_from_numbers_categories_and_gaps(spark, monkeypatch, tr
     assert by_key(model.importances(), "feature")["noise"]["place"] == 3
 
 
+def test_boosting_equals_a_plain_sequential_booster(spark):
+    noise, count = np.random.default_rng(0), 2500
+    bins, draws = noise.integers(0, 9, (count, 3), np.uint8), noise.integers(0, 2**64, count, np.uint64)
+    labels = (bins[:, 0] // 3 + (bins[:, 1] > 4) + (noise.random(count) < 0.2)) % 3
+    settings = BoostingSettings(4, depth=3, learning_rate=0.5, row_share=0.8, column_share=1, bins=9, min_leaf_rows=250)
+    fields = "bins binary, label_index int, held_out boolean, drawn long"
+    rows = zip(map(bytes, bins), labels.tolist(), [False] * count, draws.view(np.int64).tolist())
+    _, figures = boosting.boost(small_frame(spark, rows, fields), [[0], [1], [2]], 3, settings)
+
+    def leaves(node, depth):
+        def fit(side):
+            return (residuals[side & sampled].sum(axis=0) ** 2).sum() / ((side & sampled).sum() + settings.l2)
+
+        halves = [(node & (column <= cut), node & (column > cut)) for column in bins.T for cut in range(8)]
+        allowed = [pair for pair in halves if min((side & sampled).sum() for side in pair) >= settings.min_leaf_rows]
+        best = max([(node,), *allowed], key=lambda sides: sum(map(fit, sides)))
+        return [leaf for side in best for leaf in leaves(side, depth - 1)] if depth else [node]
+
+    margins, chances = np.zeros((count, 3)), np.full((count, 3), 1 / 3)
+    for number in range(1, 5):
+        row_seed = int(np.random.default_rng([settings.seed, number]).integers(2**63))
+        sampled, residuals = draws * np.uint64(2 * row_seed + 1) / 2.0**64 <= 0.8, np.eye(3)[labels] - chances
+        for leaf in leaves(np.ones(count, bool), settings.depth):
+            curvature = (chances * (1 - chances))[leaf & sampled].sum(axis=0) + settings.l2
+            margins[leaf] += settings.learning_rate * residuals[leaf & sampled].sum(axis=0) / curvature
+        chances = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
+        assert figures[number - 1].train_loss == approx(-np.log(chances[np.arange(count), labels]).mean(), rel=1e-5)
+
+
 def test_trees_that_share_a_pass_do_not_overshoot_together(spark):
     # A quarter of the rows are 'a' whatever the number is, so every tree sees the same thing to correct.
     rows = spark.range(4000).select(
         "id", (F.col("id") % 5).alias("number"), F.when(F.col("id") < 1000, "a").otherwise("b").alias("kind")
     )
-    settings = BoostingSettings(rounds=150, learning_rate=0.3, row_share=1.0)
+    settings = BoostingSettings(rounds=150, learning_rate=0.3, row_share=1.0, trees_per_pass=24)
     _, figures = fit_boosted_classifier(rows, "id", "kind", FeatureColumns((), ("number",)), settings)
     assert figures[-1].train_loss == approx(-0.25 * math.log(0.25) - 0.75 * math.log(0.75), rel=1e-4)
