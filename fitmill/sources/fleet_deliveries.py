@@ -1,19 +1,13 @@
 """Checking delivered CSV files, held as bytes in a table, against a declared schema."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.execution import spread
+from fitmill.sources.csv_records import split_records
 from fitmill.sources.records import with_typed_cells
 from fitmill.sources.tables import FLEET_FIELDS
 
-BYTE_ORDER_MARK_PATTERN = r"\A\x{FEFF}"
-# A record runs to the first line end outside quotes. The quantifiers never backtrack.
-RECORD_PATTERN = r'(?:(?<![^,\n])(?:"[^"]*+")++|[^,\r\n]++|,|\r(?!\n))++'
-# A field follows a comma and runs to the next one outside quotes.
-FIELD_PATTERN = r',((?:"[^"]*+")*+[^,]*+)'
-
 
 def parse_csv_deliveries(files: DataFrame, fields: str = FLEET_FIELDS) -> DataFrame:
     """One row per record, with ``file_path``, ``record_no``, ``status``, the typed fields and a ``reason``.
@@ -22,39 +16,14 @@ def parse_csv_deliveries(files: DataFrame, fields: str = FLEET_FIELDS) -> DataFr
     Rejected rows have null fields and keep their text in ``raw``.
     """
     schema = StructType.fromDDL(fields)
-    file_fault = F.col("file_fault")
-    # Records are dealt out rather than files, so that one large file does not hold up the others.
-    records = spread(_split_records(files, schema.names)).withColumn("cells", _cells(F.col("raw")))
+
+    def in_declared_order(names: list[str]) -> list[int]:
+        if names != schema.names:
+            raise ValueError("unexpected header")
+        return []
+
+    records, file_fault = split_records(files, in_declared_order), F.col("file_fault")
     fault = F.coalesce(file_fault, F.when(F.size("cells") != len(schema), f"not {len(schema)} fields"))
     typed = with_typed_cells(records, schema, [F.get("cells", index) for index in range(len(schema))], fault)
     status = F.when(F.col("reason").isNull(), "ok").when(file_fault.isNull(), "bad_record").otherwise("bad_file")
-    return typed.select(
-        "file_path", F.col("record_no").cast("long"), status.alias("status"), *schema.names, "reason", "raw"
-    )
-
-
-def _split_records(files: DataFrame, columns: list[str]) -> DataFrame:
-    """The ``raw`` records after the header; of a file with a ``file_fault``, only the header as record 0."""
-    content, records, header = F.col("file_bytes").cast("string"), F.col("records"), F.get("records", 0)
-    text = F.when(F.is_valid_utf8(content), F.regexp_replace(content, BYTE_ORDER_MARK_PATTERN, ""))
-    file_fault = (
-        F.when(records.isNull(), "not UTF-8")
-        .when(header.isNull(), "empty file")
-        .when(_cells(header) != F.lit(columns), "unexpected header")
-    )
-    is_faulty = F.col("file_fault").isNotNull()
-    kept = F.when(is_faulty, F.array(header)).otherwise(records)
-    return (
-        files.withColumn("records", F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0))
-        .withColumn("file_fault", file_fault)
-        .select("file_path", "file_fault", F.posexplode(kept).alias("record_no", "raw"))
-        .where((F.col("record_no") > 0) | is_faulty)
-    )
-
-
-def _cells(record: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), unquoted)
+    return typed.select("file_path", "record_no", status.alias("status"), *schema.names, "reason", "raw")

@@ -1,7 +1,7 @@
 """Reading zipped CSV deliveries of hand-sign pictures.
 
 A zip cannot be split, so one task streams it into lines, in bounded pieces and without ever
-unpacking it whole. Checking and parsing the lines is ordinary Spark work.
+unpacking it whole. The lines are then dealt out, and all tasks check and parse them.
 """
 
 import io
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitmill.execution import spread
+from fitmill.execution import deal_out
 from fitmill.operators.pixels import PIXELS, sign_fault
 
 HEADER = ",".join(["label", *(f"pixel{number}" for number in range(1, PIXELS + 1))]).encode()
@@ -43,7 +43,7 @@ def parse_sign_archives(archives: DataFrame) -> DataFrame:
     )
     ok = F.col("reason").isNull()
     return (
-        spread(_unzip_lines(archives))
+        deal_out(_unzip_lines(archives))
         .withColumn("values", F.when(raw.rlike(DIGIT_FIELDS_PATTERN), F.split(raw, ",").try_cast("array<int>")))
         .withColumn("reason", reason)
         .select(
