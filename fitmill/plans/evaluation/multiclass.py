@@ -1,11 +1,17 @@
 """Metrics of multiclass runs. An output counts if its logits are finite and its label points at one."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fitmill.functions import scores
+from fitmill.learning.objectives import counted_readings
 from fitmill.operators import auc, metrics
 from fitmill.operators.outputs import BATCH_KEYS, EPOCH_KEYS, is_usable_multiclass, logits_once, multiclass_outputs
+from fitmill.operators.ranks import with_row_index
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources.tables import read_table
 
@@ -13,21 +19,37 @@ BATCH_METRICS = ("loss", "acc", "fbeta", "fdr", "auc")
 
 
 def batch_metrics(outputs: DataFrame) -> DataFrame:
-    """``n`` and the five ``BATCH_METRICS`` of every batch."""
-    loss = scores.cross_entropy("logits", "label").alias("loss")
-    rows = multiclass_outputs(outputs, *BATCH_KEYS, "label", scores.argmax("logits").alias("predicted"), loss)
-    counted = metrics.logged_scores(metrics.class_tallies(rows, BATCH_KEYS), BATCH_KEYS)
-    losses = rows.groupBy(*BATCH_KEYS).agg(F.avg("loss").alias("loss"))
-    ranked = _macro_auc(outputs, BATCH_KEYS).select(*BATCH_KEYS, F.col("macro_auc").alias("auc"))
-    joined = counted.join(losses, list(BATCH_KEYS)).join(ranked, list(BATCH_KEYS))
-    return joined.select(*BATCH_KEYS, "n", *BATCH_METRICS)
+    """``n`` and the five ``BATCH_METRICS`` of every batch, from one scan and one shuffle.
+
+    A batch is what a model held in memory at once, so it is worked out in one task.
+    """
+    rows = logits_once(outputs.where(is_usable_multiclass()).repartition(*BATCH_KEYS)).select(
+        *BATCH_KEYS,
+        "label",
+        scores.argmax("logits").alias("predicted"),
+        scores.cross_entropy("logits", "label").alias("loss"),
+        scores.softmax("logits").alias("probabilities"),
+    )
+    figures = StructType.fromDDL(", ".join(["n bigint", *(f"{name} double" for name in BATCH_METRICS)]))
+    result = StructType([*rows.select(*BATCH_KEYS).schema, *figures])
+    arrow_result = to_arrow_schema(result)
+
+    def measure(key: tuple, batch: pa.Table) -> pa.Table:
+        labels, lists = batch["label"].to_numpy(), batch["probabilities"].combine_chunks()
+        readings = counted_readings(labels, batch["predicted"].to_numpy())
+        readings |= {"loss": batch["loss"].to_numpy().mean(), "auc": _batch_auc(lists, labels)}
+        values = [*key, len(batch), *(readings[name] for name in BATCH_METRICS)]
+        return pa.table([[value] for value in values], schema=arrow_result)
+
+    return rows.groupBy(*BATCH_KEYS).applyInArrow(measure, result)
 
 
 def log_batch_metrics(outputs: DataFrame, run: RunFolder) -> DataFrame:
-    """Write the ``batch_metrics``, and log them with one chart per phase and metric and one series per batch."""
+    """Write the ``batch_metrics``, and log each as one series per run and phase, over that phase's batches in order."""
     batches = run.write("batch_metrics", batch_metrics(outputs))
-    readings = batches.unpivot(list(BATCH_KEYS), list(BATCH_METRICS), "metric", "reading")
-    run.log_batches("batch metrics", readings, F.col("epoch"), "run_id")
+    numbered = with_row_index(batches, ["run_id", "phase"], ["epoch", "batch_idx"], F.col("epoch"), "step")
+    readings = numbered.unpivot(["run_id", "phase", "step"], list(BATCH_METRICS), "metric", "reading")
+    run.log_batches("batch metrics", readings, F.col("step"), "run_id")
     return batches
 
 
@@ -74,7 +96,8 @@ def cross_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def one_vs_rest_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact macro ROC AUC of every run, epoch and phase."""
-    return _macro_auc(read_table(spark, sf_dir, "step_outputs"), EPOCH_KEYS)
+    outputs = logits_once(read_table(spark, sf_dir, "step_outputs").where(is_usable_multiclass()))
+    return auc.one_vs_rest_auc(outputs.withColumn("probabilities", scores.softmax("logits")), EPOCH_KEYS)
 
 
 def batch_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,6 +111,12 @@ def _predictions(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
     )
 
 
-def _macro_auc(outputs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    scored = logits_once(outputs.where(is_usable_multiclass())).withColumn("probabilities", scores.softmax("logits"))
-    return auc.one_vs_rest_auc(scored, keys, sizes_from=outputs.where(F.col("task") == "multiclass"))
+def _batch_auc(probabilities: pa.ListArray, labels: np.ndarray) -> float | None:
+    """The one-vs-rest macro AUC of a batch. A row counts only for the classes that its list reaches."""
+    values, lengths = probabilities.flatten().to_numpy(), probabilities.value_lengths().to_numpy()
+    starts, aucs = np.cumsum(lengths) - lengths, []
+    for own in np.unique(labels):
+        positive, negative = starts[labels == own], starts[(labels != own) & (lengths > own)]
+        if len(negative):
+            aucs.append(auc.pair_share(values[positive + own], values[negative + own]))
+    return sum(aucs) / len(aucs) if aucs else None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitmill.execution import small_frame
 from fitmill.operators.tracking import mask_secrets
-from fitmill.sinks.tables import VersionedTable
+from fitmill.sinks.tables import LARGE_ROW_OPTIONS, VersionedTable
 from fitmill.storage import Location, scratch_folder
 
 SCALAR_TYPES = {"title": "string", "series": "string", "iteration": "bigint", "reading": "double"}
@@ -39,6 +39,10 @@ class RunFolder:
         """Write or replace a Parquet table; returns the rows as stored."""
         return self.table(name).replace(rows, partition_by)
 
+    def tensor_table(self, name: str) -> VersionedTable:
+        """A Parquet table for rows that each hold a whole picture."""
+        return VersionedTable(self.spark, f"{self.path}/{name}", options=LARGE_ROW_OPTIONS)
+
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write or replace a UTF-8 CSV table with a header; returns the rows as stored."""
         return self.table(name, "csv").replace(rows)
@@ -57,10 +61,10 @@ class RunFolder:
         """Like ``log_scalars``, for a handful of Python values."""
         self.log_scalars(entry, small_frame(self.spark, readings, SCALAR_FIELDS))
 
-    def log_batches(self, entry: str, readings: DataFrame, epoch: Column, *carried: str) -> None:
-        """Log rows of ``phase``, ``batch_idx``, ``metric`` and ``reading``: a chart per metric, a series per batch."""
-        title, series = F.concat_ws("_", "phase", "metric"), F.format_string("batch %d", "batch_idx")
-        scalars = readings.select(*carried, title, series, epoch.cast("long"), "reading")
+    def log_batches(self, entry: str, readings: DataFrame, step: Column, *carried: str) -> None:
+        """Log rows of ``phase``, ``metric`` and ``reading``: a series per phase and metric, by running step."""
+        title = F.concat_ws("_", "phase", "metric")
+        scalars = readings.select(*carried, title, "metric", step.cast("long"), "reading")
         self.scalars.append(scalars.toDF(*carried, *SCALAR_TYPES), entry)
 
     def log_table(self, name: str, rows: DataFrame, entry: str = "latest") -> DataFrame:
@@ -83,7 +87,11 @@ class RunFolder:
     def open_version(self) -> "RunFolder":
         """The subfolder for the next attempt: the latest version if it is unfinished, else a new one."""
         latest = self.latest_version()
-        return self / f"version_{self._last_version() + 1}" if latest.is_finished() else latest
+        return self.new_version() if latest.is_finished() else latest
+
+    def new_version(self) -> "RunFolder":
+        """The first subfolder after all that exist."""
+        return self / f"version_{self._last_version() + self.latest_version().location.exists()}"
 
     def _last_version(self) -> int:
         numbers = [name.removeprefix("version_") for name in self.location.children() if name.startswith("version_")]

@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Keeps the buffers of Parquet writers and readers small when single rows are large.
+LARGE_ROW_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 class _Commit(NamedTuple):
@@ -38,11 +40,11 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A Parquet or CSV table that is replaced as a whole or extended by named entries."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", options: dict | None = None):
         self.spark = spark
         self.location = Location(spark, path)
         self.file_format = file_format
-        self._options = CSV_OPTIONS if file_format == "csv" else {}
+        self._options = CSV_OPTIONS if file_format == "csv" else options or {}
         self._commits: dict[str, _Commit] = {}
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -28,6 +28,7 @@ SCHEMAS = {
     "xray_entries": f"line_no bigint, {XRAY_ENTRY_FIELDS}",
     "xray_lists": "list_name string, line_text string",
     "model_weights": "tensor_name string, shape array<int>, weights array<float>",
+    "backbone_weights": "tensor_name string, shape array<int>, weights array<float>",
     "training_runs": (
         "run_id bigint, experiment string, started_at timestamp, elapsed string, monitor string, "
         "monitor_mode string, patience int, pos_weight double, params array<struct<param: string, setting: string>>, "

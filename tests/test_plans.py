@@ -12,6 +12,7 @@ from fitmill.plans.runs import logs, selection
 from fitmill.plans.signs import dataset as sign_dataset
 from fitmill.plans.xray import dataset as xray_dataset
 from fitmill.plans.xray import scoring, store
+from fitmill.sources.tables import read_table
 
 
 def plan_of(frame):
@@ -66,6 +67,11 @@ def test_count_metrics_do_not_shuffle_logits(spark, small_tables):
     assert "logits" not in above_the_first_shuffle
 
 
+def test_batch_metrics_take_one_scan_and_one_shuffle(spark, small_tables):
+    plan = plan_of(multiclass.batch_metrics(read_table(spark, small_tables, "step_outputs")))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_a_split_does_not_shuffle_the_rows(spark, small_tables):
     assert "Exchange" not in plan_of(fleet_dataset.split_cars(fleet_dataset.read_cars(spark, small_tables)))
 
