@@ -15,13 +15,14 @@ from fitmill.plans.fleet import classifier as fleet_classifier
 from fitmill.plans.fleet.dataset import load_fleet_files, read_cars
 from fitmill.plans.runs.logs import load_metric_files
 from fitmill.plans.signs import classifier as sign_classifier
-from fitmill.plans.signs.dataset import as_sign_images, load_sign_archives
+from fitmill.plans.signs.dataset import SETS, deliver_pictures, read_sign_deliveries
 from fitmill.plans.xray import dataset as xray_dataset
 from fitmill.plans.xray import scoring, training
-from fitmill.plans.xray.inputs import SCORING_FOLDER, XrayInputs, read_training_images
+from fitmill.plans.xray.inputs import SCORING_FOLDER, XrayInputs, read_stored_images, read_training_images
 from fitmill.session import build_session
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources import files
+from fitmill.sources.folders import read_folder
 from fitmill.sources.tables import FLEET_FIELDS, SCHEMAS, read_table
 from fitmill.streaming import outputs, tracker, xray
 from fitmill.streaming.feeds import read_inbox, replay_table
@@ -41,7 +42,7 @@ STREAM_INPUTS = {
 
 def fleet_load(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Check a folder of delivered fleet CSV files and load them into a typed table."""
-    table = load_fleet_files(files.read_folder(spark, options.folder), f"{run.path}/cars")
+    table = load_fleet_files(read_folder(spark, options.folder), f"{run.path}/cars")
     return table.all_rows().groupBy("status").count()
 
 
@@ -59,11 +60,9 @@ def fleet_score(spark: SparkSession, options: Options, run: RunFolder) -> DataFr
 def signs_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Train the hand-sign network, stopping early on validation accuracy or AUC."""
     if options.archives:
-        pictures = as_sign_images(
-            load_sign_archives(files.read_folder(spark, options.archives), f"{run.path}/pictures")
-        )
+        pictures = deliver_pictures(read_folder(spark, options.archives), run / "delivered")
     elif options.csv:
-        pictures = files.read_sign_csv(spark, dict(zip(sign_classifier.SETS, options.csv)))
+        pictures = files.read_sign_csv(spark, dict(zip(SETS, options.csv)))
     else:
         pictures = read_table(spark, options.tables, "sign_images")
     settings = sign_classifier.ON_AUC if options.stop_on == "auc" else sign_classifier.ON_ACCURACY
@@ -71,12 +70,23 @@ def signs_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFr
     return epochs.orderBy("epoch")
 
 
+def signs_all(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
+    """Load zipped hand-sign deliveries, train on them, and classify their test pictures."""
+    archives = read_folder(spark, options.archives) if options.archives else read_sign_deliveries(spark, options.tables)
+    return sign_classifier.run_all_stages(archives, run, _adjusted(sign_classifier.ON_ACCURACY, options))
+
+
 def digits_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Train the digit generator against its discriminator."""
     digits, settings = read_table(spark, options.tables, "digit_images"), _adjusted(generator.GAN_TRAINING, options)
     return generator.train_digit_generator(digits, run, settings, options.width, options.samples_every)
 
 
+def xray_metadata(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
+    """Load X-ray metadata CSV files into a typed table, finding each column by its heading."""
+    return xray_dataset.load_metadata(options.csv, run)
+
+
 def xray_prepare(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Build the labelled X-ray tables, split them, and measure class weight and pixel statistics."""
     inputs = _xray_inputs(spark, options)
@@ -87,22 +97,29 @@ def xray_prepare(spark: SparkSession, options: Options, run: RunFolder) -> DataF
 
 def xray_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Train an X-ray head on the frozen backbone, or fine-tune the backbone with it."""
-    inputs = _xray_inputs(spark, options)
     settings = _adjusted(training.FINE_TUNING if options.fine_tune else training.HEAD_TRAINING, options)
-    train_val, images = inputs.train_val(), inputs.images()
+    if options.prepared:
+        store, prepared_csv = options.prepared
+        train_val, images = xray_dataset.read_prepared_csv(spark, prepared_csv), read_stored_images(spark, store)
+    else:
+        inputs = _xray_inputs(spark, options)
+        train_val, images = inputs.train_val(), inputs.images()
     if options.sample:
         train_val = run.write(
             "sample", random_sample(train_val, "image_index", options.sample, settings.seed, "target")
         )
         images = images.join(train_val, "image_index", "left_semi")
     train = training.fine_tune if options.fine_tune else training.train_head
+    if options.transformer:
+        weights = spark.read.schema(SCHEMAS["backbone_weights"]).parquet(options.transformer)
+        return train(train_val, images, XrayModel.transformer_from_table(weights), run, settings)
     return train(train_val, images, _xray_model(spark, options), run, settings)
 
 
 def xray_predict(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Score every picture in a folder and write the results as CSV."""
     store = (
-        files.read_folder(spark, options.pictures)
+        read_folder(spark, options.pictures)
         if options.pictures
         else read_table(spark, options.tables, "xray_files")
     )
@@ -168,6 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(fleet_load, folder={"help": "the delivered files"})
     fleet = command(fleet_train, _schema_option, tables=tables, csv=fleet_csv)
     fleet.add_argument("--rounds", type=int, help="the most trees to add")
+    fleet.add_argument("--bins", type=int)
+    fleet.add_argument("--min-leaf-rows", type=int)
+    fleet.add_argument("--trees-per-pass", type=int, help="grow so many trees side by side: faster, but approximate")
     score = command(fleet_score, _schema_option, tables=tables, csv=fleet_csv)
     score.add_argument("--model", required=True, help="a saved classifier")
 
@@ -175,13 +195,17 @@ def build_parser() -> argparse.ArgumentParser:
     signs = command(signs_train, _training_options, tables=tables, csv=sign_csv, archives=archives)
     signs.add_argument("--stop-on", choices=["accuracy", "auc"], default="accuracy")
     signs.add_argument("--test", action="store_true", help="classify the test set with the best model")
+    command(signs_all, _training_options, tables=tables, archives=archives)
 
     digits = command(digits_train, _training_options, tables=tables)
     digits.add_argument("--width", type=int, default=generator.WIDTH, help="channels of the first convolution")
     digits.add_argument("--samples-every", type=int, default=1, help="epochs between two sets of samples")
 
+    command(xray_metadata, csv={"help": "a metadata file, or a folder of them"})
     command(xray_prepare, tables=tables, files=xray_files).add_argument("--size", type=int, default=224)
-    train = command(xray_train, _training_options, _model_options, tables=tables, files=xray_files)
+    prepared = {"nargs": 2, "metavar": ("STORE", "TRAIN_VAL_CSV")}
+    train = command(xray_train, _training_options, _model_options, tables=tables, files=xray_files, prepared=prepared)
+    train.add_argument("--transformer", help="start from the vision transformer in this Parquet table of tensors")
     train.add_argument("--fine-tune", action="store_true", help="let the backbone learn too")
     train.add_argument("--sample", type=int, help="train on a stratified sample of this many images")
     command(xray_predict, _model_options, tables=tables, pictures={"help": "a folder of pictures"})
@@ -209,6 +233,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--epochs", type=int, dest="max_epochs", help="the most epochs to run")
     parser.add_argument("--batch-size", type=int)
+    parser.add_argument("--shards", type=int, help="tasks that train side by side")
+    parser.add_argument("--local-steps", type=int, help="batches that a shard learns between two averagings")
     parser.add_argument("--learning-rate", type=float)
     parser.add_argument("--valid-share", type=float)
     parser.add_argument("--seed", type=int)

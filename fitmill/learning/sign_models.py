@@ -1,4 +1,4 @@
-"""The hand-sign classifiers: a small convolutional network and a plain dense one."""
+"""The hand-sign classifier, a small convolutional network."""
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +23,11 @@ _DENSE_SHAPES = {
 SCORING_WIDTH = 64
 
 
-class _SignClassifier(Classifier):
-    metrics = MULTICLASS_METRICS
-    network: str
-
-    def objective(self, logits: np.ndarray, batch: pa.Table) -> tuple[Readings, np.ndarray]:
-        return multiclass_objective(logits, batch["label"].to_numpy())
-
-    def description(self) -> dict:
-        return {"network": self.network}
-
-    def logits_of(self, pixels: Column | str, tensors: Tensors) -> Column:
-        """The 25 logits of valid pictures, in double precision."""
-        exact = {
-            name: tensor.astype(np.float64)
-            for name, tensor in checked_tensors(tensors, self.network, self.shapes).items()
-        }
-
-        @F.arrow_udf("array<double>")
-        def score(levels: pa.Array) -> pa.Array:
-            places = np.resize(np.arange(len(levels)), (-(-len(levels) // SCORING_WIDTH), SCORING_WIDTH))
-            logits = [self.logits(exact, pa.table({"pixels": levels.take(some)})).T for some in places]
-            return to_lists(np.concatenate(logits)[: len(levels)])
-
-        return score(pixels)
-
-
-class SignConvNet(_SignClassifier):
+class SignConvNet(Classifier):
     """Two convolution blocks and two dense layers on unscaled grey levels, trained on augmented pictures."""
 
     network = "sign_cnn"
+    metrics = MULTICLASS_METRICS
     shapes = {
         "conv1.weight": (8, 1, 3, 3),
         "conv1.bias": (8,),
@@ -83,19 +58,23 @@ class SignConvNet(_SignClassifier):
             levels = to_matrix(batch["pixels"], PIXELS)
         return levels.T.astype(np.float32, order="C").reshape(1, SIDE, SIDE, -1)
 
+    def objective(self, logits: np.ndarray, batch: pa.Table) -> tuple[Readings, np.ndarray]:
+        return multiclass_objective(logits, batch["label"].to_numpy())
 
-class SignDenseNet(_SignClassifier):
-    """One hidden layer on the pixel vector, scaled as ``(level - input_mean) / input_std``."""
-
-    network = "sign_dense"
-    shapes = _DENSE_SHAPES
-    layers = (dense("lin1"), relu(leak=0.01), dense("lin2"))
+    def description(self) -> dict:
+        return {"network": self.network}
 
-    def __init__(self, input_mean: float, input_std: float):
-        self.input_mean, self.input_std = input_mean, input_std
+    def logits_of(self, pixels: Column | str, tensors: Tensors) -> Column:
+        """The 25 logits of valid pictures, in double precision."""
+        exact = {
+            name: tensor.astype(np.float64)
+            for name, tensor in checked_tensors(tensors, self.network, self.shapes).items()
+        }
 
-    def inputs(self, batch: pa.Table) -> np.ndarray:
-        return (to_matrix(batch["pixels"], PIXELS).T.astype(np.float32) - self.input_mean) / self.input_std
+        @F.arrow_udf("array<double>")
+        def score(levels: pa.Array) -> pa.Array:
+            places = np.resize(np.arange(len(levels)), (-(-len(levels) // SCORING_WIDTH), SCORING_WIDTH))
+            logits = [self.logits(exact, pa.table({"pixels": levels.take(some)})).T for some in places]
+            return to_lists(np.concatenate(logits)[: len(levels)])
 
-    def description(self) -> dict:
-        return super().description() | {"input_mean": self.input_mean, "input_std": self.input_std}
+        return score(pixels)

@@ -1,19 +1,25 @@
 """Training and testing the hand-sign classifiers."""
 
+import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.arrays import Tensors
+from fitmill.defaults import SEED
 from fitmill.execution import run_together, spread
 from fitmill.functions.scores import argmax, softmax
 from fitmill.learning.epochs import TrainingSettings
-from fitmill.learning.sign_models import SignConvNet, SignDenseNet
+from fitmill.learning.sign_models import HIDDEN, SignConvNet
 from fitmill.learning.training import Training
-from fitmill.operators.pictures import pooled_pixel_statistics
-from fitmill.operators.pixels import invalid_signs, level_moments, packed_levels, valid_signs
+from fitmill.operators.pixels import PIXELS, SIGN_CLASSES, invalid_signs, packed_levels, valid_signs
 from fitmill.operators.splits import random_split, stratum_counts
+from fitmill.plans.signs.dataset import SETS, deliver_pictures, read_sign_deliveries
 from fitmill.sinks.models import load_model
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources.tables import read_table
@@ -23,21 +29,19 @@ from fitmill.storage import materialise
 # The two ways to train the convolutional network, and the dense baseline.
 ON_ACCURACY = TrainingSettings(max_epochs=30, learning_rate=0.005, monitor="valid_acc", patience=5, valid_share=0.25)
 ON_AUC = replace(ON_ACCURACY, monitor="valid_auc", patience=3)
-DENSE = TrainingSettings(max_epochs=10, learning_rate=0.002, monitor="train_loss", mode="min", batch_size=64)
-SETS = ("train", "test")
+DENSE_EPOCHS = 30
+DENSE_ROWS_PER_TASK = 2048
 
 
-def checked_pictures(pictures: DataFrame, run: RunFolder, needed: tuple[str, ...] = SETS) -> DataFrame:
-    """The valid train and test pictures with packed pixels. Invalid ones are quarantined; a missing set fails."""
+def checked_pictures(pictures: DataFrame, run: RunFolder, needed: tuple[str, ...], packed: bool = True) -> DataFrame:
+    """The valid train and test pictures. Invalid ones are quarantined; a missing set fails."""
     usable = spread(valid_signs(pictures.where(F.col("source_set").isin(*SETS))), bytes_per_task=2**19)
     valid, _ = run_together(
         run.spark,
-        lambda: materialise(usable.withColumn("pixels", packed_levels("pixels"))),
+        lambda: materialise(usable.withColumn("pixels", packed_levels("pixels")) if packed else usable),
         lambda: run.write("quarantine", invalid_signs(pictures)),
     )
-    missing = set(needed) - set(stratum_counts(valid, "source_set"))
-    if missing:
-        raise ValueError(f"there are no valid {' or '.join(sorted(missing))} pictures; load them first")
+    _require_sets(valid, needed)
     return valid
 
 
@@ -47,13 +51,8 @@ def classify_test_set(test: DataFrame, tensors: Tensors, run: RunFolder, example
     predictions = run.write(
         "test_predictions", spread(test).select("image_id", "label", argmax(logits).alias("predicted"))
     )
-    (accuracy,) = predictions.agg(F.avg((F.col("label") == F.col("predicted")).cast("int"))).first()
-    run_together(
-        run.spark,
-        lambda: run.log_values("test", [("test", "accuracy", 0, accuracy)]),
-        lambda: run.write("examples", predictions.orderBy("image_id").limit(examples)),
-    )
-    return predictions.withColumn("accuracy", F.lit(accuracy).cast("double"))
+    run.write("examples", predictions.orderBy("image_id").limit(examples))
+    return predictions.withColumn("accuracy", _logged_accuracy(predictions, run))
 
 
 def train_sign_network(
@@ -64,7 +63,7 @@ def train_sign_network(
     With ``test``, the best model then classifies the test set. Started again in the same folder, the
     job goes on from its last finished epoch.
     """
-    valid = checked_pictures(pictures, run)
+    valid = checked_pictures(pictures, run, needed=SETS if test else ("train",))
     split = random_split(_of_set(valid, "train"), "image_id", settings.valid_share, settings.seed, held_out="valid")
     phases = Training(SignConvNet(), split, "image_id", settings, run).fit()
     if test:
@@ -73,19 +72,42 @@ def train_sign_network(
     return phases.groupBy("epoch", "is_best").pivot("phase", ["train", "valid"]).agg(*figures)
 
 
-def train_dense_network(pictures: DataFrame, run: RunFolder, settings: TrainingSettings = DENSE) -> DataFrame:
-    """Train the dense classifier on all train pictures; returns its probabilities for the test pictures."""
-    valid = checked_pictures(pictures, run, needed=("train",))
-    train = _of_set(valid, "train").withColumn("split", F.lit("train"))
-    moments = train.select(level_moments("pixels").alias("own")).select("own.*")
-    mean, std = moments.agg(*pooled_pixel_statistics()).first()
-    network = SignDenseNet(mean, std or 1.0)
-    Training(network, train, "image_id", settings, run).fit()
-    logits = network.logits_of("pixels", load_model(run.spark, f"{run.path}/best").tensors)
-    scored = spread(_of_set(valid, "test")).withColumn("logits", logits).withColumn("probabilities", softmax("logits"))
+def train_dense_network(
+    pictures: DataFrame, run: RunFolder, epochs: int = DENSE_EPOCHS, seed: int = SEED
+) -> DataFrame:
+    """Train Spark ML's perceptron on all train pictures; returns its probabilities for the test pictures.
+
+    The model is saved with its input scaling, as a pipeline in a new ``version_N`` folder.
+    """
+    valid = checked_pictures(pictures, run, needed=("train",), packed=False)
+    rows = valid.withColumn("levels", array_to_vector(F.col("pixels")))
+    # Spark ML forms its blocks of rows by partition, so the partitions must follow from the train pictures alone.
+    tasks = math.ceil(_of_set(valid, "train").count() / DENSE_ROWS_PER_TASK)
+    train = _of_set(rows, "train").repartition(tasks, "image_id").sortWithinPartitions("image_id")
+    scaler = StandardScaler(inputCol="levels", outputCol="features", withMean=True)
+    network = MultilayerPerceptronClassifier(layers=[PIXELS, HIDDEN, SIGN_CLASSES], maxIter=epochs, seed=seed)
+    model, version = Pipeline(stages=[scaler, network]).fit(train), run.new_version()
+    model.save(f"{version.path}/model")
+    scored = model.transform(_of_set(rows, "test")).withColumn("probabilities", vector_to_array(F.col("probability")))
     return scored.select("image_id", "label", argmax("probabilities").alias("predicted"), "probabilities")
 
 
+def run_all_stages(archives: DataFrame, run: RunFolder, settings: TrainingSettings = ON_ACCURACY) -> DataFrame:
+    """Load the archives, train on their train pictures, and classify their test pictures with the best model.
+
+    Each stage reads what the one before wrote. Every row of the result also shows both split sizes and the accuracy.
+    """
+    pictures, training = deliver_pictures(archives, run), run / "training"
+    _require_sets(pictures, SETS)
+    sizes = train_sign_network(pictures.drop("file_path", "line_no"), training, settings, test=False).first()
+    logits = SignConvNet().logits_of("pixels", load_model(run.spark, f"{training.path}/best").tensors)
+    scored = _of_set(pictures, "test").withColumn("logits", logits).withColumn("probabilities", softmax("logits"))
+    predicted = argmax("probabilities").alias("predicted")
+    predictions = run.write("predictions", scored.select("file_path", "line_no", "label", predicted, "probabilities"))
+    figures = {name: F.lit(sizes[name]).cast("long") for name in ("train_rows", "valid_rows")}
+    return predictions.withColumns(figures | {"accuracy": _logged_accuracy(predictions, run)})
+
+
 def train_on_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train until validation accuracy has not risen for five epochs; one row per epoch."""
     epochs = train_sign_network(
@@ -98,7 +120,9 @@ def train_on_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_on_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train until validation AUC has not risen for three epochs; one row per epoch with five validation metrics."""
-    epochs = train_sign_network(read_table(spark, sf_dir, "sign_images"), RunFolder.scratch(spark, "signs"), ON_AUC)
+    pictures = read_table(spark, sf_dir, "sign_images")
+    has_test_set = not valid_signs(_of_set(pictures, "test")).isEmpty()
+    epochs = train_sign_network(pictures, RunFolder.scratch(spark, "signs"), ON_AUC, test=has_test_set)
     valid_metrics = [f"valid_{name}" for name in SignConvNet.metrics]
     return epochs.select("epoch", "train_rows", "valid_rows", "train_loss", *valid_metrics, "is_best")
 
@@ -120,5 +144,21 @@ def dense_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train_dense_network(read_table(spark, sf_dir, "sign_images"), RunFolder.scratch(spark, "signs"))
 
 
+def ingest_train_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From delivered archives to the class probabilities of their test pictures, by a newly trained network."""
+    return run_all_stages(read_sign_deliveries(spark, sf_dir), RunFolder.scratch(spark, "signs"))
+
+
+def _require_sets(pictures: DataFrame, needed: tuple[str, ...]) -> None:
+    if missing := set(needed) - set(stratum_counts(pictures, "source_set")):
+        raise ValueError(f"there are no valid {' or '.join(sorted(missing))} pictures; load them first")
+
+
+def _logged_accuracy(predictions: DataFrame, run: RunFolder) -> Column:
+    (accuracy,) = predictions.agg(F.avg((F.col("label") == F.col("predicted")).cast("int"))).first()
+    run.log_values("test", [("test", "accuracy", 0, accuracy)])
+    return F.lit(accuracy).cast("double")
+
+
 def _of_set(pictures: DataFrame, name: str) -> DataFrame:
     return pictures.where(F.col("source_set") == name).drop("source_set")

@@ -8,10 +8,14 @@ from fitmill.functions.paths import file_name
 from fitmill.operators import batches, pixels
 from fitmill.operators.ranks import range_block, with_row_index
 from fitmill.sinks.loads import LoadedTable
+from fitmill.sinks.run_folder import RunFolder
+from fitmill.sinks.tables import VERSION
 from fitmill.sources.sign_archives import parse_sign_archives
 from fitmill.sources.tables import read_table
 from fitmill.storage import materialise, scratch_folder
 
+SETS = ("train", "test")
+
 
 def load_sign_archives(archives: DataFrame, path: str) -> LoadedTable:
     """Load the zip files that the picture table at ``path`` has not recorded yet."""
@@ -21,27 +25,41 @@ def load_sign_archives(archives: DataFrame, path: str) -> LoadedTable:
     return table
 
 
-def as_sign_images(loaded: LoadedTable) -> DataFrame:
-    """The accepted lines as the ``sign_images`` table that training reads, numbered in order of file and line.
+def deliver_pictures(archives: DataFrame, run: RunFolder) -> DataFrame:
+    """Load new archives, and write all good lines as the table ``pictures`` that training reads.
 
-    Archives with 'test' in their file name make up the test set and get the odd ids; all others
-    are the train set and get the even ones.
+    An archive's file name must hold either the word 'train' or the word 'test', in any case. Lines of other archives
+    go to ``quarantine``, with the bad lines and archives. Test pictures get the odd ids and train pictures the even
+    ones, in order of load, file and line, so a later delivery never changes an id.
     """
-    is_test, place = file_name("file_path").contains("test"), F.struct("file_path", "line_no")
-    lines = loaded.accepted().withColumn("source_set", F.when(is_test, "test").otherwise("train"))
-    numbered = with_row_index(lines, ["source_set"], [place], range_block(lines, place))
-    image_id = 2 * F.col("row_index") + is_test.cast("int")
-    return numbered.select(image_id.alias("image_id"), "source_set", "label", F.col("pixels").cast("array<smallint>"))
+    loaded = load_sign_archives(archives, f"{run.path}/loaded")
+    words = F.regexp_extract_all(F.lower(file_name("file_path")), F.lit(r"\p{L}+"), 0)
+    named = F.array_intersect(words, F.lit(list(SETS)))
+    lines = loaded.accepted_by_load().withColumn("source_set", F.when(F.size(named) == 1, F.get(named, 0)))
+    unclear = lines.where(F.col("source_set").isNull()).select("file_path", "line_no")
+    unclear = unclear.withColumn("reason", F.lit("the archive's name does not say whether it is train or test"))
+    run.write("quarantine", loaded.quarantined().select(unclear.columns).union(unclear))
+
+    clear, place = lines.dropna(subset="source_set"), F.struct(VERSION, "file_path", "line_no")
+    numbered = with_row_index(clear, ["source_set"], [place], range_block(clear, place))
+    image_id = 2 * F.col("row_index") + (F.col("source_set") == "test").cast("int")
+    columns = image_id.alias("image_id"), "source_set", "label", F.col("pixels").cast("array<smallint>")
+    return run.write("pictures", numbered.select(*columns, "file_path", "line_no"))
+
+
+def read_sign_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives in the ``delivered_files`` table of a folder."""
+    return read_table(spark, folder, "delivered_files").where(F.col("file_path").startswith("signs/"))
 
 
 def archive_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the delivered sign archives; one row per line or rejected archive, with its status."""
-    return _load_deliveries(spark, sf_dir).all_rows()
+    return load_sign_archives(read_sign_deliveries(spark, sf_dir), scratch_folder(spark, "signs")).all_rows()
 
 
 def delivered_pictures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The good lines of the delivered archives as numbered train and test pictures, ready for training."""
-    return as_sign_images(_load_deliveries(spark, sf_dir))
+    return deliver_pictures(read_sign_deliveries(spark, sf_dir), RunFolder.scratch(spark, "signs"))
 
 
 def pixel_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,8 +85,3 @@ def geometry_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every picture mirrored, turned and zoomed as far as augmentation goes, to see what it does."""
     whole = read_table(spark, sf_dir, "sign_images").where(pixels.pixel_fault().isNull())
     return pixels.geometry_variants(spread(whole))
-
-
-def _load_deliveries(spark: SparkSession, folder: str) -> LoadedTable:
-    archives = read_table(spark, folder, "delivered_files").where(F.col("file_path").startswith("signs/"))
-    return load_sign_archives(archives, scratch_folder(spark, "signs"))

@@ -14,6 +14,7 @@ from fitmill.plans.xray.store import epoch_pictures
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sinks.tables import CSV_OPTIONS
 from fitmill.sources.tables import read_table
+from fitmill.sources.xray_metadata import read_xray_entries_csv
 from fitmill.storage import materialise
 
 DATASET_FIELDS = "image_index string, finding_label string, target int"
@@ -21,6 +22,11 @@ VALID_SHARE = 0.2
 QUICK_SAMPLE_SIZE = 640
 
 
+def load_metadata(path: str, run: RunFolder) -> DataFrame:
+    """Load metadata CSV files into the typed table ``entries``, which ``XrayInputs`` takes as its metadata."""
+    return run.write("entries", read_xray_entries_csv(run.spark, path))
+
+
 def build_dataset(inputs: XrayInputs, run: RunFolder) -> DataFrame:
     """Write the CSV tables ``train_val`` and ``test``, ordered by name, and a ``dataset_report``.
 
@@ -45,7 +51,12 @@ def read_prepared(run: RunFolder, list_name: str) -> DataFrame:
     paths = run.table(list_name, "csv").paths()
     if not paths:
         raise FileNotFoundError(f"{run.path} has no table {list_name}; build the dataset first")
-    return run.spark.read.schema(DATASET_FIELDS).options(mode="FAILFAST", **CSV_OPTIONS).csv(paths)
+    return read_prepared_csv(run.spark, paths)
+
+
+def read_prepared_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Labelled images from the CSV files of such a table, wherever they lie."""
+    return spark.read.schema(DATASET_FIELDS).options(mode="FAILFAST", **CSV_OPTIONS).csv(paths)
 
 
 def set_up_training(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fitmill.functions import paths
 from fitmill.operators import labels
-from fitmill.sources.files import read_folder, read_key_lists, read_xray_entries_csv
+from fitmill.sources.files import read_key_lists
+from fitmill.sources.folders import read_folder
 from fitmill.sources.tables import read_table
+from fitmill.sources.xray_metadata import read_xray_entries_csv
 from fitmill.storage import Location
 
 # The two folders of the picture store.
@@ -27,6 +29,12 @@ def read_training_images(spark: SparkSession, folder: str) -> DataFrame:
     return labels.training_images(read_table(spark, folder, "xray_files"), TRAINING_FOLDER)
 
 
+def read_stored_images(spark: SparkSession, store: str) -> DataFrame:
+    """The training pictures in a real folder that holds ``images/``."""
+    images = labels.training_images(read_folder(spark, store), TRAINING_FOLDER)
+    return images.select("image_index", "file_path", "file_bytes")
+
+
 @dataclass(frozen=True)
 class XrayInputs:
     """The picture store, the metadata entries and the two split lists. A missing one fails at once."""

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.defaults import SEED
+from fitmill.defaults import BATCH_SIZE, SEED
 from fitmill.functions import paths
 from fitmill.imaging.geometry import Preparation
 from fitmill.learning.xray_models import XRAY_PREPARATION
@@ -29,13 +29,14 @@ def fill_tensor_cache(images: DataFrame, cache: RunFolder, preparation: Preparat
     Each fill is one commit, so a stop adds nothing and a restart adds each stem once. Unreadable
     pictures are listed in ``unreadable`` and tried again next time. Each preparation has its own table.
     """
-    table = cache.table("_".join(["tensors", *(f"{name}-{value}" for name, value in asdict(preparation).items())]))
+    described = (f"{name}-{value}" for name, value in asdict(preparation).items())
+    table = cache.tensor_table("_".join(["tensors", *described]))
     wanted = images.select(paths.stem("file_path").alias("stem"), "file_bytes")
     if table.exists():
-        wanted = unknown_to(table.read().where(pictures.is_readable()), wanted, "stem")
-    added = table.append(pictures.prepared_pictures(wanted, preparation))
-    cache.write("unreadable", added.where(~pictures.is_readable()).select("stem", "error"))
-    return table.read().where(pictures.is_readable()).drop("error")
+        wanted = unknown_to(table.read(), wanted, "stem")
+    added = table.append(pictures.prepared_pictures(wanted, preparation).where(pictures.is_readable()).drop("error"))
+    cache.write("unreadable", pictures.picture_shapes(unknown_to(added, wanted, "stem")).select("stem", "error"))
+    return table.read()
 
 
 def write_model_inputs(
@@ -44,7 +45,6 @@ def write_model_inputs(
     run: RunFolder,
     preparation: Preparation = XRAY_PREPARATION,
     per_picture: pictures.Transform | None = None,
-    with_tensor: bool = True,
 ) -> DataFrame:
     """Write each labelled image as a model input with its target, and list the ``unreadable`` ones.
 
@@ -52,9 +52,8 @@ def write_model_inputs(
     """
     # The join moves compressed files, which are much smaller than the inputs made from them.
     attached = images.select("image_index", "file_bytes").join(labelled.select("image_index", "target"), "image_index")
-    stored = run.write(
-        "inputs", pictures.prepared_pictures(attached, preparation, per_picture=per_picture, with_tensor=with_tensor)
-    )
+    prepared = pictures.prepared_pictures(attached, preparation, per_picture=per_picture)
+    stored = run.tensor_table("inputs").replace(prepared)
     run.write("unreadable", stored.where(~pictures.is_readable()).select("image_index", "error"))
     return stored.where(pictures.is_readable()).drop("error")
 
@@ -116,29 +115,28 @@ def tensor_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A digest of each labelled training image as a normalised three-channel model input."""
+    """Write each labelled training image as a whole three-channel model input; returns a digest of each."""
     inputs = XrayInputs.from_tables(spark, sf_dir)
-    prepared = write_model_inputs(
-        inputs.train_val(), inputs.images(), RunFolder.scratch(spark, "xray"), with_tensor=False
-    )
+    prepared = write_model_inputs(inputs.train_val(), inputs.images(), RunFolder.scratch(spark, "xray"))
     return prepared.select("image_index", "target", "channel_means", "middle_row")
 
 
 def augment(spark: SparkSession, sf_dir: str, epoch: int = 0) -> DataFrame:
-    """The draws and a digest of one epoch's mirrored, turned and zoomed training pictures."""
+    """Write one epoch's whole mirrored, turned and zoomed training pictures; returns their draws and digests."""
     images = read_training_images(spark, sf_dir).select("file_path", "file_bytes")
-    return epoch_pictures(images, epoch, with_tensor=False).select(
+    augmented = RunFolder.scratch(spark, "xray").tensor_table("augmented").replace(epoch_pictures(images, epoch))
+    return augmented.select(
         "file_path", *pictures.AUGMENTATION_COLUMNS, F.col("channel_means")[0].alias("mean_value"), "middle_row"
     )
 
 
-def batch_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def batch_profile(spark: SparkSession, sf_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Size, positives and value range of each shuffled batch of model inputs, as a check before training."""
     inputs = XrayInputs.from_tables(spark, sf_dir)
     digests = pictures.prepared_pictures(inputs.images(), XRAY_PREPARATION, with_tensor=False)
     ranges = digests.where(pictures.is_readable()).select("image_index", "shape", "min_value", "max_value")
     rows = materialise(inputs.dataset().join(ranges, "image_index"))
-    batches = epoch_batches(rows, "image_index", ["list_name"], F.col("list_name") == "train_val", epochs=1)
+    batches = epoch_batches(rows, "image_index", ["list_name"], F.col("list_name") == "train_val", 1, batch_size)
     return batches.groupBy("list_name", "batch_idx", "shape").agg(
         F.count("*").alias("pictures"),
         F.sum("target").alias("positives"),

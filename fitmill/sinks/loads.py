@@ -44,15 +44,19 @@ class LoadedTable:
 
     def accepted(self) -> DataFrame:
         """The typed table of good rows."""
+        return self.accepted_by_load().drop(VERSION)
+
+    def accepted_by_load(self) -> DataFrame:
+        """The good rows, each with the rising number of its load in ``VERSION``."""
         return self._current("accepted").drop("status", "reason", "raw")
 
     def quarantined(self) -> DataFrame:
         """The rejected rows, each with its ``reason``."""
-        return self._current("quarantine")
+        return self._current("quarantine").drop(VERSION)
 
     def all_rows(self) -> DataFrame:
         """Accepted and quarantined rows together, told apart by ``status``."""
-        return self._current("accepted", "quarantine").drop("reason", "raw")
+        return self._current("accepted", "quarantine").drop("reason", "raw", VERSION)
 
     def _ledger(self) -> DataFrame:
         return self._table.read_versions().where(F.col(SECTION) == "ledger").select(self.source, VERSION)
@@ -64,4 +68,4 @@ class LoadedTable:
             # Usually few or none, in which case Spark broadcasts them or drops the join.
             superseded = self._ledger().join(latest, [self.source, VERSION], "left_anti")
             rows = rows.join(superseded, [self.source, VERSION], "left_anti").select(rows.columns)
-        return rows.drop(SECTION, VERSION)
+        return rows.drop(SECTION)

@@ -24,9 +24,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def qualified(self) -> str:
-        """The absolute path with its scheme, as Spark's file sources spell it."""
-        return self._files.makeQualified(self._path).toString()
+    def uri(self) -> str:
+        """The absolute path as an escaped URI."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from fitmill.plans.fleet.dataset import csv_ingest, load_fleet_files
 from fitmill.plans.runs.logs import load_metric_files
-from fitmill.plans.signs.dataset import archive_ingest, delivered_pictures, load_sign_archives
-from fitmill.sources.files import read_fleet_csv, read_folder, read_key_lists, read_numbered_csv
+from fitmill.plans.signs.dataset import archive_ingest, deliver_pictures, delivered_pictures, load_sign_archives
+from fitmill.sources.files import read_fleet_csv, read_key_lists, read_numbered_csv
+from fitmill.sources.fleet_deliveries import parse_csv_deliveries
+from fitmill.sources.folders import read_folder
 from fitmill.sources.sign_archives import parse_sign_archives
 from fitmill.sources.tables import FLEET_FIELDS, read_table
+from fitmill.sources.xray_metadata import read_xray_entries_csv
 from fitmill.storage import Location
 from tests import made_up
 from tests.helpers import assert_same_rows, by_key, records, stored
@@ -91,14 +94,47 @@ def test_no_damage_to_an_archive_stops_the_load_or_changes_its_lines(spark):
     assert all(outcome in allowed for outcome in outcomes)
 
 
-def test_delivered_pictures_are_numbered_in_delivery_order(spark, tables):
-    files = sorted((row["file_path"], row["file_bytes"]) for row in stored(tables, "delivered_files"))
-    lines = [(path, line) for path, content in files if path.startswith("signs/") for line in sign_lines(content)]
-    pictures = sorted(delivered_pictures(spark, tables).collect())
-    for is_test, source_set in enumerate(("train", "test")):
-        own = [line for path, line in lines if line["pixels"] and ("test" in path) == is_test]
-        expected = [(2 * at + is_test, source_set, line["label"], line["pixels"]) for at, line in enumerate(own)]
-        assert [row for row in pictures if row.source_set == source_set] == expected
+def test_archive_names_decide_the_set_and_a_later_delivery_keeps_all_ids(spark, run):
+    def deliver(*names):
+        content = made_up.zipped({"a.csv": "\n".join([made_up.SIGN_HEADER, made_up.sign_line(), "1,2"])})
+        pictures = deliver_pictures(spark.createDataFrame([(name, content) for name in names], FILE_FIELDS), run)
+        return {row.file_path: (row.source_set, row.image_id) for row in pictures.collect()}
+
+    first = deliver("test/train_latest.zip", "TEST.zip", "contest.zip", "train-test.zip")
+    assert first == {"test/train_latest.zip": ("train", 0), "TEST.zip": ("test", 1)}
+    assert deliver("A train1.zip", "TEST.zip") == first | {"A train1.zip": ("train", 2)}
+    rejected = run.table("quarantine").read()
+    assert by_key(rejected.where("line_no = 2"), "file_path").keys() == {"contest.zip", "train-test.zip"}
+    assert rejected.where("line_no = 3").count() == 5
+
+
+def test_every_good_line_of_the_deliveries_becomes_a_picture(spark, small_tables):
+    archives = [row for row in stored(small_tables, "delivered_files") if row["file_path"].startswith("signs/")]
+    lines = {(row["file_path"], line["line_no"]): line for row in archives for line in sign_lines(row["file_bytes"])}
+    pictures = by_key(delivered_pictures(spark, small_tables), "image_id").values()
+    found = {(row["file_path"], row["line_no"]): (row["label"], row["pixels"]) for row in pictures}
+    assert found == {key: (line["label"], line["pixels"]) for key, line in lines.items() if line["pixels"]}
+
+
+def test_the_records_of_one_dominant_file_are_parsed_in_several_tasks(spark):
+    cars = "\n".join([made_up.FLEET_HEADER, *[made_up.car_line()] * 200]).encode()
+    signs = made_up.zipped({"a.csv": "\n".join([made_up.SIGN_HEADER, *[made_up.sign_line()] * 200])})
+    for parse, content in ((parse_csv_deliveries, cars), (parse_sign_archives, signs)):
+        parsed = parse(spark.createDataFrame([("large", content)], FILE_FIELDS))
+        rows = parsed.select("status", F.spark_partition_id()).collect()
+        assert [status for status, _ in rows] == ["ok"] * 200
+        assert len({task for _, task in rows}) == spark.sparkContext.defaultParallelism
+
+
+def test_metadata_columns_are_found_by_each_files_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfImage Index,Patient ID,Finding Labels\r\na.png,7,No Finding\r\n")
+    (tmp_path / "b.csv").write_text('Note,"Finding Labels",Image Index\nx," Mass,""a""\nb ",b.png\nx,,\n')
+    entries = read_xray_entries_csv(spark, str(tmp_path)).collect()
+    expected = [(1, "a.png", "No Finding", 7), (2, "b.png", ' Mass,"a"\nb ', None), (3, None, None, None)]
+    assert sorted(entry[:4] for entry in entries) == expected
+    (tmp_path / "c.csv").write_text("Image Index,Findings\n")
+    with pytest.raises(ValueError, match="c.csv: no column 'Finding Labels'"):
+        read_xray_entries_csv(spark, str(tmp_path))
 
 
 def test_loading_a_fleet_file_again_replaces_its_rows(spark, tmp_path):
@@ -143,6 +179,7 @@ def test_archives_load_once_across_stops_and_reruns(spark, odd_tables, tmp_path,
 
 def test_a_folder_is_listed_with_its_empty_and_oddly_named_files(spark, tmp_path):
     contents = {"a b+c%20.png": b"12", "empty é#?.png": b"", "sub/x=1/c.txt": b"3", "sub/none": b""}
+    contents |= {"_a.png": b"4", ".b.png": b"5", "_sub/.deeper/a:b*[1].png": b"6"}
     root = tmp_path / "the store"
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
@@ -151,7 +188,9 @@ def test_a_folder_is_listed_with_its_empty_and_oddly_named_files(spark, tmp_path
     assert {name: (row["file_bytes"], row["size_bytes"]) for name, row in files.items()} == {
         name: (content, len(content)) for name, content in contents.items()
     }
-    assert read_folder(spark, str(root), recursive=False).count() == 2
+    assert read_folder(spark, str(root), recursive=False).count() == 4
+    with pytest.raises(FileNotFoundError):
+        read_folder(spark, f"{root}/absent")
 
 
 def test_a_missing_key_list_fails_at_once(spark, tmp_path):

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -143,14 +144,32 @@ def test_dense_classifier_on_held_out_pictures(spark, request, scale, floor):
 
 
 def test_test_pictures_never_influence_the_dense_classifier(spark, odd_tables, run):
-    pictures, settings = read_table(spark, odd_tables, "sign_images"), replace(classifier.DENSE, max_epochs=2)
+    pictures = read_table(spark, odd_tables, "sign_images")
     relabelled_twins = pictures.where("source_set = 'test'").withColumns(
         {"image_id": F.col("image_id") + 1, "label": 24 - F.col("label")}
     )
-    plain = by_key(classifier.train_dense_network(pictures, run / "plain", settings), "image_id")
+    plain = by_key(classifier.train_dense_network(pictures, run / "plain", epochs=2), "image_id")
     doubled = by_key(
-        classifier.train_dense_network(pictures.union(relabelled_twins), run / "doubled", settings), "image_id"
+        classifier.train_dense_network(pictures.union(relabelled_twins), run / "doubled", epochs=2), "image_id"
     )
     for key, row in plain.items():
         assert row["probabilities"] == doubled[key]["probabilities"] == doubled[key + 1]["probabilities"]
-    assert load_model(spark, f"{run.path}/plain/best").description["input_std"] > 0
+    scaler, network = PipelineModel.load(f"{run.path}/plain/version_0/model").stages
+    assert (len(scaler.std), network.getLayers()) == (784, [784, 100, 25])
+
+
+def test_archives_are_loaded_learnt_from_and_classified(spark, small_tables, run):
+    archives = dataset.read_sign_deliveries(spark, small_tables)
+    settings = replace(classifier.ON_ACCURACY, max_epochs=2)
+    scored = by_key(classifier.run_all_stages(archives, run, settings), "file_path", "line_no")
+    pictures = by_key(run.table("pictures").read(), "file_path", "line_no")
+    assert scored.keys() == {key for key, picture in pictures.items() if picture["source_set"] == "test"}
+    net, learnt = load_model(spark, f"{run.path}/training/best").tensors, len(pictures) - len(scored)
+    accuracy = np.mean([row["label"] == row["predicted"] for row in scored.values()])
+    for key, row in scored.items():
+        powers = np.exp(by_hand.sign_logits(pictures[key]["pixels"], net))
+        assert row["probabilities"] == approx(powers / powers.sum(), abs=1e-6)
+        assert (row["train_rows"], row["valid_rows"]) == (learnt * 3 // 4, math.ceil(learnt / 4))
+        assert row["accuracy"] == approx(accuracy)
+    with pytest.raises(ValueError, match="no valid test pictures"):
+        classifier.run_all_stages(archives.where(~F.col("file_path").contains("test")), run / "untested")

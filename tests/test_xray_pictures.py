@@ -1,6 +1,7 @@
 """Decoding, preparing and scoring the X-ray store, against versions worked by hand."""
 
 from collections import defaultdict
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from fitmill.learning.xray_models import XrayModel
 from fitmill.operators import pictures
 from fitmill.plans.xray import scoring, store
 from fitmill.plans.xray.inputs import XrayInputs, read_training_images
-from fitmill.sources.files import read_folder
+from fitmill.sources.folders import read_folder
 from fitmill.sources.tables import read_table
 from fitmill.storage import Location
 from fitmill.streaming.xray import folder_scoring
@@ -106,6 +107,15 @@ def test_model_input_digests(spark, tables):
     assert_same_rows(records(store.model_inputs(spark, tables)), expected)
 
 
+def test_model_inputs_are_delivered_whole(spark, odd_tables, query_run):
+    listed = by_key(store.model_inputs(spark, odd_tables), "image_index")
+    written = by_key(query_run.table("inputs").read().where(pictures.is_readable()), "image_index")
+    assert written.keys() == listed.keys()
+    for name, row in written.items():
+        expected = by_hand.model_input(readable_pictures(odd_tables)[name])
+        assert np.allclose(pictures.unpack_tensor(row["tensor"], (3, 224, 224)), expected, atol=1e-5)
+
+
 def test_whole_model_inputs_take_a_callers_transforms(spark, odd_tables, run):
     inputs = XrayInputs.from_tables(spark, odd_tables)
     prepared = store.write_model_inputs(inputs.train_val(), inputs.images(), run, per_picture=lambda planes: -planes)
@@ -121,8 +131,9 @@ def test_whole_model_inputs_take_a_callers_transforms(spark, odd_tables, run):
         assert np.allclose(tensor[:, 0], -2 * by_hand.model_input(readable_pictures(odd_tables)[name]), atol=1e-5)
 
 
-def test_augmented_pictures_follow_from_their_draws(spark, tables):
+def test_augmented_pictures_follow_from_their_draws(spark, tables, query_run):
     augmented = by_key(store.augment(spark, tables), "file_path")
+    written = by_key(query_run.table("augmented").read(), "file_path")
     assert augmented.keys() == {f"images/{name}" for name in readable_pictures(tables)}
     for path, row in augmented.items():
         plane = by_hand.resized(by_hand.grey(by_hand.decoded_store(tables)[path]) / 255)
@@ -131,6 +142,7 @@ def test_augmented_pictures_follow_from_their_draws(spark, tables):
         )
         assert row["mean_value"] == approx(plane.mean())
         assert np.allclose(row["middle_row"], plane[112], atol=1e-12)
+        assert np.allclose(pictures.unpack_tensor(written[path]["tensor"], (224, 224)), plane, atol=1e-6)
 
 
 def test_augmentation_draws_are_uniform_independent_and_new_each_epoch(spark):
@@ -166,6 +178,16 @@ def test_batch_profile_covers_each_list(spark, tables):
         assert (row["min_value"], row["max_value"]) == approx((np.min(ranges), np.max(ranges)))
 
 
+def test_batch_profile_over_several_batches(spark, odd_tables):
+    profile = records(store.batch_profile(spark, odd_tables, batch_size=4).orderBy("batch_idx"))
+    for list_name in ("train_val", "test"):
+        listed = sorted(targets(odd_tables, list_name).items())
+        labels = [target for name, target in listed if name in readable_pictures(odd_tables)]
+        own, expected = [row for row in profile if row["list_name"] == list_name], list(batched(labels, 4))
+        assert len(own) > 1 and [row["pictures"] for row in own] == list(map(len, expected))
+        assert ([row["positives"] for row in own] == list(map(sum, expected))) == (list_name == "test")
+
+
 def test_a_callers_scoring_function_may_fail_on_single_files(spark):
     files = spark.createDataFrame(
         [(side, made_up.png(made_up.picture(0, side, 1))) for side in (1, 2)], "side int, file_bytes binary"
