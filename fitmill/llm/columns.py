@@ -51,17 +51,22 @@ def constant_array(values: Iterable[float], element_type: str = "long") -> Colum
     return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast(f"array<{element_type}>")
 
 
-def count_up_to(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search; 0 for a null array."""
+def count_leading(length: Column, holds: Callable[[Column], Column]) -> Column:
+    """For how many indices from 0 a condition holds, by binary search. Beyond them it must be false or null."""
 
     def advance(passed: Column, bit: Column) -> Column:
         further = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(passed)
+        return F.when(holds(further - 1), further).otherwise(passed)
 
-    top_bit = F.ceil(F.log2(F.greatest(F.size(ascending), F.lit(1)))).cast("int")
+    top_bit = F.ceil(F.log2(F.greatest(length, F.lit(1)))).cast("int")
     return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
 
 
+def count_up_to(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``; 0 for a null array."""
+    return count_leading(F.size(ascending), lambda index: F.get(ascending, index) <= value)
+
+
 def small_slices(batch: pa.Array | pa.RecordBatch) -> Iterable[pa.Array | pa.RecordBatch]:
     """A batch in pieces of about ``SLICE_BYTES``."""
     step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fitmill.defaults import SEED
-from fitmill.llm.columns import constant_array, count_up_to, spare_name, with_computed
+from fitmill.llm.columns import constant_array, count_leading, spare_name, with_computed
 from fitmill.storage import materialise, passing_folder
 
 # A place in the order of records: the key, and a hash of the record's id for records that share a key.
@@ -96,7 +96,13 @@ def _find_splitters(records: DataFrame, settings: ShardSettings) -> tuple[list[P
 
 def _range_of(position: Column, splitters: list[Position]) -> Column:
     keys, ties = (constant_array(splitter[field] for splitter in splitters) for field in (0, 1))
-    return count_up_to(F.arrays_zip(keys.alias("key"), ties.alias("tie")), position)
+
+    # Catalyst would zip the two arrays anew at every step of the search, so they are compared apart.
+    def is_passed(index: Column) -> Column:
+        key = F.get(keys, index)
+        return (key < position["key"]) | ((key == position["key"]) & (F.get(ties, index) <= position["tie"]))
+
+    return count_leading(F.lit(len(splitters)), is_passed)
 
 
 def _measure(records: DataFrame, splitters: list[Position]) -> list[Row]:
