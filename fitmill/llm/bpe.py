@@ -21,7 +21,7 @@ from fitmill.llm.transducers import BytesToTokens, TokensToText
 # The customary pieces of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker remembers the tokens of this many pieces of up to this length; others pass the transducer again.
-REMEMBERED_PIECES = 2**17
+REMEMBERED_PIECES = 2**19
 REMEMBERED_LENGTH = 32
 
 
@@ -35,6 +35,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if regex.compile(self.pattern).groups:
+            raise ValueError("the split pattern must not capture; write its groups as (?:...)")
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -69,13 +71,11 @@ class Tokenizer(dict):
         return packed
 
     def encode(self, text: str) -> np.ndarray:
-        packed = bytearray()
-        for match in self.pieces.finditer(text):
-            packed += self[match[0]]
-        return np.frombuffer(packed, "<i4")
+        pieces = self.pieces.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<i4")
 
     def decode(self, tokens: list[int | None] | None) -> str:
-        return "".join(self.decoder.stream(tokens or ()))
+        return self.decoder.text_of(tokens or ())
 
     def round_trip(self, text: str) -> tuple[bytes, str]:
         tokens = self.encode(text)

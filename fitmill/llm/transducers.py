@@ -10,7 +10,7 @@ far too large to build ahead; its arcs are made as the input asks for them.
 
 import marshal
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 # A guess: the tokens that it has closed but that are not emitted yet, and the bytes of its open token.
@@ -67,12 +67,13 @@ class BytesToTokens:
     leaves its output as it is.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], most_arcs: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], most_arcs: int = 750_000):
         self.ranks = ranks
         self.most_arcs = most_arcs
         self.extendable = {token[:length] for token in ranks for length in range(1, len(token))}
         self.merges: dict[int, list[Merge]] = {}
         self.states = [START]
+        self.held_back: list[tuple[int, ...]] = [()]
         self.numbers = {START: 0}
         self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
 
@@ -86,7 +87,7 @@ class BytesToTokens:
 
     def finish(self, state: int) -> tuple[int, ...]:
         """The tokens still held back when the input ends: those of the guess without an open token."""
-        return marshal.loads(self.states[state])[-1][0]
+        return self.held_back[state]
 
     def _determinise(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         read = bytes([byte])
@@ -100,7 +101,7 @@ class BytesToTokens:
         reached = (*((closed[agreed:], opened) for closed, opened in guesses), (ended[agreed:], b""))
         if len(self.arcs) >= self.most_arcs:
             self.arcs.clear()
-            self.states, self.numbers = [START], {START: 0}
+            self.states, self.held_back, self.numbers = [START], [()], {START: 0}
             return self._number(reached), ended[:agreed]
         arc = self.arcs[state << 8 | byte] = self._number(reached), ended[:agreed]
         return arc
@@ -119,6 +120,7 @@ class BytesToTokens:
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
             self.states.append(state)
+            self.held_back.append(guesses[-1][0])
         return number
 
 
@@ -150,6 +152,14 @@ class TokensToText:
     def __init__(self, ranks: Mapping[bytes, int]):
         self.spellings = {token: spelling for spelling, token in ranks.items()}
         self.from_start = {token: utf8_step(b"", spelling) for spelling, token in ranks.items()}
+        self.loops = {token: text for token, (text, held) in self.from_start.items() if not held}
+
+    def text_of(self, tokens: Sequence[int | None]) -> str:
+        """All that ``stream`` yields. Most texts never leave the start state and need only its loops."""
+        try:
+            return "".join(map(self.loops.__getitem__, tokens))
+        except KeyError:
+            return "".join(self.stream(tokens))
 
     def stream(self, tokens: Iterable[int | None]) -> Iterator[str]:
         """Yield the characters that each token finishes. An unknown token reads as an ill-formed byte."""
