@@ -6,17 +6,23 @@ A table has one writer at a time.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitmill.execution import task_slots
+from fitmill.operators.ranks import BLOCK, join_per_block
 from fitmill.storage import Location
 
 VERSION = "version"
 COMMIT_FILE = "_commit.json"
+KEY_BUCKET = "_key_bucket"
+KEY_BUCKETS = 4096
 # Standard CSV that keeps text exactly as it is, padding and line breaks included.
 CSV_OPTIONS = {
     "header": True,
@@ -32,9 +38,13 @@ LARGE_ROW_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.ch
 
 
 class _Commit(NamedTuple):
+    """A finished write. It stands for all versions from ``since`` on, and its rows were folded ``tier`` times."""
+
     path: str
     entry: str | None
     schema: dict
+    since: int
+    tier: int = 0
 
 
 class VersionedTable:
@@ -58,6 +68,19 @@ class VersionedTable:
         """
         return self._write(rows, entry or self._next_version(), partition_by)
 
+    def compact(self, combine: Callable[[DataFrame], DataFrame], most_per_tier: int) -> None:
+        """Fold the newest unnamed appends into one of the next tier, whenever a tier has more than ``most_per_tier``.
+
+        ``combine`` gets their rows as ``read_versions`` gives them. Higher tiers are left alone, so the
+        number of times that a row is rewritten grows with the logarithm of the number of appends.
+        """
+        while live := self._live():
+            newest = list(takewhile(lambda commit: commit.entry and commit.tier == live[0].tier, live))
+            if len(newest) <= max(1, most_per_tier):
+                return
+            folded = combine(self._load(newest))
+            self._write(folded, self._next_version(), (), since=newest[-1].since, tier=newest[0].tier + 1)
+
     def exists(self) -> bool:
         return bool(self._live())
 
@@ -76,14 +99,13 @@ class VersionedTable:
             raise FileNotFoundError(f"no finished table at {self.location.path}")
         return self._load(live)
 
-    def _write(self, rows: DataFrame, entry: str | None, partition_by: Sequence[str]) -> DataFrame:
+    def _write(self, rows: DataFrame, entry: str | None, partition_by: Sequence[str], **folding: int) -> DataFrame:
         name = self._next_version()
         target = self.location / name
         rows.write.format(self.file_format).options(**self._options).partitionBy(*partition_by).save(target.path)
-        record = {"entry": entry, "schema": rows.schema.jsonValue()}
+        record = {"entry": entry, "schema": rows.schema.jsonValue(), **folding}
         (target / COMMIT_FILE).write_bytes(json.dumps(record).encode())
-        self._commits[name] = _Commit(target.path, **record)
-        return self._load([self._commits[name]]).drop(VERSION)
+        return self._load([self._commit(name)]).drop(VERSION)
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromJson(commits[0].schema).add(VERSION, "long")
@@ -91,8 +113,7 @@ class VersionedTable:
         return reader.schema(schema).load([commit.path for commit in commits]).select(schema.names)
 
     def _versions(self) -> list[int]:
-        prefix = f"{VERSION}="
-        return sorted(int(name.removeprefix(prefix)) for name in self.location.children() if name.startswith(prefix))
+        return sorted(_number(name) for name in self.location.children() if name.startswith(f"{VERSION}="))
 
     def _next_version(self) -> str:
         return _folder_name(max(self._versions(), default=0) + 1)
@@ -101,16 +122,18 @@ class VersionedTable:
         if name not in self._commits:
             record = self.location / f"{name}/{COMMIT_FILE}"
             if record.exists():
-                self._commits[name] = _Commit(f"{self.location.path}/{name}", **json.loads(record.read_bytes()))
+                fields = {"since": _number(name)} | json.loads(record.read_bytes())
+                self._commits[name] = _Commit(f"{self.location.path}/{name}", **fields)
         return self._commits.get(name)
 
     def _live(self) -> list[_Commit]:
-        """The newest write of each entry, back to the last replacement of the whole table."""
+        """The newest write of each entry that is not folded into another, back to the last replacement."""
         newest: dict[str | None, _Commit] = {}
+        covered_since = math.inf
         for version in reversed(self._versions()):
-            commit = self._commit(_folder_name(version))
-            if commit:
+            if version < covered_since and (commit := self._commit(_folder_name(version))):
                 newest.setdefault(commit.entry, commit)
+                covered_since = commit.since
                 if commit.entry is None:
                     break
         return list(newest.values())
@@ -121,7 +144,10 @@ class KeyedTable:
 
     A merge writes only the delivery, so its cost does not grow with the table. Readers keep the
     row of highest ``precedence`` for each key. Without a precedence the row merged last wins, and a
-    delivery must not repeat a key. Once ``compact_after`` deliveries have piled up they are folded into one.
+    delivery must not repeat a key.
+
+    Once more than ``compact_after`` deliveries have piled up they are folded into one, and so are the folds
+    in turn. A fold is sorted by a hash bucket of the first key, so that ``read_for`` skips most of it.
     """
 
     def __init__(
@@ -139,24 +165,42 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge a delivery and return it as stored. Merging the same one again changes nothing."""
-        stored = self._table.append(rows if self.precedence is None else self._winners(rows))
-        if len(self._table.paths()) > self.compact_after:
-            self._table.replace(self.read())
-        return stored
+        rows = rows if self.precedence is None else self._winners(rows)
+        stored = self._table.append(rows.withColumn(KEY_BUCKET, self._bucket()))
+        self._table.compact(self._folded, self.compact_after)
+        return stored.drop(KEY_BUCKET)
 
     def exists(self) -> bool:
         return self._table.exists()
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows; ``narrow`` may drop whole keys before their rows are compared."""
-        rows = self._table.read_versions()
-        return self._winners(narrow(rows) if narrow else rows)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._winners(self._table.read_versions())
+
+    def read_for(self, delivery: DataFrame) -> DataFrame:
+        """The current rows whose first key is not null and occurs in a merged delivery. Only their buckets are read."""
+        touched = delivery.select(self.keys[0]).distinct()
+        buckets = [bucket for (bucket,) in delivery.select(self._bucket()).distinct().collect()]
+        near = self._table.read_versions().where(F.col(KEY_BUCKET).isin(buckets))
+        salted = near.withColumn(BLOCK, F.pmod(F.xxhash64(*self.keys), F.lit(task_slots(delivery.sparkSession))))
+        return self._winners(join_per_block(salted, touched, self.keys[0]).drop(BLOCK))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(KEY_BUCKETS))
+
+    def _folded(self, deliveries: DataFrame) -> DataFrame:
+        rows = self._winners(deliveries).withColumn(KEY_BUCKET, self._bucket())
+        return rows.orderBy(KEY_BUCKET, *self.keys)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        values = F.struct([name for name in rows.columns if name not in (*self.keys, VERSION)])
+        values = F.struct([name for name in rows.columns if name not in (*self.keys, VERSION, KEY_BUCKET)])
         winner = F.max_by(values, VERSION if self.precedence is None else self.precedence)
         return rows.groupBy(self.keys).agg(winner.alias("winner")).select(*self.keys, "winner.*")
 
 
 def _folder_name(version: int) -> str:
     return f"{VERSION}={version:06d}"
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.removeprefix(f"{VERSION}="))

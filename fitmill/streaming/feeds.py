@@ -10,7 +10,7 @@ from fitmill.sinks.tables import VersionedTable
 from fitmill.sources.tables import SCHEMAS, read_table
 from fitmill.storage import Location, scratch_folder
 
-DELIVERIES = 3
+FEWEST_DELIVERIES = 3
 # The order in which the rows of each table arrive.
 ARRIVAL_ORDER = {
     "step_outputs": ("logged_at", "output_id"),
@@ -36,19 +36,21 @@ def replay_table(
     without: Sequence[str] = (),
     staging: str | None = None,
     bytes_per_file: int = 4 * 2**20,
+    bytes_per_delivery: int = 128 * 2**30,
 ) -> DataFrame:
     """A stored table as a stream of several deliveries in order of arrival, for backfilling a job.
 
     The rows are copied once to ``staging``, ``without`` the columns that the job does not need. Name a
     lasting folder if a later application may have to continue the job; the default is scratch space.
-    A delivery has one file per task: one for each ``bytes_per_file`` up to the number of cores, and
-    more once those would outgrow a split.
+    A larger table makes more deliveries, which hold at most ``bytes_per_delivery`` on average. Each has one file
+    per task: one for each ``bytes_per_file`` up to the number of cores, and more once those would outgrow a split.
     """
     rows = read_table(spark, folder, table).drop(*without)
-    size = input_bytes(rows) / DELIVERIES
+    deliveries = max(FEWEST_DELIVERIES, math.ceil(input_bytes(rows) / bytes_per_delivery))
+    size = input_bytes(rows) / deliveries
     files = max(1, min(task_slots(spark), math.ceil(size / bytes_per_file)), math.ceil(size / SPLIT_BYTES))
     staged = VersionedTable(spark, staging or scratch_folder(spark, "replay"))
     if not staged.exists():
-        staged.replace(rows.repartitionByRange(DELIVERIES * files, *ARRIVAL_ORDER[table]))
+        staged.replace(rows.repartitionByRange(deliveries * files, *ARRIVAL_ORDER[table]))
         Location(spark, *staged.paths()).stamp_in_name_order()
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files).parquet(*staged.paths())

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
-from fitmill.operators.ranks import BLOCK, epoch_block, join_per_block
 from fitmill.operators.stopping import DEFAULT_PATIENCE, stops_on_highest
 from fitmill.operators.tracking import SERIES_KEYS
 from fitmill.sinks.tables import KeyedTable, VersionedTable
@@ -54,9 +53,7 @@ def track_early_stops(log: DataFrame, folder: str, patience: int = DEFAULT_PATIE
     verdicts = KeyedTable(log.sparkSession, f"{folder}/verdicts", ["run_id"])
 
     def judge(lines: DataFrame, _: int) -> None:
-        touched = seen.merge(lines).select("run_id").distinct()
-        epochs = seen.read(lambda rows: join_per_block(rows.withColumn(BLOCK, epoch_block()), touched, "run_id"))
-        stops = stops_on_highest(epochs, patience)
+        stops = stops_on_highest(seen.read_for(seen.merge(lines)), patience)
         verdicts.merge(stops.select("run_id", "stop_epoch", "best_epoch", F.col("best_value").alias("best_f1")))
 
     values = log.where(F.col("epoch").isNotNull() & F.col("valid_f1").isNotNull())

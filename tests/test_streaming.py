@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fitmill.execution import input_bytes
 from fitmill.plans.xray.inputs import read_training_images
 from fitmill.plans.xray.scoring import read_stored_model
 from fitmill.sinks.tables import KeyedTable, VersionedTable
@@ -76,12 +77,14 @@ def test_a_restart_scores_each_file_once(spark, odd_tables, inbox, run):
     assert all(bool(row["error"]) != row["scored"] for row in results.values())
 
 
-def test_a_replay_delivers_all_rows_in_order_of_arrival(spark, odd_tables, run):
+@pytest.mark.parametrize(("allowed_share", "expected"), [(1, 3), (0.21, 5)])
+def test_a_replay_delivers_all_rows_in_order_of_arrival(spark, odd_tables, run, allowed_share, expected):
     reports, deliveries = read_table(spark, odd_tables, "scalar_reports"), []
-    stream = replay_table(spark, odd_tables, "scalar_reports", bytes_per_file=1000)
+    allowed = int(allowed_share * input_bytes(reports))
+    stream = replay_table(spark, odd_tables, "scalar_reports", bytes_per_file=1000, bytes_per_delivery=allowed)
     writer = each_delivery(
         stream, run.path, lambda rows, _: deliveries.append(sorted(row.received_at for row in rows.collect()))
     )
     LiveTable(writer, lambda: reports).catch_up()
-    assert len(deliveries) == 3
+    assert len(deliveries) == expected
     assert sum(deliveries, []) == sorted(row.received_at for row in reports.collect())
