@@ -5,6 +5,7 @@ one. A null or empty text has no tokens; a text of any length is encoded whole.
 """
 
 import base64
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,6 +21,19 @@ from fitmill.llm.transducers import BytesToTokens, TokensToText
 
 # The customary pieces of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that Unicode assigned after version 16. tiktoken takes them for other signs, and so
+# must this encoder, although newer releases of ``regex`` know them.
+LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_CLASS = re.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), LATER_CODE_POINTS)
+# A single range comes first, so that Latin, Greek and Cyrillic text is passed over quickly.
+_LATER_CHARACTER = re.compile(f"[{_LATER_CLASS[0]}-{_LATER_CLASS[-1]}](?<=[{_LATER_CLASS}])")
+NEVER_ASSIGNED = "\uffff"
 # A worker remembers the tokens of this many pieces of up to this length; others pass the transducer again.
 REMEMBERED_PIECES = 2**19
 REMEMBERED_LENGTH = 32
@@ -70,9 +84,15 @@ class Tokenizer(dict):
             self[piece] = packed
         return packed
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern, by the character classes of Unicode 16."""
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return self.pieces.findall(text, concurrent=False)
+        masked = _LATER_CHARACTER.sub(NEVER_ASSIGNED, text)
+        return [text[piece.start() : piece.end()] for piece in self.pieces.finditer(masked)]
+
     def encode(self, text: str) -> np.ndarray:
-        pieces = self.pieces.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<i4")
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), "<i4")
 
     def decode(self, tokens: list[int | None] | None) -> str:
         return self.decoder.text_of(tokens or ())

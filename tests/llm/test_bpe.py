@@ -68,13 +68,21 @@ def test_a_vocabulary_must_spell_every_byte():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cn", "Cs"]) | st.sampled_from("aeinrst' \n=-0")))
+@given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from("aeinrst' \n=-0")))
 def test_any_text_is_encoded_like_the_library_does(tokenizer, library_encoding, text):
     ids = tokenizer.encode(text).tolist()
     assert ids == library_encoding.encode_ordinary(text)
     assert tokenizer.decode(ids) == text
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_like_the_library_does(character_class):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    library = tiktoken.Encoding("bytes", pat_str=character_class, mergeable_ranks=BYTES, special_tokens={})
+    expected = set(library.decode(library.encode_ordinary(everything)))
+    assert not expected ^ set(bpe.Tokenizer(BYTES, character_class).split(everything))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     rng = random.Random(seed)
