@@ -68,7 +68,7 @@ class Archive:
         """
         digest, stored = F.col("digest"), F.col("stored.payload")
         payloads = self.payloads().withColumnRenamed("digest", "key")
-        joined = attach(self.headers(), digest, payloads, "stored", salt=F.struct("warc_file", "record_no"))
+        joined = attach(self.headers(), digest, payloads, "stored", F.struct("warc_file", "record_no"), bulky=True)
         sound = F.coalesce(F.sha2(stored, 256) == digest, F.col("is_revisit"))
         verified = joined.withColumn("full_payload", _checked(stored, sound, "lost or damaged payload", digest))
         payload = F.when(F.col("is_revisit"), F.lit(b"")).otherwise(F.col("full_payload"))

@@ -13,7 +13,13 @@ LEAST_LANE_ROWS = 64
 
 
 def attach(
-    rows: DataFrame, key: Column, lookup: DataFrame, output: str, salt: Column, counts: DataFrame | None = None
+    rows: DataFrame,
+    key: Column,
+    lookup: DataFrame,
+    output: str,
+    salt: Column,
+    counts: DataFrame | None = None,
+    bulky: bool = False,
 ) -> DataFrame:
     """Add the row of ``lookup`` that has each row's key, as a struct; null if there is none.
 
@@ -21,12 +27,15 @@ def attach(
     within the session's limit. Otherwise each side is shuffled once: the rows of a hot key are dealt into
     lanes by ``salt``, and its lookup row is copied to each lane. ``counts`` (key, count) saves counting
     the keys again.
+
+    A ``bulky`` lookup holds texts or payloads. Their stored size does not bound their size in memory, so it is
+    never broadcast.
     """
     their_key, their_lane, lanes = (spare_name(rows, name) for name in ("their_key", "their_lane", "lanes"))
     fields = [name for name in lookup.columns if name != "key"]
     packed = lookup.select(F.col("key").alias(their_key), F.struct(*fields).alias(output))
     same_key = key.eqNullSafe(F.col(their_key))
-    if fits_broadcast(lookup):
+    if not bulky and fits_broadcast(lookup):
         return rows.join(F.broadcast(packed), same_key, "left").drop(their_key)
 
     hot_key, own_lane = spare_name(rows, "hot_key"), spare_name(rows, "own_lane")
@@ -46,5 +55,7 @@ def attach(
     lane_count = F.coalesce(F.col(lanes), F.lit(1))
     dealt = with_lane(rows, key, own_lane, F.pmod(F.xxhash64(salt), lane_count))
     copied = with_lane(packed, F.col(their_key), their_lane, F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    if bulky:
+        copied = copied.hint("merge")
     joined = dealt.join(copied, same_key & (F.col(own_lane) == F.col(their_lane)), "left")
     return joined.drop(their_key, their_lane, own_lane)
