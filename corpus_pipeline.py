@@ -4,13 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return the columns that they were given, extra ones included, and an empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.llm import boilerplate, bpe, mixing, quality, simhash
 from fitmill.llm.columns import WORD
 from fitmill.llm.queries import corpus_vocabulary, read_table
-from fitmill.storage import materialise
+from fitmill.storage import materialise, passing_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +66,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared scratch space as Parquet and read again."""
+    """Apply all stages to ``documents``. Each result is written to shared scratch space as Parquet and read again.
+
+    A stage's result is removed once the next one is written; the last stays until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in earlier:
+            with held.pop_all():
+                folder = held.enter_context(passing_folder(spark, "stage"))
+                docs = materialise(stage(spark, docs, sf_dir), folder)
+        return materialise(last(spark, docs, sf_dir))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
