@@ -5,39 +5,20 @@ one. A null or empty text has no tokens; a text of any length is encoded whole.
 """
 
 import base64
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
-from struct import pack
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.llm.columns import map_values, spare_name, whole_text
+from fitmill.llm.columns import binary_array, map_slices, spare_name, whole_text
+from fitmill.llm.pieces import SPLIT_PATTERN, split_texts
 from fitmill.llm.transducers import BytesToTokens, TokensToText
 
-# The customary pieces of byte-level vocabularies: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The letters and digits that Unicode assigned after version 16. tiktoken takes them for other signs, and so
-# must this encoder, although newer releases of ``regex`` know them.
-LATER_CODE_POINTS = """
-    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
-    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
-    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
-    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
-    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
-_LATER_CLASS = re.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), LATER_CODE_POINTS)
-# A single range comes first, so that Latin, Greek and Cyrillic text is passed over quickly.
-_LATER_CHARACTER = re.compile(f"[{_LATER_CLASS[0]}-{_LATER_CLASS[-1]}](?<=[{_LATER_CLASS}])")
-NEVER_ASSIGNED = "\uffff"
-# A worker remembers the tokens of this many pieces of up to this length; others pass the transducer again.
-REMEMBERED_PIECES = 2**19
-REMEMBERED_LENGTH = 32
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -59,59 +40,44 @@ class Vocabulary:
         return cls({base64.b64decode(spelling): int(rank) for spelling, rank in lines}, pattern)
 
 
-class Tokenizer(dict):
-    """Encodes and decodes single texts. As a dictionary it maps pieces to their packed tokens."""
+class Tokenizer:
+    """Encodes and decodes the Arrow arrays that a task is handed."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        super().__init__()
-        self.ranks = ranks
-        self.pieces = regex.compile(pattern)
+        self.pattern = pattern
+        self.spellings = pa.array(ranks.keys(), pa.large_binary())
+        self.single_tokens = pa.array(([token] for token in ranks.values()), pa.large_list(pa.int32()))
         self.encoder = BytesToTokens(ranks)
         self.decoder = TokensToText(ranks)
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """The tokens of each text. A piece that the texts repeat passes the transducer once."""
+        pieces = split_texts(texts, self.pattern)
+        distinct = pieces.values.dictionary_encode()
         # A piece that spells a token is that token, even if no merge leads to it.
-        if data in self.ranks:
-            tokens = [self.ranks[data]]
-        else:
-            state, tokens = self.encoder.feed(0, data)
-            tokens += self.encoder.finish(state)
-        packed = pack(f"<{len(tokens)}I", *tokens)
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
-
-    def split(self, text: str) -> list[str]:
-        """The matches of the pattern, by the character classes of Unicode 16."""
-        if text.isascii() or not _LATER_CHARACTER.search(text):
-            return self.pieces.findall(text, concurrent=False)
-        masked = _LATER_CHARACTER.sub(NEVER_ASSIGNED, text)
-        return [text[piece.start() : piece.end()] for piece in self.pieces.finditer(masked)]
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), "<i4")
-
-    def decode(self, tokens: list[int | None] | None) -> str:
-        return self.decoder.text_of(tokens or ())
-
-    def round_trip(self, text: str) -> tuple[bytes, str]:
-        tokens = self.encode(text)
-        return tokens.tobytes(), self.decode(tokens.tolist())
+        spelled = self.single_tokens.take(pc.index_in(distinct.dictionary, self.spellings))
+        tokens = pc.coalesce(spelled, self.encoder.run(distinct.dictionary)).take(distinct.indices)
+        return pa.LargeListArray.from_arrays(tokens.offsets.take(pieces.offsets), tokens.values)
+
+    def decode(self, token_lists: pa.Array) -> pa.Array:
+        return self.decoder.run(token_lists)
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        tokens = self.encode(texts)
+        packed = binary_array(tokens.values.to_numpy().astype("<u4"), 4 * tokens.offsets.to_numpy())
+        return pa.StructArray.from_arrays([packed, self.decode(tokens)], ["token_bytes", "decoded"])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``. Each piece of a text is encoded on its own, and no token is special."""
     tokenizer = _worker_tokenizer(docs.sparkSession, vocabulary)
-    return docs.withColumn("token_ids", map_values(whole_text(text), lambda: tokenizer().encode, "array<int>"))
+    return docs.withColumn("token_ids", map_slices(whole_text(text), lambda: tokenizer().encode, "array<int>"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``. A null list is empty; null or unknown ids and ill-formed bytes give U+FFFD."""
     tokenizer = _worker_tokenizer(rows.sparkSession, vocabulary)
-    return rows.withColumn("decoded", map_values(F.col(token_ids), lambda: tokenizer().decode, "string"))
+    return rows.withColumn("decoded", map_slices(F.col(token_ids), lambda: tokenizer().decode, "string"))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -120,7 +86,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     Adds ``token_bytes``, the ids as little-endian 32-bit integers as training loaders map them, and ``decoded``.
     """
     tokenizer, both = _worker_tokenizer(docs.sparkSession, vocabulary), spare_name(docs, "both")
-    result = map_values(whole_text(text), lambda: tokenizer().round_trip, "token_bytes binary, decoded string")
+    result = map_slices(whole_text(text), lambda: tokenizer().round_trip, "token_bytes binary, decoded string")
     added = {name: F.col(both)[name] for name in ("token_bytes", "decoded")}
     return docs.withColumn(both, result).withColumns(added).drop(both)
 

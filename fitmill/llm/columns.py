@@ -3,6 +3,7 @@
 import typing
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,8 +74,22 @@ def small_slices(batch: pa.Array | pa.RecordBatch) -> Iterable[pa.Array | pa.Rec
     return (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
-def map_values(values: Column, prepare: Callable[[], Callable], result_type: str) -> Column:
-    """Apply a Python function, which ``prepare`` makes once per task, to each value of Arrow batches."""
+def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Strings or binary values as their bytes end to end, and the offsets from 0 at which they begin and end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of ``data`` between each offset and the next, without a copy."""
+    buffers = [None, pa.py_buffer(np.asarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
+    """Apply a function of Arrow arrays, which ``prepare`` makes once per task, to small slices of a column."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -83,6 +98,17 @@ def map_values(values: Column, prepare: Callable[[], Callable], result_type: str
         function = prepare()
         for batch in batches:
             for some in small_slices(batch):
-                yield pa.array(list(map(function, some.to_pylist())), arrow_type)
+                yield function(some).cast(arrow_type)
 
     return mapped(values)
+
+
+def map_values(values: Column, prepare: Callable[[], Callable], result_type: str) -> Column:
+    """Apply a Python function, which ``prepare`` makes once per task, to each value of Arrow batches."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def prepare_for_slices() -> Callable[[pa.Array], pa.Array]:
+        function = prepare()
+        return lambda some: pa.array(list(map(function, some.to_pylist())), arrow_type)
+
+    return map_slices(values, prepare_for_slices, result_type)

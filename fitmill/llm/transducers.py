@@ -10,9 +10,17 @@ far too large to build ahead; its arcs are made as the input asks for them.
 
 import marshal
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fitmill.llm.columns import binary_array, bytes_and_offsets
+
 # A guess: the tokens that it has closed but that are not emitted yet, and the bytes of its open token.
 Guess = tuple[tuple[int, ...], bytes]
 # One merge in the making of a token: its rank, and the token's first and last part just before it.
@@ -22,6 +30,11 @@ NEVER = math.inf
 # States are kept serialised, at a third of the memory. This version of the format has one spelling per value.
 STATE_FORMAT = 2
 START = marshal.dumps((((), b""),), STATE_FORMAT)
+# The transducer reads the 256 bytes and one more symbol, which ends a piece.
+END, SYMBOLS = 256, 257
+RECENT_ARC_SLOTS = 2**22
+# So many of the longest pieces are read one by one, which bounds the steps that the others take together.
+READ_SINGLY = 32
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 # The lead bytes of UTF-8 whose second byte has a narrower range than other continuation bytes.
 SECOND_BYTES = {0xE0: range(0xA0, 0xC0), 0xED: range(0x80, 0xA0), 0xF0: range(0x90, 0xC0), 0xF4: range(0x80, 0x90)}
@@ -62,7 +75,7 @@ def stay_apart(left: list[Merge], right: list[Merge], ranks: Mapping[bytes, int]
 class BytesToTokens:
     """A deterministic transducer whose state is the set of live guesses.
 
-    An arc reads one byte and emits the tokens that all guesses have come to agree on. Beyond
+    An arc reads one byte and emits the tokens that all guesses have come to agree on. Once it has
     ``most_arcs`` the machine forgets what it has built and goes on, which bounds its memory and
     leaves its output as it is.
     """
@@ -72,39 +85,108 @@ class BytesToTokens:
         self.most_arcs = most_arcs
         self.extendable = {token[:length] for token in ranks for length in range(1, len(token))}
         self.merges: dict[int, list[Merge]] = {}
-        self.states = [START]
-        self.held_back: list[tuple[int, ...]] = [()]
-        self.numbers = {START: 0}
-        self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-
-    def feed(self, state: int, data: bytes) -> tuple[int, list[int]]:
-        """Read bytes from a state, 0 at the start; return the state reached and the tokens emitted."""
-        arcs, tokens = self.arcs, []
-        for byte in data:
-            state, emitted = arcs.get(state << 8 | byte) or self._determinise(state, byte)
-            tokens += emitted
+        self._start_afresh()
+
+    def feed(self, state: int, symbols: Iterable[int]) -> tuple[int, list[int]]:
+        """Read from a state, 0 at the start; return the state reached and the tokens emitted."""
+        tokens = []
+        for symbol in symbols:
+            if len(self.arcs) >= self.most_arcs:
+                (state,) = self._forget_all_but([state])
+            arc = self._arc(state * SYMBOLS + symbol)
+            tokens += self.outputs[self.output_offsets[arc] : self.output_offsets[arc + 1]]
+            state = self.targets[arc]
         return state, tokens
 
-    def finish(self, state: int) -> tuple[int, ...]:
-        """The tokens still held back when the input ends: those of the guess without an open token."""
-        return self.held_back[state]
+    def finish(self, state: int) -> list[int]:
+        """The tokens still held back when the input ends."""
+        return self.feed(state, [END])[1]
+
+    def run(self, pieces: pa.Array) -> pa.LargeListArray:
+        """The tokens of many pieces, which pass through the machine side by side, one byte per step."""
+        data, offsets = bytes_and_offsets(pieces)
+        symbols = np.insert(data.astype(np.int16), offsets[1:], END)
+        offsets = offsets + np.arange(len(offsets))
+        by_length = np.argsort(np.diff(offsets))
+        # A piece has no more tokens than bytes, so they are written where its symbols stand.
+        tokens = np.full(len(symbols), -1, np.int32)
+        for piece in by_length[-READ_SINGLY:]:
+            _, emitted = self.feed(0, symbols[offsets[piece] : offsets[piece + 1]].tolist())
+            tokens[offsets[piece] : offsets[piece] + len(emitted)] = emitted
+
+        read_at = offsets[by_length[:-READ_SINGLY]]
+        write_at, states = read_at.copy(), np.zeros(len(read_at), np.int64)
+        while len(states):
+            if len(self.arcs) >= self.most_arcs:
+                states = np.array(self._forget_all_but(states.tolist()))
+            read = symbols.take(read_at)
+            arcs = self._arcs(states * SYMBOLS + read)
+            self._emit(arcs, tokens, write_at)
+            ended = np.count_nonzero(read == END)
+            states = np.asarray(self.targets).take(arcs[ended:])
+            read_at, write_at = read_at[ended:] + 1, write_at[ended:]
+        written = np.flatnonzero(tokens >= 0)
+        return pa.LargeListArray.from_arrays(np.searchsorted(written, offsets), tokens[written])
+
+    def _start_afresh(self) -> None:
+        """Keep only state 0 and arc 0, which ends an empty piece. An arc's label is its state and symbol in one."""
+        self.states, self.numbers = [START], {START: 0}
+        self.labels, self.arcs = array("q", [END]), {END: 0}
+        self.targets, self.outputs, self.output_offsets = array("q", [0]), array("i"), array("i", [0, 0])
+        self.recent_arcs = np.zeros(RECENT_ARC_SLOTS, np.int32)
+
+    def _forget_all_but(self, states: list[int]) -> list[int]:
+        """Start afresh, and return the new numbers of the states that are in use."""
+        kept = [self.states[state] for state in states]
+        self._start_afresh()
+        return list(map(self._number, kept))
+
+    def _arcs(self, labels: np.ndarray) -> np.ndarray:
+        """The arcs with these labels. Most are found in the table of recent arcs, without a Python call."""
+        slots = labels & (RECENT_ARC_SLOTS - 1)
+        arcs = self.recent_arcs.take(slots)
+        missed = np.flatnonzero(np.asarray(self.labels).take(arcs) != labels)
+        arcs[missed] = list(map(self._arc, labels[missed].tolist()))
+        self.recent_arcs[slots[missed]] = arcs[missed]
+        return arcs
+
+    def _emit(self, arcs: np.ndarray, tokens: np.ndarray, write_at: np.ndarray) -> None:
+        """Write each arc's output into ``tokens`` and move ``write_at`` past it."""
+        outputs, offsets = np.asarray(self.outputs), np.asarray(self.output_offsets)
+        starts, ends = offsets.take(arcs), offsets.take(arcs + 1)
+        emitting = np.flatnonzero(starts < ends)
+        while len(emitting):
+            tokens[write_at[emitting]] = outputs.take(starts[emitting])
+            write_at[emitting] += 1
+            starts[emitting] += 1
+            emitting = emitting[starts[emitting] < ends[emitting]]
 
-    def _determinise(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        read = bytes([byte])
-        extended = [(closed, opened + read) for closed, opened in marshal.loads(self.states[state])]
+    def _arc(self, label: int) -> int:
+        arc = self.arcs.get(label)
+        if arc is None:
+            target, emitted = self._determinise(*divmod(label, SYMBOLS))
+            arc = self.arcs[label] = len(self.labels)
+            self.labels.append(label)
+            self.targets.append(target)
+            self.outputs.extend(emitted)
+            self.output_offsets.append(len(self.outputs))
+        return arc
+
+    def _determinise(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
+        """The state that a symbol leads to, and the tokens emitted. A state's last guess has no open token."""
+        alive = marshal.loads(self.states[state])
+        if symbol == END:
+            return 0, alive[-1][0]
+        read = bytes([symbol])
+        extended = [(closed, opened + read) for closed, opened in alive]
         ended = next((*closed, self.ranks[opened]) for closed, opened in extended if self._may_close(closed, opened))
-        guesses = [guess for guess in extended if guess[1] in self.extendable]
+        guesses: list[Guess] = [guess for guess in extended if guess[1] in self.extendable]
         agreed = len(ended)
         for closed, _ in guesses:
             while closed[:agreed] != ended[:agreed]:
                 agreed -= 1
         reached = (*((closed[agreed:], opened) for closed, opened in guesses), (ended[agreed:], b""))
-        if len(self.arcs) >= self.most_arcs:
-            self.arcs.clear()
-            self.states, self.held_back, self.numbers = [START], [()], {START: 0}
-            return self._number(reached), ended[:agreed]
-        arc = self.arcs[state << 8 | byte] = self._number(reached), ended[:agreed]
-        return arc
+        return self._number(marshal.dumps(reached, STATE_FORMAT)), ended[:agreed]
 
     def _may_close(self, closed: tuple[int, ...], opened: bytes) -> bool:
         token = self.ranks.get(opened)
@@ -115,15 +197,14 @@ class BytesToTokens:
         merges = self.merges[token]
         return bool(merges) and (not closed or stay_apart(self.merges[closed[-1]], merges, self.ranks))
 
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
-        state = marshal.dumps(guesses, STATE_FORMAT)
+    def _number(self, state: bytes) -> int:
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
             self.states.append(state)
-            self.held_back.append(guesses[-1][0])
         return number
 
 
+@lru_cache(2**16)
 def utf8_step(held: bytes, data: bytes) -> tuple[str, bytes]:
     """Advance a UTF-8 decoder whose state is the unfinished character that it holds.
 
@@ -151,22 +232,49 @@ class TokensToText:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.spellings = {token: spelling for spelling, token in ranks.items()}
-        self.from_start = {token: utf8_step(b"", spelling) for spelling, token in ranks.items()}
-        self.loops = {token: text for token, (text, held) in self.from_start.items() if not held}
-
-    def text_of(self, tokens: Sequence[int | None]) -> str:
-        """All that ``stream`` yields. Most texts never leave the start state and need only its loops."""
-        try:
-            return "".join(map(self.loops.__getitem__, tokens))
-        except KeyError:
-            return "".join(self.stream(tokens))
+        steps = {token: utf8_step(b"", spelling) for token, spelling in self.spellings.items()}
+        loops = {token: text for token, (text, held) in steps.items() if not held}
+        self.loop_tokens, self.loop_texts = pa.array(loops.keys()), pa.array(loops.values(), pa.large_string())
 
     def stream(self, tokens: Iterable[int | None]) -> Iterator[str]:
         """Yield the characters that each token finishes. An unknown token reads as an ill-formed byte."""
-        from_start, held = self.from_start, b""
+        held = b""
         for token in tokens:
-            step = None if held else from_start.get(token)
-            text, held = step or utf8_step(held, self.spellings.get(token, b"\xff"))
+            text, held = self._step(held, token)
             yield text
         if held:
             yield REPLACEMENT
+
+    def run(self, token_lists: pa.Array) -> pa.LargeStringArray:
+        """All that ``stream`` yields, for many lists of tokens; a null list is empty.
+
+        Most tokens lead from the start state back to it and are looked up together. From each of the others the
+        machine is stepped until it is back.
+        """
+        offsets = np.append(0, np.cumsum(token_lists.value_lengths().fill_null(0).to_numpy()))
+        tokens = token_lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
+        places = np.array(pc.index_in(tokens, self.loop_tokens).fill_null(-1))
+        departures = np.flatnonzero(places < 0)
+        list_ends = offsets[np.searchsorted(offsets, departures, "right")]
+        stepped: dict[int, str] = {}
+        for departure, end in zip(departures.tolist(), list_ends.tolist()):
+            if departure not in stepped:
+                stepped.update(enumerate(self._detour(tokens[departure:end]), departure))
+        places[list(stepped)] = len(self.loop_texts) + np.arange(len(stepped))
+        texts = pa.concat_arrays([self.loop_texts, pa.array(stepped.values(), pa.large_string())])
+        data, token_offsets = bytes_and_offsets(texts.take(places))
+        return binary_array(data, token_offsets[offsets]).view(pa.large_string())
+
+    def _detour(self, tokens: np.ndarray) -> list[str]:
+        """What each token finishes, until the machine is in its start state again or the tokens end."""
+        texts, held = [], b""
+        for token in map(int, tokens):
+            text, held = self._step(held, token)
+            texts.append(text)
+            if not held:
+                return texts
+        texts[-1] += REPLACEMENT
+        return texts
+
+    def _step(self, held: bytes, token: int | None) -> tuple[str, bytes]:
+        return utf8_step(held, self.spellings.get(token, b"\xff"))

@@ -2,13 +2,14 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fitmill.execution import small_frame
-from fitmill.llm import bpe, queries
+from fitmill.llm import bpe, pieces, queries
 from fitmill.llm.transducers import BytesToTokens, TokensToText, utf8_step
 from tests.helpers import by_key, records, stored
 from tests.llm.corpus import (
@@ -23,6 +24,8 @@ from tests.llm.corpus import (
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 CHARACTER_PARTS = [b"\xe0", b"\xed", b"\xf0\x9f", b"\xf4", b"\x90", b"\xa0\x80"]
+EVERY_CHARACTER = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+PIECE_PARTS = [*pieces.CONTRACTIONS, *"'' \n\t\xa0\x1c\x85srelS1²!é語🙂\u088f", "  "]
 
 
 @pytest.fixture(scope="module")
@@ -70,17 +73,28 @@ def test_a_vocabulary_must_spell_every_byte():
 @settings(deadline=None, max_examples=300)
 @given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from("aeinrst' \n=-0")))
 def test_any_text_is_encoded_like_the_library_does(tokenizer, library_encoding, text):
-    ids = tokenizer.encode(text).tolist()
-    assert ids == library_encoding.encode_ordinary(text)
-    assert tokenizer.decode(ids) == text
+    ids = tokenizer.encode(pa.array([text]))
+    assert ids.to_pylist() == [library_encoding.encode_ordinary(text)]
+    assert tokenizer.decode(ids).to_pylist() == [text]
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.lists(st.sampled_from(PIECE_PARTS)).map("".join)))
+def test_texts_cut_together_give_the_matches_in_each(texts):
+    found = pieces.split_texts(pa.array(["sliced off'", *texts, "s"]).slice(1, len(texts))).to_pylist()
+    assert found == [[piece.encode() for piece in pieces.matches(text, pieces.SPLIT_PATTERN)] for text in texts]
+
+
+def test_every_code_point_is_cut_like_the_pattern_does():
+    (found,) = pieces.split_texts(pa.array([EVERY_CHARACTER])).to_pylist()
+    assert [piece.decode() for piece in found] == pieces.matches(EVERY_CHARACTER, pieces.SPLIT_PATTERN)
 
 
 @pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
 def test_every_code_point_is_classed_like_the_library_does(character_class):
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     library = tiktoken.Encoding("bytes", pat_str=character_class, mergeable_ranks=BYTES, special_tokens={})
-    expected = set(library.decode(library.encode_ordinary(everything)))
-    assert not expected ^ set(bpe.Tokenizer(BYTES, character_class).split(everything))
+    expected = set(library.decode(library.encode_ordinary(EVERY_CHARACTER)))
+    assert not expected ^ set(pieces.matches(EVERY_CHARACTER, character_class))
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -90,8 +104,16 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     ranks = BYTES | {spelling: 256 + place for place, spelling in enumerate(spellings)}
     expected = tiktoken.Encoding("toy", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
     own = bpe.Tokenizer(ranks, r"\w+")
-    for text in ("".join(rng.choices("abc", k=rng.randint(1, 40))) for _ in range(200)):
-        assert own.encode(text).tolist() == expected.encode_ordinary(text)
+    texts = ["".join(rng.choices("abc", k=rng.randint(1, 40))) for _ in range(200)]
+    assert own.encode(pa.array(texts)).to_pylist() == list(map(expected.encode_ordinary, texts))
+
+
+def test_forgetting_arcs_amid_many_pieces_leaves_their_tokens(vocabulary, library_encoding):
+    own = bpe.Tokenizer(vocabulary.ranks, vocabulary.pattern)
+    own.encoder.most_arcs = 100
+    texts = [prose(seed, 80) + " 語り🙂 Привет" for seed in range(5)]
+    assert own.encode(pa.array(texts)).to_pylist() == list(map(library_encoding.encode_ordinary, texts))
+    assert len(own.encoder.arcs) <= 100 + 5 * 80
 
 
 @pytest.mark.parametrize("piece", ["a" * 3000, "=" * 3001, "".join(prose(2, 600).split())], ids=["a", "=", "letters"])
@@ -115,5 +137,11 @@ def test_the_utf8_machine_agrees_with_python_however_bytes_are_cut(chunks):
     assert text + "�" * bool(held) == b"".join(chunks).decode(errors="replace")
 
 
+@given(st.lists(st.lists(st.binary(max_size=3) | st.sampled_from(CHARACTER_PARTS)).map(b"".join)))
+def test_an_unfinished_character_never_reaches_into_the_next_list(values):
+    decoded = TokensToText(BYTES).run(pa.array(map(list, values), pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [value.decode(errors="replace") for value in values]
+
+
 def test_a_character_is_streamed_with_the_token_that_finishes_it():
     assert list(TokensToText(BYTES).stream("a€".encode())) == ["a", "", "", "€"]
