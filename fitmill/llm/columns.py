@@ -69,9 +69,14 @@ def count_up_to(ascending: Column, value: Column) -> Column:
 
 
 def small_slices(batch: pa.Array | pa.RecordBatch) -> Iterable[pa.Array | pa.RecordBatch]:
-    """A batch in pieces of about ``SLICE_BYTES``."""
+    """A batch in pieces of about ``SLICE_BYTES``. Only a single row makes a piece of more than twice that."""
     step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
-    return (batch.slice(start, step) for start in range(0, len(batch), step))
+    for start in range(0, len(batch), step):
+        some = batch.slice(start, step)
+        if len(some) > 1 and some.nbytes > 2 * SLICE_BYTES:
+            yield from small_slices(some)
+        else:
+            yield some
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
