@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitmill.arrays import Tensors
@@ -39,6 +39,8 @@ RUN = re.compile(r"[A-Za-z0-9+/_.~!@#$%^&*-]{8,}+=*")
 UNUSUAL = re.compile(r"[0-9]|[a-z][A-Z]|\A.{32}")
 # Passwords and machine-made keys are told apart by length, and each gets a threshold of its own.
 KEY_LENGTH = 20
+# So many more rows are offered for a sample, lest a small one fall short by chance.
+SAMPLE_MARGIN = 100
 SIGHTINGS = "array<struct<before: string, candidate: string, after: string>>"
 SPANS = "array<struct<kind: string, start: int, end: int, probability: double>>"
 
@@ -91,10 +93,8 @@ def fit_scanner(findings: DataFrame, settings: ScannerSettings = ScannerSettings
     """
     parts = [whole_text(name).alias(name) for name in ("before", "candidate", "after")]
     usable = findings.dropna(subset=["candidate", "is_secret"]).select(*parts, F.col("is_secret").cast("boolean"))
-    drawn = usable.distinct().orderBy(F.xxhash64(F.lit(settings.seed), *usable.columns))
-    sample = drawn.limit(settings.fit_findings).collect()
     folds: dict[bool, list] = {False: [], True: []}
-    for finding in sample:
+    for finding in sample_distinct(usable, settings.fit_findings, settings.seed):
         folds[zlib.crc32(finding.candidate.encode()) < settings.held_out * 2**32].append(finding)
     if any(len({finding.is_secret for finding in fold}) < 2 for fold in folds.values()):
         raise ValueError("too few labelled findings: training and calibration each need secrets and harmless ones")
@@ -147,6 +147,17 @@ def span_list(spans: Column) -> Column:
     return F.array_join(written, ",")
 
 
+def sample_distinct(rows: DataFrame, count: int, seed: int) -> list[Row]:
+    """The ``count`` distinct rows with the smallest seeded hashes.
+
+    A plain top-k would collect ``count`` rows from every task. Hashes too large to make the sample are filtered out
+    first, so that all tasks together offer only about twice that many.
+    """
+    distinct, drawn = rows.distinct(), F.xxhash64(F.lit(seed), *rows.columns)
+    expected_place = (drawn / 2.0**64 + 0.5) * distinct.count()
+    return distinct.where(expected_place < 2 * count + SAMPLE_MARGIN).orderBy(drawn).limit(count).collect()
+
+
 def platt_scaling(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and intercept that turn logits into calibrated ones (Platt, 1999), by Newton's method.
 

@@ -7,6 +7,7 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitmill.execution import small_frame
 from fitmill.llm import queries, secret_network, secrets
@@ -94,6 +95,14 @@ def test_training_needs_both_labels(findings):
         secrets.fit_scanner(findings.where("is_secret"))
 
 
+def test_the_training_sample_is_that_of_a_full_sort(spark):
+    rows = spark.range(6000).selectExpr("id % 3000 AS value")
+    ordered = rows.distinct().orderBy(F.xxhash64(F.lit(7), "value")).collect()
+    for count in (1, 200, 5000):
+        assert secrets.sample_distinct(rows, count, seed=7) == ordered[:count]
+    assert secrets.sample_distinct(rows.limit(0), 10, seed=7) == []
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     tensors = {name: tensor.astype(float) for name, tensor in secret_network.fresh_network(rng).items()}
