@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from fitmill.llm import boilerplate, bpe, language, mixing, neighbours, quality, secrets, sharding, simhash, warc
 from fitmill.llm.archive import Archive
+from fitmill.llm.digests import with_running_sha256
+from fitmill.llm.prefix_trie import FIGURES, build_trie
+from fitmill.llm.repair import COUNTS, conversation_totals, repair_conversations
 from fitmill.storage import materialise, passing_folder, scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -19,6 +22,8 @@ QUERY_EVERY = 50
 SHARDS = 24
 # What a record takes in a shard beside its text: its length, as a 64-bit number.
 RECORD_OVERHEAD = 8
+# Ids are listed for a digest in runs that differ only in so many low bits.
+ID_RUN_BITS = 12
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -142,3 +147,29 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
         warc.warc_field("WARC-Type").alias("record_type"),
         warc.warc_field("WARC-Refers-To-Page-ID").cast("long").alias("refers_to"),
     )
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per conversation: its faults, the cost and audit of its repair, and a digest of the repaired ``role:text`` lines."""
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    text, is_whole = F.array_join(lines, "\n"), F.col("last") & (F.col("piece") == 0)
+    # A conversation of one piece is hashed where it was repaired; only the texts of longer ones move again.
+    pieces = repair_conversations(turns, conversations).select(
+        *("conv_id", "piece", *COUNTS, "audit"),
+        F.when(is_whole, F.sha2(text, 256)).alias("whole_sha256"),
+        F.when(~is_whole & (F.size("turns") > 0), text).alias("text"),
+    )
+    digest = F.max_by(F.coalesce("whole_sha256", "sha256"), "piece").alias("repaired_sha256")
+    hashed = with_running_sha256(pieces, "conv_id", "piece", "text", "\n")
+    return hashed.groupBy("conv_id").agg(*conversation_totals(), digest)
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per distinct prefix: its figures, and a digest of the ascending ids of the conversations that end with it."""
+    nodes, ends = build_trie(turns, conversations)
+    listed = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")
+    runs = ends.groupBy("node_id", F.shiftright("conv_id", ID_RUN_BITS).alias("run")).agg(listed)
+    hashed = with_running_sha256(runs, "node_id", "run", "ids", ",")
+    digests = hashed.groupBy("node_id").agg(F.max_by("sha256", "run").alias("sha256"))
+    ends_sha256 = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.join(digests, "node_id", "left").select("conv_id", "depth", "parent_conv_id", *FIGURES, ends_sha256)
