@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 # Spark's default split size: an input with this much per core keeps all cores busy by itself.
 SPLIT_BYTES = 128 * 2**20
+# The metadata entry that marks the column by which a stored table is bucketed.
+BUCKETED = "bucketed"
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -33,13 +35,18 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return 0 < input_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_bucketed(rows: DataFrame) -> bool:
+    """Whether the rows still have the column by which their table is bucketed."""
+    return any(field.metadata.get(BUCKETED) for field in rows.schema)
+
+
 def spread(rows: DataFrame, bytes_per_task: int = 32 * 2**10) -> DataFrame:
     """Deal a small input out to the cores ahead of heavy work per row.
 
-    A large input already has enough splits and is returned as it is, so its bytes are never shuffled.
+    An input that is large, bucketed or was dealt out before has enough splits, and its bytes are never shuffled.
     """
     slots, size = task_slots(rows.sparkSession), 0 if rows.isStreaming else input_bytes(rows)
-    if size <= bytes_per_task or size >= slots * SPLIT_BYTES:
+    if size <= bytes_per_task or size >= slots * SPLIT_BYTES or is_bucketed(rows) or _was_dealt(rows):
         return rows
     return rows.repartition(min(slots, math.ceil(size / bytes_per_task)))
 
@@ -79,3 +86,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _was_dealt(rows: DataFrame) -> bool:
+    repartitioning = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.REPARTITION_OPERATION()
+    return rows._jdf.queryExecution().analyzed().containsPattern(repartitioning)

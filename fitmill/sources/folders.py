@@ -1,66 +1,125 @@
 """A folder of files as a table.
 
-Spark's own file source skips empty files and names that start with ``.`` or ``_``, and gathers all paths in one
-process. Here tasks list the folder level by level and read the contents, through Arrow's file systems.
+Spark's own file source skips empty files and names that start with ``.`` or ``_``, and holds all paths in one
+process. Here a folder is listed level by level and page by page into a table, so no process holds even a flat one.
+
+- On a mounted file system, tasks stream the names, which are dealt out before sizes and times are looked up.
+- Other file systems are asked through Hadoop's paged listing, which returns sizes and times with the names.
+
+Tasks read the contents through Arrow. Where Arrow cannot reach the folder, Spark's own binary source is the fallback:
+files then have no handle and at most 2 GiB, and reading one whose name that source hides is an error.
 """
 
 import math
-from typing import Iterator
+import os
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitmill.execution import SPLIT_BYTES, small_frame, task_slots
-from fitmill.storage import Location, scratch_folder
+from fitmill.functions.paths import file_name
+from fitmill.sources.handles import HANDLE, file_contents, handle_to, task_uri
+from fitmill.storage import Entry, Location, scratch_folder
 
-# Contents are handed to Spark whenever they reach this size.
-BYTES_PER_BATCH = 8 * 2**20
-_ENTRY_FIELDS = "file_path string, modified_at timestamp, size_bytes bigint, is_folder boolean"
+NAMES_PER_PAGE = 2**16
+# The markers and checksums that Spark and this library put beside the files that they write.
+BOOKKEEPING_NAMES = r"\A(_SUCCESS|_commit\.json|\..*\.crc)\z"
+_ENTRY_FIELDS = "file_path string, modified_ms bigint, size_bytes bigint, is_folder boolean"
 
 
 def read_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """One row per file, with ``file_path`` relative to ``folder``, ``modified_at``, ``size_bytes`` and ``file_bytes``.
+    """One row per file: ``file_path`` below ``folder``, ``modified_at``, ``size_bytes``, ``handle`` and ``file_bytes``.
 
     Contents are only read if ``file_bytes`` is used. A missing folder fails at once.
     """
-    location, schema = Location(spark, folder), to_arrow_schema(StructType.fromDDL(_ENTRY_FIELDS))
-    if not location.exists():
+    root = Location(spark, folder)
+    if not root.is_folder():
         raise FileNotFoundError(f"there is no folder {folder}")
-    uri, listing = location.uri(), scratch_folder(spark, "listing")
+    listing, reader = scratch_folder(spark, "listing"), spark.read.schema(_ENTRY_FIELDS)
+    waiting, levels = small_frame(spark, [("",)], "prefix string"), []
+    while not levels or (recursive and not waiting.isEmpty()):
+        levels.append(f"{listing}/{len(levels)}")
+        if root.uri().startswith("file:"):
+            _mounted_entries(root.uri(), waiting).write.parquet(levels[-1])
+        else:
+            _write_pages(spark, _remote_entries(root, waiting), levels[-1])
+        waiting = reader.parquet(levels[-1]).where("is_folder").selectExpr("file_path || '/' AS prefix")
+    return _with_contents(reader.parquet(*levels), root, folder)
+
 
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_folder``, for one file, the files that a pattern matches, or a folder without its bookkeeping."""
+    location = Location(spark, path)
+    if location.is_folder():
+        return read_folder(spark, path).where(~file_name("file_path").rlike(BOOKKEEPING_NAMES))
+    root, entries = location.matches()
+    if not entries or any(entry.is_folder for entry in entries):
+        raise FileNotFoundError(f"{path} is neither a file, a folder, nor a pattern that matches only files")
+    return _with_contents(small_frame(spark, entries, _ENTRY_FIELDS), root, path)
+
+
+def name_pages(folder: str) -> Iterator[tuple[str, ...]]:
+    """The names in a mounted folder, a page at a time."""
+    with os.scandir(folder) as entries:
+        yield from batched((entry.name for entry in entries), NAMES_PER_PAGE)
+
+
+def _mounted_entries(uri: str, prefixes: DataFrame) -> DataFrame:
+    slots, schema = task_slots(prefixes.sparkSession), to_arrow_schema(StructType.fromDDL(_ENTRY_FIELDS))
+    files, root = FileSystem.from_uri(uri)
+
+    def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+            for page in name_pages(f"{root}/{prefix}"):
+                yield pa.record_batch({"file_path": [prefix + name for name in page]})
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for paths in (batch["file_path"].to_pylist() for batch in batches):
             entries = [
-                (prefix + entry.base_name, entry.mtime, entry.size, entry.type == FileType.Directory)
-                for entry in files.get_file_info(FileSelector(f"{root}/{prefix}"))
+                (path, info.mtime_ns // 10**6, info.size, info.type == FileType.Directory)
+                for path, info in zip(paths, files.get_file_info([f"{root}/{path}" for path in paths]))
+                if info.type in (FileType.File, FileType.Directory)
             ]
             if entries:
                 yield pa.record_batch(list(zip(*entries)), schema)
 
-    @F.arrow_udf("binary")
-    def read_contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        files, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            contents, size = [], 0
-            for done, path in enumerate(batch.to_pylist(), 1):
-                with files.open_input_file(f"{root}/{path}") as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
-                if size >= BYTES_PER_BATCH or done == len(batch):
-                    yield pa.array(contents, pa.binary())
-                    contents, size = [], 0
-
-    waiting, levels, reader = small_frame(spark, [("",)], "prefix string"), [], spark.read.schema(_ENTRY_FIELDS)
-    while not levels or (recursive and not waiting.isEmpty()):
-        levels.append(f"{listing}/{len(levels)}")
-        waiting.repartition(task_slots(spark)).mapInArrow(list_entries, _ENTRY_FIELDS).write.parquet(levels[-1])
-        waiting = reader.parquet(levels[-1]).where("is_folder").selectExpr("file_path || '/' AS prefix")
-    listed = reader.parquet(*levels).where(~F.col("is_folder")).drop("is_folder")
+    names = prefixes.repartition(slots).mapInArrow(list_names, "file_path string")
+    return names.repartition(slots, "file_path").mapInArrow(look_up, _ENTRY_FIELDS)
+
+
+def _remote_entries(root: Location, prefixes: DataFrame) -> Iterator[Entry]:
+    for (prefix,) in prefixes.toLocalIterator():
+        for entry in (root / prefix).entries():
+            yield entry._replace(name=prefix + entry.name)
+
+
+def _write_pages(spark: SparkSession, entries: Iterable[Entry], path: str) -> None:
+    small_frame(spark, [], _ENTRY_FIELDS).write.parquet(path)
+    for page in batched(entries, NAMES_PER_PAGE):
+        small_frame(spark, page, _ENTRY_FIELDS).write.parquet(path, mode="append")
+
+
+def _with_contents(entries: DataFrame, root: Location, path: str) -> DataFrame:
+    modified_at = F.timestamp_millis("modified_ms").alias("modified_at")
+    listed = entries.where(~F.col("is_folder")).select("file_path", modified_at, "size_bytes")
+    uri = task_uri(root)
+    if uri is None:
+        return _with_contents_from_spark(listed, root, path)
     (total,) = listed.agg(F.zeroifnull(F.sum("size_bytes"))).first()
-    dealt = listed.repartition(max(task_slots(spark), math.ceil(total / SPLIT_BYTES)), "file_path")
-    return dealt.withColumn("file_bytes", read_contents("file_path"))
+    dealt = listed.repartition(max(task_slots(root.spark), math.ceil(total / SPLIT_BYTES)))
+    return dealt.withColumn(HANDLE, handle_to(uri, "file_path")).withColumn("file_bytes", file_contents())
+
+
+def _with_contents_from_spark(listed: DataFrame, root: Location, path: str) -> DataFrame:
+    seen = root.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    below_root = F.substr("path", F.lit(len(root.absolute()) + 2))
+    found = listed.join(seen.select(below_root.alias("file_path"), "content").hint("merge"), "file_path", "left")
+    hidden = F.raise_error(F.concat(F.lit("only Spark can open this folder, and it does not read "), "file_path"))
+    content = F.when(F.col("size_bytes") == 0, F.lit(b"")).otherwise(F.coalesce("content", hidden))
+    return found.select(*listed.columns, content.alias("file_bytes"))

@@ -1,20 +1,32 @@
 """Small-file access and scratch space on whatever file system Spark is configured for."""
 
+import re
 import tempfile
 import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    name: str
+    modified_ms: int
+    size_bytes: int
+    is_folder: bool
+
+
 class Location:
     """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = str(path).rstrip("/") or "/"
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +36,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def absolute(self) -> str:
+        """The path with its scheme, as Spark's file sources give it."""
+        return self._files.makeQualified(self._path).toString().rstrip("/")
+
     def uri(self) -> str:
         """The absolute path as an escaped URI."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -34,17 +53,34 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def entries(self) -> Iterator[Entry]:
+        """What this folder holds, fetched from the file system a page at a time."""
+        statuses = self._files.listStatusIterator(self._path)
+        while statuses.hasNext():
+            status = statuses.next()
+            yield _entry(status.getPath().getName(), status)
+
+    def matches(self) -> tuple["Location", list[Entry]]:
+        """This file, or else what this pattern matches, named from the folder that is returned with them."""
+        if self.exists():
+            root, statuses = self._path.getParent().toString(), [self._files.getFileStatus(self._path)]
+        else:
+            root, statuses = re.split(r"[*?\[{]", self.path)[0].rpartition("/")[0], self._files.globStatus(self._path)
+        folder = Location(self.spark, root or ".")
+        known = len(folder.absolute()) + 1
+        return folder, [_entry(status.getPath().toString()[known:], status) for status in statuses or ()]
+
     def stamp_in_name_order(self) -> None:
         """Give this folder's files rising modification times, the order in which a file stream takes them."""
         names = self.children()
         for moment, name in enumerate(names, int(time.time() * 1000) - len(names)):
             self._files.setTimes((self / name)._path, moment, -1)
 
-    def rename(self, name: str) -> None:
-        """Give this file another name in its folder, which must be free."""
-        target = Location(self.spark, self._path.getParent().toString()) / name
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(target.path)
+    def make_folder(self) -> None:
+        """Create this folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._path)
 
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
@@ -65,10 +101,14 @@ class Location:
             raise FileExistsError(self.path)
 
 
+def _entry(name: str, status: JavaObject) -> Entry:
+    return Entry(name, status.getModificationTime(), status.getLen(), status.isDirectory())
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     made = Location(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    made._files.mkdirs(made._path)
+    made.make_folder()
     made._files.deleteOnExit(made._path)
     return made.path
 
