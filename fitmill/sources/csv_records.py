@@ -1,73 +1,190 @@
-"""Cutting CSV files, held as bytes in a table, into records and cells."""
+"""Cutting CSV files of any size into numbered records and cells, line breaks within quotes included.
+
+Spark reads such a file in one task. Here a file is cut into byte ranges, in two passes that shuffle no record:
+
+1. Every range reports how many records begin in it and whether it ends inside quotes, once for entering outside
+   quotes and once for entering inside (``csv_ranges``).
+2. A window over those reports, one row per range, carries the quote state and the record count through each file.
+3. Every range is read again in its true state, and cuts and numbers its own records.
+
+A file that is held as bytes in a table is already in one task, which walks its ranges in turn.
+"""
 
-import codecs
 import csv
-import re
+import io
+import math
 from collections.abc import Callable, Iterator
-from itertools import batched
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitmill.execution import deal_out
+from fitmill.execution import SPLIT_BYTES, deal_out, task_slots
+from fitmill.operators.ranks import earlier
+from fitmill.sources.csv_ranges import Lines, first_record
+from fitmill.sources.folders import read_files
+from fitmill.sources.handles import HANDLE, opened, to_open, with_handles
+from fitmill.storage import materialise
 
 # From a file's column names to the positions of the wanted ones; raises ValueError if the header will not do.
 Locate = Callable[[list[str]], list[int | None]]
 
-# A record runs to the first line end outside quotes. The quantifiers never backtrack.
-RECORD_PATTERN = re.compile(rb'(?:(?<![^,\n])(?:"[^"]*+")++|[^,\r\n]++|,|\r(?!\n))++')
+RANGE_BYTES = 8 * 2**20
 # A field follows a comma and runs to the next one outside quotes.
 FIELD_PATTERN = r',((?:"[^"]*+")*+[^,]*+)'
-RECORDS_PER_BATCH = 4096
-_PIECE_BYTES = 2**20
-_RECORD_FIELDS = "file_path string, record_no bigint, raw string, positions array<int>, file_fault string"
+QUOTED_PATTERN = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
+UNCLOSED_QUOTE = "a quote is never closed"
+_RECORD_FIELDS = "file_path string, record_no long, row_no long, raw string, positions array<int>, file_fault string"
+_REPORT_FIELDS = (
+    f"file_path string, {HANDLE} struct<folder: string, name: string>, size_bytes bigint, start bigint, "
+    "counts array<bigint>, ends_inside array<int>, header string, positions array<int>, fault string"
+)
 
 
-def split_records(files: DataFrame, locate: Locate) -> DataFrame:
+def split_records(files: DataFrame, locate: Locate, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per record after the header: ``record_no`` from 1, ``raw``, its ``cells`` and the file's ``positions``.
 
-    A file with a ``file_fault`` gives only its header, as record 0. One task finds where the records of a file
-    end and hands them on in bounded pieces; all tasks then share the parsing.
+    A file with a ``file_fault`` gives only its header, as record 0: it is empty, is not UTF-8, leaves a
+    quote open, or has a header that ``locate`` refuses.
+    """
+    if HANDLE in files.columns:
+        records = _cut_ranges(_plan_ranges(with_handles(files), locate, range_bytes), range_bytes)
+    else:
+        records = deal_out(_cut_held_files(files, locate, range_bytes))
+    return records.drop("row_no").withColumn("cells", _cells(F.col("raw")))
+
+
+def read_records(spark: SparkSession, path: str, locate: Locate, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Like ``split_records`` for a file, a folder or a pattern, but a missing or faulty file fails at once.
+
+    ``row_no`` counts the records of all files from 1, in order of file name.
     """
+    plan = _plan_ranges(with_handles(read_files(spark, path)), locate, range_bytes)
+    first = plan.orderBy(F.isnull("file_fault"), "file_path").first()
+    if first is None:
+        raise FileNotFoundError(f"there is no file in {path}")
+    if first.file_fault:
+        raise ValueError(f"{first.file_path}: {first.file_fault}")
+    # One row per file, with the number of records in the files before it.
+    sizes = plan.groupBy("file_path").agg((F.sum("count") - 1).alias("count"))
+    offsets = sizes.select("file_path", F.zeroifnull(F.sum("count").over(earlier([], ["file_path"]))).alias("offset"))
+    records = _cut_ranges(plan.drop("offset").join(offsets, "file_path"), range_bytes)
+    return records.drop("file_fault").withColumn("cells", _cells(F.col("raw")))
+
+
+def exact_header(names: list[str]) -> Locate:
+    """Accepts only these column names, in this order."""
+
+    def locate(found: list[str]) -> list[int | None]:
+        if found != names:
+            raise ValueError("unexpected header")
+        return []
+
+    return locate
+
+
+def _plan_ranges(files: DataFrame, locate: Locate, range_bytes: int) -> DataFrame:
+    """One row per range: whether it begins ``inside`` quotes, and the ``count`` and ``first_no`` of its records."""
+    schema = to_arrow_schema(StructType.fromDDL(_REPORT_FIELDS))
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reports = [row | _report(file, row["start"], range_bytes, locate) for row, file in opened([batch])]
+            yield pa.RecordBatch.from_pylist(reports, schema)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = files.withColumn("start", F.explode(starts))
+    reports = _dealt(ranges, range_bytes).mapInArrow(report, _REPORT_FIELDS)
+
+    # A range keeps the quote state, swaps it, or settles it. So only the swaps since the last settling range count.
+    before, whole_file = earlier(["file_path"], ["start"]), Window.partitionBy("file_path")
+    from_outside, from_inside = F.get("ends_inside", 0), F.get("ends_inside", 1)
+    reports = reports.withColumn("swaps", F.count_if(from_outside > from_inside).over(before))
+    settled = F.last(F.when(from_outside == from_inside, from_outside + F.col("swaps")), ignorenulls=True).over(before)
+    reports = reports.withColumn("inside", ((F.zeroifnull(settled) + F.col("swaps")) % 2).cast("int"))
+    reports = reports.withColumn("count", F.get("counts", F.col("inside")))
+    left_open = F.max_by(F.get("ends_inside", F.col("inside")), "start").over(whole_file) == 1
+    first_fault = F.min_by("fault", F.when(F.isnotnull("fault"), F.col("start"))).over(whole_file)
+    planned = reports.select(
+        *("file_path", HANDLE, "size_bytes", "start", "inside", "count", "header"),
+        F.zeroifnull(F.sum("count").over(before)).alias("first_no"),
+        F.lit(0).alias("offset"),
+        F.max("positions").over(whole_file).alias("positions"),
+        F.coalesce(first_fault, F.when(left_open, UNCLOSED_QUOTE)).alias("file_fault"),
+    )
+    return materialise(planned.where(F.isnull("file_fault") | (F.col("start") == 0)))
+
+
+def _cut_ranges(plan: DataFrame, range_bytes: int) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_RECORD_FIELDS))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            (path, *record)
-            for batch in batches
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"])
-            for record in _file_records(content.as_py(), locate)
-        )
-        for some in batched(records, RECORDS_PER_BATCH):
-            yield pa.record_batch(list(zip(*some)), schema)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_range_records(file, row, range_bytes, schema) for row, file in opened(batches))
 
-    records = files.select("file_path", "file_bytes").mapInArrow(split, _RECORD_FIELDS)
-    return deal_out(records).withColumn("cells", _cells(F.col("raw")))
+    return _dealt(plan, range_bytes).mapInArrow(cut, _RECORD_FIELDS)
+
+
+def _cut_held_files(files: DataFrame, locate: Locate, range_bytes: int) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_RECORD_FIELDS))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, file in opened(batches):
+            plan, inside, first_no = [], 0, 0
+            for start in range(0, max(1, file.seek(0, io.SEEK_END)), range_bytes):
+                report = _report(file, start, range_bytes, locate)
+                plan.append(report | {"start": start, "inside": inside, "first_no": first_no})
+                inside, first_no = report["ends_inside"][inside], first_no + report["counts"][inside]
+            fault = next((own["fault"] for own in plan if own["fault"]), UNCLOSED_QUOTE if inside else None)
+            whole_file = row | {"offset": 0, "positions": plan[0]["positions"], "file_fault": fault}
+            for own in plan[:1] if fault else plan:
+                yield _range_records(file, own | whole_file, range_bytes, schema)
 
-def _file_records(content: bytes, locate: Locate) -> Iterator[tuple]:
-    records = (match[0].decode() for match in RECORD_PATTERN.finditer(content.removeprefix(codecs.BOM_UTF8)))
-    header = None
+    return to_open(files).mapInArrow(cut, _RECORD_FIELDS)
+
+
+def _dealt(ranges: DataFrame, range_bytes: int) -> DataFrame:
+    own_bytes = F.least(F.col("size_bytes") - F.col("start"), F.lit(range_bytes))
+    count, total = ranges.agg(F.count("*"), F.zeroifnull(F.sum(own_bytes))).first()
+    return ranges.repartition(max(1, min(count, task_slots(ranges.sparkSession)), math.ceil(total / SPLIT_BYTES)))
+
+
+def _report(file: BinaryIO, start: int, range_bytes: int, locate: Locate) -> dict:
+    """What a range holds, first if it begins outside quotes and then if inside. The first range reads the header."""
+    report = {"counts": [0, 0], "ends_inside": [0, 0], "header": None, "positions": None, "fault": None}
     try:
-        pieces = (content[start : start + _PIECE_BYTES] for start in range(0, len(content), _PIECE_BYTES))
-        for _ in codecs.iterdecode(pieces, "utf-8"):
-            pass
-        if (header := next(records, None)) is None:
-            raise ValueError("empty file")
-        positions = locate(next(csv.reader([header])))
+        if start == 0:
+            report["header"] = first_record(file)
+            if report["header"] is None:
+                raise ValueError("empty file")
+            report["positions"] = locate(next(csv.reader([report["header"]])))
+        lines = Lines.in_range(file, start, range_bytes)
+        lines.text.decode()
+        report["counts"] = [lines.count(inside) for inside in (False, True)]
+        report["ends_inside"] = [int(lines.ends_inside(inside)) for inside in (False, True)]
     except (ValueError, csv.Error) as error:
-        yield 0, header, None, "not UTF-8" if isinstance(error, UnicodeDecodeError) else str(error)
-        return
-    for number, record in enumerate(records, 1):
-        yield number, record, positions, None
+        report["fault"] = "not UTF-8" if isinstance(error, UnicodeDecodeError) else str(error)
+    return report
+
+
+def _range_records(file: BinaryIO, plan: dict, range_bytes: int, schema: pa.Schema) -> pa.RecordBatch:
+    if plan["file_fault"]:
+        return pa.RecordBatch.from_pylist([plan | {"record_no": 0, "raw": plan["header"], "positions": None}], schema)
+    records = Lines.in_range(file, plan["start"], range_bytes).records(bool(plan["inside"]), file)
+    numbers = plan["first_no"] + np.arange(len(records))
+    columns = {"record_no": numbers, "row_no": plan["offset"] + numbers, "raw": records}
+    for name in ("file_path", "positions", "file_fault"):
+        columns[name] = pa.array([plan[name]], schema.field(name).type).take(np.zeros_like(numbers))
+    return pa.record_batch(columns, schema=schema)[int(plan["first_no"] == 0) :]
 
 
 def _cells(record: Column) -> Column:
     def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+        inner = F.replace(F.regexp_extract(cell, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, QUOTED_PATTERN, 2))).otherwise(cell)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), unquoted)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))

@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from fitmill.operators.pixels import PIXELS
 from fitmill.operators.ranks import earlier
+from fitmill.sources.csv_records import RANGE_BYTES, exact_header, read_records
 from fitmill.sources.tables import FLEET_FIELDS
 from fitmill.storage import materialise
 
@@ -27,7 +30,7 @@ def read_key_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def read_numbered_csv(spark: SparkSession, path: str, fields: str, number: str, **options: object) -> DataFrame:
-    """CSV files with a header, their columns taken by position, and ``number`` counting the records from 1.
+    """CSV files with a header and a record per line, their columns taken by position, and ``number`` counting from 1.
 
     Records are numbered in order of file name and position without being shuffled: each split adds
     the number of records in the splits before it.
@@ -44,9 +47,29 @@ def read_numbered_csv(spark: SparkSession, path: str, fields: str, number: str,
     return shifted.select((F.col("_id") + F.col("_shift")).alias(number), *records.columns)
 
 
+def read_csv(spark: SparkSession, path: str, fields: str, number: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """CSV files with exactly the declared header, and ``number`` counting their records from 1.
+
+    Quoted fields may hold line breaks, and a file is still read by many tasks. An empty field is null. A record
+    with another number of fields, or with one that does not fit its type, fails with its file and number.
+    """
+    schema = StructType.fromDDL(fields)
+
+    def failure(reason: str) -> Column:
+        return F.raise_error(F.format_string("%s, record %d: %s", "file_path", "record_no", F.lit(reason)))
+
+    def value(index: int, field: StructField) -> Column:
+        cell, misfit = F.get("cells", index), failure(f"{field.name} is no {field.dataType.simpleString()}")
+        return F.when(cell != "", F.coalesce(cell.try_cast(field.dataType), misfit)).alias(field.name)
+
+    records = read_records(spark, path, exact_header(schema.names), range_bytes)
+    checked = F.when(F.size("cells") == len(schema), F.col("row_no")).otherwise(failure(f"not {len(schema)} fields"))
+    return materialise(records.select(checked.alias(number), *starmap(value, enumerate(schema))))
+
+
 def read_fleet_csv(spark: SparkSession, path: str, fields: str = FLEET_FIELDS) -> DataFrame:
     """Fleet CSV files as the ``fleet_cars`` table; a header other than the declared one fails."""
-    return read_numbered_csv(spark, path, fields, "row_no", multiLine=True, enforceSchema=False)
+    return read_csv(spark, path, fields, "row_no")
 
 
 def read_sign_csv(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

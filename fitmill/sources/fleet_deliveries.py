@@ -1,10 +1,10 @@
-"""Checking delivered CSV files, held as bytes in a table, against a declared schema."""
+"""Checking delivered CSV files, in a folder or held as bytes in a table, against a declared schema."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.sources.csv_records import split_records
+from fitmill.sources.csv_records import exact_header, split_records
 from fitmill.sources.records import with_typed_cells
 from fitmill.sources.tables import FLEET_FIELDS
 
@@ -16,13 +16,7 @@ def parse_csv_deliveries(files: DataFrame, fields: str = FLEET_FIELDS) -> DataFr
     Rejected rows have null fields and keep their text in ``raw``.
     """
     schema = StructType.fromDDL(fields)
-
-    def in_declared_order(names: list[str]) -> list[int]:
-        if names != schema.names:
-            raise ValueError("unexpected header")
-        return []
-
-    records, file_fault = split_records(files, in_declared_order), F.col("file_fault")
+    records, file_fault = split_records(files, exact_header(schema.names)), F.col("file_fault")
     fault = F.coalesce(file_fault, F.when(F.size("cells") != len(schema), f"not {len(schema)} fields"))
     typed = with_typed_cells(records, schema, [F.get("cells", index) for index in range(len(schema))], fault)
     status = F.when(F.col("reason").isNull(), "ok").when(file_fault.isNull(), "bad_record").otherwise("bad_file")

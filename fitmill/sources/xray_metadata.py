@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.operators.ranks import range_block, with_row_index
-from fitmill.sources.csv_records import split_records
+from fitmill.sources.csv_records import RANGE_BYTES, read_records
 from fitmill.sources.tables import SCHEMAS
 from fitmill.storage import materialise
 
@@ -14,11 +13,12 @@ HEADINGS = {"image_index": "Image Index", "finding_labels": "Finding Labels", "p
 REQUIRED_HEADINGS = ("Image Index", "Finding Labels")
 
 
-def read_xray_entries_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One metadata file, or a folder of them, as the ``xray_entries`` table.
+def read_xray_entries_csv(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """One metadata file of any size, or a folder of them, as the ``xray_entries`` table.
 
-    A file without the image name or the findings fails. Other columns are null where they are missing or do not fit
-    their type, and unknown ones are ignored. Records without a ``line_no`` are numbered in order of file and position.
+    A file fails if it is missing, empty or cut off within quotes, or lacks the image name or the findings. Other
+    columns are null where they are missing or do not fit their type, and unknown ones are ignored. Records
+    without a ``line_no`` are numbered in order of file and position.
     """
     schema = StructType.fromDDL(SCHEMAS["xray_entries"])
     wanted = [HEADINGS.get(name, name) for name in schema.names]
@@ -28,13 +28,7 @@ def read_xray_entries_csv(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError(f"no column {' or '.join(map(repr, missing))}")
         return [names.index(heading) if heading in names else None for heading in wanted]
 
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "content")
     cells = (F.nullif(F.get("cells", F.get("positions", index)), F.lit("")) for index in range(len(schema)))
-    typed = (cell.try_cast(field.dataType).alias(field.name) for cell, field in zip(cells, schema))
-    split = split_records(files.toDF("file_path", "file_bytes"), locate)
-    records = materialise(split.select("file_path", "record_no", "file_fault", *typed))
-    if faulty := records.dropna(subset="file_fault").first():
-        raise ValueError(f"{faulty.file_path}: {faulty.file_fault}")
-    place = F.struct("file_path", "record_no")
-    numbered = with_row_index(records, [], [place], range_block(records, place))
-    return numbered.withColumn("line_no", F.coalesce("line_no", F.col("row_index") + 1)).select(schema.names)
+    typed = {field.name: cell.try_cast(field.dataType) for cell, field in zip(cells, schema)}
+    typed["line_no"] = F.coalesce(typed["line_no"], "row_no")
+    return materialise(read_records(spark, path, locate, range_bytes).withColumns(typed).select(schema.names))
