@@ -96,7 +96,9 @@ def cross_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def one_vs_rest_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact macro ROC AUC of every run, epoch and phase."""
-    outputs = logits_once(read_table(spark, sf_dir, "step_outputs").where(is_usable_multiclass()))
+    usable = read_table(spark, sf_dir, "step_outputs").where(is_usable_multiclass())
+    # Copies are removed batch by batch, which keeps a batch together so that its scores pack well.
+    outputs = logits_once(usable.repartition(*BATCH_KEYS))
     return auc.one_vs_rest_auc(outputs.withColumn("probabilities", scores.softmax("logits")), EPOCH_KEYS)
 
 
