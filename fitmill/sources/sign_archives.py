@@ -1,15 +1,16 @@
 """Reading zipped CSV deliveries of hand-sign pictures.
 
-A zip cannot be split, so one task streams it into lines, in bounded pieces and without ever
-unpacking it whole. The lines are then dealt out, and all tasks check and parse them.
+A compressed member cannot be split, so one task streams it into lines. It seeks to the member by the archive's
+directory and holds neither whole, so an archive in a folder may have any size. The lines are then dealt out,
+and all tasks check and parse them.
 """
 
 import io
-import lzma
 import zipfile
-import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,12 +20,15 @@ from pyspark.sql.types import StructType
 
 from fitmill.execution import deal_out
 from fitmill.operators.pixels import PIXELS, sign_fault
+from fitmill.sources.handles import READ_BUFFER_BYTES, opened, to_open
+from fitmill.sources.zip_members import DAMAGE, damage_text, open_archive
 
 HEADER = ",".join(["label", *(f"pixel{number}" for number in range(1, PIXELS + 1))]).encode()
 DIGIT_FIELDS_PATTERN = r"\A[0-9]++(?:,[0-9]++)*+\z"
-LINES_PER_BATCH = 4096
+LINES_PER_BATCH = 1024
+# A good line has about 3 kB.
+MOST_LINE_BYTES = 2**18
 _LINE_FIELDS = "file_path string, line_no bigint, raw string, archive_fault string"
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
 def parse_sign_archives(archives: DataFrame) -> DataFrame:
@@ -62,29 +66,32 @@ def _unzip_lines(archives: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_LINE_FIELDS))
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (
-            (path, *line)
-            for batch in batches
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"])
-            for line in _archive_lines(content.as_py())
-        )
+        lines = ((row["file_path"], *line) for row, file in opened(batches) for line in archive_lines(file))
         for some in batched(lines, LINES_PER_BATCH):
             yield pa.record_batch(list(zip(*some)), schema)
 
-    return archives.select("file_path", "file_bytes").mapInArrow(unzip, _LINE_FIELDS)
+    return to_open(archives).mapInArrow(unzip, _LINE_FIELDS)
+
 
+def archive_lines(file: BinaryIO) -> Iterator[tuple[int, str | None, str | None]]:
+    """The number and text of each non-empty line after the header, or line 0 with the archive's fault.
 
-def _archive_lines(content: bytes) -> Iterator[tuple[int, str | None, str | None]]:
+    Of a line above ``MOST_LINE_BYTES`` only the start is kept, marked with an ellipsis so that it is rejected.
+    """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = open_archive(file)
         member = _checked_member(archive)
-    except _ZIP_ERRORS as error:
-        yield 0, None, str(error) or type(error).__name__
+    except DAMAGE as error:
+        yield 0, None, damage_text(error)
         return
-    with io.BufferedReader(archive.open(member)) as lines:
+    with io.BufferedReader(archive.open(member), READ_BUFFER_BYTES) as content:
+        lines = iter(partial(content.readline, MOST_LINE_BYTES), b"")
         next(lines)
-        for line_no, line in enumerate(map(_without_line_end, lines), 2):
-            if line:
+        for line_no, line in enumerate(lines, 2):
+            if len(line) == MOST_LINE_BYTES and not line.endswith(b"\n"):
+                next((rest for rest in lines if rest.endswith(b"\n")), None)
+                line += b"..."
+            if line := _without_line_end(line):
                 yield line_no, line.decode(errors="replace"), None
 
 
