@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fitmill.functions import paths
 from fitmill.operators import labels
+from fitmill.sinks.picture_store import PictureStore
+from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources.files import read_key_lists
 from fitmill.sources.folders import read_folder
 from fitmill.sources.tables import read_table
@@ -61,6 +63,12 @@ class XrayInputs:
             read_key_lists(spark, {"train_val": train_val_list, "test": test_list}),
         )
 
+    @classmethod
+    def from_unpacked(cls, run: RunFolder) -> "XrayInputs":
+        """What ``unpack_download`` wrote to a folder."""
+        store = PictureStore(run.spark, f"{run.path}/store").read()
+        return cls(store, run.table("entries").read(), run.table("lists").read())
+
     def images(self) -> DataFrame:
         """``image_index``, ``file_path`` and ``file_bytes`` of the training pictures."""
         return labels.training_images(self.files, TRAINING_FOLDER).select("image_index", "file_path", "file_bytes")

@@ -14,6 +14,7 @@ from fitmill.operators.batches import epoch_batches
 from fitmill.operators.splits import Lottery
 from fitmill.plans.xray.inputs import XrayInputs, read_training_images
 from fitmill.sinks.loads import unknown_to
+from fitmill.sinks.picture_store import attach_labels
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources.tables import read_table
 from fitmill.storage import materialise
@@ -50,8 +51,7 @@ def write_model_inputs(
 
     Returns the readable rows; ``pictures.transform_batches`` applies a further step to whole batches.
     """
-    # The join moves compressed files, which are much smaller than the inputs made from them.
-    attached = images.select("image_index", "file_bytes").join(labelled.select("image_index", "target"), "image_index")
+    attached = attach_labels(images.select("image_index", "file_bytes"), labelled.select("image_index", "target"))
     prepared = pictures.prepared_pictures(attached, preparation, per_picture=per_picture)
     stored = run.tensor_table("inputs").replace(prepared)
     run.write("unreadable", stored.where(~pictures.is_readable()).select("image_index", "error"))
