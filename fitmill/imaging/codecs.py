@@ -1,7 +1,7 @@
 """Decoding 8-bit PNG (grey, RGB, RGBA) and uncompressed 24-bit BMP. The bytes decide, not the name.
 
-Spark's own image source only reads files by path and changes the gamma of grey pictures. Other
-formats, such as JPEG, TIFF and palette PNG, are read if Pillow is installed on the executors.
+For JPEG and TIFF, ``operators.picture_formats`` brings in what the JVM has decoded, as bare rasters. Without it,
+these and other formats, such as palette PNG, are read if Pillow is installed on the executors.
 """
 
 import io
@@ -15,6 +15,8 @@ from typing import NamedTuple
 import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# A bare raster: height, width and channels as big-endian 32-bit numbers, then grey, BGR or BGRA levels.
+RASTER_SIGNATURE = b"\x89RASTER\n"
 # Channels by PNG colour type.
 PNG_CHANNELS = {0: 1, 2: 3, 6: 4}
 # Pictures are unfiltered together until they hold this many values.
@@ -58,6 +60,8 @@ def _unpack(content: bytes, most_bytes: int) -> _Stored:
             return _unpack_png(content, most_bytes)
         if content.startswith(b"BM"):
             return _unpack_bmp(content)
+        if content.startswith(RASTER_SIGNATURE):
+            return _unpack_raster(content[len(RASTER_SIGNATURE) :])
     except struct.error:
         raise PictureError("file is cut off") from None
     except zlib.error:
@@ -115,6 +119,14 @@ def _unpack_bmp(content: bytes) -> _Stored:
     return _Stored(rgb[::-1] if signed_height > 0 else rgb, np.zeros(height, np.uint8))
 
 
+def _unpack_raster(content: bytes) -> _Stored:
+    height, width, channels = struct.unpack_from(">III", content)
+    if channels not in (1, 3, 4) or not 0 < height * width * channels == len(content) - 12:
+        raise PictureError("file is cut off")
+    levels = np.frombuffer(content, np.uint8, offset=12).reshape(height, width, channels)
+    return _Stored(levels if channels == 1 else levels[:, :, [2, 1, 0, 3][:channels]], np.zeros(height, np.uint8))
+
+
 def _restore(items: list[_Stored | PictureError]) -> list[np.ndarray | PictureError]:
     results, filtered = list(items), defaultdict(list)
     for index, item in enumerate(items):
