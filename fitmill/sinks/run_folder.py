@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitmill.execution import small_frame
 from fitmill.operators.tracking import mask_secrets
+from fitmill.sinks.entry_log import EntryLog
 from fitmill.sinks.tables import LARGE_ROW_OPTIONS, VersionedTable
 from fitmill.storage import Location, scratch_folder
 
@@ -21,7 +22,7 @@ class RunFolder:
         self.spark = spark
         self.location = Location(spark, path)
         self.path = self.location.path
-        self.scalars = self.table("run_log")
+        self.scalars = EntryLog(spark, f"{self.path}/run_log")
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "RunFolder":

@@ -1,5 +1,6 @@
 """Output tables, run folders, saved models and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitmill import storage
+from fitmill.sinks.entry_log import EntryLog
 from fitmill.sinks.models import load_model, save_model
 from fitmill.sinks.tables import KEY_BUCKET, KeyedTable, VersionedTable
 from tests.helpers import by_key
@@ -73,6 +75,44 @@ def test_a_delivery_reads_only_the_buckets_of_its_keys(request, session, tmp_pat
     assert table.read_for(table.merge(late.limit(0))).count() == 0
 
 
+def test_a_log_keeps_the_last_finished_attempt_at_each_entry(spark, tmp_path):
+    log = EntryLog(spark, str(tmp_path))
+    assert not log.exists()
+    for start, entry in ((0, "epoch 1"), (10, "../x=1 é"), (20, "epoch 1")):
+        assert ids(log.append(spark.range(start, start + 1), entry)) == [start]
+    with pytest.raises(Exception, match="stop here"):
+        log.append(spark.range(9).where(F.assert_true(F.col("id") < 8, "stop here").isNull()), "epoch 1")
+    assert ids(EntryLog(spark, str(tmp_path)).read()) == [10, 20]
+    log.append(spark.range(30, 31).withColumn("more", F.lit(1)), "epoch 1")
+    assert sorted(log.read().collect()) == [(10, None), (30, 1)]
+
+
+def test_the_thousandth_entry_takes_the_same_file_system_calls_as_the_first(spark, tmp_path, monkeypatch):
+    calls, connect = [], storage.Location.__init__
+
+    class Recorder:
+        def __init__(self, files):
+            self.files = files
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(self.files, name)
+
+    def connect_and_record(location, *given):
+        connect(location, *given)
+        location._files = Recorder(location._files)
+
+    monkeypatch.setattr(storage.Location, "__init__", connect_and_record)
+    EntryLog(spark, str(tmp_path)).append(spark.range(1, numPartitions=1), "first")
+    first, (written,) = list(calls), tmp_path.glob("*-*")
+    for number in range(998):
+        shutil.copytree(written, tmp_path / f"{number}-000000")
+        (tmp_path / f"_finished/{number}-000000").touch()
+    EntryLog(spark, str(tmp_path)).append(spark.range(1, numPartitions=1), "thousandth")
+    assert calls == first * 2 and not any("list" in name or "glob" in name for name in calls)
+    assert len(EntryLog(spark, str(tmp_path)).paths()) == 1000
+
+
 def test_logged_settings_hold_no_secret(run):
     # This credential is made up for the test.
     run.log_settings({"ACCESS_KEY": "made-up-credential", "epochs": 3})
