@@ -7,8 +7,9 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitmill.learning.boosting import BoostingSettings
+from fitmill.learning.boosting import FULL_REGULARISATION, BoostingSettings
 from fitmill.learning.xray_models import XrayModel
+from fitmill.operators.labels import LIST_NAMES
 from fitmill.operators.splits import random_sample
 from fitmill.plans.digits import generator
 from fitmill.plans.fleet import classifier as fleet_classifier
@@ -18,8 +19,10 @@ from fitmill.plans.signs import classifier as sign_classifier
 from fitmill.plans.signs.dataset import SETS, deliver_pictures, read_sign_deliveries
 from fitmill.plans.xray import dataset as xray_dataset
 from fitmill.plans.xray import scoring, training
+from fitmill.plans.xray.download import unpack_download
 from fitmill.plans.xray.inputs import SCORING_FOLDER, XrayInputs, read_stored_images, read_training_images
 from fitmill.session import build_session
+from fitmill.sinks.picture_store import attach_labels
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources import files
 from fitmill.sources.folders import read_folder
@@ -48,7 +51,8 @@ def fleet_load(spark: SparkSession, options: Options, run: RunFolder) -> DataFra
 
 def fleet_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Profile the fleet, then train, judge and save the breakdown classifier."""
-    fleet_classifier.run_breakdown_job(_cars(spark, options), run, _adjusted(BoostingSettings(), options))
+    settings = FULL_REGULARISATION if options.regularised else BoostingSettings()
+    fleet_classifier.run_breakdown_job(_cars(spark, options), run, _adjusted(settings, options))
     return run.table("classification_report").read()
 
 
@@ -76,9 +80,18 @@ def signs_all(spark: SparkSession, options: Options, run: RunFolder) -> DataFram
     return sign_classifier.run_all_stages(archives, run, _adjusted(sign_classifier.ON_ACCURACY, options))
 
 
+def digits_load(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
+    """Load a folder of IDX picture and label files into a table of digits."""
+    return generator.load_idx_folder(options.idx, run).groupBy("source_set").count()
+
+
 def digits_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Train the digit generator against its discriminator."""
-    digits, settings = read_table(spark, options.tables, "digit_images"), _adjusted(generator.GAN_TRAINING, options)
+    if options.idx:
+        digits = generator.load_idx_folder(options.idx, run / "loaded")
+    else:
+        digits = read_table(spark, options.tables, "digit_images")
+    settings = _adjusted(generator.GAN_TRAINING, options)
     return generator.train_digit_generator(digits, run, settings, options.width, options.samples_every)
 
 
@@ -87,6 +100,13 @@ def xray_metadata(spark: SparkSession, options: Options, run: RunFolder) -> Data
     return xray_dataset.load_metadata(options.csv, run)
 
 
+def xray_unpack(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
+    """Unpack the downloaded picture archives into a store, and label the pictures from the metadata."""
+    archives, metadata_csv, *lists = options.download
+    manifest = unpack_download(archives, metadata_csv, files.read_key_lists(spark, dict(zip(LIST_NAMES, lists))), run)
+    return manifest.groupBy("list_name", "target").count()
+
+
 def xray_prepare(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Build the labelled X-ray tables, split them, and measure class weight and pixel statistics."""
     inputs = _xray_inputs(spark, options)
@@ -108,7 +128,7 @@ def xray_train(spark: SparkSession, options: Options, run: RunFolder) -> DataFra
         train_val = run.write(
             "sample", random_sample(train_val, "image_index", options.sample, settings.seed, "target")
         )
-        images = images.join(train_val, "image_index", "left_semi")
+        images = attach_labels(images, train_val.select("image_index"))
     train = training.fine_tune if options.fine_tune else training.train_head
     if options.transformer:
         weights = spark.read.schema(SCHEMAS["backbone_weights"]).parquet(options.transformer)
@@ -128,6 +148,12 @@ def xray_predict(spark: SparkSession, options: Options, run: RunFolder) -> DataF
     return run.table("summary").read()
 
 
+def xray_inspect(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
+    """Decode and score every file below a folder, with its size and mean level or the reason why it fails."""
+    found = read_folder(spark, options.pictures).select("file_path", "file_bytes")
+    return scoring.write_inspection(found, _xray_model(spark, options), run)
+
+
 def xray_all(spark: SparkSession, options: Options, run: RunFolder) -> DataFrame:
     """Build the X-ray tables, train, and score with the best model; a restart skips finished stages."""
     settings = _adjusted(training.HEAD_TRAINING, options)
@@ -180,14 +206,20 @@ def build_parser() -> argparse.ArgumentParser:
         return own
 
     tables, fleet_csv = {"help": "a folder of input tables"}, {"help": "fleet CSV files"}
-    xray_files = {"nargs": 4, "metavar": ("STORE", "METADATA_CSV", "TRAIN_VAL_LIST", "TEST_LIST")}
+    beside_pictures = ("METADATA_CSV", "TRAIN_VAL_LIST", "TEST_LIST")
+    xray_sources = {
+        "tables": tables,
+        "files": {"nargs": 4, "metavar": ("STORE", *beside_pictures)},
+        "unpacked": {"help": "the output folder of xray-unpack"},
+    }
 
     command(fleet_load, folder={"help": "the delivered files"})
     fleet = command(fleet_train, _schema_option, tables=tables, csv=fleet_csv)
     fleet.add_argument("--rounds", type=int, help="the most trees to add")
     fleet.add_argument("--bins", type=int)
     fleet.add_argument("--min-leaf-rows", type=int)
-    fleet.add_argument("--trees-per-pass", type=int, help="grow so many trees side by side: faster, but approximate")
+    fleet.add_argument("--random-strength", type=float, help="the deviation of the noise on split scores")
+    fleet.add_argument("--regularised", action="store_true", help="large leaves, noisy scores and fewer columns")
     score = command(fleet_score, _schema_option, tables=tables, csv=fleet_csv)
     score.add_argument("--model", required=True, help="a saved classifier")
 
@@ -197,19 +229,23 @@ def build_parser() -> argparse.ArgumentParser:
     signs.add_argument("--test", action="store_true", help="classify the test set with the best model")
     command(signs_all, _training_options, tables=tables, archives=archives)
 
-    digits = command(digits_train, _training_options, tables=tables)
+    idx = {"help": "a folder of IDX files, gzipped or plain"}
+    command(digits_load, idx=idx)
+    digits = command(digits_train, _training_options, tables=tables, idx=idx)
     digits.add_argument("--width", type=int, default=generator.WIDTH, help="channels of the first convolution")
     digits.add_argument("--samples-every", type=int, default=1, help="epochs between two sets of samples")
 
     command(xray_metadata, csv={"help": "a metadata file, or a folder of them"})
-    command(xray_prepare, tables=tables, files=xray_files).add_argument("--size", type=int, default=224)
+    command(xray_unpack, download={"nargs": 4, "metavar": ("ARCHIVES", *beside_pictures)})
+    command(xray_prepare, **xray_sources).add_argument("--size", type=int, default=224)
     prepared = {"nargs": 2, "metavar": ("STORE", "TRAIN_VAL_CSV")}
-    train = command(xray_train, _training_options, _model_options, tables=tables, files=xray_files, prepared=prepared)
+    train = command(xray_train, _training_options, _model_options, **xray_sources, prepared=prepared)
     train.add_argument("--transformer", help="start from the vision transformer in this Parquet table of tensors")
     train.add_argument("--fine-tune", action="store_true", help="let the backbone learn too")
     train.add_argument("--sample", type=int, help="train on a stratified sample of this many images")
     command(xray_predict, _model_options, tables=tables, pictures={"help": "a folder of pictures"})
-    command(xray_all, _training_options, _model_options, tables=tables, files=xray_files)
+    command(xray_inspect, _model_options, pictures={"help": "a folder of files"}).set_defaults(tables=None)
+    command(xray_all, _training_options, _model_options, **xray_sources)
 
     command(metrics_load, files={"help": "a pattern like 'logs/version_*/metrics.csv'"})
     inbox, backfill = {"help": "the folder in which deliveries arrive"}, {"help": "a folder of tables to replay"}
@@ -267,6 +303,8 @@ def _cars(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _xray_inputs(spark: SparkSession, options: Options) -> XrayInputs:
+    if options.unpacked:
+        return XrayInputs.from_unpacked(RunFolder(spark, options.unpacked))
     if options.files:
         return XrayInputs.from_files(spark, *options.files)
     return XrayInputs.from_tables(spark, options.tables)
