@@ -10,7 +10,7 @@ _BITS_PER_SAMPLE = 258
 
 
 def header_fault(content: bytes) -> str | None:
-    """Why a JPEG or TIFF must not be decoded: the JVM fills a cut-off JPEG with grey, and cuts deep samples to a byte."""
+    """Why a file must not be decoded: the JVM fills a cut-off JPEG with grey, and cuts deep samples to a byte."""
     try:
         return _jpeg_fault(content) if content.startswith(JPEG_SIGNATURE) else _tiff_fault(content)
     except struct.error:

@@ -50,7 +50,8 @@ def in_any_format(files: DataFrame, operator: Callable[[DataFrame], DataFrame])
         decoded = operator(_rasters(spark.read.load(folder, "image")))
         error = F.when(F.col("_decoded"), F.col("error")).otherwise("damaged or unsupported JPEG or TIFF")
         rows = waiting.select(*files.drop("file_bytes").columns, "_staged")
-        return done.union(materialise(rows.join(decoded.withColumn("error", error), "_staged").select(done.columns), kept))
+        joined = rows.join(decoded.withColumn("error", error), "_staged")
+        return done.union(materialise(joined.select(done.columns), kept))
 
 
 def _rasters(images: DataFrame) -> DataFrame:
@@ -58,4 +59,4 @@ def _rasters(images: DataFrame) -> DataFrame:
     decoded = F.col("image.height") > 0
     shape = (F.unhex(F.lpad(F.hex(f"image.{side}"), 8, "0")) for side in ("height", "width", "nChannels"))
     raster = F.when(decoded, F.concat(F.lit(RASTER_SIGNATURE), *shape, "image.data"))
-    return images.select(file_name("image.origin").alias("_staged"), decoded.alias("_decoded"), raster.alias("file_bytes"))
+    return images.select(file_name("image.origin"), decoded, raster).toDF("_staged", "_decoded", "file_bytes")

@@ -97,9 +97,11 @@ def _pairs(files: DataFrame) -> DataFrame:
     )
     file, unpacked_name = F.struct("file_path", HANDLE), F.regexp_replace("file_path", r"\.gz\z", "")
     pairs = named.groupBy("source_set", "pair_no").agg(
-        *(F.min(F.when(kind == own, file)).alias(own) for own in LAYOUTS), F.count_distinct(unpacked_name).alias("files")
+        *(F.min(F.when(kind == own, file)).alias(own) for own in LAYOUTS),
+        F.count_distinct(unpacked_name).alias("files"),
     )
-    fault = F.when(F.isnull("images") | F.isnull("labels"), "no partner").when(F.col("files") > 2, "its pair comes twice")
+    is_alone = F.isnull("images") | F.isnull("labels")
+    fault = F.when(is_alone, "no partner").when(F.col("files") > 2, "its pair comes twice")
     return pairs.withColumn("fault", F.concat(F.coalesce("images.file_path", "labels.file_path"), F.lit(": "), fault))
 
 

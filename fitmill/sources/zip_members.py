@@ -150,4 +150,4 @@ def _unpack(file: BinaryIO, member: dict) -> bytes:
             raise EOFError("it is cut off")
         return content
     except DAMAGE as error:
-        raise ValueError(f"damaged archive {member['archive']}, member {member['name']}: {damage_text(error)}") from None
+        raise ValueError(f"damaged archive {member['archive']}, member {info.filename}: {damage_text(error)}") from None

@@ -37,7 +37,8 @@ def write_far_archive(path, members):
 def idx_pair(labels):
     """The picture file and the label file of digits whose pixels all have 25 times the label."""
     pictures = b"".join(bytes([25 * label]) * 784 for label in labels)
-    return struct.pack(">4I", 2051, len(labels), 28, 28) + pictures, struct.pack(">2I", 2049, len(labels)) + bytes(labels)
+    header = struct.pack(">4I", 2051, len(labels), 28, 28)
+    return header + pictures, struct.pack(">2I", 2049, len(labels)) + bytes(labels)
 
 
 def test_a_sign_archive_above_four_gibibytes_loads_from_a_folder(spark, tmp_path):

@@ -233,12 +233,13 @@ def test_partitioning_changes_no_bit_of_a_tree_but_noise_does(spark, monkeypatch
     def fitted(**changes):
         settings = BoostingSettings(3, depth=3, column_share=0.75, bins=16, **changes)
         _, rounds = boosting.boost(rows, [[0], [1], [2], [3]], 3, settings)
-        return [(own.tree.thresholds.tolist(), own.tree.leaves.tolist(), own.sizes.tolist(), *own[2:]) for own in rounds]
+        return [(*own.tree.thresholds, *own.tree.leaves.ravel(), *own.sizes, *own[2:]) for own in rounds]
 
     in_one_task = fitted()
     assert fitted(random_strength=1.0) != in_one_task
     monkeypatch.setattr(boosting, "MOST_ROWS_PER_TASK", 700)
     monkeypatch.setattr(boosting, "MOST_REPLAYED_TREES", 2)
+    monkeypatch.setattr("fitmill.learning.passes.FAN_IN", 3)
     monkeypatch.setattr(boosting, "level_sums", lambda *given: passes.append(given[4]) or level_sums(*given))
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
     assert fitted() == in_one_task and spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before

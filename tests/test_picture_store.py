@@ -68,5 +68,5 @@ def test_a_store_is_replaced_whole_or_not_at_all_and_is_never_scattered(spark, t
     monkeypatch.setattr(picture_store, "MOST_FILES", 3)
     pictures.replace(numbered_files(spark, 100), buckets=4)
     with pytest.raises(Exception, match="stop here"):
-        pictures.replace(numbered_files(spark, 9).where(F.isnull(F.assert_true(F.col("file_path") < "images/8", "stop here"))))
+        pictures.replace(numbered_files(spark, 9).where("assert_true(file_path < 'images/8', 'stop here') IS NULL"))
     assert pictures.read().count() == 100 and len(list(Path(tmp_path, "version=000002").glob("*.parquet"))) == 4

@@ -53,7 +53,7 @@ def test_only_blocks_with_both_labels_send_their_scores(spark):
     # The two classes overlap in a twentieth of their scores.
     label, drawn = (F.col("id") % 2).cast("int"), F.pmod(F.xxhash64("id"), F.lit(10**6)) / 10**6
     score = drawn + 0.95 * label
-    scored = spark.range(40_000, numPartitions=2).select(label.alias("label"), F.array(-score, score).alias("probabilities"))
+    scored = spark.range(40_000, numPartitions=2).select(label, F.array(-score, score)).toDF("label", "probabilities")
     rows, sent = packed_blocks(scored, [], 500).agg(F.count("*"), F.sum(F.expr(SENT))).first()
     assert rows < 1000 and sent < 8000
     assert one_vs_rest_auc(scored, [], 500).first() == (40_000, 2, pytest.approx(1 - 0.05**2 / 2, abs=2e-4))
