@@ -20,11 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.llm.columns import constant_array, count_leading, spare_name, whole_text, with_computed
+from fitmill.llm.columns import constant_array, spare_name, whole_text, with_computed
 
 # An entry holds a hash in its upper half and the position of its k-mer in the lower.
 _POSITION_BITS = 2**32 - 1
 _HASH_BITS = ~_POSITION_BITS
+_SEARCH_STEPS = (2, 5, 8, 11, 14, 18)
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ def _numbered(kmers: Column) -> Column:
 
     def number(entry: Column, index: Column) -> Column:
         kmer = entry.bitwiseAND(_HASH_BITS)
-        repeat = _entry(F.xxhash64(kmer, index - _count_below(kmers, kmer)), entry.bitwiseAND(_POSITION_BITS))
+        occurrence = index - _first_reaching(kmers, kmer, index - 1)
+        repeat = _entry(F.xxhash64(kmer, occurrence), entry.bitwiseAND(_POSITION_BITS))
         return F.when(F.get(kmers, index - 1) >= kmer, repeat).otherwise(entry)
 
     return F.transform(kmers, number)
@@ -91,15 +93,32 @@ def _slots(circle: Column, settings: SketchSettings) -> Column:
         return F.hash(F.transform(F.sort_array(by_position), lambda swapped: F.shiftleft(swapped, 32)))
 
     starts = constant_array((slot * 2**32 // settings.slots - 2**31) << 32 for slot in range(settings.slots))
-    return F.transform(F.transform(starts, lambda start: _count_below(circle, start)), hashed_tuple)
+    return F.transform(F.transform(starts, lambda start: _first_reaching(circle, start, F.size(circle))), hashed_tuple)
 
 
 def _entry(hashed: Column, position: Column) -> Column:
     return hashed.bitwiseAND(_HASH_BITS).bitwiseOR(position)
 
 
-def _count_below(ascending: Column, value: Column) -> Column:
-    return count_leading(F.size(ascending), lambda index: F.get(ascending, index) < value)
+def _first_reaching(ascending: Column, value: Column, end: Column) -> Column:
+    """The first index, at most ``end``, whose element is at least ``value``.
+
+    Most runs of equal k-mers are very short, so a few probes first tell how many steps the binary search needs.
+    """
+
+    def reaches(index: Column) -> Column:
+        return F.get(ascending, index) >= value
+
+    def step_back(first: Column, stride: Column) -> Column:
+        return F.when(reaches(first - stride), first - stride).otherwise(first)
+
+    def search(steps: int) -> Column:
+        return F.aggregate(constant_array((1 << bit for bit in reversed(range(steps))), "int"), end, step_back)
+
+    found = search(31)
+    for steps in reversed(_SEARCH_STEPS):
+        found = F.when(reaches(end - (1 << steps)), found).otherwise(search(steps))
+    return F.when(reaches(end - 1), found).otherwise(end)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:

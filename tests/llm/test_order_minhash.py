@@ -10,7 +10,14 @@ from xxhash import xxh64_intdigest
 from fitmill.execution import small_frame
 from fitmill.llm.order_minhash import SketchSettings, as_hex, likeness, with_signature
 from tests.helpers import by_key, records
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, documents, physical_plan, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    physical_plan,
+    prose,
+    with_clashing_columns,
+)
 
 
 def tuples_by_hand(text, settings):
@@ -28,7 +35,7 @@ def tuples_by_hand(text, settings):
 
 
 def likenesses(spark, original, others, settings=SketchSettings(slots=512)):
-    pairs = small_frame(spark, [(number, original, other) for number, other in enumerate(others)], "n int, text string, other string")
+    pairs = small_frame(spark, enumerate(others), "n int, other string").withColumn("text", F.lit(original))
     signed = with_signature(with_signature(pairs, settings=settings), "other", "theirs", settings)
     return [near for _, near in sorted(signed.select("n", likeness("signature", "theirs")).collect())]
 
@@ -38,8 +45,8 @@ def test_signatures_equal_a_selection_per_slot(spark, settings):
     texts = [*ODD_TEXTS, "a" * 500, "twelve bytes", "thirteen byte", prose(1, 40) * 3, prose(2, 15_000), "one"]
     chosen = [(text, list(tuples_by_hand(text, settings))) for text in texts]
     rows = small_frame(spark, chosen, "text string, tuples array<array<long>>")
-    rows = with_signature(rows.withColumn("expected", F.transform("tuples", lambda own: F.hash(own))), settings=settings)
-    signed = records(rows.withColumn("digits", as_hex("signature")))
+    rows = rows.withColumn("expected", F.transform("tuples", lambda own: F.hash(own)))
+    signed = records(with_signature(rows, settings=settings).withColumn("digits", as_hex("signature")))
     assert len(signed) == len(texts)
     for row in signed:
         assert row["signature"] == row["expected"]
