@@ -5,13 +5,16 @@ is, 0 weighs all sources alike. The exponent is bisected to reach a target entro
 repeat a source more often than allowed.
 
 The weights are realised by *block permutations*. The documents of a source are hashed into blocks, and
-each epoch reads the blocks in a new order until the source's token budget is spent. Orders are hashes,
-so all that has to be worked out is where each source stops; the texts are then repeated or left out
-where they are scanned.
+each epoch reads the blocks in a new order. A document is taken if that brings its source nearer to its
+token budget, so one that is too long is passed over and later ones go on filling. Orders are hashes, so all
+that has to be worked out is where a source meets its first misfit and which few documents follow it; the
+texts are then repeated or left out where they are scanned.
 
 Documents without a source form one source. A document without tokens (a null or empty text) is left
-out, and one of any length is taken whole or not at all. Repeated rows all count and are taken
-together. An empty table gives an empty result.
+out, and one of any length is taken whole or not at all. So that no source vanishes, its budget is at least its
+shortest document. A document that would miss the budget by as much as it is missed without it stays
+out. Repeated rows all count and are taken together, as are rows that tie in key and length. An empty
+table gives an empty result.
 """
 
 import math
@@ -53,11 +56,11 @@ def mix(
     key: str = "doc_id",
     tokens: Column | None = None,
 ) -> DataFrame:
-    """One row per document and ``epoch`` in which it is read. No source exceeds its budget.
+    """One row per document and ``epoch`` in which it is read.
 
     ``tokens`` is a document's length, by default the words of ``text``. Also adds ``n_tokens``, the source's
-    ``weight``, the ``exponent`` and ``progress``. Reading in order of ``progress`` follows every source's
-    permutations and keeps the sources at their weights throughout.
+    ``weight`` and its ``realised_share`` of the mix's tokens, the ``exponent`` and ``progress``. Reading in order of
+    ``progress`` follows every source's permutations and keeps the sources at their weights throughout.
     """
     count, draw, plan, epoch = (spare_name(docs, name) for name in ("tokens", "draw", "plan", "epoch"))
     tokens = F.size(split_words(whole_text("text"))) if tokens is None else tokens
@@ -66,32 +69,39 @@ def mix(
     with passing_folder(docs.sparkSession, "mix") as folder:
         lengths = materialise(rows.select(source, draw, count).toDF("source", "draw", "tokens"), folder)
         budgets = materialise(source_budgets(lengths, settings), folder)
-        plans = materialise(_with_stops(budgets, lengths, settings, folder))
+        stops = materialise(_with_stops(budgets, lengths, settings, folder), folder)
+        plans = materialise(_with_fillers(stops, lengths, settings))
+    (delivered,) = plans.agg(F.sum("delivered")).first()
 
     planned = attach(rows, F.col(source), plans, plan, salt=F.col(draw), counts=plans)
     own, last_epoch = F.col(plan), F.col(plan)["whole_epochs"]
     repeated = planned.withColumn(epoch, F.explode(F.sequence(F.lit(0), last_epoch)))
     turn = _turn(F.col(source), F.col(epoch), F.pmod(draw, F.lit(settings.blocks)), settings)
-    before_stop = (turn < own["stop_turn"]) | ((turn == own["stop_turn"]) & (F.col(draw) < own["stop_draw"]))
+    is_filler = F.array_contains(own["fillers"], F.col(draw))
+    is_read = (F.col(epoch) < last_epoch) | _precedes(own, turn, F.col(draw)) | is_filler
+    progress = F.try_divide(_reached(F.col(epoch), turn), _reached(last_epoch, own["stop_turn"]))
     added = {
         "epoch": F.col(epoch),
         "n_tokens": F.col(count),
         "weight": own["weight"],
+        "realised_share": F.try_divide(own["delivered"], F.lit(delivered or 0)),
         "exponent": own["exponent"],
-        "progress": F.try_divide(_reached(F.col(epoch), turn), _reached(last_epoch, own["stop_turn"])),
+        "progress": F.least(progress, F.lit(1.0)),
     }
-    return repeated.where((F.col(epoch) < last_epoch) | before_stop).withColumns(added).drop(count, draw, plan, epoch)
+    return repeated.where(is_read).withColumns(added).drop(count, draw, plan, epoch)
 
 
 def source_budgets(lengths: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """From rows of ``source`` and ``tokens``, one row per source (``key``) with its ``weight`` and token ``budget``."""
-    totals = lengths.groupBy("source").agg(F.sum("tokens"), F.count("*")).toDF("key", "tokens", "count")
+    totals = lengths.groupBy("source").agg(F.sum("tokens"), F.count("*"), F.min("tokens"))
+    totals = totals.toDF("key", "tokens", "count", "shortest")
     # Sources of equal size are collected as one row, and T tokens make fewer than sqrt(2 T) different sizes.
     sizes = dict(totals.groupBy("tokens").agg(F.count("*")).collect())
     budget = sum(size * sources for size, sources in sizes.items()) if settings.budget is None else settings.budget
     exponent = find_exponent(sizes, budget, settings) if sizes else 1.0
     weight = F.pow("tokens", exponent) / (_normaliser(sizes, exponent) or 1.0)
     allowed = F.least(F.round(weight * budget), F.floor(F.col("tokens") * settings.max_epochs))
+    allowed = F.greatest(allowed, "shortest") if budget else allowed
     return totals.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": allowed.cast("long")})
 
 
@@ -141,8 +151,12 @@ def _reached(epoch: Column, turn: Column) -> Column:
     return epoch + turn / 2.0**64 + 0.5
 
 
+def _precedes(stop: Column, turn: Column, draw: Column) -> Column:
+    return (turn < stop["stop_turn"]) | ((turn == stop["stop_turn"]) & (draw < stop["stop_draw"]))
+
+
 def _with_stops(budgets: DataFrame, lengths: DataFrame, settings: MixSettings, folder: str) -> DataFrame:
-    """Add each source's ``whole_epochs``, and the block and document that no longer fit in the epoch after them."""
+    """Add each source's ``whole_epochs``, the first misfit of the epoch after them, and the tokens ``left`` there."""
     budgets = budgets.withColumn("whole_epochs", F.expr("int(budget div tokens)"))
     blocked = lengths.withColumn("block", F.pmod("draw", F.lit(settings.blocks)))
 
@@ -164,4 +178,33 @@ def _with_stops(budgets: DataFrame, lengths: DataFrame, settings: MixSettings, f
     in_last_block = F.col("source").eqNullSafe(F.col("key")) & (F.col("block") == F.col("last_block"))
     inside = blocked.withColumnRenamed("tokens", "length").join(last_blocks, in_last_block)
     draws = inside.groupBy(*last_blocks.columns, F.col("draw").alias("stop_draw")).agg(F.sum("length").alias("own"))
-    return first_beyond(draws, "stop_draw").drop("last_block", "left")
+    return first_beyond(draws, "stop_draw").drop("last_block")
+
+
+def _with_fillers(stops: DataFrame, lengths: DataFrame, settings: MixSettings) -> DataFrame:
+    """Add the draws of the ``fillers`` that are taken from the first misfit on, and the tokens ``delivered`` in all.
+
+    Only the first few documents of each length can be fillers. So what is gathered for a source depends on
+    the length of its misfit, and not on how many documents it has.
+    """
+    stop, left = F.col("stop"), F.col("left")
+    turn = _turn(F.col("source"), stop["whole_epochs"], F.pmod("draw", F.lit(settings.blocks)), settings)
+    later = attach(lengths, F.col("source"), stops, "stop", salt=F.col("draw"), counts=stops).withColumn("turn", turn)
+    later = later.where(~_precedes(stop, F.col("turn"), F.col("draw")) & (F.col("tokens") < 2 * stop["left"]))
+    units = later.groupBy("source", "turn", "draw", "stop.left").agg(F.sum("tokens").alias("own"))
+    for within in (["source", "own", "turn"], ["source", "own"]):
+        place = F.row_number().over(Window.partitionBy(within).orderBy("turn", "draw"))
+        units = units.withColumn("place", place).where((2 * F.col("place") - 1) * F.col("own") < 2 * left)
+
+    def offer(filled: Column, unit: Column) -> Column:
+        taken = filled.withField("left", filled["left"] - unit["own"])
+        taken = taken.withField("draws", F.array_append(filled["draws"], unit["draw"]))
+        return F.when(unit["own"] < 2 * filled["left"], taken).otherwise(filled)
+
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "draw", "own"))).alias("units")
+    offered = units.groupBy("source").agg(in_order)
+    nothing = F.struct(left, F.array().cast("array<long>").alias("draws"))
+    joined = stops.join(offered, F.col("key").eqNullSafe(F.col("source")), "left")
+    filled = joined.select(*stops.columns, F.coalesce(F.aggregate("units", nothing, offer), nothing).alias("filled"))
+    results = {"fillers": F.col("filled.draws"), "delivered": F.col("budget") - F.col("filled.left")}
+    return filled.withColumns(results).drop("filled", "left")

@@ -1,8 +1,11 @@
 import math
 import re
+import struct
 from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from fitmill.llm import queries
 from fitmill.llm.mixing import MixSettings, find_exponent, mix
@@ -33,6 +36,49 @@ def tokens_by_source(rows):
     return totals
 
 
+def mix_by_hand(rows, exponent, seed=127, blocks=4096):
+    """Read each source epoch after epoch, and take every document that brings it nearer to its budget."""
+
+    def hashed(*fields):
+        state = reduce(lambda state, field: xxh64_intdigest(field, state), (struct.pack("<i", seed), *fields), 42)
+        return state - 2**64 * (state >= 2**63)
+
+    sources, taken = defaultdict(list), []
+    for doc_id, text, source in rows:
+        length = len(text.encode().split())
+        sources[source].append((hashed(struct.pack("<q", doc_id), struct.pack("<q", length)), doc_id, length))
+    sizes = [sum(length for _, _, length in docs) for docs in sources.values()]
+    for (source, docs), size, weight in zip(sources.items(), sizes, weights_of(sizes, exponent)):
+        left = max(min(round(weight * sum(sizes)), 4 * size), min(length for _, _, length in docs))
+        for epoch in range(left // size + 1):
+            reading = source.encode(), struct.pack("<i", epoch)
+            turns = [hashed(*reading, struct.pack("<q", draw % blocks)) for draw, _, _ in docs]
+            for _, (_, doc_id, length) in sorted(zip(turns, docs)):
+                if abs(left - length) < left:
+                    taken.append((doc_id, epoch))
+                    left -= length
+    return sorted(taken)
+
+
+@pytest.mark.parametrize(
+    "lengths",
+    [
+        {"long": [20_000, *[60] * 50], "short": [60] * 20},
+        {"alone": [5000], "short": [60] * 20},
+        {"long": [9000, 8000, 7000, *range(1, 200)], "a": [50] * 30, "b": [70] * 30, "c": [3] * 500},
+    ],
+    ids=["one long text", "a source of one text", "several misfits"],
+)
+def test_long_documents_do_not_starve_their_source(either_spark, lengths):
+    texts = [("word " * length, source) for source, own in lengths.items() for length in own]
+    docs = [(doc_id, *own) for doc_id, own in enumerate(texts)]
+    rows = records(mix(documents(either_spark, docs)))
+    assert sorted((row["doc_id"], row["epoch"]) for row in rows) == mix_by_hand(docs, rows[0]["exponent"])
+    delivered, budget = tokens_by_source(rows), sum(map(sum, lengths.values()))
+    assert delivered.keys() == lengths.keys()
+    assert all(delivered[row["source"]] >= 0.9 * row["weight"] * budget for row in rows)
+
+
 def test_the_exponent_meets_the_entropy_unless_that_repeats_too_much():
     sizes = [9000, 450, 450, 100]
 
@@ -58,7 +104,10 @@ def test_every_source_of_the_corpus_gets_its_budget(spark, small_tables):
     assert entropy(weights) == pytest.approx(natural + 0.75 * (math.log2(len(sizes)) - natural))
     delivered = tokens_by_source(rows)
     for (source, some), weight in zip(lengths.items(), weights):
-        assert 0 <= round(weight * sum(sizes)) - delivered[source] < max(some)
+        assert abs(round(weight * sum(sizes)) - delivered[source]) <= max(some) / 2
+    assert all(row["realised_share"] == pytest.approx(delivered[row["source"]] / delivered.total()) for row in rows)
+    docs = [(doc["doc_id"], doc["text"], doc["source"]) for doc in stored(small_tables, "documents")]
+    assert sorted((row["doc_id"], row["epoch"]) for row in rows) == mix_by_hand(docs, rows[0]["exponent"])
     assert len({(row["doc_id"], row["epoch"]) for row in rows}) == len(rows)
 
 
