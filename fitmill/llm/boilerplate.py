@@ -4,7 +4,7 @@ Lines end at a line feed and are compared without the white space around them, b
 their host. Only hashes are shuffled for counting. A host's boilerplate is small by construction: it has
 fewer than (distinct lines of its average page) / ``ratio`` lines, however many pages the host has.
 
-Every row is a page, so repeated rows count repeatedly, and a line counts once per page. Pages
+By default every row is a page, so repeated rows count repeatedly, and a line counts once per page. Pages
 without a host form one host. Blank lines always stay, a null text stays null, and a text of any length
 is cleaned whole. An empty table gives an empty result.
 """
@@ -29,17 +29,25 @@ def drop_boilerplate(
     text: str = "text",
     ratio: float = BOILERPLATE_RATIO,
     least_pages: int = LEAST_PAGES,
+    copies_count: bool = True,
 ) -> DataFrame:
     """Remove from each text the lines on more than ``ratio`` of its host's pages; a line at exactly the ratio stays.
 
     Adds ``n_lines``, counted before, and ``n_dropped_lines``. Texts stay where they are if the boilerplate of
     all hosts is small enough to broadcast. Otherwise they are shuffled once, with large hosts split by ``key``.
+
+    Unless ``copies_count``, the equal texts of a host are one page, so that a much copied text is no boilerplate.
     """
     if not 0 < ratio < 1:
         raise ValueError("the boilerplate ratio must lie between 0 and 1")
     host = as_column(host)
-    totals = materialise(pages.groupBy(host.alias("key")).count())
-    frequent = _line_shares(pages, host, text, totals, least_pages).where(F.col("share") > ratio)
+    page = F.xxhash64(whole_text(text))
+    hashes = F.array_distinct(F.array_compact(F.transform(_lines(text), _line_hash)))
+    hashed, counted = pages.select(host.alias("host"), page.alias("page"), hashes.alias("hashes")), F.count("*")
+    if not copies_count:
+        hashed, counted = hashed.distinct(), F.count_distinct(page)
+    totals = materialise(pages.groupBy(host.alias("key")).agg(F.count("*").alias("count"), counted.alias("pages")))
+    frequent = _line_shares(hashed, totals, least_pages).where(F.col("share") > ratio)
     by_host = materialise(frequent.groupBy("host").agg(F.sort_array(F.collect_list("line_hash"))).toDF("key", "hashes"))
 
     site, lines, own, kept = (spare_name(pages, name) for name in ("site", "lines", "own", "kept"))
@@ -61,13 +69,13 @@ def drop_boilerplate(
     return rows.withColumns(results).drop(site, lines, own, kept)
 
 
-def _line_shares(pages: DataFrame, host: Column, text: str, totals: DataFrame, least_pages: int) -> DataFrame:
+def _line_shares(hashed: DataFrame, totals: DataFrame, least_pages: int) -> DataFrame:
     """The share of its host's pages that each line is on, for lines on at least ``least_pages``."""
-    hashes = F.array_distinct(F.array_compact(F.transform(_lines(text), _line_hash)))
-    found = pages.select(host.alias("host"), F.explode(hashes).alias("line_hash"))
+    # A plain explode would make Catalyst work the hashes out a second time, to filter the pages without any.
+    found = hashed.select("host", F.explode_outer("hashes").alias("line_hash")).dropna(subset="line_hash")
     repeated = found.groupBy("host", "line_hash").count().where(F.col("count") >= least_pages)
     joined = attach(repeated, F.col("host"), totals, "total", salt=F.col("line_hash"), counts=totals)
-    return joined.select("host", "line_hash", (F.col("count") / F.col("total.count")).alias("share"))
+    return joined.select("host", "line_hash", (F.col("count") / F.col("total.pages")).alias("share"))
 
 
 def _lines(text: str) -> Column:
