@@ -16,30 +16,39 @@ from fitmill.storage import materialise, passing_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current policy rejects, null and empty texts among them. Each row is judged alone."""
+    """Drop the documents that the current policy rejects, null and empty texts among them.
+
+    Each row is judged alone on its whole text, however long, so repeated rows stay or go together.
+    """
     return quality.keep_passing(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats and count ``n_chars`` anew. A document that loses all its words goes.
+    """Remove the lines that a source repeats across different texts, and count ``n_chars`` anew. Every row stays.
 
-    Null and empty texts lose nothing and stay; repeated rows count as separate pages.
+    Copies and repeated rows count as one page, and a text that would lose all its words is left as it is, so that
+    the next stage can keep one of each. Null and empty texts lose nothing, and a text of any length is cleaned whole.
     """
-    cleaned = boilerplate.drop_boilerplate(_packed(docs), host="source")
-    kept = cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD))
+    cleaned = boilerplate.drop_boilerplate(_packed(docs), host="source", copies_count=False)
+    text = F.when(F.col("text").rlike(WORD), F.col("text")).otherwise(F.col("doc.text"))
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return kept.select(doc.alias("doc")).select("doc.*")
+    return cleaned.withColumn("text", text).select(doc.alias("doc")).select("doc.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group, with its smallest id. Repeated rows are a group, as are all texts without words."""
+    """Keep one row of each group, with its smallest id; a null id is the largest, and a hash of the row breaks ties.
+
+    Repeated rows are a group, as are all null texts and texts without words. A text of any length counts whole.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones: a document appears once for each epoch that reads it.
 
-    Texts without words go, and documents without a source are mixed as one more source.
+    Null texts and texts without words go, and documents without a source are mixed as one more source. A text of
+    any length is taken whole if that brings its source nearer to its budget, and is left out on a tie. Repeated
+    rows are taken together.
     """
     return mixing.mix(_packed(docs)).select("doc.*")
 
@@ -47,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_bytes``, its ids as little-endian 32-bit integers; a null text has none.
 
-    Adds ``n_tokens``, and ``round_trip``, whether the ids decode to the text again.
+    Adds ``n_tokens``, and ``round_trip``, whether the ids decode to the text again. These three replace columns of
+    the same names. Every row is encoded whole, repeated or not, at some 20 bytes of memory per byte of its text.
     """
     encoded = bpe.round_trip(_packed(docs), corpus_vocabulary())
     doc = F.col("doc").dropFields("text").withField("token_bytes", F.col("token_bytes"))
