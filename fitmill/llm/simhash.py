@@ -17,14 +17,14 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fitmill.llm.columns import constant_array, map_values, whole_text
+from fitmill.llm.columns import constant_array, map_values, spare_name, whole_text, with_computed
 from fitmill.llm.components import connected_components
 from fitmill.llm.lookups import attach
-from fitmill.storage import materialise
+from fitmill.storage import materialise, passing_folder
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -57,13 +57,28 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Keep one row of each group, unchanged: that with the smallest key. A hash of the row breaks ties."""
-    marks = F.col(key).alias("id"), fingerprint(text, shingle_words).alias("fingerprint")
-    rows = materialise(docs.select(F.struct("*").alias("doc"), *marks))
-    firsts = _with_roots(_distinct_prints(rows), radius).groupBy("root").agg(F.min(_seat()).alias("seat"))
-    same_seat = Window.partitionBy("seat").orderBy(F.xxhash64(F.col("doc").cast("string")))
-    placed = rows.select("doc", _seat().alias("seat")).withColumn("place", F.row_number().over(same_seat))
-    return placed.where("place = 1").join(firsts, "seat", "left_semi").select("doc.*")
+    """Keep one row of each group, unchanged: that with the smallest key. A hash of the row breaks ties.
+
+    Only keys and hashes are stored and grouped. The texts are read again and filtered where they lie, unless the list
+    of rows to drop is too long to broadcast. ``docs`` must give the same rows both times.
+    """
+    row = F.struct(F.col(key).alias("id"), F.xxhash64(F.struct("*").cast("string")).alias("tie"))
+    with passing_folder(docs.sparkSession, "prints") as folder:
+        prints = docs.select(row.alias("row"), fingerprint(text, shingle_words).alias("fingerprint"))
+        prints = materialise(prints.groupBy("row", "fingerprint").count(), folder)
+        # A group is named after its first member, and null keys come last.
+        seats = prints.select(F.struct(F.isnull("row.id").alias("unnamed"), "row", "count").alias("id"), "fingerprint")
+        stays = (F.col("id") == F.col("component_id")).alias("stays")
+        judged = group_fingerprints(seats, radius).select(F.col("id.row").alias("key"), "id.count", stays)
+        exceptions = materialise(judged.where("NOT stays OR count > 1"))
+
+    own, verdict = spare_name(docs, "row"), spare_name(docs, "verdict")
+    rows = with_computed(docs, own, row)
+    rows = attach(rows, F.col(own), exceptions, verdict, salt=F.spark_partition_id(), counts=exceptions)
+    kept = rows.where(F.isnull(verdict))
+    if not exceptions.where("stays").isEmpty():
+        kept = kept.union(rows.where(F.col(verdict)["stays"]).dropDuplicates([own]))
+    return kept.drop(own, verdict)
 
 
 def group_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -118,11 +133,6 @@ def _with_roots(distinct: DataFrame, radius: int) -> DataFrame:
     return joined.withColumns({"linked": F.col("root").isNotNull(), "root": F.coalesce("root", "fingerprint")})
 
 
-def _seat() -> Column:
-    """What orders the members of a group: their keys, nulls last, and then their fingerprints."""
-    return F.struct(F.col("id").isNull().alias("unnamed"), "id", "fingerprint")
-
-
 def _majority_bits(shingle_words: int, text: bytes) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))))
