@@ -33,6 +33,8 @@ SHINGLES_AT_ONCE = 2**16
 VARIANTS_PER_BUCKET = 2**19
 VARIANTS_PER_TASK = 2**25
 LEAST_BUCKET_BITS = 4
+# The filter has a 64-bit word per unwanted row, up to this many. Beyond that it marks more rows needlessly.
+MOST_FILTER_WORDS = 2**22
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -59,8 +61,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group, unchanged: that with the smallest key. A hash of the row breaks ties.
 
-    Only keys and hashes are stored and grouped. The texts are read again and filtered where they lie, unless the list
-    of rows to drop is too long to broadcast. ``docs`` must give the same rows both times.
+    Only keys and hashes are stored and grouped; ``docs`` is then read again and must give the same rows. A Bloom filter
+    of bounded size marks the rows that may have to go. Only those are shuffled, to be looked up exactly.
     """
     row = F.struct(F.col(key).alias("id"), F.xxhash64(F.struct("*").cast("string")).alias("tie"))
     with passing_folder(docs.sparkSession, "prints") as folder:
@@ -69,16 +71,19 @@ def drop_near_duplicates(
         # A group is named after its first member, and null keys come last.
         seats = prints.select(F.struct(F.isnull("row.id").alias("unnamed"), "row", "count").alias("id"), "fingerprint")
         stays = (F.col("id") == F.col("component_id")).alias("stays")
-        judged = group_fingerprints(seats, radius).select(F.col("id.row").alias("key"), "id.count", stays)
-        exceptions = materialise(judged.where("NOT stays OR count > 1"))
-
-    own, verdict = spare_name(docs, "row"), spare_name(docs, "verdict")
-    rows = with_computed(docs, own, row)
-    rows = attach(rows, F.col(own), exceptions, verdict, salt=F.spark_partition_id(), counts=exceptions)
-    kept = rows.where(F.isnull(verdict))
-    if not exceptions.where("stays").isEmpty():
-        kept = kept.union(rows.where(F.col(verdict)["stays"]).dropDuplicates([own]))
-    return kept.drop(own, verdict)
+        judged = materialise(group_fingerprints(seats, radius).select("id.row", "id.count", stays))
+
+    own, word, bits = (spare_name(docs, name) for name in ("row", "word", "bits"))
+    unwanted = judged.where("NOT stays OR count > 1").select(F.col("row").alias(own))
+    own_word = F.pmod(F.col(own)["tie"], F.lit(min(MOST_FILTER_WORDS, max(1, unwanted.count()))))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(own))
+    bloom_filter = unwanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits))
+    rows = with_computed(docs, own, row).join(F.broadcast(bloom_filter), own_word == F.col(word), "left")
+    is_marked = F.zeroifnull(bits).bitwiseAND(own_bit) != 0
+    staying = judged.where("stays").select(F.col("row").alias(own))
+    # An inner join on unique rows. A semi join would be pushed below the aggregation that evens out repeats.
+    cleared = rows.where(is_marked).dropDuplicates([own]).join(staying.hint("merge"), own)
+    return rows.where(~is_marked).drop(own, word, bits).union(cleared.drop(own, word, bits))
 
 
 def group_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:

@@ -94,3 +94,9 @@ def test_components_of_a_chain_and_a_star(spark):
     roots = dict(tuples(connected_components(small_frame(spark, links, "left long, right long"))))
     assert len(roots) == 41 + 300 and roots[0] != roots[1000]
     assert all(root == roots[0 if node < 1000 else 1000] for node, root in roots.items())
+
+
+def test_a_saturated_filter_drops_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MOST_FILTER_WORDS", 1)
+    rows = [(number, prose(number % 100, 40)) for number in range(600)] + [(7, prose(7, 40))] * 50
+    assert tuples(simhash.drop_near_duplicates(documents(spark, rows)), "doc_id", "text") == rows[:100]
