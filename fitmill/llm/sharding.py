@@ -6,7 +6,7 @@ is too large for one task, or lies across the end of a shard and is too large to
 side. Overfull ranges are sampled and subdivided again until none is left. A shard is a run of ranges,
 and slots are numbered range by range, so no shard is ever sorted in one task.
 
-Only the samples and one row per range are collected; both are bounded by ``MOST_RANGES`` and the number of shards.
+Only the samples and one row per range are collected; both are bounded by ``most_ranges`` and the number of shards.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fitmill.defaults import SEED
+from fitmill.execution import task_slots
 from fitmill.llm.columns import constant_array, count_leading, spare_name, with_computed
 from fitmill.storage import materialise, passing_folder
 
@@ -26,7 +27,6 @@ from fitmill.storage import materialise, passing_folder
 Position = tuple[int, int]
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
-MOST_RANGES = 2**15
 # An overfull range is cut into at least this many parts, with so many expected samples for each.
 LEAST_PARTS = 16
 SAMPLES_PER_PART = 8
@@ -34,11 +34,15 @@ SAMPLES_PER_PART = 8
 
 @dataclass(frozen=True)
 class ShardSettings:
-    """``tolerance`` is the share of its mean size by which a shard may miss it; ``range_bytes`` is a task's load."""
+    """``tolerance`` is the share of its mean size by which a shard may miss it; ``range_bytes`` is a task's load.
+
+    Where that load would need more than ``most_ranges`` ranges, by default above 4 TiB, ranges grow instead.
+    """
 
     shards: int
     tolerance: float = 0.01
     range_bytes: int = 2**28
+    most_ranges: int = 2**15
     seed: int = SEED
 
 
@@ -58,20 +62,24 @@ def assign_shards(rows: DataFrame, key: Column, size: Column, row_id: Column, se
         splitters, ranges = _find_splitters(materialise(records, folder), settings)
 
     total = sum(found.size for found in ranges)
-    shards, first_slots, filled = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1), Counter()
+    tasks = max(1, min(len(ranges), max(task_slots(rows.sparkSession), math.ceil(total / settings.range_bytes))))
+    (shards, first_slots, lanes), filled = ([0] * (len(splitters) + 1) for _ in range(3)), Counter()
     for found, end in zip(ranges, accumulate(found.size for found in ranges)):
         shard = shards[found.range] = (2 * end - found.size) * settings.shards // (2 * total)
+        lanes[found.range] = (2 * end - found.size) * tasks // (2 * total)
         first_slots[found.range] = filled[shard]
         filled[shard] += found.rows
 
-    place, own_range = spare_name(rows, "position"), spare_name(rows, "range")
+    place, own_range, lane = (spare_name(rows, name) for name in ("position", "range", "lane"))
     ranged = with_computed(rows, place, position).withColumn(own_range, _range_of(F.col(place), splitters))
-    in_range = F.row_number().over(Window.partitionBy(own_range).orderBy(place)) - 1
+    # Ranges differ in size, so they are dealt to the tasks by their measured sizes and not by a hash.
+    ranged = ranged.withColumn(lane, F.get(constant_array(lanes, "int"), F.col(own_range))).repartitionById(tasks, lane)
+    in_range = F.row_number().over(Window.partitionBy(lane, own_range).orderBy(place)) - 1
     added = {
         "shard": F.get(constant_array(shards), F.col(own_range)).cast("int"),
         "slot": F.get(constant_array(first_slots), F.col(own_range)) + in_range,
     }
-    return ranged.withColumns(added).drop(place, own_range)
+    return ranged.withColumns(added).drop(place, own_range, lane)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -120,13 +128,13 @@ def _overfull(ranges: list[Row], settings: ShardSettings) -> dict[int, int]:
     """The ranges to subdivide, each with the number of parts that it needs."""
     total, largest = sum(found.size for found in ranges), max((found.largest for found in ranges), default=0)
     slack = settings.tolerance * total / settings.shards
-    task_load = max(settings.range_bytes, 2 * total / MOST_RANGES)
+    task_load = max(settings.range_bytes, 2 * total / settings.most_ranges)
     parts = {}
     for found, end in zip(ranges, accumulate(found.size for found in ranges)):
         shard_ends = (end * settings.shards - 1) // total - (end - found.size) * settings.shards // total
         divisible = found.min_key < found.max_key or (found.min_tie < found.max_tie and found.size > largest)
         if divisible and (found.size > task_load or (shard_ends and found.size > slack)):
-            for_shards = min(MOST_RANGES, LEAST_PARTS * shard_ends)
+            for_shards = min(settings.most_ranges, LEAST_PARTS * shard_ends)
             parts[found.range] = max(LEAST_PARTS, for_shards, math.ceil(2 * found.size / task_load))
     return parts
 
