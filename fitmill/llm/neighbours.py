@@ -8,15 +8,17 @@ clustered the data is, so it is measured against brute force on a sample of the
 For reranking, cells are packed into blocks of bounded size (a crowded cell fills several), and the
 queries that visit a block are dealt into lanes of bounded size. Each block and lane is one task's work.
 
-Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite component
-or differs from the most common length. Rows that share an id are one row, with the smallest of their
-vectors. Ties go to the smaller id. An empty table gives an empty result.
+Rows take no part if their id is null, or their vector is null, zero or holds a null or non-finite component.
+Only vectors of equal length have a cosine, so an index holds one length, and ``search_every_length`` makes one
+for each. Rows that share an id and a length are one row, with the smallest of their vectors. Ties go to the
+smaller id. An empty table gives an empty result.
 """
 
 import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fitmill.arrays import rebatch, to_matrix
 from fitmill.defaults import SEED
+from fitmill.execution import collect_at_most, task_slots
 from fitmill.functions.draws import draw, uniform
 from fitmill.llm.lookups import attach
 from fitmill.operators.ranks import first_per_group
@@ -35,6 +38,7 @@ FOUND = "query_id long, vec_id long, score double, cell long"
 ROWS_AT_ONCE = 2048
 QUERIES_AT_ONCE = 32
 LEAST_BLOCKS = 64
+MOST_LENGTHS = 64
 # Far above the rounding error of a matrix product of unit vectors.
 SHORTLIST_MARGIN = 1e-9
 
@@ -82,12 +86,29 @@ class MultiIndex:
     settings: IndexSettings
 
 
+def search_every_length(
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    settings: IndexSettings = IndexSettings(),
+) -> DataFrame:
+    """Like ``search``, with each query held against all the ``rows`` whose vectors are as long as its own."""
+    lengths = _usable(queries, key, vector).select(F.size("vector")).distinct()
+    found = []
+    for (length,) in collect_at_most(lengths, MOST_LENGTHS, "different lengths of query vectors") or [(0,)]:
+        own_rows, own_queries = (table.where(F.size(vector) == length) for table in (rows, queries))
+        found.append(search(build_index(own_rows, key, vector, settings), own_queries, k, key, vector))
+    return reduce(DataFrame.union, found)
+
+
 def build_index(
     rows: DataFrame, key: str = "vec_id", vector: str = "embedding", settings: IndexSettings = IndexSettings()
 ) -> MultiIndex:
-    """Fit the centroids on a bounded sample, and give every row its cell."""
+    """Fit the centroids on a bounded sample, and give every row its cell. Vectors of different lengths fail."""
     lengths = _usable(rows, key, vector).groupBy(F.size("vector").alias("dimensions")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "dimensions").first() or (2, 0)
+    ((dimensions, count),) = collect_at_most(lengths, 1, "length of vectors for one index") or [(2, 0)]
     vectors = _one_per_id(_usable(rows, key, vector), dimensions)
     sample = _unit(_sample(vectors, settings.fit_rows, dimensions, settings.seed)[1])
     centroids = min(settings.most_centroids, len(sample), math.ceil(math.sqrt(count / settings.rows_per_cell)))
@@ -148,8 +169,9 @@ def search(
         queries = zip(visitors["vec_id"].to_pylist(), to_matrix(visitors["vector"], dimensions), cell_lists)
         return block.table([block.nearest(own, query, block.rows_in(cells), k) for own, query, cells in queries])
 
-    spread_out = asked.repartition(math.ceil(max(1, asked.count()) / ROWS_AT_ONCE), "vec_id")
-    visits = materialise(spread_out.mapInArrow(visit, VISITS))
+    count, slots = max(1, asked.count()), task_slots(asked.sparkSession)
+    tasks = max(min(slots, math.ceil(count / QUERIES_AT_ONCE)), math.ceil(count / ROWS_AT_ONCE))
+    visits = materialise(asked.repartition(tasks).mapInArrow(visit, VISITS))
     visited = materialise(visits.groupBy(F.col("block").alias("key")).count())
     lanes = F.ceil(F.col("visited.count") / settings.lane_queries)
     blocked = index.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id")))

@@ -49,7 +49,7 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest of all embeddings, for each one whose id is divisible by 50."""
     embeddings = read_table(spark, tables, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return neighbours.search(neighbours.build_index(embeddings), queries, NEIGHBOURS)
+    return neighbours.search_every_length(embeddings, queries, NEIGHBOURS)
 
 
 def languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,6 +101,11 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, tables: str) -> DataFrame:
+    """Per quality rule: how many documents fail it, and how many documents and words would be kept without it."""
+    return quality.ablations(quality.build_ledger(read_table(spark, tables, "documents")))
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its fingerprint in hex, and the smallest id that near-duplicate links lead to."""
     groups = simhash.simhash_groups(read_table(spark, tables, "documents"))
@@ -131,7 +136,7 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The training mix: a row for each time a document is read, with its source's weight and its place in the order."""
     mixed = mixing.mix(read_table(spark, tables, "documents"))
-    return mixed.select("doc_id", "source", "epoch", "n_tokens", "weight", "exponent", "progress")
+    return mixed.select("doc_id", "source", "epoch", "n_tokens", "weight", "realised_share", "exponent", "progress")
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,7 +155,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repair_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
-    """Per conversation: its faults, the cost and audit of its repair, and a digest of the repaired ``role:text`` lines."""
+    """Per conversation: its faults, the cost and audit of its repair, and a digest of its new ``role:text`` lines."""
     lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
     text, is_whole = F.array_join(lines, "\n"), F.col("last") & (F.col("piece") == 0)
     # A conversation of one piece is hashed where it was repaired; only the texts of longer ones move again.

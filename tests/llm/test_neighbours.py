@@ -54,6 +54,15 @@ def test_odd_rows(spark, tmp_path):
     assert found == [(0, 1, 2, pytest.approx(0.6)), (0, 2, 1, 0.0), (0, 3, 3, 0.0)]
 
 
+def test_each_length_of_vector_is_searched_apart(spark, tmp_path):
+    vectors = {0: [2.0, 0.0], 1: [1.0, 0.0], 2: [0.0, 1.0], 3: [-1.0] * 3, 50: [1.0] * 3}
+    rows = small_frame(spark, vectors.items(), EMBEDDINGS)
+    found = tuples(queries.nearest_embeddings(spark, as_tables(tmp_path, embeddings=rows)))
+    assert found == [(0, 1, 1, 1.0), (0, 2, 2, 0.0), (50, 1, 3, pytest.approx(-1))]
+    with pytest.raises(ValueError, match="more than 1 length"):
+        build_index(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["no row", "one row"])
 def test_nothing_is_found_without_candidates(spark, tmp_path, rows):
     tables = as_tables(tmp_path, embeddings=small_frame(spark, rows, EMBEDDINGS))

@@ -92,3 +92,14 @@ def test_ablations_and_policy_changes_come_from_the_ledger_alone(spark):
     assert tuples(changes) == [(False, False, 2, 30), (True, False, 2, 800), (True, True, 2, 500)]
     strict = quality.apply_policy(ledger, Policy(3, fatal=(), warning=tuple(quality.RULES), tolerated=0))
     assert tuples(strict.where("kept")) == [(0, 100, True, 3)]
+
+
+def test_the_ablations_of_the_corpus_agree_with_its_verdicts(spark, small_tables):
+    verdicts, expected = records(queries.quality_verdicts(spark, small_tables)), []
+    fatal, warning = mask(CURRENT_POLICY.fatal), mask(CURRENT_POLICY.warning)
+    for rule in sorted(quality.RULES):
+        failing = [(row["failed_bits"] ^ mask([rule]), row) for row in verdicts if row["failed_bits"] & mask([rule])]
+        passing = [row for rest, row in failing if not rest & fatal and (rest & warning).bit_count() <= 1]
+        rescued = [row["n_words"] for row in passing if not row["kept"]]
+        expected += [(rule, len(failing), len(rescued), sum(rescued))] * bool(failing)
+    assert [row[:4] for row in tuples(queries.quality_ablations(spark, small_tables))] == expected
