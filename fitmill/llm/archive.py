@@ -4,7 +4,7 @@ Each distinct payload is stored once, under its SHA-256 digest, and the exact he
 are stored apart with that digest. A join of the two gives the original records back byte for byte.
 Digests are verified on the way in, against the one that a record declares, and again on the way out.
 
-Repeated records all keep their headers and share one payload. An empty payload and one of any length
+Repeated records all keep their headers and share one payload. An empty payload and one of up to 2 GiB
 are stored like any other, and an archive without records gives empty results.
 """
 

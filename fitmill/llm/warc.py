@@ -5,26 +5,32 @@ the WARC fields and, in an HTTP record, the HTTP head. ``payload`` is the rest o
 """
 
 import gzip
-import io
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.llm.columns import SLICE_BYTES, small_slices, whole_text
 from fitmill.llm.lookups import attach
-from fitmill.storage import Location, materialise
+from fitmill.sources.folders import read_files
+from fitmill.sources.handles import opened, task_uri, to_open
+from fitmill.storage import Location, materialise, passing_folder
 
 LINE_END = "\r\n"
 RECORD_END = b"\r\n\r\n"
 # A shorter payload takes less room than the fields that would refer to it.
 LEAST_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+BYTES_PER_FILE = 2**27
+WARC_NAMES = r"(?i)\.warc(\.gz)?\z"
 GZIP_START = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length[ \t]*:[ \t]*(\d+)", re.IGNORECASE)
@@ -40,7 +46,7 @@ def page_records(
 
     Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES``, the one with the smallest key is a response
     and the others are revisits of it. Rows that repeat that key and payload are responses too; a null key counts as
-    the largest. A null page is an empty payload, and a page of any length is kept whole. A null address becomes
+    the largest. A null page is an empty payload, and a page of up to 2 GiB is kept whole. A null address becomes
     ``about:blank``, and white space in an address is escaped, so that it cannot add a field.
     """
     rows = pages.select(
@@ -86,36 +92,62 @@ def record_bytes() -> Column:
     return F.concat("header", "payload", F.lit(RECORD_END))
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
+def write_warc(
+    records: DataFrame, path: str, records_per_file: int | None = None, bytes_per_file: int = BYTES_PER_FILE
+) -> None:
     """Write records to ``.warc.gz`` files in a new folder, each record a gzip member of its own.
 
-    Spark's text writer does the writing, so that any file system will do and a retried task leaves no second copy.
-    It ends every row with a separator. That is made a zero byte, and stands in for the last byte of each member.
+    A file is closed once it has reached either limit. Tasks write drafts, and other tasks then rename those of
+    the attempts that Spark accepted, so a retried task leaves no second copy of a record.
     """
+    spark, folder = records.sparkSession, Location(records.sparkSession, path)
+    folder.make_folder()
+    if (uri := task_uri(folder)) is None:
+        raise ValueError(f"tasks cannot write to {path}, because Arrow cannot reach its file system")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for some in (piece for batch in batches for piece in small_slices(batch)):
-            yield pa.record_batch({"member": list(map(_open_ended_member, *some.to_pydict().values()))})
-
-    members = records.select("header", "payload").mapInArrow(pack, "member binary").selectExpr("string(member)")
-    members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
-    folder = Location(records.sparkSession, path)
-    for name in folder.children():
-        if name.endswith(".txt"):
-            (folder / name).rename(name.removesuffix(".txt") + ".warc.gz")
+            for header, payload in zip(*some.to_pydict().values()):
+                yield zlib.compress(header + payload + RECORD_END, zlib.Z_BEST_SPEED, GZIP_WINDOW)
+
+    def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, root), waiting = FileSystem.from_uri(uri), members(batches)
+        for first in waiting:
+            name = f"{uuid.uuid4().hex}.draft"
+            with files.open_output_stream(f"{root}/{name}", compression=None, buffer_size=SLICE_BYTES) as file:
+                for count, member in enumerate(chain([first], waiting), 1):
+                    file.write(member)
+                    if count == records_per_file or file.tell() >= bytes_per_file:
+                        break
+            yield pa.record_batch({"name": [name]})
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, place in zip(*batch.to_pydict().values()):
+                target = f"{root}/part-{place:016x}.warc.gz"
+                if not files.get_file_info(target).is_file:
+                    files.move(f"{root}/{name}", target)
+            yield batch
+
+    drafts = records.select("header", "payload").mapInArrow(write_drafts, "name string")
+    with passing_folder(spark, "drafts") as scratch:
+        accepted = materialise(drafts.withColumn("place", F.monotonically_increasing_id()), scratch)
+        accepted.mapInArrow(publish, accepted.schema).write.format("noop").mode("append").save()
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all ``.warc`` and ``.warc.gz`` files under a path, with ``warc_file`` and ``record_no``.
+    """The records of all files under a path whose names end in ``.warc`` or ``.warc.gz``, in any case.
 
-    A task holds one file as it is stored, and unpacks it record by record. A damaged file fails the job by name.
+    Each has its ``warc_file`` and ``record_no``. A task streams a file of any size and holds one record at a time,
+    which must be under 2 GiB. A damaged file fails the job by name.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for name, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
-            for number, (header, payload) in enumerate(_file_records(name, content.as_buffer())):
-                rows.append((name, number, header, payload))
+        for row, file in opened(batches):
+            for number, (header, payload) in enumerate(_file_records(row["file_path"], file)):
+                rows.append((row["file_path"], number, header, payload))
                 held += len(header) + len(payload)
                 if held >= SLICE_BYTES:
                     yield pa.record_batch(list(zip(*rows)), _RECORDS)
@@ -123,25 +155,20 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield pa.record_batch(list(zip(*rows)), _RECORDS)
 
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    files = reader.load(path).select("path", "content")
-    return files.mapInArrow(parse, "warc_file string, record_no long, header binary, payload binary")
-
-
-def _open_ended_member(header: bytes, payload: bytes) -> bytes:
-    """A record as a gzip member, without its last byte, which is zero."""
-    packed = zlib.compress(header + payload + RECORD_END, zlib.Z_BEST_SPEED, GZIP_WINDOW)
-    # A member ends with its length, whose last byte is zero below 16 MiB. Longer ones get an empty member behind.
-    return (packed if packed[-1] == 0 else packed + zlib.compress(b"", wbits=GZIP_WINDOW))[:-1]
+    location, files = Location(spark, path), read_files(spark, path).where(F.col("file_path").rlike(WARC_NAMES))
+    root = location if location.is_folder() else location.matches()[0]
+    named = to_open(files).withColumn("file_path", F.concat(F.lit(f"{root.absolute()}/"), "file_path"))
+    return named.mapInArrow(parse, "warc_file string, record_no long, header binary, payload binary")
 
 
-def _file_records(name: str, content: pa.Buffer) -> Iterator[tuple[bytes, bytes]]:
-    stored = pa.BufferReader(content)
-    stream = gzip.GzipFile(fileobj=stored) if content[:2].to_pybytes() == GZIP_START else io.BufferedReader(stored)
+def _file_records(name: str, file: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
+    is_packed = file.read(len(GZIP_START)) == GZIP_START
+    file.seek(0)
+    stream = gzip.GzipFile(fileobj=file, mode="rb") if is_packed else file
     try:
         while first_line := stream.readline():
             yield _read_record(first_line, stream)
-    except (OSError, EOFError, ValueError, zlib.error) as error:
+    except (gzip.BadGzipFile, EOFError, ValueError, zlib.error) as error:
         raise ValueError(f"{name} is damaged: {error}") from error
 
 
