@@ -1,8 +1,8 @@
 """Finding credentials in texts: fixed patterns, and a trained network for what they miss.
 
 Matches of the patterns are always reported. In addition, every *candidate*, a run of characters that
-does not look like a word, is judged with its context by a character network. Its logits are calibrated
-to probabilities on held-out findings, and its thresholds are set so that a stated recall holds.
+does not look like a word or stands where a password would, is judged with its context by a character network. Its
+logits are calibrated to probabilities on held-out findings, and its thresholds are set so that a stated recall holds.
 
 Texts are scanned where they are read, without a shuffle. Every row is treated on its own, so repeated
 rows give repeated results and an empty table an empty one. A null or empty text has no spans; a text
@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -37,6 +38,10 @@ KINDS = (*PATTERNS, "model")
 # a digit, a capital after a small letter, or great length.
 RUN = re.compile(r"[A-Za-z0-9+/_.~!@#$%^&*-]{8,}+=*")
 UNUSUAL = re.compile(r"[0-9]|[a-z][A-Z]|\A.{32}")
+# A plain word is a candidate too where a password would stand: in an address, or assigned to a name for one.
+PASSWORD_PLACE = re.compile(
+    r"""://[^\s:/@]{1,64}+:([^\s/@]{6,}+)@|(?:pwd|PWD|pass|PASS)(?:phrase|PHRASE)?=["']?([^\s"';,()]{6,}+)"""
+)
 # Passwords and machine-made keys are told apart by length, and each gets a threshold of its own.
 KEY_LENGTH = 20
 # So many more rows are offered for a sample, lest a small one fall short by chance.
@@ -189,10 +194,14 @@ def recall_threshold(scores: np.ndarray, recall: float, confidence: float) -> fl
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of a text's candidates, without the full stops that end a sentence."""
-    for run in RUN.finditer(text):
-        if UNUSUAL.search(candidate := run[0].rstrip(".")):
-            yield run.start(), run.start() + len(candidate)
+    """The spans of a text's candidates, without the full stops that end a sentence. No two overlap."""
+    places = PASSWORD_PLACE.finditer(text) if "://" in text or "=" in text else ()
+    placed = [match.span(match.lastindex) for match in places]
+    yield from placed
+    for (_, start), (end, _) in pairwise([(0, 0), *placed, (len(text), len(text))]):
+        for run in RUN.finditer(text, start, end):
+            if UNUSUAL.search(candidate := run[0].rstrip(".")):
+                yield run.start(), run.start() + len(candidate)
 
 
 def _sighting(text: str, start: int, end: int) -> Sighting:
