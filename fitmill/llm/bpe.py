@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts, without a shuffle.
 
 Every row is treated on its own, so repeated rows give repeated results and an empty table an empty
-one. A null or empty text has no tokens; a text of any length is encoded whole.
+one. A null or empty text has no tokens; a long text is encoded whole, at some 20 bytes of memory per byte.
 """
 
 import base64

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 def with_running_sha256(rows: DataFrame, key: str, order: str, part: str, separator: str) -> DataFrame:
-    """Replace ``part`` by ``sha256``: the hex digest of its key's parts so far, joined in order. Null parts are skipped.
+    """Replace ``part`` by ``sha256``: the hex digest of its key's non-null parts so far, joined in order.
 
     The hash cannot be worked out in parallel, so a key's parts stream through one task, but are never held together.
     """

@@ -28,6 +28,7 @@ from fitmill.llm.lookups import attach
 from fitmill.storage import materialise
 
 UNDETERMINED = "und"
+RESULTS = ("language", "probability", "text_language", "declared_language", "host_language")
 GRAM_BITS = 16
 GRAM_BYTES = 3
 # The multiplier of Fibonacci hashing: 2^32 divided by the golden ratio.
@@ -94,8 +95,10 @@ def identify_languages(
     """One row per page: its keys, ``language`` with its posterior ``probability``, and the evidence behind it.
 
     The evidence is ``text_language``, ``declared_language`` and ``host_language``, the favourite of each factor
-    alone. Texts are read once and never shuffled.
+    alone. Texts are read once and never shuffled. A key that is named like one of the results fails.
     """
+    if clashing := [key for key in keys if key.lower() in RESULTS]:
+        raise ValueError(f"the key {clashing[0]} has the name of a result column")
     declared, host = (F.lit(None).cast("string") if given is None else as_column(given) for given in (declared, host))
     languages = model.languages or (UNDETERMINED,)
     weights = pages.sparkSession.sparkContext.broadcast(model.log_likelihoods)

@@ -1,5 +1,8 @@
+import random
 import re
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +95,40 @@ def test_evidence_is_taken_from_markup_and_addresses(spark):
         (2, "1 < 2", None, ""),
         (3, "", None, None),
     ]
+
+
+def test_every_posterior_equals_one_worked_out_page_by_page(spark, model):
+    rng = random.Random(0)
+    hosts = [None, "a.shop.de", "b.shop.de", "news.de", "a.shop.com", "blog.com"]
+    texts = [None, "hotel", "wetter", "town", "die stadt", "we will", "and und"]
+    rows = [(number, *map(rng.choice, (texts, [None, "de", "en", "fr"], hosts))) for number in range(80)]
+
+    def by_text(text):
+        data = f" {text} ".encode() if text else b""
+        buckets = [int.from_bytes(data[at : at + 3]) * 2654435769 % 2**32 >> 16 for at in range(len(data) - 2)]
+        return np.exp(sum((model.log_likelihoods[bucket] for bucket in buckets), np.zeros(2)) / 3)
+
+    def votes(pages):
+        return sum((by_text(text) / by_text(text).sum() for _, text, _, _ in pages if text), np.zeros(2))
+
+    said = np.array([votes(row for row in rows if row[2] == tag) for tag in ("de", "en")]) + [[18, 2], [2, 18]]
+    found = by_key(identify(spark, model, rows), "page_id")
+    for page in rows:
+        number, text, declared, host = page
+        circles = [set(rows)]
+        for labels in (1, 2, 3):
+            ending = (host or "").split(".")[-labels:]
+            circles.append({row for row in rows if (row[3] or "").split(".")[-labels:] == ending})
+        prior = np.full(2, 0.5)
+        for outer, inner in pairwise(circles + [{page}] * bool(host)):
+            prior = votes(outer - inner) + 10 * prior
+            prior /= prior.sum()
+        posterior = prior * by_text(text) * dict(zip(("de", "en"), said / said.sum(axis=0))).get(declared, 1)
+        expected = ("de", "en")[posterior.argmax()], pytest.approx(posterior.max() / posterior.sum(), abs=2e-6)
+        known = text or host or declared in ("de", "en")
+        assert (found[number]["language"], found[number]["probability"]) == (expected if known else ("und", None))
+
+
+def test_a_key_cannot_be_named_like_a_result(spark, model):
+    with pytest.raises(ValueError, match="the key Language"):
+        language.identify_languages(small_frame(spark, [], "Language string, text string"), model, ["Language"])

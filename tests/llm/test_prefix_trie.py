@@ -45,7 +45,8 @@ def test_every_prefix_finds_the_sequences_that_start_with_it(words):
     owner, level = positions(starts)
     lcps = neighbour_lcps(np.array(list("".join(words))), starts)
     for own, last, left, right in zip(owner, level, *member_intervals(lcps[1:-1], owner, level + 1)):
-        assert [*range(left, right + 1)] == [at for at, word in enumerate(words) if word.startswith(words[own][: last + 1])]
+        prefix = words[own][: last + 1]
+        assert [*range(left, right + 1)] == [at for at, word in enumerate(words) if word.startswith(prefix)]
 
 
 def test_the_report_equals_a_grown_trie_on_odd_rows(spark):
@@ -53,7 +54,7 @@ def test_the_report_equals_a_grown_trie_on_odd_rows(spark):
     rows += [(conv_id, turn, *said) for turn, (conv_id, _, *said) in enumerate(chats.ODD_TURNS)]
     rows += [(60_000, None, "user", "Unnumbered")] * 2 + [(60_000, -1, "user", None)]
     # Two conversations that part after more turns than a piece holds, and one that is said very often.
-    rows += [(conv_id, turn, "user", str(turn * (turn < 600) or conv_id)) for conv_id in (-1, -2) for turn in range(1, 700)]
+    rows += [(own, turn, "user", str(turn if turn < 600 else own)) for own in (-1, -2) for turn in range(1, 700)]
     rows += [(70_000 + 37 * copy, 0, "user", "Hello") for copy in range(500)]
     turns = chats.turn_table(spark, [*rows, (None, 0, "user", "Of no conversation")])
     turns = with_clashing_columns(turns).selectExpr("*", "1 AS path", "1 AS size", "1 AS rank", "1 AS depth")

@@ -69,7 +69,8 @@ def test_hundreds_of_ties_and_loose_bounds_are_searched_to_the_end(initials, fau
 
 def test_the_report_equals_the_slow_version_on_odd_rows(spark):
     rows = [*chats.random_turns(1, [*range(12)] * 5 + [1300]), *chats.ODD_TURNS, (None, 1, "user", "Anyone?")]
-    turns = with_clashing_columns(chats.turn_table(spark, rows)).selectExpr("*", "1 AS piece", "1 AS item", "1 AS audit")
+    turns = with_clashing_columns(chats.turn_table(spark, rows))
+    turns = turns.selectExpr("*", "1 AS piece", "1 AS item", "1 AS audit")
     listed = small_frame(spark, [(0,), (1,), (1,), (999,)], "conv_id long")
     expected = chats.repair_by_hand(chats.in_turn_order(rows, [0, 999]))
     assert by_key(repair_report(turns, listed), "conv_id") == {key: report for key, (report, _) in expected.items()}
