@@ -1,0 +1,86 @@
+"""Growing a tree in fewer passes than it has levels, by guessing its splits and then verifying them.
+
+A level can only be counted once the splits above it are known. But residuals change little from round to round, so
+splits that were chosen on earlier residuals are mostly right. One pass counts all levels below such a draft, and a
+level is *settled* if every split above it turns out as drafted. The other levels become the next draft. So the
+finished tree is exactly the one that a pass per level would give.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from fitmill.learning.passes import Level, LevelSums
+from fitmill.learning.trees import Tree
+
+
+class GrowingTree:
+    """One tree on its way from draft to leaves. ``candidates`` and ``noise`` hold what was drawn for each level."""
+
+    def __init__(
+        self, row_seed: int, candidates: list[np.ndarray], noise: list[np.ndarray], l2: float, min_leaf_rows: int
+    ):
+        self.row_seed, self.candidates, self.noise = row_seed, candidates, noise
+        self.l2, self.min_leaf_rows, self.last_level = l2, min_leaf_rows, len(candidates) - 1
+        self.draft = Tree()
+        self.settled: list[LevelSums] = []
+        self._last_drafted: LevelSums | None = None
+        # Either sibling may be the counted one; the smaller is just less work.
+        self._is_counted = [np.arange(2**level) % 2 == 0 for level in range(len(candidates) + 1)]
+
+    def is_finished(self) -> bool:
+        return len(self.settled) > self.last_level
+
+    def can_be_drafted(self) -> bool:
+        """Nothing is counted below the last level, so its splits are never guessed."""
+        return self.draft.depth < self.last_level
+
+    def level_to_draft(self) -> Level:
+        return self._level(self.draft.depth)
+
+    def extend_draft(self, sums: LevelSums) -> None:
+        """Guess one more level, from the sums of ``level_to_draft`` over an earlier tree's residuals."""
+        self._complete_siblings(self.draft.depth, sums, self._last_drafted, self._is_counted[self.draft.depth])
+        self.draft, self._last_drafted = self._deepened(self.draft, sums.histograms), sums
+
+    def levels_to_settle(self) -> list[Level]:
+        """The open levels, as far down as the draft says which rows their nodes have."""
+        deepest = min(self.draft.depth, self.last_level)
+        return [self._level(level) for level in range(len(self.settled), deepest + 1)]
+
+    def settle(self, counted: Sequence[LevelSums]) -> None:
+        """Take the sums of ``levels_to_settle`` over this tree's own residuals. At least the first one settles."""
+        tree, above = self.draft.top(len(self.settled)), self.settled[-1] if self.settled else None
+        for sums, was_counted in zip(counted, self._is_counted[tree.depth :]):
+            self._complete_siblings(tree.depth, sums, above, was_counted)
+            if tree.splits_like(self.draft.top(tree.depth)):
+                self.settled.append(sums)
+            tree, above = self._deepened(tree, sums.histograms), sums
+        self.draft = tree
+
+    def finish(self, learning_rate: float) -> tuple[Tree, np.ndarray]:
+        """The tree with a Newton step in each leaf, and the sampled rows that each leaf has."""
+        histograms, curvatures = self.settled[-1]
+        *residuals, sizes = self.draft.node_sums(self.candidates[-1], histograms)
+        steps = residuals / (self.draft.node_sums(self.candidates[-1], curvatures) + self.l2)
+        return self.draft.with_leaves(learning_rate * steps), sizes.astype(np.int64)
+
+    def _level(self, level: int) -> Level:
+        splits, candidates = self.draft.top(level), self.candidates[level]
+        known_above = np.isin(candidates, self.candidates[level - 1] if level else ())
+        counted = self._is_counted[level] | ~known_above[:, None]
+        return Level(splits.features, splits.thresholds, candidates, counted, self.row_seed, level == self.last_level)
+
+    def _complete_siblings(self, level: int, sums: LevelSums, above: LevelSums | None, counted: np.ndarray) -> None:
+        parents = dict(zip(self.candidates[level - 1], above.histograms)) if above else {}
+        for feature, histogram in zip(self.candidates[level], sums.histograms):
+            if feature in parents:
+                histogram[:, ~counted] = parents[feature] - histogram[:, counted]
+
+    def _deepened(self, tree: Tree, histograms: np.ndarray) -> Tree:
+        candidates = self.candidates[tree.depth]
+        tree = tree.deepened(candidates, histograms, self.l2, self.min_leaf_rows, self.noise[tree.depth])
+        (sizes,) = tree.node_sums(candidates, histograms[:, -1:])
+        left_is_smaller = sizes[::2] <= sizes[1::2]
+        self._is_counted[tree.depth] = np.column_stack([left_is_smaller, ~left_is_smaller]).ravel()
+        return tree

@@ -240,13 +240,36 @@ def test_partitioning_changes_no_bit_of_a_tree_but_noise_does(spark, monkeypatch
     monkeypatch.setattr(boosting, "MOST_ROWS_PER_TASK", 700)
     monkeypatch.setattr(boosting, "MOST_REPLAYED_TREES", 2)
     monkeypatch.setattr("fitmill.learning.passes.FAN_IN", 3)
-    monkeypatch.setattr(boosting, "level_sums", lambda *given: passes.append(given[4]) or level_sums(*given))
+    monkeypatch.setattr(
+        boosting, "level_sums", lambda *given: passes.extend(own.counted for own in given[2]) or level_sums(*given)
+    )
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
     assert fitted() == in_one_task and spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
     # Two levels that each try three of four features share at least two, which are counted in half of the nodes.
     assert all((counted.mean(axis=1) == 0.5).sum() >= 2 for counted in passes if counted.shape[1] > 1)
 
 
+@pytest.mark.parametrize(("learning_rate", "most_passes"), [(0.06, 2), (1.0, 4)], ids=["good drafts", "poor drafts"])
+def test_drafts_save_passes_and_change_no_bit_of_a_tree(spark, monkeypatch, learning_rate, most_passes):
+    rng, count, passes, level_sums = np.random.default_rng(2), 3000, [], boosting.level_sums
+    bins = rng.integers(0, 12, (count, 4), np.uint8)
+    labels = (bins[:, 0] // 4 + (bins[:, 1] > 5) + (rng.random(count) < 0.3)) % 3
+    rows = zip(map(bytes, bins), labels.tolist(), [False, False, True] * 1000, rng.integers(2**63, size=count).tolist())
+    rows = small_frame(spark, rows, "bins binary, label_index int, held_out boolean, drawn long")
+    settings = BoostingSettings(14, learning_rate=learning_rate, column_share=0.75, bins=12, random_strength=0.5)
+    monkeypatch.setattr(boosting, "level_sums", lambda *given: passes.append(given) or level_sums(*given))
+
+    def grown():
+        passes.clear()
+        _, rounds = boosting.boost(rows, [[0], [1], [2], [3]], 3, settings)
+        return [[np.asarray(part).tolist() for part in (*vars(tree).values(), *rest)] for tree, *rest in rounds]
+
+    drafted = grown()
+    assert len(passes) < most_passes * settings.rounds
+    monkeypatch.setattr(boosting, "MOST_DRAFTING_ROWS_PER_TASK", 0)
+    assert grown() == drafted and len(passes) == settings.depth * settings.rounds + 1
+
+
 def test_regularised_trees_keep_every_limit(spark, small_tables, query_run):
     nodes = by_key(classifier.regularised_trees(spark, small_tables), "iteration", "node")
     level_features, thresholds = defaultdict(set), defaultdict(set)
