@@ -24,11 +24,12 @@ def is_jpeg_or_tiff(content: Column) -> Column:
     return (is_jpeg | F.substring(content, 1, 4).isin(*map(F.lit, TIFF_BYTE_ORDERS))).eqNullSafe(True)
 
 
-def in_any_format(files: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_any_format(files: DataFrame, operator: Callable[[DataFrame], DataFrame], kept: str | None = None) -> DataFrame:
     """Apply a picture operator to PNG, BMP, JPEG and TIFF alike, reading ``files`` once.
 
     ``operator`` replaces ``file_bytes`` by results and ``error``, as ``map_pictures`` does, and uses no other column.
     If tasks cannot write to the scratch space, it is applied as it is, and JPEG and TIFF then need Pillow.
+    The results are stored in the folder ``kept``; by default in scratch space, until the application ends.
     """
     spark, content = files.sparkSession, F.col("file_bytes")
 
@@ -39,7 +40,7 @@ def in_any_format(files: DataFrame, operator: Callable[[DataFrame], DataFrame])
     with passing_folder(spark, "pictures") as folder:
         if (uri := task_uri(Location(spark, folder))) is None:
             return operator(files)
-        foreign, kept = F.when(is_jpeg_or_tiff(content), content), scratch_folder(spark, "results")
+        foreign, kept = F.when(is_jpeg_or_tiff(content), content), kept or scratch_folder(spark, "results")
         marked = files.withColumn("_fault", fault_of(foreign))
         marked = marked.withColumn("_staged", staged(F.when(F.isnull("_fault"), foreign), uri))
         results = operator(marked.withColumn("file_bytes", F.when(~is_jpeg_or_tiff(content), content)))

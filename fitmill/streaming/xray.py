@@ -6,24 +6,41 @@ from pyspark.sql import functions as F
 from fitmill.functions.paths import has_picture_ending
 from fitmill.learning.xray_models import XrayModel
 from fitmill.operators.labels import first_findings, training_images, with_target
+from fitmill.operators.picture_formats import in_any_format
 from fitmill.operators.pictures import is_readable
+from fitmill.sinks.entry_log import EntryLog
 from fitmill.sinks.tables import KeyedTable
 from fitmill.sources.tables import read_table
-from fitmill.storage import materialise, scratch_folder
+from fitmill.storage import materialise, passing_folder, scratch_folder
 from fitmill.streaming.feeds import replay_table
 from fitmill.streaming.live import LiveTable, each_delivery
 
+SCORE_TYPES = {
+    "file_path": "string",
+    "scored": "boolean",
+    "probability": "double",
+    "prediction": "int",
+    "error": "string",
+}
+
 
 def score_arrivals(files: DataFrame, model: XrayModel, folder: str) -> LiveTable:
-    """Append one result per arriving picture to ``<folder>/results``, with an ``error`` for those that fail.
+    """Append one result per arriving picture to ``<folder>/scores/results``, with an ``error`` for those that fail.
 
-    Spark's file sink commits each delivery exactly once.
+    PNG, BMP, JPEG and TIFF are told apart by their bytes. Each delivery is a log entry under its own number, so one
+    that comes again after a stop replaces itself, and a write costs the same however long the stream has run.
     """
-    scored = model.score(files.where(has_picture_ending("file_path")).select("file_path", "file_bytes"))
-    results = scored.select("file_path", is_readable().alias("scored"), "probability", "prediction", "error")
-    path = f"{folder}/results"
-    writer = results.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/checkpoint")
-    return LiveTable(writer, lambda: files.sparkSession.read.schema(results.schema).parquet(path))
+    spark, home = files.sparkSession, f"{folder}/scores"
+    results = EntryLog(spark, f"{home}/results")
+
+    def score(delivery: DataFrame, number: int) -> None:
+        with passing_folder(spark, "delivery") as kept:
+            scored = in_any_format(delivery, model.score, kept).withColumn("scored", is_readable())
+            results.append(scored.select(*SCORE_TYPES), f"delivery {number}")
+
+    pictures = files.where(has_picture_ending("file_path")).select("file_path", "file_bytes")
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in SCORE_TYPES.items())
+    return LiveTable(each_delivery(pictures, home, score), lambda: spark.read.schema(fields).parquet(*results.paths()))
 
 
 def track_labels(entries: DataFrame, images: DataFrame, folder: str) -> LiveTable:

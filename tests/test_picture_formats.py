@@ -1,16 +1,25 @@
 """JPEG and TIFF files, written by the JVM's encoders and scored without Pillow."""
 
 import struct
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from fitmill.cli import main
+from fitmill.execution import small_frame
 from fitmill.imaging.headers import header_fault
-from fitmill.plans.xray import scoring
+from fitmill.plans.xray import scoring, training
+from fitmill.sinks.entry_log import EntryLog
 from fitmill.sources.folders import read_folder
+from fitmill.streaming.feeds import read_inbox
+from fitmill.streaming.xray import score_arrivals
 from tests import by_hand, made_up
-from tests.helpers import by_key
+from tests.helpers import assert_same_rows, by_key, records
 
 
 def smooth_picture(channels):
@@ -63,6 +72,46 @@ def test_a_folder_of_all_formats_is_decoded_and_scored_by_its_bytes(spark, small
     }
 
 
+def test_a_stream_scores_every_format_once_although_a_delivery_comes_again(
+    spark, small_tables, tmp_path, run, monkeypatch
+):
+    picture, model, inbox = smooth_picture(3), scoring.read_stored_model(spark, small_tables), tmp_path / "inbox"
+    contents = {f"new/a.{ending}": encoded(spark, picture, ending) for ending in ("png", "tiff", "jpeg")}
+    # A deliberately corrupted file.
+    contents["new/cut.jpg"] = contents["new/a.jpeg"][:-40]
+
+    def catch_up():
+        return score_arrivals(read_inbox(spark, str(inbox), "xray_files"), model, run.path).catch_up()
+
+    inbox.mkdir()
+    assert catch_up().count() == 0
+    pq.write_table(pa.table({"file_path": list(contents), "file_bytes": list(contents.values())}), inbox / "1.parquet")
+    append = EntryLog.append
+    with monkeypatch.context() as stop, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        stop.setattr(EntryLog, "append", lambda *arguments: (append(*arguments), 1 / 0))
+        catch_up()
+    jpeg, png, tiff, cut = catch_up().orderBy("file_path").collect()
+    probability = 1 / (1 + np.exp(-by_hand.xray_logit(picture, by_hand.network(small_tables, "xray_net"))))
+    assert [png.probability, tiff.probability] == approx([probability] * 2, abs=1e-9)
+    assert jpeg.probability == approx(probability, abs=0.05)
+    assert (cut.scored, cut.error) == (False, "file is cut off")
+
+
+def test_tiff_files_train_and_judge_a_head_as_their_png_twins_do(spark, small_tables, run):
+    pictures = np.random.default_rng(0).integers(0, 256, (10, 9, 8, 1), np.uint8)
+    labels = spark.range(10).selectExpr("string(id) AS image_index", "int(id % 2) AS target", "'test' AS list_name")
+    model, settings = scoring.read_stored_model(spark, small_tables), replace(training.HEAD_TRAINING, max_epochs=1)
+    trained, judged = [], []
+    for file_format in ("png", "tiff"):
+        files = [(str(number), encoded(spark, picture, file_format)) for number, picture in enumerate(pictures)]
+        images = small_frame(spark, files, "image_index string, file_bytes binary")
+        trained.append(records(training.train_head(labels, images, model, run / file_format, settings)))
+        judged.append(records(scoring.evaluate_model(model, labels, images)))
+    assert_same_rows(*trained)
+    assert_same_rows(*judged)
+    assert sum(row["n"] for row in trained[1]) == 10 and judged[1][0]["errors"] == 0
+
+
 def test_the_end_of_a_thumbnail_does_not_hide_that_a_jpeg_is_cut_off(spark):
     plain = encoded(spark, smooth_picture(3), "jpeg")
     with_thumbnail = plain[:2] + b"\xff\xe1" + struct.pack(">H", len(plain) + 2) + plain + plain[2:]
