@@ -37,6 +37,7 @@ VISITS = "vec_id long, vector array<double>, block long, cells array<int>"
 FOUND = "query_id long, vec_id long, score double, cell long"
 ROWS_AT_ONCE = 2048
 QUERIES_AT_ONCE = 32
+SCORES_AT_ONCE = 2**20
 LEAST_BLOCKS = 64
 MOST_LENGTHS = 64
 # Far above the rounding error of a matrix product of unit vectors.
@@ -164,10 +165,8 @@ def search(
                 yield from visiting.append_column("cells", pa.array(visits.values(), pa.list_(pa.int32()))).to_batches()
 
     def rerank(entries: pa.Table, visitors: pa.Table) -> pa.Table:
-        block = _Block(entries, dimensions)
-        cell_lists = (cells.values.to_numpy() for cells in visitors["cells"])
-        queries = zip(visitors["vec_id"].to_pylist(), to_matrix(visitors["vector"], dimensions), cell_lists)
-        return block.table([block.nearest(own, query, block.rows_in(cells), k) for own, query, cells in queries])
+        ids, vectors = visitors["vec_id"].to_numpy(), to_matrix(visitors["vector"], dimensions)
+        return _Block(entries, dimensions).nearest(ids, vectors, k, visitors["cells"].combine_chunks())
 
     count, slots = max(1, asked.count()), task_slots(asked.sparkSession)
     tasks = max(min(slots, math.ceil(count / QUERIES_AT_ONCE)), math.ceil(count / ROWS_AT_ONCE))
@@ -220,26 +219,40 @@ class _Block:
         self.vectors = _scaled(to_matrix(entries["vector"], dimensions))
         self.norms = np.sqrt((self.vectors * self.vectors).sum(axis=1))
 
-    def rows_in(self, cells: np.ndarray) -> np.ndarray:
-        return np.isin(self.cells, cells)
-
-    def nearest(self, own_id: int, query: np.ndarray, among: np.ndarray | bool, k: int) -> tuple[np.ndarray, ...]:
-        """The query's id, the row and the score of its ``k`` nearest."""
-        rows, query = np.flatnonzero(among & (self.ids != own_id)), _scaled(query)
-        lengths = self.norms[rows] * np.sqrt((query * query).sum())
-        if len(rows) > k:
-            rough = self.vectors[rows] @ query / lengths
-            shortlisted = rough >= np.partition(rough, -k)[-k] - SHORTLIST_MARGIN
-            rows, lengths = rows[shortlisted], lengths[shortlisted]
+    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, cells: pa.ListArray | None = None) -> pa.Table:
+        """Each query's ``k`` nearest entries other than its own id, in its own list of ``cells`` or else in all."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        step = SCORES_AT_ONCE // (len(self.ids) + 1) + 1
+        for start in range(0, len(ids) if len(self.ids) else 0, step):
+            some = slice(start, start + step)
+            among = (self.ids != ids[some, None]) & (cells is None or self._lies_in(cells[some]))
+            asking, rows, scores = self._best(_scaled(queries[some]), among, k)
+            found.append((ids[some][asking], rows, scores))
+        query_ids, rows, scores = map(np.concatenate, zip(*found))
+        return pa.table({"query_id": query_ids, "vec_id": self.ids[rows], "score": scores, "cell": self.cells[rows]})
+
+    def _lies_in(self, cells: pa.ListArray) -> np.ndarray:
+        """For each list of cells, which entries it covers."""
+        held, place_of_entry = np.unique(self.cells, return_inverse=True)
+        listed, owners = cells.flatten().to_numpy(), np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+        is_held, covered = np.isin(listed, held), np.zeros((len(cells), len(held)), bool)
+        covered[owners[is_held], np.searchsorted(held, listed[is_held])] = True
+        return covered[:, place_of_entry]
+
+    def _best(self, queries: np.ndarray, among: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Query, row and score of the best pairs that ``among`` allows. One matrix product makes the shortlist."""
+        lengths = np.sqrt((queries * queries).sum(axis=1))
+        if len(self.ids) > k:
+            rough = np.where(among, (queries / lengths[:, None]) @ self.vectors.T / self.norms, -np.inf)
+            among = among & (rough >= np.partition(rough, -k, axis=1)[:, [-k]] - SHORTLIST_MARGIN)
+        asking, rows = np.nonzero(among)
         # A matrix product may round equal rows differently, which would break ties at random.
-        scores = (self.vectors[rows] * query).sum(axis=1) / lengths
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return np.full(len(best), own_id), rows[best], scores[best]
-
-    def table(self, results: list[tuple[np.ndarray, ...]]) -> pa.Table:
-        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        queries, rows, scores = map(np.concatenate, zip(nothing, *results))
-        return pa.table({"query_id": queries, "vec_id": self.ids[rows], "score": scores, "cell": self.cells[rows]})
+        pieces = np.array_split(np.arange(len(rows)), len(rows) // ROWS_AT_ONCE + 1)
+        products = np.concatenate([(self.vectors[rows[own]] * queries[asking[own]]).sum(axis=1) for own in pieces])
+        scores = products / (self.norms[rows] * lengths[asking])
+        places = np.arange(len(asking)) - np.searchsorted(asking, asking)
+        best = np.lexsort((self.ids[rows], -scores, asking))[places < k]
+        return asking[best], rows[best], scores[best]
 
 
 def _depth_for_recall(index: MultiIndex, asked: DataFrame, k: int) -> int:
@@ -260,9 +273,7 @@ def _brute_force(index: MultiIndex, ids: list[int], vectors: np.ndarray, k: int)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in rebatch(batches, ROWS_AT_ONCE):
-            block = _Block(some, dimensions)
-            results = [block.nearest(own, query, True, k) for own, query in zip(ids, vectors)]
-            yield from block.table(results).to_batches()
+            yield from _Block(some, dimensions).nearest(np.array(ids, np.int64), vectors, k).to_batches()
 
     return _ranked(index.entries.mapInArrow(scan, FOUND), k)
 

@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fitmill.execution import small_frame
-from fitmill.llm import queries
+from fitmill.llm import neighbours, queries
 from fitmill.llm.neighbours import IndexSettings, build_index, measure_recall, nearest_cells, search
 from tests.helpers import stored
 from tests.llm.corpus import as_tables, tuples, with_clashing_columns
@@ -75,3 +76,17 @@ def test_the_heap_visits_occupied_cells_by_summed_distance():
     expected = [cell for cell in np.argsort(np.add.outer(to_first, to_second).ravel()) if sizes[cell]]
     assert list(nearest_cells(to_first, to_second, sizes, 999)) == expected
     assert list(nearest_cells(to_first, to_second, sizes, sum(sizes[cell] for cell in expected[:4]))) == expected[:4]
+
+
+@pytest.mark.parametrize("scores_at_once", [1, 150, 2**20])
+def test_a_block_reranks_only_the_cells_that_each_query_visits(monkeypatch, scores_at_once):
+    monkeypatch.setattr(neighbours, "SCORES_AT_ONCE", scores_at_once)
+    rng = np.random.default_rng(2)
+    points, cells = rng.normal(size=(20, 6))[rng.integers(20, size=60)], rng.integers(15, size=60)
+    visited = [rng.choice(18, own % 5, replace=False).tolist() for own in range(11)]
+    block = neighbours._Block(pa.table({"vec_id": range(60), "vector": points.tolist(), "cell": cells}), 6)
+    found = block.nearest(np.arange(11), points[:11], 3, pa.array(visited)).to_pylist()
+    for own, own_cells in enumerate(visited):
+        met = [row for row in range(60) if row != own and cells[row] in own_cells]
+        best = sorted(met, key=lambda row: -cosine(points[own], points[row]))[:3]
+        assert [row["vec_id"] for row in found if row["query_id"] == own] == best
