@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding of whole texts, without a shuffle.
 
 Every row is treated on its own, so repeated rows give repeated results and an empty table an empty
-one. A null or empty text has no tokens; a long text is encoded whole, at some 20 bytes of memory per byte.
+one. A null or empty text has no tokens; a long text is encoded whole. With the customary pattern that happens a
+stretch at a time, so only a long run without white space takes much more memory than its own text and tokens.
 """
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,8 +16,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.llm.columns import binary_array, map_slices, spare_name, whole_text
-from fitmill.llm.pieces import SPLIT_PATTERN, split_texts
+from fitmill.llm.columns import SLICE_BYTES, binary_array, map_slices, spare_name, whole_text
+from fitmill.llm.pieces import SPLIT_PATTERN, split_texts, stretches
 from fitmill.llm.transducers import BytesToTokens, TokensToText
 
 
@@ -52,6 +53,26 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The tokens of each text. A piece that the texts repeat passes the transducer once."""
+        if not self._is_one_long_text(texts):
+            return self._encode_at_once(texts)
+        tokens = pa.concat_arrays([self._encode_at_once(stretch).values for stretch in _stretches(texts)])
+        return pa.LargeListArray.from_arrays([0, len(tokens)], tokens)
+
+    def decode(self, token_lists: pa.Array) -> pa.Array:
+        return self.decoder.run(token_lists)
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        if not self._is_one_long_text(texts):
+            return self._round_trip_at_once(texts)
+        parts = pa.concat_arrays([self._round_trip_at_once(stretch) for stretch in _stretches(texts)])
+        lists = (pa.ListArray.from_arrays([0, len(parts)], field) for field in parts.flatten())
+        joined = [pc.binary_join(own, pa.scalar("", own.type.value_type)) for own in lists]
+        return pa.StructArray.from_arrays(joined, fields=list(parts.type))
+
+    def _is_one_long_text(self, texts: pa.Array) -> bool:
+        return len(texts) == 1 and texts.nbytes > SLICE_BYTES and self.pattern == SPLIT_PATTERN
+
+    def _encode_at_once(self, texts: pa.Array) -> pa.LargeListArray:
         pieces = split_texts(texts, self.pattern)
         distinct = pieces.values.dictionary_encode()
         # A piece that spells a token is that token, even if no merge leads to it.
@@ -59,11 +80,8 @@ class Tokenizer:
         tokens = pc.coalesce(spelled, self.encoder.run(distinct.dictionary)).take(distinct.indices)
         return pa.LargeListArray.from_arrays(tokens.offsets.take(pieces.offsets), tokens.values)
 
-    def decode(self, token_lists: pa.Array) -> pa.Array:
-        return self.decoder.run(token_lists)
-
-    def round_trip(self, texts: pa.Array) -> pa.StructArray:
-        tokens = self.encode(texts)
+    def _round_trip_at_once(self, texts: pa.Array) -> pa.StructArray:
+        tokens = self._encode_at_once(texts)
         packed = binary_array(tokens.values.to_numpy().astype("<u4"), 4 * tokens.offsets.to_numpy())
         return pa.StructArray.from_arrays([packed, self.decode(tokens)], ["token_bytes", "decoded"])
 
@@ -91,6 +109,10 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     return docs.withColumn(both, result).withColumns(added).drop(both)
 
 
+def _stretches(one_text: pa.Array) -> Iterator[pa.Array]:
+    return (pa.array([stretch]) for stretch in stretches(one_text[0].as_py(), SLICE_BYTES))
+
+
 def _worker_tokenizer(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Tokenizer]:
     """Broadcast a vocabulary. Workers keep a broadcast between tasks, and with it the arcs built so far."""
     shared = spark.sparkContext.broadcast({"ranks": vocabulary.ranks, "pattern": vocabulary.pattern})

@@ -1,6 +1,7 @@
 """Cutting texts into the pieces that BPE encodes separately: the matches of a split pattern."""
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -28,6 +29,8 @@ NEVER_ASSIGNED = "\uffff"
 SIGN, LETTER, DIGIT, SPACE = range(4)
 CLASS_PATTERNS = {LETTER: r"\p{L}+", DIGIT: r"\p{N}+", SPACE: r"\s+"}
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+# A piece starts wherever white space does, and no piece before that place depends on what follows it.
+_SURE_BORDER = regex.compile(r"(?<=\S)\s")
 
 
 def split_texts(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.LargeListArray:
@@ -46,6 +49,15 @@ def split_texts(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.LargeListAr
     return pa.LargeListArray.from_arrays(np.searchsorted(starts, offsets), pieces)
 
 
+def stretches(text: str, length: int) -> Iterator[str]:
+    """Cut a text after about every ``length`` characters, where that changes no match of ``SPLIT_PATTERN``."""
+    start = 0
+    while border := _SURE_BORDER.search(text, start + length):
+        yield text[start : border.start()]
+        start = border.start()
+    yield text[start:]
+
+
 def matches(text: str, pattern: str) -> list[str]:
     """The matches of any pattern in one text."""
     if text.isascii() or not _LATER_CHARACTER.search(text):

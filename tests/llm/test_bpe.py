@@ -145,3 +145,21 @@ def test_an_unfinished_character_never_reaches_into_the_next_list(values):
 
 def test_a_character_is_streamed_with_the_token_that_finishes_it():
     assert list(TokensToText(BYTES).stream("a€".encode())) == ["a", "", "", "€"]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(PIECE_PARTS), max_size=30).map("".join), st.integers(1, 5))
+def test_stretches_have_the_pieces_of_their_text(text, length):
+    cut = list(pieces.stretches(text, length))
+    assert "".join(cut) == text
+    assert pieces.split_texts(pa.array(cut)).values == pieces.split_texts(pa.array([text])).values
+
+
+def test_a_long_text_is_encoded_in_stretches_to_the_same_tokens(tokenizer, library_encoding, monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE_BYTES", 200)
+    text = "".join(random.Random(0).choices(PIECE_PARTS, k=3000)) + "x" * 700 + prose(1, 300)
+    ids = library_encoding.encode_ordinary(text)
+    assert tokenizer.encode(pa.array([text])).to_pylist() == [ids]
+    assert tokenizer.round_trip(pa.array([text])).to_pylist() == [
+        {"token_bytes": struct.pack(f"<{len(ids)}I", *ids), "decoded": text}
+    ]
