@@ -7,11 +7,14 @@ falls with edit distance, where plain MinHash cannot see that passages were move
 
 The slots' orders are rotations of one circle of hashes. Each is still uniformly random, but a text is hashed and
 sorted once, and a slot costs one binary search. A hash and its position share one number, so the sorts run on
-primitive arrays. Nothing is shuffled.
+primitive arrays. That takes some 50 bytes of heap per byte, and nothing is shuffled.
+
+A text that is too long for this is cut into stretches. Many tasks number their k-mers, and only the first few of
+each slot's arc of the circle go back to the text's row. Both ways give the same signature.
 
 k-mers are cut from the UTF-8 bytes. A null text is empty, and a text shorter than a k-mer is its own only one. A text
-of any length counts whole and takes some 50 bytes of heap per byte meanwhile. Equal texts and repeated rows get
-equal signatures, and of two equal hashes the earlier k-mer comes first. An empty table gives an empty result.
+of any length counts whole. Equal texts and repeated rows get equal signatures, and of two equal hashes the earlier
+k-mer comes first. An empty table gives an empty result.
 """
 
 from collections.abc import Callable
@@ -21,7 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.llm.columns import constant_array, spare_name, whole_text, with_computed
+from fitmill.llm.lookups import attach
+from fitmill.operators.ranks import first_per_group, with_row_index
+from fitmill.storage import materialise, passing_folder
 
+# The longest text that is sorted within its row, and the stretches that a longer one is cut into.
+ROW_BYTES = 2**22
+STRETCH_BYTES = 2**19
 # An entry holds a hash in its upper half and the position of its k-mer in the lower.
 _POSITION_BITS = 2**32 - 1
 _HASH_BITS = ~_POSITION_BITS
@@ -42,13 +51,28 @@ class SketchSettings:
 
 
 def with_signature(
-    docs: DataFrame, text: Column | str = "text", output: str = "signature", settings: SketchSettings = SketchSettings()
+    docs: DataFrame,
+    text: Column | str = "text",
+    output: str = "signature",
+    settings: SketchSettings = SketchSettings(),
+    most_bytes: int | None = None,
 ) -> DataFrame:
-    """Add the signature of each text, an array of 32-bit integers. Only signatures of equal settings compare."""
-    entries = spare_name(docs, f"{output}_entries")
-    rows = with_computed(docs, entries, F.sort_array(_kmers(whole_text(text).cast("binary"), settings.kmer_bytes)))
-    rows = with_computed(rows, entries, F.sort_array(_numbered(F.col(entries))))
-    return with_computed(rows, output, _slots(F.col(entries), settings)).drop(entries)
+    """Add the signature of each text, an array of 32-bit integers. Only signatures of equal settings compare.
+
+    ``docs`` is first scanned for texts above ``ROW_BYTES``, unless the caller knows that none exceeds a smaller
+    number of ``most_bytes``. A wrong number costs memory but changes no signature.
+    """
+    content, entries = whole_text(text).cast("binary"), spare_name(docs, f"{output}_entries")
+    is_long, long = F.length(content) > ROW_BYTES, spare_name(docs, "long")
+    may_be_long = most_bytes is None or most_bytes > ROW_BYTES
+    circles = _thinned_circles(docs.select(F.when(is_long, content)).toDF("data"), settings) if may_be_long else None
+    circle = F.sort_array(_numbered(F.col(entries)))
+    if circles is not None:
+        docs = attach(docs, F.when(is_long, F.xxhash64(content)), circles, long, salt=F.to_json(F.struct("*")))
+        content, circle = F.when(is_long, F.lit(b"")).otherwise(content), F.coalesce(F.col(long)["circle"], circle)
+    rows = with_computed(docs, entries, F.sort_array(_kmers(content, settings.kmer_bytes)))
+    rows = with_computed(rows, entries, circle)
+    return with_computed(rows, output, _slots(F.col(entries), settings)).drop(entries, long)
 
 
 def likeness(signature: Column | str, other: Column | str) -> Column:
@@ -63,6 +87,33 @@ def as_hex(signature: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _thinned_circles(texts: DataFrame, settings: SketchSettings) -> DataFrame | None:
+    """For the hash (``key``) of each ``data``, the sorted entries that a slot can select; None without any data."""
+
+    def stretches(data: Column) -> Column:
+        offsets = F.sequence(F.lit(0), F.greatest(F.length(data) - settings.kmer_bytes, F.lit(0)), F.lit(STRETCH_BYTES))
+        length = STRETCH_BYTES + settings.kmer_bytes - 1
+        return F.transform(offsets, lambda offset: F.struct(offset, F.substring(data, offset + 1, length)))
+
+    cut = texts.dropna().select(F.xxhash64("data"), F.inline(_bound(F.col("data"), stretches)))
+    with passing_folder(texts.sparkSession, "stretches") as folder:
+        distinct = materialise(cut.toDF("key", "offset", "stretch").dropDuplicates(["key", "offset"]), folder)
+        if not (count := distinct.count()):
+            return None
+        own = F.explode(_kmers(F.col("stretch"), settings.kmer_bytes)).alias("own")
+        entry = (F.col("own") + F.col("offset")).alias("entry")
+        kmers = distinct.repartition(count, "key", "offset").select("key", "offset", own)
+        kmers = kmers.select("key", "offset", entry, F.col("own").bitwiseAND(_HASH_BITS).alias("kmer"))
+        counted = with_row_index(kmers, ["key", "kmer"], ["entry"], F.col("offset"), "occurrence")
+        repeat = _repeat(F.col("entry"), F.col("occurrence").cast("int"))
+        numbered = counted.select("key", F.when(F.col("occurrence") > 0, repeat).otherwise(F.col("entry")))
+        # The last slot whose starting point is not beyond the entry.
+        arc = F.shiftright((F.shiftright("entry", 32) + 2**31 + 1) * settings.slots - 1, 32)
+        on_arcs = numbered.toDF("key", "entry").withColumn("arc", arc)
+        first = first_per_group(on_arcs, ["key", "arc"], ["entry"], settings.tuple_size)
+        return materialise(first.groupBy("key").agg(F.sort_array(F.collect_list("entry")).alias("circle")))
+
+
 def _kmers(content: Column, size: int) -> Column:
     def entries(data: Column) -> Column:
         positions = F.sequence(F.lit(1), F.greatest(F.length(data) - size + 1, F.lit(1)))
@@ -78,8 +129,7 @@ def _numbered(kmers: Column) -> Column:
     def number(entry: Column, index: Column) -> Column:
         kmer = entry.bitwiseAND(_HASH_BITS)
         occurrence = index - _first_reaching(kmers, kmer, index - 1)
-        repeat = _entry(F.xxhash64(kmer, occurrence), entry.bitwiseAND(_POSITION_BITS))
-        return F.when(F.get(kmers, index - 1) >= kmer, repeat).otherwise(entry)
+        return F.when(F.get(kmers, index - 1) >= kmer, _repeat(entry, occurrence)).otherwise(entry)
 
     return F.transform(kmers, number)
 
@@ -100,6 +150,10 @@ def _entry(hashed: Column, position: Column) -> Column:
     return hashed.bitwiseAND(_HASH_BITS).bitwiseOR(position)
 
 
+def _repeat(entry: Column, occurrence: Column) -> Column:
+    return _entry(F.xxhash64(entry.bitwiseAND(_HASH_BITS), occurrence), entry.bitwiseAND(_POSITION_BITS))
+
+
 def _first_reaching(ascending: Column, value: Column, end: Column) -> Column:
     """The first index, at most ``end``, whose element is at least ``value``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fitmill.execution import small_frame
+from fitmill.llm import order_minhash
 from fitmill.llm.order_minhash import SketchSettings, as_hex, likeness, with_signature
 from tests.helpers import by_key, records
 from tests.llm.corpus import (
@@ -53,6 +54,21 @@ def test_signatures_equal_a_selection_per_slot(spark, settings):
         assert row["digits"] == struct.pack(f">{settings.slots}i", *row["signature"]).hex()
 
 
+@pytest.mark.parametrize(
+    ("session", "settings"),
+    [("spark", SketchSettings()), ("salting_spark", SketchSettings(kmer_bytes=2, tuple_size=3, slots=7))],
+)
+def test_texts_that_are_spread_over_tasks_get_the_same_signatures(request, monkeypatch, session, settings):
+    texts = [*ODD_TEXTS, "a" * 900, prose(1, 40) * 3, prose(1, 40) * 3, "漢🙂" * 99, prose(2, 300)]
+    texts += [prose(3, 99)[:length] for length in (257, 258, 267, 268)]
+    docs = with_clashing_columns(documents(request.getfixturevalue(session), enumerate(texts)))
+    in_their_rows = by_key(with_signature(docs, settings=settings), "doc_id")
+    monkeypatch.setattr(order_minhash, "ROW_BYTES", 5)
+    monkeypatch.setattr(order_minhash, "STRETCH_BYTES", 256)
+    spread = with_signature(docs, settings=settings)
+    assert "Join" in physical_plan(spread) and by_key(spread, "doc_id") == in_their_rows
+
+
 def test_likeness_falls_with_the_number_of_edits(spark):
     text, rng = prose(3, 1500), random.Random(0)
 
