@@ -57,7 +57,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Replace each row's text by ``token_bytes``, its ids as little-endian 32-bit integers; a null text has none.
 
     Adds ``n_tokens``, and ``round_trip``, whether the ids decode to the text again. These three replace columns of
-    the same names. Every row is encoded whole, repeated or not, at some 20 bytes of memory per byte of its text.
+    the same names. Every row is encoded whole, repeated or not, and a very long text a stretch at a time.
     """
     encoded = bpe.round_trip(_packed(docs), corpus_vocabulary())
     doc = F.col("doc").dropFields("text").withField("token_bytes", F.col("token_bytes"))
