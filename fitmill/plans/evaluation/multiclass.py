@@ -12,6 +12,8 @@ from fitmill.learning.objectives import counted_readings
 from fitmill.operators import auc, metrics
 from fitmill.operators.outputs import BATCH_KEYS, EPOCH_KEYS, is_usable_multiclass, logits_once, multiclass_outputs
 from fitmill.operators.ranks import with_row_index
+from fitmill.operators.score_blocks import ROWS_PER_BLOCK
+from fitmill.operators.skew import split_by_group_size
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources.tables import read_table
 
@@ -37,13 +39,32 @@ def batch_metrics(outputs: DataFrame) -> DataFrame:
     def measure(key: tuple, batch: pa.Table) -> pa.Table:
         labels, lists = batch["label"].to_numpy(), batch["probabilities"].combine_chunks()
         readings = counted_readings(labels, batch["predicted"].to_numpy())
-        readings |= {"loss": batch["loss"].to_numpy().mean(), "auc": _batch_auc(lists, labels)}
+        readings |= {"loss": batch["loss"].to_numpy().mean(), "auc": auc.macro_auc(auc.class_sides(lists, labels))[1]}
         values = [*key, len(batch), *(readings[name] for name in BATCH_METRICS)]
         return pa.table([[value] for value in values], schema=arrow_result)
 
     return rows.groupBy(*BATCH_KEYS).applyInArrow(measure, result)
 
 
+def epoch_aucs(outputs: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """``n``, ``classes`` and the exact ``macro_auc`` of every run, epoch and phase.
+
+    An epoch of at most ``rows_per_block`` rows crosses one shuffle, as logits, which both removes its copies and
+    brings it together. Only larger epochs are stored and cut into blocks of scores. The result is the same either way.
+    """
+
+    def scored(rows: DataFrame, together: tuple[str, ...]) -> DataFrame:
+        once = logits_once(rows.where(is_usable_multiclass()).repartition(*together))
+        return once.withColumn("probabilities", scores.softmax("logits"))
+
+    small, large = split_by_group_size(outputs.where(F.col("task") == "multiclass"), EPOCH_KEYS, rows_per_block)
+    aucs = auc.small_group_auc(scored(small, EPOCH_KEYS), EPOCH_KEYS)
+    if large is None:
+        return aucs
+    # Copies are removed batch by batch, which keeps a batch together so that its scores pack well.
+    return aucs.unionByName(auc.one_vs_rest_auc(scored(large, BATCH_KEYS), EPOCH_KEYS, rows_per_block))
+
+
 def log_batch_metrics(outputs: DataFrame, run: RunFolder) -> DataFrame:
     """Write the ``batch_metrics``, and log each as one series per run and phase, over that phase's batches in order."""
     batches = run.write("batch_metrics", batch_metrics(outputs))
@@ -96,10 +117,7 @@ def cross_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def one_vs_rest_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact macro ROC AUC of every run, epoch and phase."""
-    usable = read_table(spark, sf_dir, "step_outputs").where(is_usable_multiclass())
-    # Copies are removed batch by batch, which keeps a batch together so that its scores pack well.
-    outputs = logits_once(usable.repartition(*BATCH_KEYS))
-    return auc.one_vs_rest_auc(outputs.withColumn("probabilities", scores.softmax("logits")), EPOCH_KEYS)
+    return epoch_aucs(read_table(spark, sf_dir, "step_outputs"))
 
 
 def batch_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,14 +129,3 @@ def _predictions(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
     return multiclass_outputs(
         read_table(spark, folder, "step_outputs"), *keys, "label", scores.argmax("logits").alias("predicted")
     )
-
-
-def _batch_auc(probabilities: pa.ListArray, labels: np.ndarray) -> float | None:
-    """The one-vs-rest macro AUC of a batch. A row counts only for the classes that its list reaches."""
-    values, lengths = probabilities.flatten().to_numpy(), probabilities.value_lengths().to_numpy()
-    starts, aucs = np.cumsum(lengths) - lengths, []
-    for own in np.unique(labels):
-        positive, negative = starts[labels == own], starts[(labels != own) & (lengths > own)]
-        if len(negative):
-            aucs.append(auc.pair_share(values[positive + own], values[negative + own]))
-    return sum(aucs) / len(aucs) if aucs else None
