@@ -1,7 +1,7 @@
 """Decoding 8-bit PNG (grey, RGB, RGBA) and uncompressed 24-bit BMP. The bytes decide, not the name.
 
-For JPEG and TIFF, ``operators.picture_formats`` brings in what the JVM has decoded, as bare rasters. Without it,
-these and other formats, such as palette PNG, are read if Pillow is installed on the executors.
+For JPEG, TIFF and other kinds of PNG and BMP, ``operators.picture_formats`` brings in what the JVM has decoded, as
+bare rasters. Without it, these and further formats are read if Pillow is installed on the executors.
 """
 
 import io
@@ -17,6 +17,8 @@ import numpy as np
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # A bare raster: height, width and channels as big-endian 32-bit numbers, then grey, BGR or BGRA levels.
 RASTER_SIGNATURE = b"\x89RASTER\n"
+# In place of a raster: why there is none, as text.
+FAULT_SIGNATURE = b"\x89FAULT\n"
 # Channels by PNG colour type.
 PNG_CHANNELS = {0: 1, 2: 3, 6: 4}
 # Pictures are unfiltered together until they hold this many values.
@@ -55,6 +57,8 @@ def decode_pictures(contents: Iterable[bytes], most_bytes: int | None = None) ->
 def _unpack(content: bytes, most_bytes: int) -> _Stored:
     if not content:
         raise PictureError("empty file")
+    if content.startswith(FAULT_SIGNATURE):
+        raise PictureError(content[len(FAULT_SIGNATURE) :].decode(errors="replace"))
     try:
         if content.startswith(PNG_SIGNATURE):
             return _unpack_png(content, most_bytes)

@@ -12,7 +12,9 @@ _BITS_PER_SAMPLE = 258
 def header_fault(content: bytes) -> str | None:
     """Why a file must not be decoded: the JVM fills a cut-off JPEG with grey, and cuts deep samples to a byte."""
     try:
-        return _jpeg_fault(content) if content.startswith(JPEG_SIGNATURE) else _tiff_fault(content)
+        if content.startswith(JPEG_SIGNATURE):
+            return _jpeg_fault(content)
+        return _tiff_fault(content) if content[:4] in TIFF_BYTE_ORDERS else None
     except struct.error:
         return "file is cut off"
 

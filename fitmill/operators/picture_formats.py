@@ -1,8 +1,11 @@
-"""JPEG and TIFF without a Python codec: the executors' JVMs decode them, through Spark's ``image`` source.
+"""More picture formats without a Python codec: the executors' JVMs decode them, through Spark's ``image`` source.
 
-That source only reads files, and picks them by name. So the pictures that their first bytes show to be JPEG or TIFF
-are written to scratch space under plain names. They are reduced to results where they are decoded, and only those
-results are joined back to their rows.
+These are JPEG, TIFF, and the rarer kinds of PNG and BMP: with a palette, interlaced, or grey with alpha. That source
+only reads files, and picks them by name. So the pictures that their first bytes show to be of these kinds are written
+to scratch space under plain names.
+
+``in_any_format`` reduces them to small results where they are decoded, and joins only those back to their rows.
+``decodable`` keeps their levels instead, for work that reads a picture again and again or makes it larger.
 """
 
 from collections.abc import Callable
@@ -12,16 +15,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.paths import file_name
-from fitmill.imaging.codecs import RASTER_SIGNATURE
+from fitmill.imaging.codecs import FAULT_SIGNATURE, PNG_CHANNELS, PNG_SIGNATURE, RASTER_SIGNATURE
 from fitmill.imaging.headers import JPEG_SIGNATURE, TIFF_BYTE_ORDERS, header_fault
 from fitmill.sources.handles import staged, task_uri
 from fitmill.storage import Location, materialise, passing_folder, scratch_folder
 
 
-def is_jpeg_or_tiff(content: Column) -> Column:
-    """By the first bytes; false for null."""
-    is_jpeg = F.substring(content, 1, len(JPEG_SIGNATURE)) == F.lit(JPEG_SIGNATURE)
-    return (is_jpeg | F.substring(content, 1, 4).isin(*map(F.lit, TIFF_BYTE_ORDERS))).eqNullSafe(True)
+def needs_jvm(content: Column) -> Column:
+    """Whether the first bytes show a kind of picture that only the JVM decodes; false for null."""
+
+    def holds(offset: int, *choices: bytes) -> Column:
+        return F.substring(content, offset + 1, len(choices[0])).isin(*map(F.lit, choices))
+
+    # A PNG has its bits per sample at byte 24, its colour type at 25 and its interlacing at 28.
+    is_rare = ~holds(25, *(bytes([kind]) for kind in PNG_CHANNELS)) | holds(28, b"\1")
+    rare_png = holds(0, PNG_SIGNATURE) & (holds(24, b"\1", b"\2", b"\4") | (holds(24, b"\x08") & is_rare))
+    # A BMP has its single plane at byte 26 and its bits per pixel at 28.
+    rare_bmp = holds(0, b"BM") & holds(26, *(bytes([1, 0, bits, 0]) for bits in (1, 4, 8, 16, 32)))
+    return (holds(0, JPEG_SIGNATURE) | holds(0, *TIFF_BYTE_ORDERS) | rare_png | rare_bmp).eqNullSafe(True)
+
+
+def decodable(files: DataFrame, kept: str | None = None, among: DataFrame | None = None) -> DataFrame:
+    """The same rows, with ``file_bytes`` that every picture operator can decode or give the reason for.
+
+    The pictures that need the JVM are decoded once and stored as bare rasters, in ``kept`` as for ``in_any_format``.
+    All others stay where they are. A scan without Python first looks whether there are any; ``among`` is a table that
+    holds all these files and is cheaper to scan.
+    """
+    is_foreign = needs_jvm(F.col("file_bytes"))
+    if (files if among is None else among).where(is_foreign).count() == 0:
+        return files
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("file_bytes", "_raster").withColumn("error", F.lit(None).cast("string"))
+
+    packed = files.where(is_foreign).select(F.struct(F.lit(0), *files.drop("file_bytes").columns), "file_bytes")
+    rasters = in_any_format(packed.toDF("row", "file_bytes"), keep, kept)
+    content = F.coalesce("_raster", F.concat(F.lit(FAULT_SIGNATURE), F.col("error").cast("binary")))
+    return files.where(~is_foreign).union(rasters.select("row.*", content.alias("file_bytes")).select(files.columns))
 
 
 def in_any_format(files: DataFrame, operator: Callable[[DataFrame], DataFrame], kept: str | None = None) -> DataFrame:
@@ -40,16 +71,16 @@ def in_any_format(files: DataFrame, operator: Callable[[DataFrame], DataFrame],
     with passing_folder(spark, "pictures") as folder:
         if (uri := task_uri(Location(spark, folder))) is None:
             return operator(files)
-        foreign, kept = F.when(is_jpeg_or_tiff(content), content), kept or scratch_folder(spark, "results")
+        foreign, kept = F.when(needs_jvm(content), content), kept or scratch_folder(spark, "results")
         marked = files.withColumn("_fault", fault_of(foreign))
         marked = marked.withColumn("_staged", staged(F.when(F.isnull("_fault"), foreign), uri))
-        results = operator(marked.withColumn("file_bytes", F.when(~is_jpeg_or_tiff(content), content)))
+        results = operator(marked.withColumn("file_bytes", F.when(~needs_jvm(content), content)))
         results = materialise(results.withColumn("error", F.coalesce("_fault", "error")).drop("_fault"), kept)
         done, waiting = results.where(F.isnull("_staged")).drop("_staged"), results.dropna(subset="_staged")
         if waiting.isEmpty():
             return done
         decoded = operator(_rasters(spark.read.load(folder, "image")))
-        error = F.when(F.col("_decoded"), F.col("error")).otherwise("damaged or unsupported JPEG or TIFF")
+        error = F.when(F.col("_decoded"), F.col("error")).otherwise("damaged or unsupported picture")
         rows = waiting.select(*files.drop("file_bytes").columns, "_staged")
         joined = rows.join(decoded.withColumn("error", error), "_staged")
         return done.union(materialise(joined.select(done.columns), kept))

@@ -21,6 +21,7 @@ from fitmill.functions.draws import chance, draw, uniform
 from fitmill.functions.numbers import population_std
 from fitmill.imaging.codecs import PictureError, decode_pictures
 from fitmill.imaging.geometry import Preparation, to_grey
+from fitmill.operators.picture_formats import decodable
 
 Transform = Callable[[np.ndarray], np.ndarray]
 SHAPE_FIELDS = "height int, width int, channels int"
@@ -100,7 +101,7 @@ def shape_profile(files: DataFrame) -> DataFrame:
     """Files, bytes and level range by folder and shape; unreadable files have the shape 0 x 0 x 0."""
     sized = files.select(paths.folder("file_path").alias("folder"), F.length("file_bytes").alias("size"), "file_bytes")
     return (
-        picture_shapes(sized)
+        picture_shapes(decodable(sized))
         .groupBy("folder", *(F.zeroifnull(side).alias(side) for side in ("height", "width", "channels")))
         .agg(
             F.count("*").alias("files"),

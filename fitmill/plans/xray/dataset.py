@@ -9,6 +9,7 @@ from fitmill.defaults import BATCH_SIZE, SEED
 from fitmill.execution import collect_at_most, run_together, small_frame
 from fitmill.imaging.geometry import Preparation
 from fitmill.operators import labels, pictures, splits
+from fitmill.operators.picture_formats import decodable
 from fitmill.plans.xray.inputs import DATASET_COLUMNS, TRAINING_FOLDER, XrayInputs
 from fitmill.plans.xray.store import epoch_pictures
 from fitmill.sinks.run_folder import RunFolder
@@ -73,7 +74,7 @@ def set_up_training(
     ``batch_report``. The test split is a copy of the validation split.
     """
     split = splits.stratified_split(train_val, "image_index", "target", valid_share, seed)
-    moments = pictures.pixel_moments(images.select("image_index", "file_bytes"), Preparation(size))
+    moments = pictures.pixel_moments(decodable(images.select("image_index", "file_bytes")), Preparation(size))
     measured = splits.with_split_copy(materialise(split.join(moments, "image_index")), "valid", "test")
 
     unreadable = measured.where(~pictures.is_readable()).select("split", "image_index", "error")
@@ -145,7 +146,7 @@ def explore_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
     )
     both = collect_at_most(classes, 2, "targets")
-    shapes = pictures.picture_shapes(_named(inputs.images(), [row.first_image for row in both]))
+    shapes = pictures.picture_shapes(decodable(_named(inputs.images(), [row.first_image for row in both])))
     described = small_frame(spark, both, classes.schema.toDDL()).join(
         shapes, F.col("first_image") == F.col("image_index")
     )

@@ -11,6 +11,7 @@ from fitmill.imaging.geometry import Preparation
 from fitmill.learning.xray_models import XRAY_PREPARATION
 from fitmill.operators import pictures
 from fitmill.operators.batches import epoch_batches
+from fitmill.operators.picture_formats import decodable
 from fitmill.operators.splits import Lottery
 from fitmill.plans.xray.inputs import XrayInputs, read_training_images
 from fitmill.sinks.loads import unknown_to
@@ -35,6 +36,7 @@ def fill_tensor_cache(images: DataFrame, cache: RunFolder, preparation: Preparat
     wanted = images.select(paths.stem("file_path").alias("stem"), "file_bytes")
     if table.exists():
         wanted = unknown_to(table.read(), wanted, "stem")
+    wanted = decodable(wanted)
     added = table.append(pictures.prepared_pictures(wanted, preparation).where(pictures.is_readable()).drop("error"))
     cache.write("unreadable", pictures.picture_shapes(unknown_to(added, wanted, "stem")).select("stem", "error"))
     return table.read()
@@ -52,7 +54,7 @@ def write_model_inputs(
     Returns the readable rows; ``pictures.transform_batches`` applies a further step to whole batches.
     """
     attached = attach_labels(images.select("image_index", "file_bytes"), labelled.select("image_index", "target"))
-    prepared = pictures.prepared_pictures(attached, preparation, per_picture=per_picture)
+    prepared = pictures.prepared_pictures(decodable(attached, among=images), preparation, per_picture=per_picture)
     stored = run.tensor_table("inputs").replace(prepared)
     run.write("unreadable", stored.where(~pictures.is_readable()).select("image_index", "error"))
     return stored.where(pictures.is_readable()).drop("error")
@@ -69,7 +71,7 @@ def epoch_pictures(
     """The whole readable pictures of one epoch: augmented for training, else only resized and normalised."""
     if training:
         images = pictures.with_augmentation_draws(images, "file_path", epoch, seed)
-    prepared = pictures.prepared_pictures(images, preparation, augment=training, with_tensor=with_tensor)
+    prepared = pictures.prepared_pictures(decodable(images), preparation, augment=training, with_tensor=with_tensor)
     return prepared.where(pictures.is_readable()).drop("error")
 
 
@@ -80,7 +82,8 @@ def file_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decode_grey(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored file as grey levels; a file that is no picture keeps its row."""
-    decoded = pictures.grey_pictures(read_table(spark, sf_dir, "xray_files").select("file_path", "file_bytes"))
+    files = read_table(spark, sf_dir, "xray_files").select("file_path", "file_bytes")
+    decoded = pictures.grey_pictures(decodable(files))
     return decoded.select("file_path", pictures.is_readable().alias("readable"), "height", "width", "channels", "grey")
 
 
@@ -91,7 +94,7 @@ def image_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pixel_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean and deviation over all pixels of the resized training pictures, for normalising model inputs."""
-    return pictures.pixel_moments(read_training_images(spark, sf_dir).select("file_bytes")).agg(
+    return pictures.pixel_moments(decodable(read_training_images(spark, sf_dir).select("file_bytes"))).agg(
         F.count_if(pictures.is_readable()).alias("pictures"),
         F.count_if(~pictures.is_readable()).alias("unreadable"),
         F.zeroifnull(F.sum("pixel_count")).alias("pixels"),
@@ -103,7 +106,7 @@ def approximate_pixel_stats(spark: SparkSession, sf_dir: str, sample_size: int =
     """The same statistics from a random sample, so that only that many pictures are decoded."""
     images = read_training_images(spark, sf_dir)
     lottery = Lottery(images, "file_path", SEED, "sample")
-    moments = pictures.pixel_moments(images.where(lottery.choose(sample_size)).select("file_bytes"))
+    moments = pictures.pixel_moments(decodable(images.where(lottery.choose(sample_size)).select("file_bytes")))
     sizes = [F.lit(lottery.size).cast("long").alias("images"), F.count("*").alias("sampled")]
     return moments.agg(*sizes, *pictures.pooled_pixel_statistics())
 
@@ -133,7 +136,7 @@ def augment(spark: SparkSession, sf_dir: str, epoch: int = 0) -> DataFrame:
 def batch_profile(spark: SparkSession, sf_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Size, positives and value range of each shuffled batch of model inputs, as a check before training."""
     inputs = XrayInputs.from_tables(spark, sf_dir)
-    digests = pictures.prepared_pictures(inputs.images(), XRAY_PREPARATION, with_tensor=False)
+    digests = pictures.prepared_pictures(decodable(inputs.images()), XRAY_PREPARATION, with_tensor=False)
     ranges = digests.where(pictures.is_readable()).select("image_index", "shape", "min_value", "max_value")
     rows = materialise(inputs.dataset().join(ranges, "image_index"))
     batches = epoch_batches(rows, "image_index", ["list_name"], F.col("list_name") == "train_val", 1, batch_size)

@@ -1,6 +1,7 @@
-"""JPEG and TIFF files, written by the JVM's encoders and scored without Pillow."""
+"""JPEG, TIFF and rare kinds of PNG and BMP, written by the JVM's encoders or by hand, and read without Pillow."""
 
 import struct
+import zlib
 from dataclasses import replace
 
 import numpy as np
@@ -13,7 +14,9 @@ from pytest import approx
 from fitmill.cli import main
 from fitmill.execution import small_frame
 from fitmill.imaging.headers import header_fault
-from fitmill.plans.xray import scoring, training
+from fitmill.operators.picture_formats import decodable
+from fitmill.operators.pictures import grey_pictures, shape_profile
+from fitmill.plans.xray import scoring, store, training
 from fitmill.sinks.entry_log import EntryLog
 from fitmill.sources.folders import read_folder
 from fitmill.streaming.feeds import read_inbox
@@ -38,6 +41,72 @@ def encoded(spark, picture, file_format, kind=None):
     return bytes(content.toByteArray())
 
 
+def rare_png(shape, lines, colour_type, bits=8, interlaced=0, palette=b""):
+    header = made_up.png_chunk(b"IHDR", struct.pack(">IIBBBBB", *shape[::-1], bits, colour_type, 0, 0, interlaced))
+    data = made_up.png_chunk(b"IDAT", zlib.compress(b"".join(b"\0" + line.tobytes() for line in lines if line.size)))
+    colours = palette and made_up.png_chunk(b"PLTE", palette)
+    return b"\x89PNG\r\n\x1a\n" + header + colours + data + made_up.png_chunk(b"IEND", b"")
+
+
+def twins(spark, file_format):
+    """Ten pictures, of which every second is in the given format and the others are PNG, with their labels."""
+    pictures = np.random.default_rng(0).integers(0, 256, (10, 9, 8, 1), np.uint8)
+    contents = (encoded(spark, own, file_format if number % 2 else "png") for number, own in enumerate(pictures))
+    files = [(str(number), f"images/{number}.png", content) for number, content in enumerate(contents)]
+    labels = spark.range(10).selectExpr("string(id) AS image_index", "int(id < 5) AS target")
+    return labels, small_frame(spark, files, "image_index string, file_path string, file_bytes binary")
+
+
+def test_rare_kinds_of_png_and_bmp_give_their_exact_levels(spark):
+    grey = made_up.picture(0, 11, 13)[:, :, 0]
+    # First row, first column and their steps, for each pass of an interlaced PNG.
+    passes = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
+    woven = [line for row, column, down, across in passes for line in grey[row::down, column::across]]
+    falling = np.arange(256, dtype=np.uint8)[::-1].repeat(3).tobytes()
+    readable = {
+        "plain": (made_up.png(grey[:, :, None]), grey),
+        "palette": (rare_png(grey.shape, grey, 3, palette=falling), 255 - grey),
+        "alpha": (rare_png(grey.shape, np.stack([grey, 255 - grey], axis=2), 4), grey),
+        "interlaced": (rare_png(grey.shape, woven, 0, interlaced=1), grey),
+        "one bit": (rare_png(grey.shape, np.packbits(grey > 127, axis=1), 0, bits=1), 255 * (grey > 127)),
+        "grey bmp": (encoded(spark, grey[:, :, None], "bmp"), grey),
+        None: (encoded(spark, grey[:, :, None], "tiff"), grey),
+    }
+    # Deliberately corrupted files.
+    faulty = {
+        "cut palette": (readable["palette"][0][:-60], "damaged or unsupported picture"),
+        "cut jpeg": (encoded(spark, grey[:, :, None], "jpeg")[:-9], "file is cut off"),
+        "null": (None, "empty file"),
+    }
+    contents = [(content, name) for name, (content, _) in (readable | faulty).items()]
+    found = by_key(grey_pictures(decodable(small_frame(spark, contents, "file_bytes binary, row string"))), "row")
+    assert {name: row["grey"] or row["error"] for name, row in found.items()} == {
+        **{name: levels.ravel().tolist() for name, (_, levels) in readable.items()},
+        **{name: reason for name, (_, reason) in faulty.items()},
+    }
+
+
+def test_common_formats_are_left_where_they_are(spark):
+    _, images = twins(spark, "png")
+    assert decodable(images) is images
+
+
+def test_tiff_files_are_profiled_prepared_and_fine_tuned_on_as_their_png_twins_are(spark, small_tables, run):
+    model, settings = scoring.read_stored_model(spark, small_tables), replace(training.FINE_TUNING, max_epochs=1)
+
+    def results(file_format):
+        (labels, images), own = twins(spark, file_format), run / file_format
+        yield shape_profile(images).drop("total_bytes")
+        yield store.write_model_inputs(labels, images, own)
+        yield store.fill_tensor_cache(images, own)
+        yield store.epoch_pictures(images, 0)
+        yield training.fine_tune(labels, images, model, own / "tuned", settings)
+
+    for plain, mixed in zip(map(records, results("png")), map(records, results("tiff"))):
+        assert plain
+        assert_same_rows(mixed, plain)
+
+
 def test_a_folder_of_all_formats_is_decoded_and_scored_by_its_bytes(spark, small_tables, tmp_path, run):
     grey, colour = smooth_picture(1), smooth_picture(3)
     lossless = {"_grey.png": (grey, "tiff"), "colour[1].jpg": (colour, "tiff"), "plain.tif": (colour, "png")}
@@ -46,7 +115,7 @@ def test_a_folder_of_all_formats_is_decoded_and_scored_by_its_bytes(spark, small
     # Deliberately corrupted files, and one whose samples have 16 bits.
     faulty = {
         "cut.jpg": (contents["grey.JPG"][:-40], "file is cut off"),
-        "cut.tif": (contents["_grey.png"][:-400], "damaged or unsupported JPEG or TIFF"),
+        "cut.tif": (contents["_grey.png"][:-400], "damaged or unsupported picture"),
         "deep.tif": (encoded(spark, grey, "tiff", "TYPE_USHORT_GRAY"), "TIFF with 16 bits per sample instead of 8"),
         "empty.jpg": (b"", "empty file"),
     }
