@@ -1,5 +1,6 @@
 """Helpers for sizing, caching and overlapping Spark work."""
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,8 @@ SPLIT_BYTES = 128 * 2**20
 # The metadata entry that marks the column by which a stored table is bucketed.
 BUCKETED = "bucketed"
 _UNKNOWN_SIZE = 2**63 - 1
+# More than an interpreter freezes by itself, and fewer than PySpark's modules hold.
+_MODULE_OBJECTS = 10_000
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -88,6 +91,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+def settle_worker() -> None:
+    """In a task: hide the loaded modules from the garbage collector, once in the life of this Python worker.
+
+    Spark has a worker collect all its garbage before it takes the next task. Walking the modules for that takes
+    longer than a short task itself.
+    """
+    if gc.get_freeze_count() < _MODULE_OBJECTS:
+        gc.freeze()
+
+
 def _was_dealt(rows: DataFrame) -> bool:
     repartitioning = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.REPARTITION_OPERATION()
     return rows._jdf.queryExecution().analyzed().containsPattern(repartitioning)

@@ -1,5 +1,7 @@
 """The Spark session that the command line uses. Library code works with any session."""
 
+import socket
+
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -12,12 +14,16 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Python tasks start sooner over Unix sockets than over TCP, which counts when a fit takes thousands of short jobs.
+# A socket's path has to be short, which the temporary folders of a cluster often are not.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("fitmill").config(map=SESSION_SETTINGS | (settings or {}))
+    local = LOCAL_SETTINGS if (master or "").startswith("local") and hasattr(socket, "AF_UNIX") else {}
+    builder = SparkSession.builder.appName("fitmill").config(map=SESSION_SETTINGS | local | (settings or {}))
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
