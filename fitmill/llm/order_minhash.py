@@ -17,7 +17,7 @@ of any length counts whole. Equal texts and repeated rows get equal signatures,
 k-mer comes first. An empty table gives an empty result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,17 +62,28 @@ def with_signature(
     ``docs`` is first scanned for texts above ``ROW_BYTES``, unless the caller knows that none exceeds a smaller
     number of ``most_bytes``. A wrong number costs memory but changes no signature.
     """
-    content, entries = whole_text(text).cast("binary"), spare_name(docs, f"{output}_entries")
-    is_long, long = F.length(content) > ROW_BYTES, spare_name(docs, "long")
-    may_be_long = most_bytes is None or most_bytes > ROW_BYTES
-    circles = _thinned_circles(docs.select(F.when(is_long, content)).toDF("data"), settings) if may_be_long else None
-    circle = F.sort_array(_numbered(F.col(entries)))
-    if circles is not None:
-        docs = attach(docs, F.when(is_long, F.xxhash64(content)), circles, long, salt=F.to_json(F.struct("*")))
-        content, circle = F.when(is_long, F.lit(b"")).otherwise(content), F.coalesce(F.col(long)["circle"], circle)
-    rows = with_computed(docs, entries, F.sort_array(_kmers(content, settings.kmer_bytes)))
-    rows = with_computed(rows, entries, circle)
-    return with_computed(rows, output, _slots(F.col(entries), settings)).drop(entries, long)
+    return with_signatures(docs, {output: text}, settings, most_bytes)
+
+
+def with_signatures(
+    docs: DataFrame,
+    texts: Mapping[str, Column | str],
+    settings: SketchSettings = SketchSettings(),
+    most_bytes: int | None = None,
+) -> DataFrame:
+    """``with_signature`` for several ``texts`` of each row, by output name, such as the two sides of a pair.
+
+    One scan finds the long texts of all of them, and a long text that occurs on several sides is worked on once.
+    """
+    contents, circles = {output: whole_text(text).cast("binary") for output, text in texts.items()}, None
+    if contents and (most_bytes is None or most_bytes > ROW_BYTES):
+        long = F.array(*(F.when(F.length(content) > ROW_BYTES, content) for content in contents.values()))
+        circles = _thinned_circles(docs.select(F.explode(long).alias("data")), settings)
+    # The outputs get their names last, because one of them may replace a text that another still needs.
+    drafts = {spare_name(docs, f"signature_{number}"): output for number, output in enumerate(contents)}
+    for draft, output in drafts.items():
+        docs = _signed(docs, contents[output], draft, circles, settings)
+    return docs.withColumns({output: F.col(draft) for draft, output in drafts.items()}).drop(*drafts)
 
 
 def likeness(signature: Column | str, other: Column | str) -> Column:
@@ -87,6 +98,19 @@ def as_hex(signature: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _signed(
+    docs: DataFrame, content: Column, output: str, circles: DataFrame | None, settings: SketchSettings
+) -> DataFrame:
+    entries, long, is_long = spare_name(docs, "entries"), spare_name(docs, "long"), F.length(content) > ROW_BYTES
+    circle = F.sort_array(_numbered(F.col(entries)))
+    if circles is not None:
+        docs = attach(docs, F.when(is_long, F.xxhash64(content)), circles, long, salt=F.to_json(F.struct("*")))
+        content, circle = F.when(is_long, F.lit(b"")).otherwise(content), F.coalesce(F.col(long)["circle"], circle)
+    rows = with_computed(docs, entries, F.sort_array(_kmers(content, settings.kmer_bytes)))
+    rows = with_computed(rows, entries, circle)
+    return with_computed(rows, output, _slots(F.col(entries), settings)).drop(entries, long)
+
+
 def _thinned_circles(texts: DataFrame, settings: SketchSettings) -> DataFrame | None:
     """For the hash (``key``) of each ``data``, the sorted entries that a slot can select; None without any data."""
 
