@@ -30,6 +30,8 @@ from fitmill.llm.lookups import attach
 from fitmill.storage import materialise, passing_folder
 
 BISECTIONS = 50
+# The blocks' candidates of one length meet in so many lanes, before the first few of each lane meet in one task.
+FILLER_LANES = 16
 
 
 @dataclass(frozen=True)
@@ -192,8 +194,8 @@ def _with_fillers(stops: DataFrame, lengths: DataFrame, settings: MixSettings) -
     later = attach(lengths, F.col("source"), stops, "stop", salt=F.col("draw"), counts=stops).withColumn("turn", turn)
     later = later.where(~_precedes(stop, F.col("turn"), F.col("draw")) & (F.col("tokens") < 2 * stop["left"]))
     units = later.groupBy("source", "turn", "draw", "stop.left").agg(F.sum("tokens").alias("own"))
-    for within in (["source", "own", "turn"], ["source", "own"]):
-        place = F.row_number().over(Window.partitionBy(within).orderBy("turn", "draw"))
+    for within in (["turn"], [F.pmod("turn", F.lit(FILLER_LANES))], []):
+        place = F.row_number().over(Window.partitionBy("source", "own", *within).orderBy("turn", "draw"))
         units = units.withColumn("place", place).where((2 * F.col("place") - 1) * F.col("own") < 2 * left)
 
     def offer(filled: Column, unit: Column) -> Column:
