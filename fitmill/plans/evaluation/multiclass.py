@@ -1,6 +1,5 @@
 """Metrics of multiclass runs. An output counts if its logits are finite and its label points at one."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
