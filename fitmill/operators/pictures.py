@@ -21,6 +21,7 @@ from fitmill.functions.draws import chance, draw, uniform
 from fitmill.functions.numbers import population_std
 from fitmill.imaging.codecs import PictureError, decode_pictures
 from fitmill.imaging.geometry import Preparation, to_grey
+from fitmill.imaging.packing import pack_tensor, unpack_tensor
 from fitmill.operators.picture_formats import decodable
 
 Transform = Callable[[np.ndarray], np.ndarray]
@@ -173,7 +174,7 @@ def prepared_pictures(
         whole = np.broadcast_to(planes, preparation.shape)
         if per_picture:
             planes = whole = np.asarray(per_picture(whole.copy()), np.float64)
-        tensor = whole.astype("<f4", order="C").tobytes() if with_tensor else None
+        tensor = pack_tensor(whole) if with_tensor else None
         means = np.resize(planes.mean(axis=(1, 2)), len(whole))
         return whole.shape, tensor, means, planes.min(), planes.max(), planes[0, planes.shape[1] // 2].copy()
 
@@ -185,11 +186,6 @@ def prepared_pictures(
     return prepared if with_tensor else prepared.drop("tensor")
 
 
-def unpack_tensor(tensor: bytes, shape: Sequence[int]) -> np.ndarray:
-    """The array in a ``tensor`` value: little-endian single precision, last index fastest."""
-    return np.frombuffer(tensor, "<f4").reshape(shape)
-
-
 def transform_batches(
     prepared: DataFrame, per_batch: Transform, keep: Sequence[str], batch_size: int = 64
 ) -> DataFrame:
