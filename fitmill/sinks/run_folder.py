@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitmill.execution import small_frame
 from fitmill.operators.tracking import mask_secrets
 from fitmill.sinks.entry_log import EntryLog
-from fitmill.sinks.tables import LARGE_ROW_OPTIONS, VersionedTable
+from fitmill.sinks.tables import TENSOR_OPTIONS, VersionedTable
 from fitmill.storage import Location, scratch_folder
 
 SCALAR_TYPES = {"title": "string", "series": "string", "iteration": "bigint", "reading": "double"}
@@ -42,7 +42,7 @@ class RunFolder:
 
     def tensor_table(self, name: str) -> VersionedTable:
         """A Parquet table for rows that each hold a whole picture."""
-        return VersionedTable(self.spark, f"{self.path}/{name}", options=LARGE_ROW_OPTIONS)
+        return VersionedTable(self.spark, f"{self.path}/{name}", options=TENSOR_OPTIONS)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write or replace a UTF-8 CSV table with a header; returns the rows as stored."""

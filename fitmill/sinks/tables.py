@@ -35,6 +35,11 @@ CSV_OPTIONS = {
 }
 # Keeps the buffers of Parquet writers and readers small when single rows are large.
 LARGE_ROW_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+# For its statistics, a writer would keep two whole tensors of every row group in memory until the file is closed.
+TENSOR_OPTIONS = LARGE_ROW_OPTIONS | {
+    "parquet.column.statistics.enabled#tensor": False,
+    "parquet.enable.dictionary#tensor": False,
+}
 
 
 class _Commit(NamedTuple):
