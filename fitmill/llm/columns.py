@@ -104,6 +104,9 @@ def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Arr
         for batch in batches:
             for some in small_slices(batch):
                 yield function(some).cast(arrow_type)
+        # The worker outlives its task, and Arrow gives freed memory back only while it is at work.
+        batch = some = None
+        pa.default_memory_pool().release_unused()
 
     return mapped(values)
 

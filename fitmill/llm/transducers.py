@@ -11,7 +11,7 @@ far too large to build ahead; its arcs are made as the input asks for them.
 import marshal
 import math
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
 
@@ -32,7 +32,6 @@ STATE_FORMAT = 2
 START = marshal.dumps((((), b""),), STATE_FORMAT)
 # The transducer reads the 256 bytes and one more symbol, which ends a piece.
 END, SYMBOLS = 256, 257
-RECENT_ARC_SLOTS = 2**22
 # So many of the longest pieces are read one by one, which bounds the steps that the others take together.
 READ_SINGLY = 32
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -72,6 +71,62 @@ def stay_apart(left: list[Merge], right: list[Merge], ranks: Mapping[bytes, int]
             on_right += 1
 
 
+class _ByteStrings:
+    """A growing list of byte strings, laid end to end."""
+
+    def __init__(self):
+        self.data, self.offsets = bytearray(), array("q", [0])
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, number: int) -> bytes:
+        return bytes(self.data[self.offsets[number] : self.offsets[number + 1]])
+
+    def append(self, value: bytes) -> None:
+        self.data += value
+        self.offsets.append(len(self.data))
+
+
+class _Numbering:
+    """Distinct keys, numbered from 0 and found by open addressing.
+
+    A worker keeps them between its tasks. In a dict they would take several times the memory, as small objects whose
+    pages are seldom given back.
+    """
+
+    def __init__(self, keys: array | _ByteStrings, scatter: Callable):
+        self.keys, self.scatter, self.slots = keys, scatter, array("i", [-1]) * 256
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def number(self, key: int | bytes) -> int:
+        """The number of a key; a new one gets the next."""
+        slot = self._slot(key)
+        number = self.slots[slot]
+        if number < 0:
+            number = self.slots[slot] = len(self.keys)
+            self.keys.append(key)
+            if 2 * number > len(self.slots):
+                self.slots = array("i", [-1]) * (4 * len(self.slots))
+                for earlier in range(number + 1):
+                    self.slots[self._slot(self.keys[earlier])] = earlier
+        return number
+
+    def _slot(self, key: int | bytes) -> int:
+        slots, mask = self.slots, len(self.slots) - 1
+        slot = self.scatter(key) & mask
+        while slots[slot] >= 0 and self.keys[slots[slot]] != key:
+            slot = (slot + 1) & mask
+        return slot
+
+
+def _scattered(labels: int | np.ndarray) -> int | np.ndarray:
+    """Fibonacci hashing, of one label or of many."""
+    return labels * 0x9E3779B1 >> 16
+
+
 class BytesToTokens:
     """A deterministic transducer whose state is the set of live guesses.
 
@@ -130,24 +185,23 @@ class BytesToTokens:
 
     def _start_afresh(self) -> None:
         """Keep only state 0 and arc 0, which ends an empty piece. An arc's label is its state and symbol in one."""
-        self.states, self.numbers = [START], {START: 0}
-        self.labels, self.arcs = array("q", [END]), {END: 0}
+        self.states, self.arcs = _Numbering(_ByteStrings(), hash), _Numbering(array("q"), _scattered)
+        self.states.number(START)
+        self.arcs.number(END)
         self.targets, self.outputs, self.output_offsets = array("q", [0]), array("i"), array("i", [0, 0])
-        self.recent_arcs = np.zeros(RECENT_ARC_SLOTS, np.int32)
 
     def _forget_all_but(self, states: list[int]) -> list[int]:
         """Start afresh, and return the new numbers of the states that are in use."""
-        kept = [self.states[state] for state in states]
+        kept = [self.states.keys[state] for state in states]
         self._start_afresh()
-        return list(map(self._number, kept))
+        return list(map(self.states.number, kept))
 
     def _arcs(self, labels: np.ndarray) -> np.ndarray:
-        """The arcs with these labels. Most are found in the table of recent arcs, without a Python call."""
-        slots = labels & (RECENT_ARC_SLOTS - 1)
-        arcs = self.recent_arcs.take(slots)
-        missed = np.flatnonzero(np.asarray(self.labels).take(arcs) != labels)
+        """The arcs with these labels. Most are found in the first slot that is tried, without a Python call."""
+        slots = np.asarray(self.arcs.slots)
+        arcs = slots.take(_scattered(labels) & (len(slots) - 1))
+        missed = np.flatnonzero(np.asarray(self.arcs.keys).take(arcs) != labels)
         arcs[missed] = list(map(self._arc, labels[missed].tolist()))
-        self.recent_arcs[slots[missed]] = arcs[missed]
         return arcs
 
     def _emit(self, arcs: np.ndarray, tokens: np.ndarray, write_at: np.ndarray) -> None:
@@ -162,11 +216,9 @@ class BytesToTokens:
             emitting = emitting[starts[emitting] < ends[emitting]]
 
     def _arc(self, label: int) -> int:
-        arc = self.arcs.get(label)
-        if arc is None:
+        arc = self.arcs.number(label)
+        if arc == len(self.targets):
             target, emitted = self._determinise(*divmod(label, SYMBOLS))
-            arc = self.arcs[label] = len(self.labels)
-            self.labels.append(label)
             self.targets.append(target)
             self.outputs.extend(emitted)
             self.output_offsets.append(len(self.outputs))
@@ -174,7 +226,7 @@ class BytesToTokens:
 
     def _determinise(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
         """The state that a symbol leads to, and the tokens emitted. A state's last guess has no open token."""
-        alive = marshal.loads(self.states[state])
+        alive = marshal.loads(self.states.keys[state])
         if symbol == END:
             return 0, alive[-1][0]
         read = bytes([symbol])
@@ -186,7 +238,7 @@ class BytesToTokens:
             while closed[:agreed] != ended[:agreed]:
                 agreed -= 1
         reached = (*((closed[agreed:], opened) for closed, opened in guesses), (ended[agreed:], b""))
-        return self._number(marshal.dumps(reached, STATE_FORMAT)), ended[:agreed]
+        return self.states.number(marshal.dumps(reached, STATE_FORMAT)), ended[:agreed]
 
     def _may_close(self, closed: tuple[int, ...], opened: bytes) -> bool:
         token = self.ranks.get(opened)
@@ -197,12 +249,6 @@ class BytesToTokens:
         merges = self.merges[token]
         return bool(merges) and (not closed or stay_apart(self.merges[closed[-1]], merges, self.ranks))
 
-    def _number(self, state: bytes) -> int:
-        number = self.numbers.setdefault(state, len(self.states))
-        if number == len(self.states):
-            self.states.append(state)
-        return number
-
 
 @lru_cache(2**16)
 def utf8_step(held: bytes, data: bytes) -> tuple[str, bytes]:

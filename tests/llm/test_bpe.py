@@ -1,5 +1,6 @@
 import hashlib
 import random
+import sys
 import struct
 
 import pyarrow as pa
@@ -163,3 +164,13 @@ def test_a_long_text_is_encoded_in_stretches_to_the_same_tokens(tokenizer, libra
     assert tokenizer.round_trip(pa.array([text])).to_pylist() == [
         {"token_bytes": struct.pack(f"<{len(ids)}I", *ids), "decoded": text}
     ]
+
+
+def test_arcs_and_states_are_kept_without_a_python_object_each(vocabulary):
+    machine, rng = BytesToTokens(vocabulary.ranks), random.Random(0)
+    pieces = pa.array(["".join(rng.choices("etaoinshrdlu", k=9)) for _ in range(5000)])
+    tokens = machine.run(pieces)
+    machine._start_afresh()
+    objects = sys.getallocatedblocks()
+    assert machine.run(pieces) == tokens
+    assert len(machine.arcs) > 20_000 and sys.getallocatedblocks() - objects < len(machine.arcs) / 4
