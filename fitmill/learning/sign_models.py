@@ -37,9 +37,12 @@ class SignConvNet(Classifier):
         **{f"norm2.{role}": (16,) for role in ("mean", "var", "weight", "bias")},
         **_DENSE_SHAPES,
     }
-    layers = (
+    up_to_last_norm = (
         *(convolution("conv1", on_pixels=True), batch_norm("norm1"), mean_pool, relu()),
-        *(convolution("conv2"), batch_norm("norm2"), mean_pool, relu()),
+        *(convolution("conv2"), batch_norm("norm2")),
+    )
+    layers = (
+        *(*up_to_last_norm, mean_pool, relu()),
         *(reshape(-1), dense("lin1"), relu(leak=0.01), dropout(0.3), dense("lin2")),
     )
 
@@ -48,7 +51,7 @@ class SignConvNet(Classifier):
 
     def settle(self, tensors: Tensors, batch: pa.Table, rng: np.random.Generator) -> Tensors:
         run = Pass(tensors, rng)
-        run.through(self.layers, self.inputs(batch))
+        run.forward(self.up_to_last_norm, self.inputs(batch))
         return run.statistics
 
     def inputs(self, batch: pa.Table) -> np.ndarray:
