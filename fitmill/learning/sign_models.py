@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.arrays import Tensors, to_lists, to_matrix
-from fitmill.learning.layers import Pass, batch_norm, convolution, dense, dropout, mean_pool, relu, reshape
+from fitmill.learning.layers import Pass, batch_norm, dense, dropout, mean_pool, relu, reshape
 from fitmill.learning.learner import Classifier
 from fitmill.learning.objectives import MULTICLASS_METRICS, Readings, multiclass_objective
+from fitmill.learning.pieces import by_channel, convolution_in_pieces
 from fitmill.operators.pixels import PIXELS, SIDE, SIGN_CLASSES, apply_sign_draws, with_sign_draws
 from fitmill.sources.weights import checked_tensors
 
@@ -37,12 +38,12 @@ class SignConvNet(Classifier):
         **{f"norm2.{role}": (16,) for role in ("mean", "var", "weight", "bias")},
         **_DENSE_SHAPES,
     }
-    up_to_last_norm = (
-        *(convolution("conv1", on_pixels=True), batch_norm("norm1"), mean_pool, relu()),
-        *(convolution("conv2"), batch_norm("norm2")),
+    blocks = (
+        *(convolution_in_pieces("conv1", on_pixels=True), by_channel("norm1", batch_norm("norm1"), mean_pool, relu())),
+        *(convolution_in_pieces("conv2"), by_channel("norm2", batch_norm("norm2"), mean_pool, relu())),
     )
     layers = (
-        *(*up_to_last_norm, mean_pool, relu()),
+        *blocks,
         *(reshape(-1), dense("lin1"), relu(leak=0.01), dropout(0.3), dense("lin2")),
     )
 
@@ -51,7 +52,7 @@ class SignConvNet(Classifier):
 
     def settle(self, tensors: Tensors, batch: pa.Table, rng: np.random.Generator) -> Tensors:
         run = Pass(tensors, rng)
-        run.forward(self.up_to_last_norm, self.inputs(batch))
+        run.forward(self.blocks, self.inputs(batch))
         return run.statistics
 
     def inputs(self, batch: pa.Table) -> np.ndarray:
