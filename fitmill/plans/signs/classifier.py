@@ -1,11 +1,7 @@
 """Training and testing the hand-sign classifiers."""
 
-import math
 from dataclasses import replace
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +11,10 @@ from fitmill.defaults import SEED
 from fitmill.execution import run_together, spread
 from fitmill.functions.scores import argmax, softmax
 from fitmill.learning.epochs import TrainingSettings
-from fitmill.learning.sign_models import HIDDEN, SignConvNet
+from fitmill.learning.perceptron import fit_perceptron
+from fitmill.learning.sign_models import SignConvNet
 from fitmill.learning.training import Training
-from fitmill.operators.pixels import PIXELS, SIGN_CLASSES, invalid_signs, packed_levels, valid_signs
+from fitmill.operators.pixels import invalid_signs, packed_levels, unsigned_levels, valid_signs
 from fitmill.operators.splits import random_split, stratum_counts
 from fitmill.plans.signs.dataset import SETS, deliver_pictures, read_sign_deliveries
 from fitmill.sinks.models import load_model
@@ -30,15 +27,14 @@ from fitmill.storage import materialise
 ON_ACCURACY = TrainingSettings(max_epochs=30, learning_rate=0.005, monitor="valid_acc", patience=5, valid_share=0.25)
 ON_AUC = replace(ON_ACCURACY, monitor="valid_auc", patience=3)
 DENSE_EPOCHS = 30
-DENSE_ROWS_PER_TASK = 2048
 
 
-def checked_pictures(pictures: DataFrame, run: RunFolder, needed: tuple[str, ...], packed: bool = True) -> DataFrame:
+def checked_pictures(pictures: DataFrame, run: RunFolder, needed: tuple[str, ...]) -> DataFrame:
     """The valid train and test pictures. Invalid ones are quarantined; a missing set fails."""
     usable = spread(valid_signs(pictures.where(F.col("source_set").isin(*SETS))), bytes_per_task=2**19)
     valid, _ = run_together(
         run.spark,
-        lambda: materialise(usable.withColumn("pixels", packed_levels("pixels")) if packed else usable),
+        lambda: materialise(usable.withColumn("pixels", packed_levels("pixels"))),
         lambda: run.write("quarantine", invalid_signs(pictures)),
     )
     _require_sets(valid, needed)
@@ -75,20 +71,15 @@ def train_sign_network(
 def train_dense_network(
     pictures: DataFrame, run: RunFolder, epochs: int = DENSE_EPOCHS, seed: int = SEED
 ) -> DataFrame:
-    """Train Spark ML's perceptron on all train pictures; returns its probabilities for the test pictures.
+    """Train a perceptron on all train pictures; returns its probabilities for the test pictures.
 
-    The model is saved with its input scaling, as a pipeline in a new ``version_N`` folder.
+    The model is saved with its input scaling, as a Spark ML pipeline in a new ``version_N`` folder.
     """
-    valid = checked_pictures(pictures, run, needed=("train",), packed=False)
-    rows = valid.withColumn("levels", array_to_vector(F.col("pixels")))
-    # Spark ML forms its blocks of rows by partition, so the partitions must follow from the train pictures alone.
-    tasks = math.ceil(_of_set(valid, "train").count() / DENSE_ROWS_PER_TASK)
-    train = _of_set(rows, "train").repartition(tasks, "image_id").sortWithinPartitions("image_id")
-    scaler = StandardScaler(inputCol="levels", outputCol="features", withMean=True)
-    network = MultilayerPerceptronClassifier(layers=[PIXELS, HIDDEN, SIGN_CLASSES], maxIter=epochs, seed=seed)
-    model, version = Pipeline(stages=[scaler, network]).fit(train), run.new_version()
+    valid = checked_pictures(pictures, run, needed=("train",))
+    model, version = fit_perceptron(_of_set(valid, "train"), epochs, seed), run.new_version()
     model.save(f"{version.path}/model")
-    scored = model.transform(_of_set(rows, "test")).withColumn("probabilities", vector_to_array(F.col("probability")))
+    test = _of_set(valid, "test").withColumn("levels", array_to_vector(unsigned_levels("pixels")))
+    scored = model.transform(test).withColumn("probabilities", vector_to_array(F.col("probability")))
     return scored.select("image_id", "label", argmax("probabilities").alias("predicted"), "probabilities")
 
 
