@@ -3,20 +3,26 @@
 Two fingerprints differ in at most 2h bits exactly when some *variant* lies within h bits of both. So
 every distinct fingerprint emits all variants within half the radius, and equal variants are brought
 together. At radius 4 that is 2,081 variants each, which is why they are shuffled in packed form:
-a variant's bucket is its XOR-fold, and all variants that one fingerprint has in one bucket travel as
-a single row, from which the receiving task writes them out again. No variant is left out, and
-folding spreads a dense cloud of near copies over many buckets.
+all variants that one fingerprint has in one task travel as a single row, from which the task writes
+them out again, a bucket at a time.
+
+A variant's task is the XOR-fold of one half of its bits. Two fingerprints within four bits differ by at most
+two in one of the halves, so they share a variant for which each flips at most one bit of that half. A variant
+therefore goes by every half in which it has at most one flip, and with 2^t tasks a fingerprint reaches no more
+than 2t + 2 of them. No variant is left out, and folding spreads a dense cloud of near copies over many tasks.
 
 Texts without words, null ones included, have fingerprint zero and are linked like any other.
 Texts of any length count whole. An empty table gives an empty result.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -30,9 +36,11 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**16
-VARIANTS_PER_BUCKET = 2**19
+VARIANTS_PER_BUCKET = 2**18
+# A task takes up to this many for each of the two halves.
 VARIANTS_PER_TASK = 2**25
-LEAST_BUCKET_BITS = 4
+LEAST_TASK_BITS = 4
+HALF_BITS = 32
 # The filter has a 64-bit word per unwanted row, up to this many. Beyond that it marks more rows needlessly.
 MOST_FILTER_WORDS = 2**22
 
@@ -101,31 +109,31 @@ def group_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def ball_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (``left``, ``right``) that connect distinct fingerprints just as all pairs within ``radius`` would."""
-    masks = _ball(math.ceil(radius / 2))
-    variants = max(1, prints.count() * len(masks))
-    bits = max(LEAST_BUCKET_BITS, math.ceil(math.log2(variants / VARIANTS_PER_BUCKET)))
-    masks = masks[np.argsort(_fold(masks, bits), kind="stable")]
-    moves = _fold(masks, bits)
-
-    def link_bucket(bucket: pa.Table) -> pa.Table:
-        members = bucket["fingerprint"].to_numpy().view(np.uint64)
-        own_moves = _fold(members, bits) ^ np.uint64(bucket["bucket"][0].as_py())
-        starts, ends = np.searchsorted(moves, own_moves), np.searchsorted(moves, own_moves, "right")
-        owners = np.repeat(np.arange(len(members)), ends - starts)
-        flips = masks[np.arange(len(owners)) + (ends - np.cumsum(ends - starts))[owners]]
-        left, right = _colliding(members[owners] ^ flips, owners, flips)
-        near = np.bitwise_count(members[left] ^ members[right]) <= radius
-        hubs = _hubs(members, left[near], right[near])
-        linked = hubs != members
-        return pa.table({"left": hubs[linked].view(np.int64), "right": members[linked].view(np.int64)})
-
-    # Folding is linear: flipping some bits moves a fingerprint's bucket by the fold of those bits.
-    slices = (F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**bits - 1) for shift in range(0, 64, bits))
-    homes = prints.select("fingerprint", reduce(lambda some, other: some.bitwiseXOR(other), slices).alias("home"))
-    moved = homes.withColumn("move", F.explode(constant_array(np.unique(moves))))
-    packed = moved.select("fingerprint", F.col("home").bitwiseXOR(F.col("move")).alias("bucket"))
-    tasks = max(2**LEAST_BUCKET_BITS, variants // VARIANTS_PER_TASK)
-    return packed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(link_bucket, "left long, right long")
+    masks = _masks_by_half(radius)
+    variants = max(1, prints.count() * len(masks[0]))
+    task_bits = max(LEAST_TASK_BITS, math.ceil(math.log2(variants / VARIANTS_PER_TASK)))
+    bucket_bits = max(1, math.ceil(math.log2(variants / VARIANTS_PER_BUCKET)) - task_bits)
+
+    def link_task(rows: pa.Table) -> pa.Table:
+        members, task = rows["fingerprint"].to_numpy().view(np.uint64), rows["task"][0].as_py()
+        hubs = np.arange(len(members))
+        for variants, owners in _buckets(members, masks, task, task_bits, bucket_bits):
+            left, right = _colliding(variants, owners, members)
+            near = np.bitwise_count(members[left] ^ members[right]) <= radius
+            hubs = _hubs(len(members), hubs[left[near]], hubs[right[near]])[hubs]
+        linked = members[hubs] != members
+        return pa.table({"left": members[hubs[linked]].view(np.int64), "right": members[linked].view(np.int64)})
+
+    def home_task(start: int) -> Column:
+        half = F.shiftrightunsigned("fingerprint", start).bitwiseAND(2**HALF_BITS - 1)
+        slices = (F.shiftright(half, shift).bitwiseAND(2**task_bits - 1) for shift in range(0, HALF_BITS, task_bits))
+        return reduce(lambda some, other: some.bitwiseXOR(other), slices).cast("int")
+
+    # Folding is linear: flipping some bits moves a fingerprint's task by the fold of those bits.
+    homes, moves = F.array(*map(home_task, masks)), constant_array(np.unique(_fold(masks[0], 0, task_bits)), "int")
+    reached = F.flatten(F.transform(homes, lambda home: F.transform(moves, lambda move: home.bitwiseXOR(move))))
+    packed = prints.select("fingerprint", F.explode(F.array_distinct(reached)).alias("task"))
+    return packed.repartitionById(2**task_bits, "task").groupBy("task").applyInArrow(link_task, "left long, right long")
 
 
 def _distinct_prints(prints: DataFrame) -> DataFrame:
@@ -155,11 +163,47 @@ def _ball(radius: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in chosen) for chosen in choices], np.uint64)
 
 
-def _fold(values: np.ndarray, bits: int) -> np.ndarray:
-    return reduce(np.bitwise_xor, (values >> np.uint64(shift) for shift in range(0, 64, bits))) & np.uint64(2**bits - 1)
+def _masks_by_half(radius: int) -> dict[int, np.ndarray]:
+    """For the first bit of each half, the masks of the variants that go by that half."""
+    masks = _ball(math.ceil(radius / 2))
+    # Up to radius 2 no variant has more than one flip, so one half takes them all.
+    starts = (0, HALF_BITS) if radius > 2 else (0,)
+    return {start: masks[np.bitwise_count(_half(masks, start)) <= math.ceil(radius / 4)] for start in starts}
+
+
+def _half(values: np.ndarray, start: int) -> np.ndarray:
+    return (values >> start) & (2**HALF_BITS - 1)
 
 
-def _colliding(variants: np.ndarray, owners: np.ndarray, flips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fold(values: np.ndarray, start: int, bits: int) -> np.ndarray:
+    """The half from bit ``start``, XOR-folded to ``bits`` bits."""
+    half = _half(values, start)
+    return reduce(np.bitwise_xor, (half >> shift for shift in range(0, HALF_BITS, bits))) & (2**bits - 1)
+
+
+def _buckets(
+    members: np.ndarray, masks_by_half: dict[int, np.ndarray], task: int, task_bits: int, bucket_bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A task's variants and their owners' places in ``members``, bucket by bucket.
+
+    The fold of one half has chosen the task, and that of the other half chooses the bucket.
+    """
+    for start, masks in masks_by_half.items():
+        homes, moves = (
+            _fold(values, start, task_bits) << bucket_bits | _fold(values, HALF_BITS - start, bucket_bits)
+            for values in (members, masks)
+        )
+        by_home = np.argsort(homes)
+        homes = homes[by_home]
+        for bucket in range(task << bucket_bits, (task + 1) << bucket_bits):
+            # Each mask brings the members of one home into this bucket.
+            ends = np.searchsorted(homes, moves ^ bucket, "right")
+            counts = ends - np.searchsorted(homes, moves ^ bucket)
+            owners = by_home[np.arange(counts.sum()) + np.repeat(ends - np.cumsum(counts), counts)]
+            yield members[owners] ^ np.repeat(masks, counts), owners
+
+
+def _colliding(variants: np.ndarray, owners: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pair each owner of a shared variant with the owner nearest to that variant, each pair once.
 
     If two owners are within the radius by way of this variant, both are within it of the nearest
@@ -169,15 +213,16 @@ def _colliding(variants: np.ndarray, owners: np.ndarray, flips: np.ndarray) -> t
     repeated = np.unique(ascending[1:][ascending[1:] == ascending[:-1]])
     if not len(repeated):
         return owners[:0], owners[:0]
-    shared = np.flatnonzero(repeated.take(np.searchsorted(repeated, variants), mode="clip") == variants)
-    shared = shared[np.lexsort((flips[shared], np.bitwise_count(flips[shared]), variants[shared]))]
+    shared = np.flatnonzero(pc.is_in(variants, pa.array(repeated)))
+    flips = variants[shared] ^ members[owners[shared]]
+    shared = shared[np.lexsort((flips, np.bitwise_count(flips), variants[shared]))]
     nearest = shared[np.searchsorted(variants[shared], variants[shared])]
-    return np.divmod(np.unique(owners[nearest] * len(owners) + owners[shared]), len(owners))
+    return np.divmod(np.unique(owners[nearest] * len(members) + owners[shared]), len(members))
 
 
-def _hubs(members: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each member the smallest one that the pairs connect it to, so that a bucket sends on one link per member."""
-    hubs = members.copy()
+def _hubs(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` members the first that the pairs connect it to, so a task sends on one link per member."""
+    hubs = np.arange(count)
     while (hubs[left] != hubs[right]).any():
         np.minimum.at(hubs, left, hubs[right])
         np.minimum.at(hubs, right, hubs[left])

@@ -28,6 +28,21 @@ def by_key(frame, *keys):
     return keyed
 
 
+def shuffled_rows(frame):
+    """Run a DataFrame, and list how many rows each of its shuffles wrote."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def stored(folder, table):
     """The rows of an input table, read without Spark."""
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()

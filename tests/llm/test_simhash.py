@@ -8,7 +8,7 @@ import xxhash
 from fitmill.execution import small_frame
 from fitmill.llm import queries, simhash
 from fitmill.llm.components import connected_components
-from tests.helpers import records, stored
+from tests.helpers import records, shuffled_rows, stored
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -67,6 +67,37 @@ def test_no_link_is_lost_in_a_dense_cloud_a_chain_or_at_the_radius(salting_spark
     assert tuples(groups, "id", "component_id") == sorted(zip(ids, smallest_linked(ids, prints, radius)))
 
 
+@pytest.mark.parametrize("radius", range(7))
+def test_links_are_found_however_the_differences_fall_into_the_halves(spark, monkeypatch, radius):
+    monkeypatch.setattr(simhash, "VARIANTS_PER_TASK", 2**14 if radius <= 4 else 2**20)
+    monkeypatch.setattr(simhash, "VARIANTS_PER_BUCKET", simhash.VARIANTS_PER_TASK // 8)
+    rng, pairs = random.Random(radius), []
+    for low, high in [(low, high) for low in range(radius + 2) for high in range(radius + 2 - low)] * 10:
+        bits, flips = rng.getrandbits(64), rng.sample(range(32), low) + rng.sample(range(32, 64), high)
+        pairs.append((len(flips), frozenset(map(signed, (bits, bits ^ sum(1 << bit for bit in flips))))))
+    prints = small_frame(spark, [(bits,) for _, pair in pairs for bits in pair], "fingerprint long")
+    links = set(map(frozenset, tuples(simhash.ball_links(prints, radius))))
+    assert links == {pair for distance, pair in pairs if 0 < distance <= radius}
+
+
+@pytest.mark.parametrize(("count", "task_bits"), [(100, 4), (600, 6)])
+def test_twice_the_tasks_add_two_shuffled_rows_per_fingerprint(spark, monkeypatch, count, task_bits):
+    monkeypatch.setattr(simhash, "VARIANTS_PER_TASK", 2**14)
+    monkeypatch.setattr(simhash, "VARIANTS_PER_BUCKET", 2**11)
+    rng = random.Random(count)
+    prints = small_frame(spark, [(signed(rng.getrandbits(64)),) for _ in range(count)], "fingerprint long")
+    assert count < sum(shuffled_rows(simhash.ball_links(prints))) <= count * (2 * task_bits + 2)
+
+
+def test_null_and_repeated_ids_keep_their_groups_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "VARIANTS_PER_TASK", 2**9)
+    monkeypatch.setattr(simhash, "VARIANTS_PER_BUCKET", 2**6)
+    ends, apart = signed(0b11 << 62 | 0b11), 0xFFFF << 24
+    rows = [(None, 0), (7, ends), (7, ends), (9, ends | 0b1111 << 30), (7, -1), (3, -16), (None, apart), (None, apart)]
+    groups = simhash.group_fingerprints(small_frame(spark, rows, "id long, fingerprint long"))
+    assert tuples(groups) == in_order((*row, first) for row, first in zip(rows, [7, 7, 7, 7, 3, 3, None, None]))
+
+
 def test_odd_rows(spark):
     long = prose(1, 80_000)
     rows = [*enumerate([*ODD_TEXTS, long, long.upper() + " more"])]
