eval_binary_epoch_log: shuffle each output once instead of four times

Symptom: The binary epoch log wrote and read 87 MB of shuffle for 0.03 GB of outputs, about three times its input.
Evidence: Rows crossed four shuffles, to drop copies (16 MB), count equal scores (28 MB), rank blocks of scores (28 MB) and add the blocks up (14 MB); a batch is so small that these steps merged few rows.
Fix: Count the batch keys first. A batch of up to 131,072 rows is shuffled once, and one sort both drops its copies and ranks it; a larger batch is still cut into blocks, so no task gets a hot batch whole.
Effect: at 1 GB of input CPU 365 -> 329 s, shuffle 0.99 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 70 MB; at 6 GB of input CPU 1066 -> 509 s, shuffle 6.03 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.76 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 940 -> 152 MB; with hot keys, at 1 GB of input CPU 359 -> 310 s, shuffle 0.99 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 70 MB.

@@ -29,6 +29,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, before Spark merges small ones."""
+    return spark._jconf.numShufflePartitions()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables behind a DataFrame, from file listings; 0 if it is unknown."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

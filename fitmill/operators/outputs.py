@@ -5,7 +5,7 @@ removes the copies, so logit arrays are only shuffled for callers who need them.
 on streams too.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
@@ -26,9 +26,16 @@ def is_usable_multiclass() -> Column:
     return (F.col("task") == "multiclass") & labelled & all_finite("logits")
 
 
-def each_once(outputs: DataFrame, *columns: Column | str) -> DataFrame:
-    """``output_id`` and the given columns, without repeated rows."""
+def each_once(outputs: DataFrame, *columns: Column | str, order: WindowSpec | None = None) -> DataFrame:
+    """``output_id`` and the given columns, without repeated rows.
+
+    With ``order``, a window that names all these columns, a stored table is sorted instead of hashed. That saves a
+    shuffle for callers who need the rows in this order anyway.
+    """
     narrow = outputs.select("output_id", *columns)
+    if order is not None:
+        is_first = F.row_number().over(order) == F.rank().over(order)
+        return narrow.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
     # Rows with one id are copies. A batch aggregates whole rows by hash; a stream keeps only ids as state.
     return narrow.dropDuplicates(["output_id"]) if outputs.isStreaming else narrow.distinct()
 
@@ -39,9 +46,13 @@ def logits_once(outputs: DataFrame) -> DataFrame:
     return outputs.dropDuplicates(["output_id", *BATCH_KEYS])
 
 
-def binary_outputs(outputs: DataFrame, *keys: str) -> DataFrame:
-    """The usable binary outputs, each once, with ``label`` and ``score``."""
-    return each_once(outputs.where(is_usable_binary()), *keys, "label", "score")
+def binary_outputs(outputs: DataFrame, *keys: str, small_groups: bool = False) -> DataFrame:
+    """The usable binary outputs, each once, with ``label`` and ``score``.
+
+    With ``small_groups``, which is not for streams, each group of ``keys`` ends up in one task, sorted by score.
+    """
+    order = Window.partitionBy(*keys).orderBy("score", "label", "output_id") if small_groups else None
+    return each_once(outputs.where(is_usable_binary()), *keys, "label", "score", order=order)
 
 
 def multiclass_outputs(outputs: DataFrame, *columns: Column | str) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.execution import shuffle_partitions
 from fitmill.functions import scores
 from fitmill.functions.numbers import is_finite
 from fitmill.operators import auc, metrics
 from fitmill.operators.outputs import BATCH_KEYS, EPOCH_KEYS, binary_outputs, each_once
 from fitmill.operators.predictions import with_prediction
+from fitmill.operators.score_blocks import ROWS_PER_BLOCK
+from fitmill.operators.skew import split_by_group_size
 from fitmill.operators.tracking import sparse_epoch_lines
 from fitmill.sinks.run_folder import RunFolder
 from fitmill.sources.tables import read_table
@@ -15,11 +18,13 @@ from fitmill.sources.tables import read_table
 LOGGED_METRICS = ("loss", "acc", "recall", "spec", "f1", "auc")
 
 
-def logged_epochs(outputs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The six ``LOGGED_METRICS`` of each batch, averaged over the epoch by batch size."""
-    batches = auc.roc_auc(
-        binary_outputs(outputs, *BATCH_KEYS), BATCH_KEYS, also=metrics.binary_outcomes() | _label_losses()
-    )
+def logged_epochs(outputs: DataFrame, runs: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """The six ``LOGGED_METRICS`` of each batch, averaged over the epoch by batch size.
+
+    A batch of at most ``rows_per_block`` rows crosses one shuffle and one sort, which serve both to remove its copies
+    and to rank it. Only larger batches are cut into blocks of scores. The result is the same either way.
+    """
+    batches = _batch_totals(outputs, rows_per_block)
     n, rates = F.col("positives") + F.col("negatives"), metrics.binary_rates()
     per_batch = {
         "acc": rates["accuracy"],
@@ -101,6 +106,18 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return binary_outputs(read_table(spark, folder, "step_outputs"), *EPOCH_KEYS)
 
 
+def _batch_totals(outputs: DataFrame, rows_per_block: int) -> DataFrame:
+    """The AUC, the confusion counts and the summed losses of every batch."""
+    amounts = metrics.binary_outcomes() | _label_losses()
+    small, large = split_by_group_size(outputs.where(F.col("task") == "binary"), BATCH_KEYS, rows_per_block)
+    # Given a number, Spark merges no partitions. It would go by their shuffle bytes, far fewer than the sort needs.
+    small = small.repartition(shuffle_partitions(outputs.sparkSession), *BATCH_KEYS)
+    totals = auc.roc_auc(binary_outputs(small, *BATCH_KEYS, small_groups=True), BATCH_KEYS, amounts, small_groups=True)
+    if large is None:
+        return totals
+    return totals.unionByName(auc.roc_auc(binary_outputs(large, *BATCH_KEYS), BATCH_KEYS, amounts))
+
+
 def _label_losses() -> dict[str, Column]:
     """A row's loss, kept apart by label so that the run's weight can be applied after aggregating."""
     label = F.col("label")
